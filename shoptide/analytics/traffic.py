@@ -35,10 +35,20 @@ def labelled_counts(counts: DataFrame, label: str) -> DataFrame:
 
 
 def page_views(events: DataFrame, size: int = HOUR) -> DataFrame:
-    """Views per period. Every task counts its own share first, so a busy period needs no salting."""
+    """Views per period. Every task counts its own share first, so a busy period is no hot key."""
     return labelled_counts(tumbling_counts(events.where(is_view()), [], size), "pv")
 
 
+def page_views_salted(events: DataFrame, size: int = HOUR, salts: int = 10) -> DataFrame:
+    """``page_views`` in two stages, for scans of so many tasks that even their subtotals should be spread.
+
+    The salt comes from ``seq`` rather than from chance, so a retried task sends its rows the same way.
+    """
+    salted = events.where(is_view()).withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(salts)))
+    totals = tumbling_counts(salted, ["salt"], size).groupBy("window_end").agg(F.sum("cnt").alias("cnt"))
+    return labelled_counts(totals, "pv")
+
+
 def unique_visitors(events: DataFrame, size: int = HOUR) -> DataFrame:
     """The exact number of different viewers per period."""
     return labelled_counts(visits(events).groupBy(period_end(size)).agg(F.count_distinct("user_id").alias("cnt")), "uv")

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptide.functions.clock import shop_day
 from shoptide.sinks.layout import DAY_PARTITION
-from shoptide.sinks.table import Table
+from shoptide.sinks.table import BATCH, Table
 from shoptide.sources import topics
-from shoptide.sources.logs import BEHAVIOR, FORMATS, LogFormat, check_mixed
-from shoptide.sources.streams import Source
+from shoptide.sources.logs import BEHAVIOR, FORMATS, access_format, check_mixed
+from shoptide.sources.streams import Source, feed_stream
+from shoptide.sources.tables import SCHEMAS
 from shoptide.sources.text import number_lines
 from shoptide.storage import Scratch, materialize
 from shoptide.streaming.run import Run
@@ -24,11 +26,18 @@ class MalformedLineError(ValueError):
 
 
 def land_lines(source: Source, run: Run, *, feed: str) -> None:
-    """Number the lines of a socket or of text files by arrival, for the other jobs to stream.
+    """Number the lines of a socket or of text files by arrival, for any number of jobs to stream.
 
-    Output ``lines``. The files of one micro-batch are taken in order of name.
+    Output ``<feed>-lines``. The files of one micro-batch are taken in order of name.
     """
-    table = run.table("lines")
+    landed(source, run, feed)
+    run.execute()
+
+
+def landed(raw: Source, run: Run, feed: str) -> Source:
+    """Land raw text as part of a job's own run, and return the numbered lines as that job's source."""
+    table = run.table(f"{feed}-lines")
+    table.create(StructType.fromDDL(f"{SCHEMAS['log_lines']}, {BATCH} bigint"))
 
     def land(lines: DataFrame, batch_id: int) -> None:
         workspace = Scratch(run.checkpoint, "numbering")
@@ -36,24 +45,26 @@ def land_lines(source: Source, run: Run, *, feed: str) -> None:
         table.append_batch(number_lines(lines, [], workspace).select(seq, F.lit(feed).alias("feed"), "line"), batch_id)
         workspace.discard()
 
-    run.for_each_batch(run.read(source), land)
-    run.execute()
+    run.upstream(run.read(raw), land, f"{feed}-lines")
+    return feed_stream(table.path, feed)
 
 
-def load_log(lines: DataFrame, layout: LogFormat, output: str, *, strict: bool = False) -> DataFrame:
+def load_log(lines: DataFrame, output: str, *, feed: str, strict: bool = False, time_zone: str = "UTC") -> DataFrame:
     """Load a raw log into a typed table divided by day, and return that table.
 
     Outputs ``records`` and ``rejected``. Lines that are already there are not added again, so a log can
     be loaded in overlapping portions. A strict load writes nothing if any line is malformed.
+    ``time_zone`` is that of the access log's clock times.
     """
+    layout = access_format(time_zone) if feed == "access" else FORMATS[feed]
     rejected = layout.rejected(lines)
     if strict and (bad := rejected.first()):
-        raise MalformedLineError(f"line {bad.seq} of the {layout.feed} log: {bad.reason}")
+        raise MalformedLineError(f"line {bad.seq} of the {feed} log: {bad.reason}")
     quarantine = Table(lines.sparkSession, f"{output}/rejected")
-    quarantine.insert_missing(rejected.withColumn("feed", F.lit(layout.feed)), ["seq"], "feed")
+    quarantine.insert_missing(rejected.withColumn("feed", F.lit(feed)), ["seq"], "feed")
 
     records = layout.accepted(lines).select("*", F.timestamp_seconds("epoch_s").alias("ts"), shop_day())
-    if layout.feed == "access":
+    if feed == "access":
         records = records.withColumn("epoch_s", F.unix_millis("ts")).withColumnRenamed("epoch_s", "epoch_ms")
     table = Table(lines.sparkSession, f"{output}/records")
     table.insert_missing(records, ["seq"], DAY_PARTITION)

@@ -48,7 +48,7 @@ def reconcile(
     """Match each transaction's first payment with its first receipt, and report what stays unmatched.
 
     Each status has an output of its name. A record is held only until both logs have passed its wait.
-    After that its repeats are recognised by looking it up in the outputs.
+    After that its repeats are recognised by looking it up in the output ``reported``.
     """
     settled_s = (
         F.when(F.col("status") == UNMATCHED_PAY, F.col("pay_s") + after)
@@ -59,14 +59,16 @@ def reconcile(
     def advance(step: Step) -> None:
         waiting = earliest(step.with_held("waiting", step.arrived.withColumn("is_payment", present("order_id"))), _RECORD)
         if step.batch_id:
-            reported = run.read_all(*STATUSES).where(F.col(BATCH) < step.batch_id)
-            # The few waiting records pick their matches out of the long history, which is not shuffled then.
-            repeats = _records(reported).join(step.cache(waiting), _RECORD, "left_semi")
-            waiting = waiting.join(repeats, _RECORD, "left_anti")
+            # Once Spark knows how few records wait, it can sift the long history with them and not shuffle it.
+            step.cache(waiting).count()
+            history = run.table("reported").read().where(F.col(BATCH) < step.batch_id)
+            waiting = step.cache(waiting.join(history.join(waiting, _RECORD, "left_semi"), _RECORD, "left_anti"))
         results = payments.reconcile(waiting.where("is_payment"), waiting.where("NOT is_payment"), before, after)
         settled = results.where(settled_s < step.until)
         step.route(settled, {status: F.col("status") == status for status in STATUSES})
         step.hold("waiting", waiting.join(_records(settled), _RECORD, "left_anti"))
+        if not step.is_last:
+            step.emit("reported", _records(settled))
 
     run_in_steps(run, _read(orders, receipts, run), advance, disorder)
 

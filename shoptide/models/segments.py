@@ -20,10 +20,10 @@ def segment_visitors(behavior: DataFrame, output: str, *, segments: int = 5, see
 
     # Far fewer different counts than users exist, so each is clustered once, weighted by its users.
     points = users.groupBy(*counts).count().select(array_to_vector(F.array(*point)).alias("features"), "count")
-    centres = [[0.0] * len(counts)]
-    if not users.isEmpty():
-        model = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01).fit(points)
-        centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+    found = [row.features for row in points.take(segments + 1)]
+    if len(found) > segments:
+        found = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01).fit(points).clusterCenters()
+    centres = sorted((list(map(float, centre)) for centre in found), key=sum) or [[0.0] * len(counts)]
 
     distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True)) for centre in centres))
     assigned = users.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

@@ -8,14 +8,18 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.session import settings, task_count
 from shoptide.storage import materialize, scratch
 
 # A star collapses in two passes under one ordering of its nodes, so the ordering is not drawn anew each pass.
 _PASSES_PER_ORDERING = 4
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 16
 _EDGES_PER_SHARD = 50_000
 
+# Every step of the walk has the same known size and no skew, so planning and compiling each anew only costs time.
+_REPEATED_STEPS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected ``links`` (``a``, ``b``): ``node`` and its ``component``.
@@ -75,12 +79,15 @@ def long_run_shares(nodes: DataFrame, moves: DataFrame, follow: float = 0.85, to
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
-    edges = materialize(_walk_edges(numbered, size, moves, follow), "edges").repartition("id", "shard").persist()
-    try:
-        scores = _iterate(edges, tolerance)
-    finally:
-        edges.unpersist()
-    scores = scores.where(F.col("id") >= 0)
+    spark = nodes.sparkSession
+    edges = materialize(_walk_edges(numbered, size, moves, follow), "edges")
+    tasks = min(task_count(spark), -(-edges.count() // _EDGES_PER_SHARD))
+    with settings(spark, _REPEATED_STEPS | {"spark.sql.shuffle.partitions": str(tasks)}):
+        edges = edges.repartition("id", "shard").persist()
+        try:
+            scores = _iterate(edges, tolerance).where(F.col("id") >= 0)
+        finally:
+            edges.unpersist()
     total = scores.agg(F.sum("score")).first()[0]
     shares = scores.select(F.col("id").alias("_id"), (F.col("score") / total).alias("score"))
     return numbered.join(shares, "_id").select(*nodes.columns, "score")

@@ -6,43 +6,42 @@ from shoptide.jobs import ingest
 from shoptide.plans.common import BEHAVIOR_EVENTS, backlog_run, instant, new_output
 from shoptide.sinks.layout import DAY_PARTITION
 from shoptide.sinks.table import Table
-from shoptide.sources import logs
 from shoptide.sources.streams import topic_stream
 from shoptide.sources.tables import read_events, read_feed, read_table, table_path
 
 
 def parse_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw behaviour log into a typed table."""
-    return _load(spark, data_dir, logs.BEHAVIOR)
+    return _load(spark, data_dir, "behavior")
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw web server log into a typed table."""
-    return _load(spark, data_dir, logs.ACCESS)
+    return _load(spark, data_dir, "access")
 
 
 def parse_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw ad click log into a typed table."""
-    return _load(spark, data_dir, logs.AD_CLICK)
+    return _load(spark, data_dir, "ad_click")
 
 
 def parse_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw login log into a typed table."""
-    return _load(spark, data_dir, logs.LOGIN)
+    return _load(spark, data_dir, "login")
 
 
 def parse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw order log into a typed table."""
-    return _load(spark, data_dir, logs.ORDER)
+    return _load(spark, data_dir, "order")
 
 
 def parse_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw receipt log into a typed table."""
-    return _load(spark, data_dir, logs.RECEIPT)
+    return _load(spark, data_dir, "receipt")
 
 
-def _load(spark: SparkSession, data_dir: str, layout: logs.LogFormat) -> DataFrame:
-    return ingest.load_log(read_feed(spark, data_dir, layout.feed), layout, new_output(spark, f"{layout.feed}-log"))
+def _load(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return ingest.load_log(read_feed(spark, data_dir, feed), new_output(spark, f"{feed}-log"), feed=feed)
 
 
 def _number(at: int, data_type: str = "BIGINT") -> str:

@@ -42,7 +42,12 @@ def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.page_views(_behavior(spark, data_dir))
 
 
-PAGE_VIEWS_SQL = _hourly("pv", "*", BEHAVIOR_EVENTS)
+def page_views_salted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count page views per hour in two stages, first per salt and then overall."""
+    return traffic.page_views_salted(_behavior(spark, data_dir))
+
+
+PAGE_VIEWS_SQL = PAGE_VIEWS_SALTED_SQL = _hourly("pv", "*", BEHAVIOR_EVENTS)
 
 
 def page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:

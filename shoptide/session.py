@@ -1,7 +1,7 @@
 """Spark session settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,13 +12,21 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session's owner has not chosen, and take them back afterwards."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session, and put back what was there afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``settings``, but only for those that the session's owner has not chosen."""
+    return settings(spark, {key: value for key, value in values.items() if spark.conf.get(key, None) is None})

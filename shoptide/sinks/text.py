@@ -12,10 +12,10 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _MAX_FILES = 100_000
 
 
-def write_feeds(log_lines: DataFrame, root: str) -> None:
-    """Write each feed to ``<root>/feed=<name>`` as files that hold its lines in ``seq`` order, by name.
+def write_feeds(log_lines: DataFrame, output: str) -> None:
+    """Write each feed to ``<output>/feed=<name>`` as files that hold its lines in ``seq`` order, by name.
 
-    ``root`` must not exist yet, and no line may hold a line break.
+    ``output`` must not exist yet, and no line may hold a line break.
     """
     files = min(task_count(log_lines.sparkSession), _MAX_FILES)
     first_seqs = [row.seq for row in log_lines.groupBy("feed").agg(F.min("seq").alias("seq")).collect()]
@@ -25,4 +25,4 @@ def write_feeds(log_lines: DataFrame, root: str) -> None:
     # Readers drop one byte order mark from the start of a file, so a line that opens a file with its own gets two.
     opens_file = (F.col("_place") == 0) | F.col("seq").isin(first_seqs)
     guard = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    placed.select("feed", F.concat(guard, "line").alias("line")).write.partitionBy("feed").text(root)
+    placed.select("feed", F.concat(guard, "line").alias("line")).write.partitionBy("feed").text(output)

@@ -28,7 +28,9 @@ def table_stream(path: str, name: str) -> Source:
 
 def feed_stream(path: str, feed: str) -> Source:
     """The ``seq`` and ``line`` of one feed in Parquet files of landed log lines."""
-    return lambda reader: lines_of(table_stream(path, "log_lines")(reader), feed)
+    # Lines landed by a job lie in ``batch_id`` partitions, which must be declared before the first exists.
+    schema = f"{SCHEMAS['log_lines']}, batch_id bigint"
+    return lambda reader: lines_of(reader.schema(schema).parquet(_file_or_folder(path)), feed)
 
 
 def topic_stream(source: str, topic: str = topics.BEHAVIOR_TOPIC, start: Start = "earliest") -> Source:
@@ -57,11 +59,12 @@ def kafka_options(servers: str, topic: str, start: Start) -> dict[str, str]:
 
 
 def raw_text_stream(source: str) -> Source:
-    """Unnumbered lines from ``socket://host:port`` or from text files, for ``jobs.ingest.land_lines``."""
+    """Unnumbered lines from ``socket://host:port`` or ``text://path``, to pass through ``jobs.ingest.landed``."""
     if source.startswith("socket://"):
         options = socket_options(source.removeprefix("socket://"))
         return lambda reader: from_socket(reader.format("socket").options(**options).load())
-    return lambda reader: with_file_split(reader.schema("line string").text(_file_or_folder(source)))
+    path = _file_or_folder(source.removeprefix("text://"))
+    return lambda reader: with_file_split(reader.schema("line string").text(path))
 
 
 def socket_options(address: str) -> dict[str, str]:

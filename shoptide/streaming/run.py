@@ -74,6 +74,7 @@ class Run:
         # Once the end is marked, a limited micro-batch would reach it with input still unread.
         self._batch_limit = None if self._end_marks.children() else batch_limit
         self._interval = interval
+        self._upstream: dict[str, DataStreamWriter] = {}
         self._writers: dict[str, DataStreamWriter] = {}
 
     def table(self, name: str) -> Table:
@@ -128,22 +129,30 @@ class Run:
         """Hand each micro-batch to ``write``, which may see the last one again after a failure."""
         self._writers[name] = rows.writeStream.outputMode(output_mode).foreachBatch(write)
 
+    def upstream(self, rows: DataFrame, write: Callable[[DataFrame, int], None], name: str) -> None:
+        """``for_each_batch`` for a query whose output the job's other queries read."""
+        self._upstream[name] = rows.writeStream.foreachBatch(write)
+
     def execute(self) -> None:
         """Run the job's queries side by side as far as the mode says. If one fails, all stop."""
-        if self.mode in (Mode.FINISH, Mode.BACKLOG):
+        if self.mode is Mode.FOLLOW:
+            self._run_queries(self._upstream | self._writers)
+            return
+        self._run_queries(self._upstream)
+        if self.mode is not Mode.CATCH_UP:
             if self._batch_limit:
-                self._run_queries()
+                self._run_queries(self._writers)
             # Always a new mark: a run that died before closing everything needs another micro-batch.
             (self._end_marks / uuid.uuid4().hex).write_once("end\n")
-        self._run_queries()
+        self._run_queries(self._writers)
 
-    def _run_queries(self) -> None:
+    def _run_queries(self, writers: dict[str, DataStreamWriter]) -> None:
         following = self.mode is Mode.FOLLOW
         trigger = {"processingTime": f"{self._interval} seconds"} if following else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
             with default_settings(self.spark, _STATE_SETTINGS):
-                for name, writer in self._writers.items():
+                for name, writer in writers.items():
                     location = self.checkpoint / f"queries/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location.path))
             is_over = any if following else all
