@@ -56,7 +56,7 @@ def unique_visitors(events: DataFrame, size: int = HOUR) -> DataFrame:
 
 def visitor_bitmaps(events: DataFrame, size: int = HOUR, bitmap: Bitmap = VISITOR_BITMAP) -> DataFrame:
     """The words of each period's bitmap of viewers."""
-    return set_bits(visits(events).select(period_end(size), "user_id"), ["window_end"], bitmap.slot())
+    return set_bits(_visitors(events, size), ["window_end"], bitmap.slot())
 
 
 def bitmap_visitors(bitmaps: DataFrame) -> DataFrame:
@@ -66,8 +66,13 @@ def bitmap_visitors(bitmaps: DataFrame) -> DataFrame:
 
 def running_bitmap_visitors(events: DataFrame, size: int = HOUR, bitmap: Bitmap = VISITOR_BITMAP) -> DataFrame:
     """Each view that occupied a new slot of its period's bitmap, with the count it brought about."""
-    first_views = visits(events).groupBy(period_end(size), bitmap.slot())
-    first_views = first_views.agg(F.min("seq").alias("seq"), F.min_by("user_id", "seq").alias("user_id"))
+    first_views = (
+        visits(events)
+        .groupBy(period_end(size), "user_id")
+        .agg(F.min("seq").alias("seq"))
+        .groupBy("window_end", bitmap.slot())
+        .agg(F.min("seq").alias("seq"), F.min_by("user_id", "seq").alias("user_id"))
+    )
     timeline = Timeline.of(materialize(first_views.drop("slot"), "first-views"), ["window_end"], ARRIVAL_ORDER)
     counted = timeline.before(_occupied=count_of()).rows
     return counted.select("seq", "window_end", "user_id", (F.col("_occupied") + 1).alias("cnt"))
@@ -75,9 +80,8 @@ def running_bitmap_visitors(events: DataFrame, size: int = HOUR, bitmap: Bitmap
 
 def bitmap_undercount(events: DataFrame, sizes_in_bits: Sequence[int] = (12, 20, 29), size: int = HOUR) -> DataFrame:
     """How many visitors each period loses to shared slots, for several sizes of bitmap."""
-    visitors = visits(events).select(period_end(size), "user_id").distinct()
     # A slot in a smaller bitmap is the low bits of the slot in a larger one.
-    placed = visitors.select("window_end", Bitmap(max(sizes_in_bits)).slot())
+    placed = _visitors(events, size).select("window_end", Bitmap(max(sizes_in_bits)).slot())
     placed = placed.withColumn("bits", F.explode(F.lit(list(sizes_in_bits))))
     slots = placed.groupBy("window_end", "bits", F.expr("slot % shiftleft(1L, bits)")).agg(F.count("*").alias("users"))
     totals = slots.groupBy("window_end", "bits").agg(F.sum("users").alias("exact_uv"), F.count("*").alias("bitmap_uv"))
@@ -114,3 +118,8 @@ def rolling_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("week_uv"),
     )
     return reach.where(present("day_uv"))
+
+
+def _visitors(events: DataFrame, size: int) -> DataFrame:
+    """Each period's different viewers. Hashing an id costs more than finding its repeats."""
+    return visits(events).select(period_end(size), "user_id").distinct()

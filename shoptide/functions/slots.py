@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_DIGITS = 19
+_LONGEST_ID = len(str(-(2**63)))
 
 
 @dataclass(frozen=True)
@@ -22,17 +22,11 @@ class Bitmap:
     def slot(self, id_column: str = "user_id") -> Column:
         """The result of folding ``h * multiplier + character`` over the id's text, modulo the size.
 
-        The fold is written out as a sum of one term per decimal place, which needs no strings and
-        stays inside generated code.
+        Written as a sum with one weight per place, it can't overflow and stays inside generated code.
         """
         size = 1 << self.bits
-        weights = [pow(self.multiplier, place, size) for place in range(_MAX_DIGITS + 1)]
-        terms = [f"({ord('0')} + abs(`{id_column}` % 10))"]
-        for place in range(1, _MAX_DIGITS + 1):
-            rest = f"(`{id_column}` div {10 ** (place - 1)}L)"
-            character = (
-                f"CASE WHEN {rest} div 10 != 0 THEN {ord('0')} + abs({rest} div 10 % 10) "
-                f"WHEN {rest} < 0 THEN {ord('-')} ELSE 0 END"
-            )
-            terms.append(f"{character} * {weights[place]}L")
+        terms = (
+            f"ascii(substr(string(`{id_column}`), {-1 - place}, 1)) * {pow(self.multiplier, place, size)}L"
+            for place in range(_LONGEST_ID)
+        )
         return F.expr(f"({' + '.join(terms)}) % {size}L").alias("slot")

@@ -3,6 +3,7 @@
 Intermediate results go to scratch tables in the shared folder, so a lost executor costs one pass.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,16 @@ from shoptide.storage import materialize, scratch
 # A star collapses in two passes under one ordering of its nodes, so the ordering is not drawn anew each pass.
 _PASSES_PER_ORDERING = 4
 
-_STEPS_PER_PASS = 16
+_STEPS_PER_PASS = 8
 _EDGES_PER_SHARD = 50_000
 
+_STEP = """(
+    SELECT /*+ SHUFFLE_HASH(scores) */ target AS id, max(edges.shards) AS shards, sum(score * share) AS score
+    FROM {edges} AS edges JOIN {scores} AS scores USING ({keys})
+    GROUP BY target
+)"""
+_COPY_TO_SHARDS = "(SELECT id, explode(sequence(0, shards - 1)) AS shard, score FROM {scores})"
+
 # Every step of the walk has the same known size and no skew, so planning and compiling each anew only costs time.
 _REPEATED_STEPS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
@@ -79,15 +87,7 @@ def long_run_shares(nodes: DataFrame, moves: DataFrame, follow: float = 0.85, to
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
-    spark = nodes.sparkSession
-    edges = materialize(_walk_edges(numbered, size, moves, follow), "edges")
-    tasks = min(task_count(spark), -(-edges.count() // _EDGES_PER_SHARD))
-    with settings(spark, _REPEATED_STEPS | {"spark.sql.shuffle.partitions": str(tasks)}):
-        edges = edges.repartition("id", "shard").persist()
-        try:
-            scores = _iterate(edges, tolerance).where(F.col("id") >= 0)
-        finally:
-            edges.unpersist()
+    scores = _iterate(materialize(_walk_edges(numbered, size, moves, follow), "edges"), tolerance).where(F.col("id") >= 0)
     total = scores.agg(F.sum("score")).first()[0]
     shares = scores.select(F.col("id").alias("_id"), (F.col("score") / total).alias("score"))
     return numbered.join(shares, "_id").select(*nodes.columns, "score")
@@ -122,24 +122,28 @@ def _walk_edges(numbered: DataFrame, size: int, moves: DataFrame, follow: float)
 
 
 def _iterate(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Start with a jump, and apply the edges until the scores stop changing."""
+    """Start with a jump, and apply the edges until the scores stop changing. The edges are shuffled once."""
+    spark = edges.sparkSession
+    size, most_shards = edges.agg(F.count("*"), F.max("shards")).first()
+    keys = ["id", "shard"] if most_shards > 1 else ["id"]
+    one_pass = "{scores}"
+    for _ in range(_STEPS_PER_PASS):
+        source = _COPY_TO_SHARDS.format(scores=one_pass) if most_shards > 1 else one_pass
+        one_pass = _STEP.format(edges="{edges}", scores=source, keys=", ".join(keys))
+
+    tasks = min(task_count(spark), 1 + -(-size // _EDGES_PER_SHARD))
     scores = edges.where(F.col("id") < 0).select(F.col("target").alias("id"), "shards", F.col("share").alias("score"))
-    superseded = None
-    while True:
-        before = scores
-        for _ in range(_STEPS_PER_PASS):
-            copies = scores.select("id", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "score")
-            scores = (
-                edges.join(copies.hint("shuffle_hash"), ["id", "shard"])
-                .groupBy(F.col("target").alias("id"), "shards")
-                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-            )
-        folder = scratch(edges.sparkSession, "scores")
-        scores = folder.store(scores)
-        compared = scores.join(before.select("id", F.col("score").alias("before")), "id")
-        change = compared.agg(F.max(F.abs(F.col("before") / F.col("score") - 1))).first()[0]
-        if superseded:
-            superseded.discard()
-        if change <= tolerance:
-            return scores
-        superseded = folder
+    folders, change = [], math.inf
+    with settings(spark, _REPEATED_STEPS | {"spark.sql.shuffle.partitions": str(tasks)}):
+        edges = edges.repartition(*keys).persist()
+        try:
+            while change > tolerance:
+                before = scores.select("id", F.col("score").alias("before"))
+                folders.append(scratch(spark, "scores"))
+                scores = folders[-1].store(spark.sql(one_pass, edges=edges, scores=scores))
+                change = scores.join(before, "id").agg(F.max(F.abs(F.col("before") / F.col("score") - 1))).first()[0]
+        finally:
+            edges.unpersist()
+    for folder in folders[:-1]:
+        folder.discard()
+    return scores

@@ -55,7 +55,7 @@ class Timeline:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
+    is_hot: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> "Timeline":
@@ -66,9 +66,14 @@ class Timeline:
         key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
         placed = rows.withColumn("_position", F.array(key_hash, *order))
         cuts = find_cuts(placed.select("_position"))
-        if cuts:
-            rows = placed.withColumn("_slice", _slice_number(F.col("_position"), cuts)).drop("_position")
-        return cls(rows, tuple(keys), tuple(order), bool(cuts))
+        if not cuts:
+            return cls(rows, tuple(keys), tuple(order))
+        is_hot = key_hash.isin({cut[0] for cut in cuts})
+        return cls(_with_slice(placed, cuts, is_hot), tuple(keys), tuple(order), is_hot)
+
+    @property
+    def is_cut(self) -> bool:
+        return self.is_hot is not None
 
     @property
     def rows(self) -> DataFrame:
@@ -128,7 +133,7 @@ class Timeline:
         return Window.partitionBy(*self.keys, *(["_slice"] if self.is_cut else []))
 
     def _hot_rows(self) -> DataFrame:
-        return self.sliced.where(F.col("_slice").isNotNull())
+        return self.sliced.where(self.is_hot)
 
     def _summaries(self, aggregates: dict[str, Aggregate], across) -> DataFrame:
         """Per slice, the aggregates of the slices in the frame ``across``."""
@@ -170,13 +175,15 @@ def find_cuts(positions: DataFrame) -> list[list[int]]:
     return cuts
 
 
-def _slice_number(position: Column, cuts: list[list[int]]) -> Column:
-    """How many cuts lie before the position, found by binary search. Null if the key has no cuts."""
+def _with_slice(placed: DataFrame, cuts: list[list[int]], is_hot: Column) -> DataFrame:
+    """Replace ``_position`` with ``_slice``: how many cuts lie before it, or null if the key has none.
+
+    This is a binary search with one projection per halving, which keeps it inside generated code.
+    """
     bounds = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    steps = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-    number = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(bounds, found + step - 1) < position, found + step).otherwise(found),
-    )
-    return F.when(position[0].isin({cut[0] for cut in cuts}), number)
+    found = F.col("_slice")
+    rows = placed.withColumn("_slice", F.when(is_hot, 0))
+    for power in reversed(range(len(cuts).bit_length())):
+        further = found + (1 << power)
+        rows = rows.withColumn("_slice", F.when(F.get(bounds, further - 1) < F.col("_position"), further).otherwise(found))
+    return rows.drop("_position")
