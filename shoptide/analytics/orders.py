@@ -98,6 +98,5 @@ def latency_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     latency = F.col("pay_s") - F.col("create_s")
     days = order_times(events).where(latency >= 0).groupBy(shop_day("create_s"))
     quantiles = F.percentile_approx(latency, [0.5, 0.9, 0.99], accuracy)
-    return days.agg(
-        F.count("*").alias("n_orders"), *(quantiles[at].alias(name) for at, name in enumerate(["p50_s", "p90_s", "p99_s"]))
-    )
+    named = [quantiles[at].alias(name) for at, name in enumerate(["p50_s", "p90_s", "p99_s"])]
+    return days.agg(F.count("*").alias("n_orders"), *named)

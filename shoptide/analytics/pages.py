@@ -59,15 +59,18 @@ def ranking_versions(spans: DataFrame, runs: DataFrame, top: int, windows: Windo
     as_fired = ["window_end", "url", fired_s, F.col("first_cnt").alias("cnt")]
     first_places = top_n_of_runs(runs.where(F.col("first_cnt") > 0), windows, "url", top, by="first_cnt")
 
-    late = expand(spans.where(present("revised_at")), windows).withColumn("published_s", F.col("revised_at") + 1)
+    late = (
+        expand(spans.where(present("revised_at")), windows)
+        .groupBy("window_end", "url", (F.col("revised_at") + 1).alias("published_s"))
+        .agg(F.sum("cnt").alias("cnt"))
+    )
     so_far = Window.partitionBy("window_end", "url").orderBy("published_s")
     revised_totals = (
         expand(runs.where(F.col("cnt") > F.col("first_cnt")), windows)
         .select(*as_fired)
-        .unionByName(late.drop("revised_at"))
+        .unionByName(late)
         .withColumn("cnt", F.sum("cnt").over(so_far))
         .where(F.col("published_s") > fired_s)
-        .distinct()
     )
 
     # Counts only grow, so a page can hold a place only with a count that was among the best of its second.

@@ -59,7 +59,7 @@ def hot_items_changelog(
     order of ``batch_id`` and then ``is_add``; output ``ranking`` holds what stands after them.
     """
     events = run.read_log(source, BEHAVIOR).select("item_id", "behavior", "epoch_s")
-    run.watermarked(events, disorder).drop("epoch_s").createOrReplaceTempView(view)
+    run.watermarked(events, disorder, flush=False).drop("epoch_s").createOrReplaceTempView(view)
     changelog, ranking = run.table("changelog"), run.table("ranking")
 
     def publish(updated: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shoptide.analytics import payments
 from shoptide.analytics.payments import MATCHED, RECEIPT_AFTER, RECEIPT_BEFORE, UNMATCHED_PAY, UNMATCHED_RECEIPT
-from shoptide.functions.predicates import present
 from shoptide.operators.matching import earliest
 from shoptide.sinks.table import BATCH
 from shoptide.sources.logs import ORDER, RECEIPT
@@ -31,7 +30,7 @@ def close_pairs(
     disorder: int = 0,
 ) -> None:
     """Append every payment with every receipt that confirms it to the output ``pairs``."""
-    sides = [run.watermarked(side, disorder) for side in _read(orders, receipts, run)]
+    sides = [run.watermarked(side, disorder, flush=False) for side in _read(orders, receipts, run)]
     run.append(payments.close_pairs(*sides, before, after), "pairs")
     run.execute()
 
@@ -57,7 +56,7 @@ def reconcile(
     )
 
     def advance(step: Step) -> None:
-        waiting = earliest(step.with_held("waiting", step.arrived.withColumn("is_payment", present("order_id"))), _RECORD)
+        waiting = earliest(step.with_held("waiting", step.arrived), _RECORD)
         if step.batch_id:
             # Once Spark knows how few records wait, it can sift the long history with them and not shuffle it.
             step.cache(waiting).count()
@@ -70,7 +69,9 @@ def reconcile(
         if not step.is_last:
             step.emit("reported", _records(settled))
 
-    run_in_steps(run, _read(orders, receipts, run), advance, disorder)
+    pays, confirmations = _read(orders, receipts, run)
+    inputs = [pays.withColumn("is_payment", F.lit(True)), confirmations.withColumn("is_payment", F.lit(False))]
+    run_in_steps(run, inputs, advance, disorder)
 
 
 def _read(orders: Source, receipts: Source, run: Run) -> tuple[DataFrame, DataFrame]:
@@ -80,5 +81,6 @@ def _read(orders: Source, receipts: Source, run: Run) -> tuple[DataFrame, DataFr
 
 def _records(results: DataFrame) -> DataFrame:
     """The payments and receipts that reconciled rows account for."""
-    sides = F.when(F.col("status") == MATCHED, F.lit([True, False])).otherwise(F.array(F.col("status") == UNMATCHED_PAY))
+    status = F.col("status")
+    sides = F.when(status == MATCHED, F.lit([True, False])).otherwise(F.array(status == UNMATCHED_PAY))
     return results.select("tx_id", F.explode(sides).alias("is_payment"))

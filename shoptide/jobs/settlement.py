@@ -56,7 +56,8 @@ def _facts_of_events(orders: DataFrame) -> DataFrame:
 def _facts_of_touched(stored: DataFrame, facts: DataFrame, receipts: DataFrame) -> DataFrame:
     """What is known of the orders that have a new event or whose transaction has a new receipt."""
     stored = stored.select(*facts.columns)
-    return stored.join(facts, "order_id", "left_semi").unionByName(stored.join(receipts, "tx_id", "left_semi"))
+    by_event = stored.join(facts.select("order_id").distinct(), "order_id", "left_semi")
+    return by_event.unionByName(stored.join(receipts.select("tx_id").distinct(), "tx_id", "left_semi"))
 
 
 def _combine(facts: DataFrame) -> DataFrame:

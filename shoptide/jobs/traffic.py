@@ -73,7 +73,7 @@ def estimated_visitors(source: Source, run: Run, *, size: int = HOUR, disorder:
 
     Output ``estimates``. A period takes at most 16 KiB of state however many users come.
     """
-    views = run.watermarked(traffic.visits(usable(run.read(source))), disorder)
+    views = run.watermarked(traffic.visits(usable(run.read(source))), disorder, flush=False)
     estimates = views.groupBy(_period(size)).agg(
         F.count("*").alias("pv"), F.hll_sketch_estimate(traffic.visitor_sketch()).alias("uv_estimate")
     )
@@ -90,7 +90,7 @@ def category_counts(source: Source, run: Run, *, size: int = HOUR, disorder: int
     Output ``counts``. Only the hours that changed are rewritten.
     """
     keys = ["category_id", "behavior"]
-    events = run.watermarked(usable(run.read(source)), disorder)
+    events = run.watermarked(usable(run.read(source)), disorder, flush=False)
     counts = _with_end(events.groupBy(_period(size), *keys).agg(F.count("*").alias("cnt")))
 
     def publish(changed: DataFrame, _: int) -> None:

@@ -7,7 +7,7 @@ the rhythm of the whole shop.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.clock import DAY, HOUR, SHOP_UTC_OFFSET
+from shoptide.functions.clock import DAY, HOUR, SHOP_UTC_OFFSET, period_end
 from shoptide.functions.predicates import is_view, present
 from shoptide.storage import materialize
 
@@ -20,9 +20,9 @@ def backtest(behavior: DataFrame, output: str) -> DataFrame:
     Output ``quality``: the squared error, beside that of a forecast that is flat over the day.
     """
     local_s = F.col("epoch_s") + SHOP_UTC_OFFSET
-    views = behavior.where(is_view() & present("category_id"))
-    counts = views.groupBy("category_id", F.floor(local_s / DAY).alias("day"), F.floor(local_s % DAY / HOUR).alias("hour"))
-    counts = materialize(counts.agg(F.count("*").alias("views")), "hourly-views")
+    when = F.floor(local_s / DAY).alias("day"), F.floor(local_s % DAY / HOUR).alias("hour")
+    views = behavior.where(is_view() & present("category_id")).groupBy("category_id", *when)
+    counts = materialize(views.agg(F.count("*").alias("views")), "hourly-views")
     test_day, days = counts.agg(F.zeroifnull(F.max("day")), F.count_distinct("day")).first()
 
     past = counts.where(F.col("day") < test_day)
@@ -33,7 +33,7 @@ def backtest(behavior: DataFrame, output: str) -> DataFrame:
     grid = levels.select("*", F.posexplode(F.lit(rhythm)).alias("hour", "share"))
     compared = grid.join(counts.where(F.col("day") == test_day), ["category_id", "hour"], "left").select(
         "category_id",
-        F.timestamp_seconds((F.col("hour").cast("bigint") + 1) * HOUR + (test_day * DAY - SHOP_UTC_OFFSET)).alias("window_end"),
+        period_end(HOUR, F.col("hour").cast("bigint") * HOUR + (test_day * DAY - SHOP_UTC_OFFSET)),
         F.zeroifnull("views").alias("actual_pv"),
         (F.col("daily") * F.col("share")).alias("predicted_pv"),
         (F.col("daily") / _HOURS).alias("flat_pv"),

@@ -34,8 +34,8 @@ class LogisticModel:
             fitted = LogisticRegression(regParam=penalty, tol=1e-5).fit(data)
         finally:
             data.unpersist()
-        intercept, *weights = (round(float(value), _WEIGHT_DECIMALS) for value in (fitted.intercept, *fitted.coefficients))
-        return cls(intercept, dict(zip(features, weights, strict=True)))
+        weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
+        return cls(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights, strict=True)))
 
     @classmethod
     def load(cls, file: Location) -> "LogisticModel":

@@ -4,12 +4,11 @@ Intermediate results go to scratch tables in the shared folder, so a lost execut
 """
 
 import math
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.session import settings, task_count
+from shoptide.session import SHUFFLE_PARTITIONS, settings, task_count
 from shoptide.storage import materialize, scratch
 
 # A star collapses in two passes under one ordering of its nodes, so the ordering is not drawn anew each pass.
@@ -37,27 +36,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     chains of any length in a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
-    links = links.where(F.col("a") != F.col("b"))
-    remaining = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    remaining = _distinct_links(links, "a", "b")
     layers = []
-    for number in count():
-        if remaining.isEmpty():
-            break
-        parents = materialize(_first_neighbours(remaining, number // _PASSES_PER_ORDERING), "parents")
+    while not remaining.isEmpty():
+        parents = materialize(_first_neighbours(remaining, len(layers) // _PASSES_PER_ORDERING), "parents")
         layers.append(parents)
-        for end in ("a", "b"):
-            remaining = remaining.join(parents.toDF(end, f"parent_{end}"), end)
-        ends = "parent_a", "parent_b"
-        merged = remaining.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        remaining = materialize(merged.where(F.col("a") != F.col("b")).distinct(), "links")
+        moved = remaining.join(parents.toDF("a", "parent_a"), "a").join(parents.toDF("b", "parent_b"), "b")
+        remaining = _distinct_links(moved, "parent_a", "parent_b")
 
-    labels = remaining.toDF("node", "component")
+    labels = remaining.limit(0).toDF("node", "component")
     for parents in reversed(layers):
-        above = labels.withColumnRenamed("node", "parent")
-        labels = parents.join(above, "parent", "left").select("node", F.coalesce("component", "parent").alias("component"))
+        labelled = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
+        labels = labelled.select("node", F.coalesce("component", "parent").alias("component"))
     return labels
 
 
+def _distinct_links(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    ordered = links.select(F.least(one_end, other_end).alias("a"), F.greatest(one_end, other_end).alias("b"))
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
+
+
 def _first_neighbours(links: DataFrame, ordering: int) -> DataFrame:
     """Each ``node`` with its ``parent``: the first among itself and its neighbours."""
     rank_a, rank_b = F.xxhash64(F.lit(ordering), "a"), F.xxhash64(F.lit(ordering), "b")
@@ -87,7 +85,8 @@ def long_run_shares(nodes: DataFrame, moves: DataFrame, follow: float = 0.85, to
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
-    scores = _iterate(materialize(_walk_edges(numbered, size, moves, follow), "edges"), tolerance).where(F.col("id") >= 0)
+    edges = materialize(_walk_edges(numbered, size, moves, follow), "edges")
+    scores = _iterate(edges, tolerance).where(F.col("id") >= 0)
     total = scores.agg(F.sum("score")).first()[0]
     shares = scores.select(F.col("id").alias("_id"), (F.col("score") / total).alias("score"))
     return numbered.join(shares, "_id").select(*nodes.columns, "score")
@@ -134,7 +133,7 @@ def _iterate(edges: DataFrame, tolerance: float) -> DataFrame:
     tasks = min(task_count(spark), 1 + -(-size // _EDGES_PER_SHARD))
     scores = edges.where(F.col("id") < 0).select(F.col("target").alias("id"), "shards", F.col("share").alias("score"))
     folders, change = [], math.inf
-    with settings(spark, _REPEATED_STEPS | {"spark.sql.shuffle.partitions": str(tasks)}):
+    with settings(spark, _REPEATED_STEPS | {SHUFFLE_PARTITIONS: str(tasks)}):
         edges = edges.repartition(*keys).persist()
         try:
             while change > tolerance:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptide.session import task_count
@@ -119,23 +119,22 @@ class Timeline:
     def _running(self, aggregates: dict[str, Aggregate], direction: Callable[[str], Column]) -> "Timeline":
         passed = (Window.unboundedPreceding, -1)
         along = self._lane().orderBy(*map(direction, self.order)).rowsBetween(*passed)
+        own = {name: each.reduce(each.value).over(along) for name, each in aggregates.items()}
         if self.is_cut:
             across = Window.partitionBy(*self.keys).orderBy(direction("_slice")).rowsBetween(*passed)
-            rows, carried = self._carry(self._summaries(aggregates, across)), F.col("_carried")
+            rows = self._carry(self._summaries(aggregates, across))
+            carried = {name: F.col("_carried")[name] for name in aggregates}
         else:
             rows, carried = self.sliced, dict.fromkeys(aggregates, F.lit(None))
-        return self._with(
-            rows,
-            {name: each.combine(each.reduce(each.value).over(along), carried[name]) for name, each in aggregates.items()},
-        )
+        return self._with(rows, {name: each.combine(own[name], carried[name]) for name, each in aggregates.items()})
 
-    def _lane(self):
+    def _lane(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, *(["_slice"] if self.is_cut else []))
 
     def _hot_rows(self) -> DataFrame:
         return self.sliced.where(self.is_hot)
 
-    def _summaries(self, aggregates: dict[str, Aggregate], across) -> DataFrame:
+    def _summaries(self, aggregates: dict[str, Aggregate], across: WindowSpec) -> DataFrame:
         """Per slice, the aggregates of the slices in the frame ``across``."""
         own = [each.reduce(each.value).alias(name) for name, each in aggregates.items()]
         carried = [each.reduce(F.col(name)).over(across).alias(name) for name, each in aggregates.items()]
@@ -185,5 +184,6 @@ def _with_slice(placed: DataFrame, cuts: list[list[int]], is_hot: Column) -> Dat
     rows = placed.withColumn("_slice", F.when(is_hot, 0))
     for power in reversed(range(len(cuts).bit_length())):
         further = found + (1 << power)
-        rows = rows.withColumn("_slice", F.when(F.get(bounds, further - 1) < F.col("_position"), further).otherwise(found))
+        is_past = F.get(bounds, further - 1) < F.col("_position")
+        rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(found))
     return rows.drop("_position")

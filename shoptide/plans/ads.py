@@ -31,7 +31,8 @@ def _numbered(clicks: str) -> str:
 
 
 def _by_province(numbered: str) -> str:
-    return f"SELECT province, {WINDOW_END}, count(*) AS cnt FROM {in_windows(numbered)} WHERE click_no <= 100 GROUP BY ALL"
+    return f"""
+        SELECT province, {WINDOW_END}, count(*) AS cnt FROM {in_windows(numbered)} WHERE click_no <= 100 GROUP BY ALL"""
 
 
 NUMBERED_CLICKS = _numbered(AD_CLICK_EVENTS)

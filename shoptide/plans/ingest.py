@@ -121,10 +121,12 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.audit_logs(read_table(spark, data_dir, "log_lines"), new_output(spark, "log-audit"))
 
 
-REJECTED_LINES_SQL = f"""
-    SELECT seq, feed, line, 'unknown_feed' AS reason FROM log_lines WHERE feed NOT IN {tuple(_CHECKED)}
-    {"".join(f" UNION ALL SELECT seq, feed, line, reason FROM {rows} WHERE reason NOTNULL" for rows in _CHECKED.values())}
-"""
+REJECTED_LINES_SQL = " UNION ALL ".join(
+    [
+        f"SELECT seq, feed, line, 'unknown_feed' AS reason FROM log_lines WHERE feed NOT IN {tuple(_CHECKED)}",
+        *(f"SELECT seq, feed, line, reason FROM {lines} WHERE reason NOTNULL" for lines in _CHECKED.values()),
+    ]
+)
 
 
 def behavior_merge(spark: SparkSession, data_dir: str) -> DataFrame:

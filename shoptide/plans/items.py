@@ -81,7 +81,8 @@ def top_n_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_N_CHANGELOG_SQL = f"""
-    WITH arrivals AS (SELECT *, max(epoch_s) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS seen FROM {BEHAVIOR_EVENTS}),
+    WITH arrivals AS (SELECT *, max(epoch_s) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS seen
+                      FROM {BEHAVIOR_EVENTS}),
          published AS ({_top_five(_counts("arrivals", "seen < end_s"))}),
          corrected AS ({HOT_ITEMS_SQL})
     SELECT false AS is_add, * FROM (FROM published EXCEPT FROM corrected)

@@ -36,7 +36,8 @@ def _quality(table: str) -> str:
     return f"""
         SELECT '{table}' AS table_name, count(*) AS total_rows,
                count(*) FILTER ({" OR ".join(f"{column} IS NULL" for column in content)}) AS null_rows,
-               count(*) - count(ms) AS bad_time_rows, count(*) - count(DISTINCT ({", ".join(content)})) AS repeated_rows,
+               count(*) - count(ms) AS bad_time_rows,
+               count(*) - count(DISTINCT ({", ".join(content)})) AS repeated_rows,
                epoch_ms(min(ms)) AS first_ts, epoch_ms(max(ms)) AS last_ts
         FROM (SELECT *, {_usable_ms(table)} AS ms FROM {table})"""
 
@@ -54,7 +55,8 @@ def _disorder(table: str) -> str:
     tolerated_ms = {"access_events": 1000, "login_events": 3000}.get(table, 0)
     return f"""
         SELECT '{table}' AS table_name, {tolerated_ms}::BIGINT AS tolerated_ms, count(*) AS used_rows,
-               count(*) FILTER (lag_ms > 0) AS disordered_rows, count(*) FILTER (lag_ms > {tolerated_ms}) AS beyond_rows,
+               count(*) FILTER (lag_ms > 0) AS disordered_rows,
+               count(*) FILTER (lag_ms > {tolerated_ms}) AS beyond_rows,
                coalesce(max(lag_ms), 0) AS max_lag_ms
         FROM (SELECT max(ms) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) - ms AS lag_ms
               FROM (SELECT seq, {_usable_ms(table)} AS ms FROM {table}) WHERE ms NOTNULL)"""

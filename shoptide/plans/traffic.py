@@ -151,7 +151,9 @@ def window_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table("counts").read().drop(HOUR_PARTITION)
 
 
-WINDOW_COUNT_UPSERT_SQL = f"SELECT {HOUR_END}, category_id, behavior, count(*) AS cnt FROM {BEHAVIOR_EVENTS} GROUP BY ALL"
+WINDOW_COUNT_UPSERT_SQL = f"""
+    SELECT {HOUR_END}, category_id, behavior, count(*) AS cnt FROM {BEHAVIOR_EVENTS} GROUP BY ALL
+"""
 
 
 def unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,18 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle should be able to keep busy on this cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks a shuffle should have.
+
+    That is the session's setting, except that Spark's default of 200 only costs time on a single machine.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

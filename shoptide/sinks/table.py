@@ -57,7 +57,7 @@ class Table:
         else:
             self.replace(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), BATCH)
         if not partition.exists():
-            return self.read().drop(BATCH).limit(0)
+            return rows.limit(0)
         return self.spark.read.schema(rows.schema).parquet(partition.path)
 
     def replace(self, rows: DataFrame, partition: str) -> None:

@@ -4,10 +4,8 @@ A line is cut at every separator, with no quoting or trimming. Fields beyond tho
 ignored and empty text stays empty. Everything here works on tables and on streams.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,9 +61,9 @@ class LogFormat:
 
     def check(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields of ``line``, and a ``reason`` that is null if it is well-formed."""
-        # Generating the fields keeps later filters from being pushed down and parsing the line again.
-        parsed = lines.withColumn("_texts", self._cut()).select("*", F.inline(F.array(self._parse(F.col("_texts")))))
-        return parsed.withColumn("reason", self._reason(F.col)).drop("_texts", "_complete")
+        texts = F.split("line", self.separator, len(self.fields) + 1)
+        places = {field: F.lit(at) for at, field in enumerate(self.fields) if field}
+        return _check(lines, texts, F.lit(len(self.fields)), places)
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The records of the well-formed lines, with whatever else identified each line."""
@@ -75,21 +73,6 @@ class LogFormat:
         """The malformed lines as they came, with the ``reason``."""
         return self.check(lines).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
-    def _cut(self) -> Column:
-        return F.split("line", self.separator, len(self.fields) + 1)
-
-    def _parse(self, texts: Column) -> Column:
-        values = [field.parse(F.get(texts, at)).alias(field.name) for at, field in enumerate(self.fields) if field]
-        return F.struct(F.get(texts, len(self.fields) - 1).isNotNull().alias("_complete"), *values)
-
-    def _reason(self, value_of: Callable[[str], Column]) -> Column:
-        reason = F.when(~value_of("_complete"), "too_few_fields")
-        for fault in FIELD_FAULTS:
-            checks = [field.is_bad(value_of(field.name)) for field in self.fields if field and field.fault == fault]
-            if checks:
-                reason = reason.when(reduce(or_, checks), fault)
-        return reason
-
 
 def access_format(time_zone: str = "UTC") -> LogFormat:
     """The web server's log. Its times are read in ``time_zone``, whatever the line's own zone says."""
@@ -112,10 +95,33 @@ FORMATS = {layout.feed: layout for layout in (BEHAVIOR, ACCESS, AD_CLICK, LOGIN,
 
 def check_mixed(log_lines: DataFrame) -> DataFrame:
     """Add the ``reason`` to lines of any mix of feeds in one scan. Null means well-formed."""
-    feed = F.col("feed")
-    texts = F.coalesce(*(F.when(feed == name, layout._cut()) for name, layout in FORMATS.items()))
-    reason = F.when(feed.isNull() | ~feed.isin(*FORMATS), "unknown_feed")
-    for name, layout in FORMATS.items():
-        reason = reason.when(feed == name, layout._reason(layout._parse(F.col("_texts")).getField))
-    cut = log_lines.select("*", F.explode(F.array(texts)).alias("_texts"))
-    return cut.select(*log_lines.columns, F.explode(F.array(reason)).alias("reason"))
+
+    def by_feed(values: Mapping[str, int | str]) -> Column:
+        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("feed")]
+
+    places: dict[Field, dict[str, int]] = {}
+    for feed, layout in FORMATS.items():
+        for at, field in enumerate(layout.fields):
+            if field and field.fault:
+                places.setdefault(field, {})[feed] = at
+    renamed = {replace(field, name=f"_field_{n}"): by_feed(at) for n, (field, at) in enumerate(places.items())}
+
+    needed = by_feed({feed: len(layout.fields) for feed, layout in FORMATS.items()})
+    texts = F.split("line", by_feed({feed: layout.separator for feed, layout in FORMATS.items()}), needed + 1)
+    reason = F.when(needed.isNull(), "unknown_feed").otherwise(F.col("reason"))
+    return _check(log_lines, texts, needed, renamed).select(*log_lines.columns, reason.alias("reason"))
+
+
+def _check(lines: DataFrame, texts: Column, needed: Column, places: Mapping[Field, Column]) -> DataFrame:
+    """Parse each field from its place in ``texts`` and add the ``reason``. A null place skips the field."""
+    values = [field.parse(F.get("_texts", at)).alias(field.name) for field, at in places.items()]
+    record = F.struct((F.size("_texts") >= needed).alias("_complete"), *values)
+    # Generating the fields keeps later filters from being pushed down and parsing the line again.
+    parsed = lines.withColumn("_texts", texts).select("*", F.inline(F.array(record)))
+
+    reason = F.when(~F.col("_complete"), "too_few_fields")
+    for fault in FIELD_FAULTS:
+        for field, at in places.items():
+            if field.fault == fault:
+                reason = reason.when(at.isNotNull() & field.is_bad(F.col(field.name)), fault)
+    return parsed.withColumn("reason", reason).drop("_texts", "_complete")

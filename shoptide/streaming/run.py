@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptide.functions.clock import MAX_EPOCH_S
-from shoptide.session import default_settings
+from shoptide.session import SHUFFLE_PARTITIONS, default_settings, task_count
 from shoptide.sinks.table import Table
 from shoptide.sources.logs import LogFormat
 from shoptide.sources.streams import Source
@@ -43,7 +43,7 @@ class Mode(Enum):
     """Read what is there and stop. Open windows and waits carry over to the next run."""
 
     FINISH = "finish"
-    """Catch up, then close everything. Whatever a later run reads is late."""
+    """Catch up, then close every window and wait for good."""
 
     BACKLOG = "backlog"
     """Finish, and take no row for late however disordered the input is."""
@@ -106,16 +106,18 @@ class Run:
         marks = self.spark.readStream.text(self._end_marks.path).select(F.lit(END_OF_INPUT_S).alias("epoch_s"))
         return events.unionByName(marks, allowMissingColumns=True)
 
-    def watermarked(self, events: DataFrame, disorder: int, name: str = "ts") -> DataFrame:
-        """Add the event-time column for Spark's stateful operators. Filter the events first.
+    def watermarked(self, events: DataFrame, disorder: int, flush: bool = True) -> DataFrame:
+        """Add the event time ``ts`` for Spark's stateful operators.
 
-        Events more than ``disorder`` seconds behind those of earlier micro-batches may be dropped.
+        Events more than ``disorder`` seconds behind those of earlier micro-batches may be dropped. With
+        ``flush``, the end of the input closes all windows; filter the events first, because Spark would
+        apply a later filter to the end mark too. Queries that publish without waiting need no flush.
         """
         # Spark drops rows that equal the watermark. With both set a millisecond further, an event
         # exactly ``disorder`` behind is kept and a window still closes exactly at its end.
         delay = f"{self.allowed(disorder) * 1000 + 1} milliseconds"
-        stamped = self.with_end_mark(events).withColumn(name, _just_after(F.col("epoch_s")))
-        return stamped.withWatermark(name, delay).where(F.col(name) <= _just_after(F.lit(MAX_EPOCH_S)))
+        stamped = (self.with_end_mark(events) if flush else events).withColumn("ts", _just_after(F.col("epoch_s")))
+        return stamped.withWatermark("ts", delay).where(F.col("ts") <= _just_after(F.lit(MAX_EPOCH_S)))
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Append a stream's final rows to the table ``name``, each exactly once."""
@@ -151,7 +153,7 @@ class Run:
         trigger = {"processingTime": f"{self._interval} seconds"} if following else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
-            with default_settings(self.spark, _STATE_SETTINGS):
+            with default_settings(self.spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
                 for name, writer in writers.items():
                     location = self.checkpoint / f"queries/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location.path))

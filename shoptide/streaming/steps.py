@@ -71,7 +71,8 @@ class Step:
         """The rows that the previous step held under the name. They have the columns of ``like``."""
         if name not in self._held_before:
             return like.limit(0)
-        return like.sparkSession.read.schema(like.schema).parquet((_held_folder(self.run) / self._held_before[name]).path)
+        folder = _held_folder(self.run) / self._held_before[name]
+        return like.sparkSession.read.schema(like.schema).parquet(folder.path)
 
     def with_held(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.unionByName(self.held(name, rows))

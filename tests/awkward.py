@@ -112,7 +112,7 @@ def awkward_tables(seed: int, size: int = 400) -> dict[str, list[tuple]]:
         for _, _, tx_id, time in sorted(feeds["order"], key=lambda row: row[-1] or 0)
         if chance.random() < 0.6
     ]
-    promotions = arrivals(
+    promoted = arrivals(
         lambda: (
             pick(range(-20, 20)),
             pick(["CLICK", "DOWNLOAD", "INSTALL", "UNINSTALL"], "uninstall", ""),
@@ -124,7 +124,7 @@ def awkward_tables(seed: int, size: int = 400) -> dict[str, list[tuple]]:
 
     tables = {f"{feed}_events": _with_seq(rows) for feed, rows in feeds.items()}
     tables["access_events"] = _with_seq([(*row[:2], row[4] and row[4] * 1000, *row[2:4]) for row in feeds["access"]])
-    tables["marketing_events"] = [(*row[:3], row[3] and row[3] * 1000 + chance.choice([0, 0, 999])) for row in promotions]
+    tables["marketing_events"] = [(*row, time and time * 1000 + chance.choice([0, 0, 999])) for *row, time in promoted]
     lines = {feed: _lines(feed, rows, chance) for feed, rows in feeds.items()} | {"Login": ["1,192.0.2.1,fail,5"]}
     spread = sorted((at / len(texts), feed, line) for feed, texts in lines.items() for at, line in enumerate(texts))
     tables["log_lines"] = _with_seq([(feed, line) for _, feed, line in spread])

@@ -71,7 +71,8 @@ def test_page_importance(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     requests = f"""
         SELECT ip, epoch_ms, seq, url FROM {ACCESS_EVENTS} WHERE ip NOTNULL AND url NOTNULL AND http_method = 'GET'"""
-    visits = [row for row in rows_of(ask_duckdb(data_dir, requests)) if not row[3].endswith((".css", ".js", ".png", ".ico"))]
+    static = (".css", ".js", ".png", ".ico")
+    visits = [row for row in rows_of(ask_duckdb(data_dir, requests)) if not row[3].endswith(static)]
     moves = Counter(
         (a[3], b[3]) for a, b in zip(visits, visits[1:]) if a[0] == b[0] and a[3] != b[3] and b[1] - a[1] <= 1_800_000
     )

@@ -128,4 +128,5 @@ def test_segments_are_tight(spark, behavior, tmp_path):
 
 def test_fewer_kinds_of_users_than_segments(spark, tmp_path):
     history = events(spark, "behavior_events", [(1, 1, 1, "pv", 0), (2, 1, 1, "pv", 0), (3, 1, 1, None, 0)])
-    assert sorted(segments.segment_visitors(history, str(tmp_path)).select("user_id", "segment").collect()) == [(1, 0), (2, 0)]
+    users = segments.segment_visitors(history, str(tmp_path))
+    assert sorted(users.select("user_id", "segment").collect()) == [(1, 0), (2, 0)]

@@ -23,7 +23,9 @@ def test_on_awkward_tables_with_hot_keys_cut(spark, awkward_dir, fine_slices, na
     assert_same(QUERIES[name](spark, awkward_dir), expected)
 
 
-@pytest.mark.parametrize("name", ["feed_quality", "watermark_audit", "traffic_rollup", "order_settlement", "topic_lines"])
+@pytest.mark.parametrize(
+    "name", ["feed_quality", "watermark_audit", "traffic_rollup", "order_settlement", "topic_lines"]
+)
 def test_stated_results_of_empty_tables(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, {})
     assert_same(QUERIES[name](spark, data_dir), ask_duckdb(data_dir, sql_for(name)))
