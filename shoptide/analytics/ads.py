@@ -16,6 +16,9 @@ from shoptide.operators.windows import count_runs, sliding_counts
 DAILY_CAP = 100
 CAP_KEYS = ("user_id", "ad_id", "shop_day")
 
+# The text of a blacklist warning, which names the cap.
+_WARNING = "click over %d times!"
+
 
 def attributable(clicks: DataFrame) -> DataFrame:
     """The clicks whose user and ad are known."""
@@ -35,7 +38,7 @@ def billable_clicks(clicks: DataFrame, cap: int = DAILY_CAP, utc_offset: int = S
 
 def warnings(numbered: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
     """A blacklist warning for each numbered click that is the first over the cap."""
-    message = F.lit(f"click over {cap} times!").alias("warning_msg")
+    message = F.lit(_WARNING % cap).alias("warning_msg")
     return numbered.where(F.col("click_no") == cap + 1).select(*CAP_KEYS, "seq", "epoch_s", message)
 
 

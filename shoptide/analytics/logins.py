@@ -19,6 +19,11 @@ from shoptide.storage import materialize
 # Seconds by which the live detectors let logins arrive out of order.
 DISORDER = 3
 
+# The texts of the three alerts, spelled as their consumers expect them.
+_PAIR_WARNING = "login fail 2 times in %ds"
+_RUN_WARNING = "fail %d time in %ds!"
+_BURST_WARNING = "login fail in %ds for %d times!"
+
 
 def known_users(logins: DataFrame) -> DataFrame:
     return logins.where(present("user_id"))
@@ -36,14 +41,14 @@ def failure_pairs(logins: DataFrame, within: int = 2, order: Sequence[str] = EVE
     """
     pairs = consecutive(known_users(logins), ["user_id"], is_failure(), 2, order)
     quick = pairs.where(F.col("epoch_s") - F.col("first_s") <= within)
-    return _alerts(quick, "first_s", "epoch_s", F.lit(f"login fail 2 times in {within}s"))
+    return _alerts(quick, "first_s", "epoch_s", F.lit(_PAIR_WARNING % within))
 
 
 def failure_runs(logins: DataFrame, times: int = 3, within: int = 5) -> DataFrame:
     """An alert for every ``times`` failures in a row that take less than ``within`` seconds."""
     runs = consecutive(known_users(logins), ["user_id"], is_failure(), times)
     quick = runs.where(F.col("epoch_s") - F.col("first_s") < within)
-    return _alerts(quick, "first_s", "epoch_s", F.lit(f"fail {times} time in {within}s!"))
+    return _alerts(quick, "first_s", "epoch_s", F.lit(_RUN_WARNING % (times, within)))
 
 
 def failure_bursts(logins: DataFrame, min_fails: int = 2, within: int = 2) -> DataFrame:
@@ -58,7 +63,7 @@ def burst_events(logins: DataFrame, within: int) -> DataFrame:
 
 def burst_alerts(periods: DataFrame, min_fails: int) -> DataFrame:
     bursts = periods.where(~F.col("ended") & (F.col("n_events") >= min_fails))
-    return _alerts(bursts, "epoch_s", "last_s", F.format_string("login fail in %ds for %d times!", "lasts", "n_events"))
+    return _alerts(bursts, "epoch_s", "last_s", F.format_string(_BURST_WARNING, "lasts", "n_events"))
 
 
 def _alerts(matches: DataFrame, first: str, last: str, message: Column) -> DataFrame:

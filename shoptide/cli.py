@@ -1,4 +1,4 @@
-"""The command line: one command per job, and ``query`` and ``show`` for looking at results.
+"""The command line: one command per job, and ``query``, ``show`` and ``held`` for looking at results.
 
 A job's keyword-only parameters become its options, so the two can't drift apart.
 """
@@ -37,6 +37,7 @@ from shoptide.sources.tables import SCHEMAS, lines_of, usable
 from shoptide.sources.text import read_lines
 from shoptide.sources.topics import BEHAVIOR_TOPIC
 from shoptide.streaming.run import Mode, Run
+from shoptide.streaming.steps import held_rows
 
 
 @dataclass(frozen=True)
@@ -176,6 +177,11 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("tables", nargs="+", metavar="TABLE")
     show.add_argument("--follow", action="store_true", help="keep printing the rows that are appended")
     show.set_defaults(execute=_show)
+
+    held = commands.add_parser("held", help="Print the rows that a stopped order-sensitive job is holding back.")
+    held.add_argument("output")
+    held.add_argument("--checkpoint", help="default: <output>/checkpoint")
+    held.set_defaults(execute=_show_held)
     return parser
 
 
@@ -190,8 +196,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable, inputs: Ma
     for setting in _settings(job):
         if setting.annotation is bool:
             command.add_argument(_flag(setting.name), action="store_true")
-        elif setting.default is setting.empty:
-            command.add_argument(_flag(setting.name), type=setting.annotation, required=True)
+        elif setting.name == "feed":
+            command.add_argument("--feed", choices=FORMATS, required=True)
         else:
             parse, shape = (_windows, "SIZE/SLIDE") if setting.annotation is Windows else (setting.annotation, None)
             options = {"type": parse, "metavar": shape, "default": setting.default, "help": "default: %(default)s"}
@@ -233,6 +239,11 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def _show_held(spark: SparkSession, args: argparse.Namespace) -> None:
+    for name, rows in held_rows(Run(spark, args.output, checkpoint=args.checkpoint)).items():
+        print_rows(rows, name)
+
+
 def _settings(job: Callable) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(job).parameters.values() if each.kind is each.KEYWORD_ONLY]
 

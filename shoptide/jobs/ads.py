@@ -9,8 +9,9 @@ from shoptide.functions.clock import SLIDING_HOUR, Windows, shop_day
 from shoptide.sources.logs import AD_CLICK
 from shoptide.sources.streams import Source
 from shoptide.sources.tables import usable
+from shoptide.streaming.incremental import closed_window_counts
 from shoptide.streaming.run import Run
-from shoptide.streaming.steps import Step, closed_window_counts, run_in_steps
+from shoptide.streaming.steps import Step, run_in_steps
 
 
 def clicks_by_province(

@@ -61,13 +61,13 @@ def load_log(lines: DataFrame, output: str, *, feed: str, strict: bool = False,
     if strict and (bad := rejected.first()):
         raise MalformedLineError(f"line {bad.seq} of the {feed} log: {bad.reason}")
     quarantine = Table(lines.sparkSession, f"{output}/rejected")
-    quarantine.insert_missing(rejected.withColumn("feed", F.lit(feed)), ["seq"], "feed")
+    quarantine.insert_missing(rejected.withColumn("feed", F.lit(feed)), ["seq"], "feed", rising="seq")
 
     records = layout.accepted(lines).select("*", F.timestamp_seconds("epoch_s").alias("ts"), shop_day())
     if feed == "access":
         records = records.withColumn("epoch_s", F.unix_millis("ts")).withColumnRenamed("epoch_s", "epoch_ms")
     table = Table(lines.sparkSession, f"{output}/records")
-    table.insert_missing(records, ["seq"], DAY_PARTITION)
+    table.insert_missing(records, ["seq"], DAY_PARTITION, rising="seq")
     return table.read().drop(DAY_PARTITION)
 
 
@@ -89,7 +89,7 @@ def audit_logs(log_lines: DataFrame, output: str) -> DataFrame:
     folder = F.when(F.col("feed").isin(*FORMATS), F.col("feed")).otherwise("unknown")
     Table(log_lines.sparkSession, f"{output}/totals").replace(totals.withColumn("log", folder), "log")
     quarantine = Table(log_lines.sparkSession, f"{output}/rejected")
-    quarantine.insert_missing(rejected.withColumn("log", folder), ["seq"], "log")
+    quarantine.insert_missing(rejected.withColumn("log", folder), ["seq"], "log", rising="seq")
     return quarantine.read().drop("log")
 
 
@@ -104,7 +104,7 @@ def merge_behavior(lines: DataFrame, output: str) -> DataFrame:
     Outputs ``events`` and ``rejected``. Only the days that the lines fall in are read, and nothing is rewritten.
     """
     quarantine = Table(lines.sparkSession, f"{output}/rejected")
-    quarantine.insert_missing(BEHAVIOR.rejected(lines), ["seq"], "reason")
+    quarantine.insert_missing(BEHAVIOR.rejected(lines), ["seq"], "reason", rising="seq")
     return _add_events(BEHAVIOR.accepted(lines), output, "new").read().drop(DAY_PARTITION)
 
 
@@ -112,7 +112,7 @@ def _add_events(events: DataFrame, output: str, origin: str) -> Table:
     distinct = events.groupBy(*_EVENT_IDENTITY).agg(F.min("seq").alias("seq"))
     rows = distinct.select(F.lit(origin).alias("origin"), "seq", *_EVENT_IDENTITY, shop_day())
     table = Table(events.sparkSession, f"{output}/events")
-    table.insert_missing(rows, _EVENT_IDENTITY, DAY_PARTITION)
+    table.insert_missing(rows, _EVENT_IDENTITY, DAY_PARTITION, rising="epoch_s")
     return table
 
 
@@ -126,7 +126,7 @@ def publish_lines(lines: DataFrame, output: str, *, topic: str = topics.BEHAVIOR
     if output.startswith("kafka://"):
         messages.write.format("kafka").option("kafka.bootstrap.servers", output.removeprefix("kafka://")).save()
     else:
-        Table(lines.sparkSession, output).insert_missing(messages, ["seq"], "topic")
+        Table(lines.sparkSession, output).insert_missing(messages, ["seq"], "topic", rising="seq")
 
 
 def archive_topic(source: Source, run: Run) -> None:
@@ -146,7 +146,7 @@ def keep_each_position(run: Run, messages: DataFrame, name: str) -> None:
     table = run.table(name)
 
     def add(batch: DataFrame, _: int) -> None:
-        dated = batch.distinct().withColumn(DAY_PARTITION, shop_day(F.unix_seconds("appended_at")))
-        table.insert_missing(dated, topics.POSITION, DAY_PARTITION)
+        timed = batch.distinct().withColumn("appended_s", F.unix_seconds("appended_at"))
+        table.insert_missing(timed.select("*", shop_day("appended_s")), topics.POSITION, DAY_PARTITION, "appended_s")
 
     run.for_each_batch(messages, add, name=name)

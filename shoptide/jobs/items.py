@@ -11,6 +11,7 @@ from shoptide.sinks.layout import DAY_PARTITION, by_day
 from shoptide.sources import topics
 from shoptide.sources.logs import BEHAVIOR
 from shoptide.sources.streams import Source
+from shoptide.storage import cached
 from shoptide.streaming.run import Run
 
 
@@ -63,15 +64,12 @@ def hot_items_changelog(
     changelog, ranking = run.table("changelog"), run.table("ranking")
 
     def publish(updated: DataFrame, batch_id: int) -> None:
-        contenders = top_n(updated, ["window_end"], "item_id", top).select(*RANKING_COLUMNS).persist()
-        try:
+        with cached(top_n(updated, ["window_end"], "item_id", top).select(*RANKING_COLUMNS)) as contenders:
             earliest = contenders.agg(F.min(F.unix_seconds("window_end"))).first()[0]
             published = ranking.read().select(*RANKING_COLUMNS) if ranking.exists() else contenders.limit(0)
             recent = published.where(F.col("window_end") >= F.timestamp_seconds(F.lit(earliest)))
             # The log is written first and the ranking follows from it, so a replay finds both in step.
             logged = changelog.append_batch(_ranking_changes(recent, contenders, top), batch_id)
-        finally:
-            contenders.unpersist()
         ranking.upsert(by_day(logged.where("is_add").drop("is_add")), ["window_end", "rn"], DAY_PARTITION)
 
     run.for_each_batch(run.spark.sql(view_counts_statement(view, windows)), publish, "update")

@@ -11,8 +11,9 @@ from shoptide.operators.timeline import ARRIVAL_ORDER
 from shoptide.sources.logs import LOGIN
 from shoptide.sources.streams import Source
 from shoptide.sources.tables import usable
+from shoptide.streaming.incremental import finished_periods
 from shoptide.streaming.run import ANY_DISORDER, Run
-from shoptide.streaming.steps import Step, finished_periods, run_in_steps
+from shoptide.streaming.steps import Step, run_in_steps
 
 
 def failure_pairs(source: Source, run: Run, *, within: int = 2) -> None:
@@ -34,7 +35,7 @@ def failure_runs(source: Source, run: Run, *, times: int = 3, within: int = 5, d
     """Put the login log into event-time order and alert on quick runs of consecutive failures."""
 
     def advance(step: Step) -> None:
-        alerts = logins.failure_runs(step.recent_events(within), times, within)
+        alerts = logins.failure_runs(step.settled_events(history=within), times, within)
         step.emit("alerts", alerts.where(step.settles(F.col("last_fail_s"))))
 
     run_in_steps(run, [run.read_log(source, LOGIN).drop("ip")], advance, disorder)

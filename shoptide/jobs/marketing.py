@@ -9,8 +9,9 @@ from shoptide.functions.clock import Windows
 from shoptide.functions.predicates import is_promotion
 from shoptide.sources.streams import Source
 from shoptide.sources.tables import has_usable_time, usable
+from shoptide.streaming.incremental import closed_window_counts
 from shoptide.streaming.run import Run
-from shoptide.streaming.steps import Step, closed_window_counts, run_in_steps
+from shoptide.streaming.steps import Step, run_in_steps
 
 
 def counts_by_channel(source: Source, run: Run, *, windows: Windows = PROMOTION_WINDOWS, disorder: int = 0) -> None:

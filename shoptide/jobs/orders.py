@@ -7,8 +7,9 @@ from shoptide.analytics import orders
 from shoptide.analytics.orders import PAYMENT_LIMIT
 from shoptide.sources.logs import ORDER
 from shoptide.sources.streams import Source
+from shoptide.streaming.incremental import finished_periods
 from shoptide.streaming.run import Run
-from shoptide.streaming.steps import Step, finished_periods, run_in_steps
+from shoptide.streaming.steps import Step, run_in_steps
 
 # The outputs of both jobs, besides ``late`` and ``rejected``.
 PAID_OUTPUT = "payed normally"
@@ -19,7 +20,7 @@ def payment_timeouts(source: Source, run: Run, *, within: int = PAYMENT_LIMIT, d
     """Report for every order creation whether a payment followed in time."""
 
     def advance(step: Step) -> None:
-        outcomes = orders.creation_outcomes(step.recent_events(within), within)
+        outcomes = orders.creation_outcomes(step.settled_events(history=within), within)
         _publish(step, outcomes.where(step.settles(F.col("settled_s"))).drop("settled_s"), orders.CREATION_PAID)
 
     run_in_steps(run, [run.read_log(source, ORDER).drop("tx_id")], advance, disorder)

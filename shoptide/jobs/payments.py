@@ -56,7 +56,7 @@ def reconcile(
     )
 
     def advance(step: Step) -> None:
-        waiting = earliest(step.with_held("waiting", step.arrived), _RECORD)
+        waiting = earliest(step.with_held("waiting", step.settled_events()), _RECORD)
         if step.batch_id:
             # Once Spark knows how few records wait, it can sift the long history with them and not shuffle it.
             step.cache(waiting).count()

@@ -26,7 +26,7 @@ def settle(orders: DataFrame, receipts: DataFrame, output: str) -> DataFrame:
     spark = orders.sparkSession
     settlement, ledger = Table(spark, f"{output}/settlement"), Table(spark, f"{output}/receipts")
     receipts = receipts.where(has_transaction())
-    ledger.insert_missing(receipts.withColumn(DAY_PARTITION, shop_day()), ["seq"], DAY_PARTITION)
+    ledger.insert_missing(receipts.withColumn(DAY_PARTITION, shop_day()), ["seq"], DAY_PARTITION, rising="seq")
 
     facts = _facts_of_events(orders)
     if settlement.exists():

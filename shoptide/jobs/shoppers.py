@@ -36,7 +36,7 @@ def abandoned_carts(source: Source, run: Run, *, within: int = shoppers.CART_LIM
     """
 
     def advance(step: Step) -> None:
-        carts = shoppers.abandoned_carts(step.recent_events(within), within)
+        carts = shoppers.abandoned_carts(step.settled_events(history=within), within)
         step.emit("abandoned", carts.where(step.settles(F.col("deadline_s") - 1)))
 
     run_in_steps(run, [shoppers.cart_steps(usable(run.read(source)))], advance, disorder)

@@ -14,6 +14,7 @@ from shoptide.sinks.table import partitions_of
 from shoptide.sources.logs import BEHAVIOR
 from shoptide.sources.streams import Source
 from shoptide.sources.tables import usable
+from shoptide.storage import cached
 from shoptide.streaming.run import ANY_DISORDER, Run
 
 
@@ -56,12 +57,9 @@ def bitmap_visitors(
 
     def update(events: DataFrame, _: int) -> None:
         words = by_hour(traffic.visitor_bitmaps(events, size, Bitmap(bits, multiplier)))
-        words = words.repartitionByRange(task_count(run.spark), "window_end", "word_no").persist()
-        try:
+        with cached(words.repartitionByRange(task_count(run.spark), "window_end", "word_no")) as words:
             hours = partitions_of(words, HOUR_PARTITION)
             bitmaps.merge(words, unite, HOUR_PARTITION)
-        finally:
-            words.unpersist()
         counts.upsert(by_day(traffic.bitmap_visitors(bitmaps.read().where(hours))), ["window_end"], DAY_PARTITION)
 
     run.for_each_batch(traffic.visits(run.read_log(source, BEHAVIOR)).select("user_id", "behavior", "epoch_s"), update)

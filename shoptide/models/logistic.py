@@ -5,13 +5,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.storage import Location
+from shoptide.storage import Location, cached
 
 # Far above the noise of adding floats in another order, so the same examples give the same model.
 _WEIGHT_DECIMALS = 7
@@ -26,14 +26,12 @@ class LogisticModel:
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.01) -> "LogisticModel":
         """Learn the boolean ``label``. Without both outcomes to learn from, the model is a constant."""
         vector = array_to_vector(F.array(*features)).alias("features")
-        data = examples.select(vector, F.col(label).cast("double").alias("label")).persist()
-        try:
+        with cached(examples.select(vector, F.col(label).cast("double").alias("label"))) as data:
             positives, negatives = data.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
             if not positives or not negatives:
                 return cls(math.log((positives + 1) / (negatives + 1)), {})
-            fitted = LogisticRegression(regParam=penalty, tol=1e-5).fit(data)
-        finally:
-            data.unpersist()
+            # With so few features, Newton's method needs far fewer passes over the data than a gradient search.
+            fitted = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3).fit(data)
         weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
         return cls(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights, strict=True)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.session import SHUFFLE_PARTITIONS, settings, task_count
-from shoptide.storage import materialize, scratch
+from shoptide.storage import cached, materialize, scratch
 
 # A star collapses in two passes under one ordering of its nodes, so the ordering is not drawn anew each pass.
 _PASSES_PER_ORDERING = 4
@@ -133,16 +133,12 @@ def _iterate(edges: DataFrame, tolerance: float) -> DataFrame:
     tasks = min(task_count(spark), 1 + -(-size // _EDGES_PER_SHARD))
     scores = edges.where(F.col("id") < 0).select(F.col("target").alias("id"), "shards", F.col("share").alias("score"))
     folders, change = [], math.inf
-    with settings(spark, _REPEATED_STEPS | {SHUFFLE_PARTITIONS: str(tasks)}):
-        edges = edges.repartition(*keys).persist()
-        try:
-            while change > tolerance:
-                before = scores.select("id", F.col("score").alias("before"))
-                folders.append(scratch(spark, "scores"))
-                scores = folders[-1].store(spark.sql(one_pass, edges=edges, scores=scores))
-                change = scores.join(before, "id").agg(F.max(F.abs(F.col("before") / F.col("score") - 1))).first()[0]
-        finally:
-            edges.unpersist()
+    with settings(spark, _REPEATED_STEPS | {SHUFFLE_PARTITIONS: str(tasks)}), cached(edges.repartition(*keys)) as edges:
+        while change > tolerance:
+            before = scores.select("id", F.col("score").alias("before"))
+            folders.append(scratch(spark, "scores"))
+            scores = folders[-1].store(spark.sql(one_pass, edges=edges, scores=scores))
+            change = scores.join(before, "id").agg(F.max(F.abs(F.col("before") / F.col("score") - 1))).first()[0]
     for folder in folders[:-1]:
         folder.discard()
     return scores

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptide.session import task_count
+from shoptide.storage import cached
 
 EVENT_ORDER = ("epoch_s", "seq")
 ARRIVAL_ORDER = ("seq",)
@@ -157,15 +158,12 @@ def find_cuts(positions: DataFrame) -> list[list[int]]:
     fetched depends on the cluster, never on the data.
     """
     slices = min(_SLICES_PER_TASK * task_count(positions.sparkSession), MAX_SLICES)
-    sample = positions.sample(_SAMPLE_RATE, seed=1).persist()
-    try:
+    with cached(positions.sample(_SAMPLE_RATE, seed=1)) as sample:
         size = sample.count()
         if size < 2 * _FEWEST_SAMPLES_PER_SLICE:
             return []
         thinned = sample.sample(min(1.0, slices * _MOST_SAMPLES_PER_SLICE / size), seed=2)
         picked = sorted(row[0] for row in thinned.collect())
-    finally:
-        sample.unpersist()
 
     stride = max(_FEWEST_SAMPLES_PER_SLICE, -(-len(picked) // slices))
     cuts = []

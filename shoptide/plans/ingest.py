@@ -163,7 +163,7 @@ def topic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the behaviour topic as text lines, each position once."""
     run = backlog_run(spark, "topic-archive")
     ingest.archive_topic(topic_stream(table_path(data_dir, "behavior_messages")), run)
-    return run.table("archive").read().drop(DAY_PARTITION)
+    return run.table("archive").read().drop(DAY_PARTITION, "appended_s")
 
 
 TOPIC_LINES_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shoptide.functions.predicates import same_keys
-from shoptide.storage import Location, Scratch
+from shoptide.storage import Location, Scratch, cached
 
 BATCH = "batch_id"
 
@@ -41,10 +41,6 @@ class Table:
         schema = StructType.fromJson(json.loads(self._schema_file.read_text()))
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
-    def append(self, rows: DataFrame, partition: str | None = None) -> None:
-        self.create(rows.schema)
-        rows.write.parquet(self.path, mode="append", partitionBy=partition)
-
     def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of one micro-batch exactly once, and return them as stored.
 
@@ -66,12 +62,18 @@ class Table:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=partition)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str], partition: str) -> None:
-        """Append the rows whose keys the table lacks. Equal keys must mean equal partitions."""
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str], partition: str, rising: str) -> None:
+        """Append the rows whose keys the table lacks.
+
+        Rows with equal keys must agree on ``partition`` and on ``rising``, a column without nulls that
+        grows from load to load. Only the stored rows within the new rows' range of both are read.
+        """
         if self.exists():
-            stored = self.read().where(partitions_of(rows, partition)).select(*keys)
+            touched, low, high = rows.agg(F.collect_set(partition), F.min(rising), F.max(rising)).first()
+            stored = self.read().where(F.col(partition).isin(touched) & F.col(rising).between(low, high)).select(*keys)
             rows = rows.join(stored, same_keys(rows, stored, keys), "left_anti")
-        self.append(rows, partition)
+        self.create(rows.schema)
+        rows.write.parquet(self.path, mode="append", partitionBy=partition)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], partition: str) -> None:
         """Put each row in place of the stored one with its keys. Equal keys must mean equal partitions."""
@@ -91,16 +93,13 @@ class Table:
             self.replace(rows, partition)
             return
         self.recover(partition)
-        rows.persist()
-        try:
+        with cached(rows):
             if rows.count():
                 saved = Scratch(self.folder / "_merges", "merge")
                 stored = self.read().where(partitions_of(rows, partition))
-                self.replace(saved.store(combine(stored, rows)), partition)
+                self.replace(saved.store(combine(stored, rows).hint("rebalance", partition)), partition)
                 (saved / "_APPLIED").write_once("")
                 saved.discard()
-        finally:
-            rows.unpersist()
 
     def recover(self, partition: str) -> None:
         """Complete a merge that was interrupted."""

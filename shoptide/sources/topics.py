@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 POSITION = ("partition_no", "msg_offset")
+
+# The name of the topic that carries behaviour lines to the hot item ranking.
 BEHAVIOR_TOPIC = "hotitems"
 
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ class Location:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     @property
     def name(self) -> str:
@@ -55,22 +58,27 @@ class Location:
             stream.close()
         if not self._files.rename(draft._hadoop_path, self._hadoop_path):
             raise OSError(f"could not create {self.path}")
+        self._is_own = True
+
+    def discard(self) -> None:
+        """Delete a file or scratch folder that this very object made. Anything else is refused."""
+        if not self._is_own:
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._files.delete(self._hadoop_path, True)
 
 
 class Scratch(Location):
-    """A folder with a fresh name, made by this process. Nothing else is ever deleted."""
+    """A folder with a fresh name, for intermediate results."""
 
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self._is_own = True
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows here and return a DataFrame that reads them back."""
         rows.write.parquet(self.path)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
 
-    def discard(self) -> None:
-        self._files.delete(self._hadoop_path, True)
-
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -96,3 +104,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     so a join broadcasts the table only when it is small and can otherwise split skewed partitions.
     """
     return scratch(rows.sparkSession, label).store(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while several actions use them. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

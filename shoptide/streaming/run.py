@@ -1,5 +1,6 @@
 """One run of a streaming job: where it writes, how far it reads and how its input ends."""
 
+import threading
 import uuid
 from collections.abc import Callable
 from enum import Enum
@@ -32,6 +33,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Queries copy the session's settings as they start, so jobs that share a session take turns at that.
+_STARTING = threading.Lock()
+
 
 class Mode(Enum):
     """How far a run reads, and what it does when it gets there."""
@@ -151,9 +155,10 @@ class Run:
     def _run_queries(self, writers: dict[str, DataStreamWriter]) -> None:
         following = self.mode is Mode.FOLLOW
         trigger = {"processingTime": f"{self._interval} seconds"} if following else {"availableNow": True}
+        partitions = {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
         queries: list[StreamingQuery] = []
         try:
-            with default_settings(self.spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
+            with _STARTING, default_settings(self.spark, _STATE_SETTINGS | partitions):
                 for name, writer in writers.items():
                     location = self.checkpoint / f"queries/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location.path))

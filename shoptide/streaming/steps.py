@@ -4,32 +4,31 @@ Spark's custom stateful operators hand all rows of a key to one Python task, uns
 depend on order use ``foreachBatch`` instead: each step puts the rows it held back together with the
 new ones, runs the same operators as the batch analyses, publishes what event time has settled and
 holds the rest in a Parquet table in the checkpoint. Hot keys are then split just as in batch.
+
+A step records its progress last. If it dies earlier it is replayed from the same held rows, and
+every write that it had completed is recognised.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.clock import Windows
-from shoptide.operators.patterns import anchored_periods
-from shoptide.operators.windows import add_spans, clip, count_spans, expand, merge_spans
-from shoptide.storage import Location, Scratch
+from shoptide.storage import Location, Scratch, cached
 from shoptide.streaming.run import END_OF_INPUT_S, Run
 
 _NOTHING_SEEN = -1
 
 
 @dataclass
-class _Progress:
+class Progress:
     """What a step leaves to the next: each input's greatest event time and the folders of held rows."""
 
     seen: list[int]
-    held: dict[str, str] = field(default_factory=dict)
+    held: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Step:
@@ -40,23 +39,15 @@ class Step:
     ``seen`` are the greatest event time without and with the new events.
     """
 
-    def __init__(
-        self,
-        run: Run,
-        batch_id: int,
-        arrived: DataFrame,
-        before: _Progress,
-        now: _Progress,
-        disorder: int,
-        caches: ExitStack,
-    ):
+    def __init__(self, run: Run, batch_id: int, events: DataFrame, before: Progress, seen: list[int], disorder: int):
         self.run = run
         self.batch_id = batch_id
-        self.seen_before, self.seen = min(before.seen), min(now.seen)
+        self.seen_before, self.seen = min(before.seen), min(seen)
         self.since, self.until = self.seen_before - disorder, self.seen - disorder
-        self.arrived = arrived.where(F.col("epoch_s") >= self.since)
-        self.folders: dict[str, Scratch] = {}
-        self._caches = caches
+        self.arrived = events.where(F.col("epoch_s") >= self.since)
+        self.progress = Progress(seen)
+        self.written: list[Location] = []
+        self.cached: list[DataFrame] = []
         self._held_before = before.held
 
     @property
@@ -67,42 +58,45 @@ class Step:
         """True in exactly one step for each second."""
         return second.between(self.since, self.until - 1)
 
+    def settled_events(self, history: int = 0) -> DataFrame:
+        """All events of the seconds that this step settles, and of the ``history`` seconds before them.
+
+        Later events wait for their step, so a job sees time in order however its input arrives.
+        """
+        if self.until <= 0:
+            # Nothing settles before a backlog ends. What is held stays where it is instead of being copied each time.
+            self.progress.held["events"] = list(self._held_before.get("events", []))
+            self.hold("events", self.arrived)
+            return self.arrived.limit(0)
+        events = self.with_held("events", self.arrived)
+        self.hold("events", events.where(F.col("epoch_s") >= self.until - history))
+        return events.where(F.col("epoch_s") < self.until)
+
     def held(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the previous step held under the name. They have the columns of ``like``."""
         if name not in self._held_before:
             return like.limit(0)
-        folder = _held_folder(self.run) / self._held_before[name]
-        return like.sparkSession.read.schema(like.schema).parquet(folder.path)
+        return like.sparkSession.read.schema(like.schema).parquet(*_held_paths(self.run, self._held_before[name]))
 
     def with_held(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(self.held(name, rows))
+        return rows.unionByName(self.held(name, rows)) if name in self._held_before else rows
 
     def hold(self, name: str, rows: DataFrame) -> None:
         """Keep these rows for the next step. Whatever is not held again is released."""
         if not self.is_last:
-            self.folders[name] = Scratch(_held_folder(self.run), f"{name}-{self.batch_id}")
-            self.folders[name].store(rows)
-
-    def settled_events(self) -> DataFrame:
-        """All events of the seconds that this step settles. Later ones are held, so steps see time in order."""
-        events = self.with_held("unsettled", self.arrived)
-        self.hold("unsettled", events.where(F.col("epoch_s") >= self.until))
-        return events.where(F.col("epoch_s") < self.until)
-
-    def recent_events(self, seconds: int) -> DataFrame:
-        """The events that are not settled yet, with those of the last ``seconds`` that are."""
-        events = self.with_held("recent", self.arrived)
-        self.hold("recent", events.where(F.col("epoch_s") >= self.until - seconds))
-        return events
+            folder = Scratch(self.run.checkpoint / "held", f"{name}-{self.batch_id}")
+            rows.write.parquet(folder.path)
+            self.written.append(folder)
+            self.progress.held.setdefault(name, []).append(folder.name)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once for the rest of this step."""
-        self._caches.callback(rows.persist().unpersist)
+        self.cached.append(rows.persist())
         return rows
 
-    def emit(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append to the output table ``name``, at most once per step, and return the rows as stored."""
-        return self.run.table(name).append_batch(rows, self.batch_id)
+    def emit(self, name: str, rows: DataFrame) -> None:
+        """Append to the output table ``name``, at most once per step."""
+        self.run.table(name).append_batch(rows, self.batch_id)
 
     def route(self, rows: DataFrame, outputs: Mapping[str, Column]) -> None:
         """Compute the rows once, and give each output those that meet its condition."""
@@ -114,79 +108,73 @@ class Step:
 def run_in_steps(run: Run, inputs: Sequence[DataFrame], advance: Callable[[Step], None], disorder: int) -> None:
     """Execute a job that calls ``advance`` for each micro-batch of the inputs, united by column name.
 
-    Event time moves with the slowest input, less ``disorder``. Events behind it go to the table ``late``.
+    Event time moves with the slowest input, less ``disorder``. Events behind it go to the table ``late``,
+    which appears with the first of them.
     """
     numbered = [events.withColumn("_input", F.lit(number)) for number, events in enumerate(inputs)]
     stream = run.with_end_mark(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered))
-    superseded: list[Scratch] = []
+    own_files: list[Location] = []
 
     def take_step(batch: DataFrame, batch_id: int) -> None:
-        if _progress_file(run, batch_id).exists():
-            return
-        before = _read_progress(run, batch_id - 1) if batch_id else _Progress([_NOTHING_SEEN] * len(inputs))
-        with ExitStack() as caches:
-            caches.callback(batch.persist().unpersist)
-            now = _Progress(_times_seen(batch, before.seen))
-            events = batch.where(F.col("_input").isNotNull()).drop("_input")
-            step = Step(run, batch_id, events, before, now, run.allowed(disorder), caches)
-            if step.since > 0:
-                step.emit("late", events.where(F.col("epoch_s") < step.since))
+        before = _read_progress(run, batch_id - 1) if batch_id else Progress([_NOTHING_SEEN] * len(inputs))
+        earliest, seen = _time_range(batch, before.seen)
+        events = batch.where(F.col("_input").isNotNull()).drop("_input")
+        step = Step(run, batch_id, events, before, seen, run.allowed(disorder))
+        if earliest < step.since:
+            step.emit("late", events.where(F.col("epoch_s") < step.since))
+        try:
             if step.seen_before != END_OF_INPUT_S:
                 advance(step)
-        now.held = {name: folder.name for name, folder in step.folders.items()}
-        _progress_file(run, batch_id).write_once(json.dumps(asdict(now)))
-        while superseded:
-            superseded.pop().discard()
-        superseded.extend(step.folders.values())
+        finally:
+            for rows in reversed(step.cached):
+                rows.unpersist()
+        own_files[:] = _record(step, own_files)
+
+    def unless_done(batch: DataFrame, batch_id: int) -> None:
+        if not _progress_file(run, batch_id).exists():
+            with cached(batch):
+                take_step(batch, batch_id)
 
-    run.for_each_batch(stream, take_step)
+    run.for_each_batch(stream, unless_done)
     run.execute()
 
 
 def held_rows(run: Run) -> dict[str, DataFrame]:
     """What a stopped job is holding for its next step, by name."""
     done = [int(file.name) for file in (run.checkpoint / "steps").children()]
-    progress = _read_progress(run, max(done)) if done else _Progress([])
-    return {name: run.spark.read.parquet((_held_folder(run) / folder).path) for name, folder in progress.held.items()}
+    held = _read_progress(run, max(done)).held if done else {}
+    return {name: run.spark.read.parquet(*_held_paths(run, folders)) for name, folders in held.items()}
 
 
-def closed_window_counts(step: Step, events: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
-    """Count the events into sliding windows, and return those that close in this step.
-
-    Open windows are held as one count per key and slide, however many of them overlap.
-    """
-    spans = step.with_held("open-windows", count_spans(events, keys, windows))
-    first_open = windows.first(step.until)
-    step.hold("open-windows", merge_spans(spans.where(F.col("last") >= first_open), keys))
-    closing = clip(spans, windows.first(step.since), first_open - 1)
-    return expand(add_spans(closing, keys, windows), windows).select(*keys, "window_end", "cnt")
-
-
-def finished_periods(step: Step, events: DataFrame, key: str) -> DataFrame:
-    """Continue the anchored periods with the step's settled events, and return those that are over.
-
-    An unfinished period is held as a single event, however many have joined it.
-    """
-    periods = step.cache(anchored_periods(step.with_held("open-periods", events), key))
-    step.hold("open-periods", periods.where(F.col("settled_s") >= step.until).select(*events.columns))
-    return periods.where(F.col("settled_s") < step.until)
-
-
-def _times_seen(batch: DataFrame, before: list[int]) -> list[int]:
-    """The greatest event time of each input after the batch. The end mark belongs to all of them."""
+def _time_range(batch: DataFrame, seen: list[int]) -> tuple[int, list[int]]:
+    """The batch's least event time, and each input's greatest so far. The end mark belongs to all inputs."""
+    time = F.col("epoch_s")
     latest = [
-        F.max(F.when(F.coalesce("_input", F.lit(number)) == number, F.col("epoch_s"))) for number in range(len(before))
+        F.greatest(F.max(F.when(F.coalesce("_input", F.lit(number)) == number, time)), F.lit(so_far))
+        for number, so_far in enumerate(seen)
     ]
-    return [old if new is None else max(old, new) for old, new in zip(before, batch.agg(*latest).first(), strict=True)]
+    earliest, *seen = batch.agg(F.least(F.min(time), F.lit(END_OF_INPUT_S)), *latest).first()
+    return earliest, seen
+
+
+def _record(step: Step, own_files: list[Location]) -> list[Location]:
+    """Mark the step as done, delete what this run wrote and no longer needs, and return the rest."""
+    record = _progress_file(step.run, step.batch_id)
+    record.write_once(json.dumps(asdict(step.progress)))
+    needed = {name for folders in step.progress.held.values() for name in folders}
+    for file in own_files:
+        if file.name not in needed:
+            file.discard()
+    return [*(file for file in own_files if file.name in needed), *step.written, record]
 
 
-def _held_folder(run: Run) -> Location:
-    return run.checkpoint / "held"
+def _held_paths(run: Run, folders: list[str]) -> list[str]:
+    return [f"{run.checkpoint.path}/held/{folder}" for folder in folders]
 
 
 def _progress_file(run: Run, batch_id: int) -> Location:
     return run.checkpoint / f"steps/{batch_id}"
 
 
-def _read_progress(run: Run, batch_id: int) -> _Progress:
-    return _Progress(**json.loads(_progress_file(run, batch_id).read_text()))
+def _read_progress(run: Run, batch_id: int) -> Progress:
+    return Progress(**json.loads(_progress_file(run, batch_id).read_text()))

@@ -17,6 +17,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Neither UTC nor the shop's zone, to show that no result depends on it.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -2,13 +2,15 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.sources.tables import SCHEMAS, table_path, usable
@@ -87,3 +89,13 @@ def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
     got, wanted = Counter(rows_of(result)), Counter(rows_of(expected))
     extra, missing = list(got - wanted), list(wanted - got)
     assert not extra and not missing, f"{len(extra)} extra like {extra[:3]}, {len(missing)} missing like {missing[:3]}"
+
+
+def run_side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """From a fixture, run ``check(name)`` for all selected tests that use it, which then ask for their outcome.
+
+    On small tables a query mostly waits for Spark to plan and schedule, so several fit on one machine.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}

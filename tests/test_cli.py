@@ -6,7 +6,7 @@ from shoptide.cli import COMMANDS, build_parser, main
 from tests.support import rows_of
 
 
-@pytest.mark.parametrize("command", [*COMMANDS, "query", "show"])
+@pytest.mark.parametrize("command", [*COMMANDS, "query", "show", "held"])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stop:
         build_parser().parse_args([command, "--help"])
@@ -28,6 +28,8 @@ def test_a_job_keeps_the_order_of_text_files_across_runs(spark, tmp_path, capsys
     main(["show", f"{tmp_path}/out/alerts"])
     printed = capsys.readouterr().out
     assert "|alerts" in printed and "login fail 2 times in 10s" in printed
+    main(["held", f"{tmp_path}/out"])
+    assert "|last-failures" in capsys.readouterr().out
 
 
 def test_two_single_text_files_are_reconciled(spark, tmp_path):

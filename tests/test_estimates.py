@@ -8,7 +8,7 @@ from shoptide.functions.slots import Bitmap
 from shoptide.plans import items, orders, traffic
 from shoptide.plans.common import HOUR_END, VIEWS, day_of
 from tests.awkward import GREATEST, SMALLEST
-from tests.support import ask_duckdb, frame, rows_of
+from tests.support import ask_duckdb, frame, rows_of, write_tables
 
 
 @pytest.fixture(params=["shop_dir", "awkward_dir"])

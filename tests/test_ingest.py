@@ -96,7 +96,7 @@ def test_lines_are_numbered_across_files_and_across_splits_of_a_file(spark, tmp_
 
 
 def test_exported_feeds_read_back_unchanged(spark, tmp_path):
-    texts = [f"﻿{number}" for number in range(30)] + ["", "", " padded ", "tab\t", " "]
+    texts = [f"\ufeff{number}" for number in range(30)] + ["", "", " padded ", "tab\t", "\u2028"]
     rows = numbered((feed, line) for line in texts for feed in ("login", "order"))
     write_feeds(frame(spark, reversed(rows), SCHEMAS["log_lines"]), f"{tmp_path}/logs")
     expected = [(feed, number, line) for feed in ("login", "order") for number, line in enumerate(texts, 1)]

@@ -6,15 +6,14 @@ from collections import Counter
 from itertools import count
 
 import pytest
-from pyspark.sql import functions as F
 
+from shoptide.functions.clock import Windows
 from shoptide.jobs import ads, items, logins, marketing, orders, pages, payments, traffic
 from shoptide.plans.common import ACCESS_EVENTS, stored_table
 from shoptide.plans.pages import hot_pages_revision_feed
 from shoptide.sources.streams import feed_stream
 from shoptide.sources.tables import table_path
-from shoptide.functions.clock import Windows
-from shoptide.streaming.run import Mode, Run
+from shoptide.streaming.run import ANY_DISORDER, Mode, Run
 from shoptide.streaming.steps import held_rows
 from tests.awkward import SHOP_MIDNIGHT
 from tests.support import add_file, ask_duckdb, rows_of
@@ -32,9 +31,9 @@ class LiveLog:
         pairs = zip(self.feeds, lines_by_feed, strict=True)
         add_file(self.folder, "log_lines", [(next(self.seq), feed, line) for feed, lines in pairs for line in lines])
 
-    def execute(self, mode):
+    def execute(self, mode, **pacing):
         sources = [feed_stream(table_path(self.folder, "log_lines"), feed) for feed in self.feeds]
-        self.job(*sources, Run(self.run.spark, self.run.output, mode), **self.settings)
+        self.job(*sources, Run(self.run.spark, self.run.output, mode, **pacing), **self.settings)
 
     def add(self, *lines_by_feed, mode=Mode.CATCH_UP):
         self.write(*lines_by_feed)
@@ -143,7 +142,7 @@ def test_logins_are_reordered_within_the_disorder_and_idle_users_released(spark,
     log.add(["1,a,fail,101", "1,a,success,100", "2,a,success,200"])
     assert log.output("alerts", "seq", "first_fail_s", "last_fail_s") == [(2, 100, 104)]
     assert log.output("late", "seq") == [(4,)]
-    assert log.held("recent", "user_id") == [(2,)]
+    assert log.held("events", "user_id") == [(2,)]
 
 
 @pytest.mark.parametrize("job, last_second", [(orders.payment_timeouts, 909), (orders.order_status, 910)])
@@ -155,6 +154,25 @@ def test_a_silent_order_times_out_when_other_events_pass_its_deadline(spark, tmp
     assert log.output("timeout", "order_id") == [(1,)]
 
 
+def test_a_run_deletes_its_own_superseded_rows_but_not_those_of_earlier_runs(spark, tmp_path):
+    log = LiveLog(spark, tmp_path, logins.failure_runs, "login")
+    log.add(["1,a,fail,100"])
+    for second in (200, 300):
+        log.write([f"1,a,fail,{second}"])
+    log.execute(Mode.CATCH_UP, batch_limit=1)
+    assert sorted(folder.name.split("-")[1] for folder in (log.run.checkpoint / "held").children()) == ["0", "2"]
+    assert sorted(file.name for file in (log.run.checkpoint / "steps").children()) == ["0", "2"]
+
+
+def test_a_backlog_is_held_without_being_copied(spark, tmp_path):
+    log = LiveLog(spark, tmp_path, logins.failure_runs, "login", disorder=ANY_DISORDER)
+    for second in (102, 101):
+        log.add([f"1,a,fail,{second}"])
+    assert spark.read.parquet(f"{log.run.checkpoint.path}/held/*").count() == 2
+    log.add(["1,a,fail,100"], mode=Mode.FINISH)
+    assert log.output("alerts", "seq") == [(1,)]
+
+
 def test_whatever_comes_after_the_finish_is_late(spark, tmp_path):
     log = LiveLog(spark, tmp_path, orders.payment_timeouts, "order")
     log.add(["1,create,,10"], mode=Mode.FINISH)
@@ -169,7 +187,8 @@ def test_a_payment_is_unmatched_only_when_both_logs_have_passed_its_wait(spark,
     assert log.output("unmatched-pays", "tx_id") == []
     log.add(["3,pay,a,501"], ["b,card,502"])
     assert log.output("unmatched-pays", "tx_id", "pay_s") == [("a", 100)]
-    assert log.held("waiting", "tx_id") == [("b",), ("b",)]
+    assert log.held("waiting", "tx_id", "epoch_s") == [("b", 500)]
+    assert log.held("events", "tx_id", "epoch_s") == [("a", 501), ("b", 502)]
     log.add(["4,pay,a,600"], ["a,card,600"], mode=Mode.FINISH)
     assert log.output("matched-pays", "tx_id") == [("b",)]
     assert log.output("unmatched-receipts", "tx_id") == [("a",), ("c",)]

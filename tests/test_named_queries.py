@@ -1,26 +1,43 @@
 """Every named query against the SQL that states its result."""
 
+from functools import partial
+from unittest.mock import patch
+
 import pytest
 
+from shoptide.operators import timeline
 from shoptide.plans.catalog import QUERIES, sql_for
-from tests.support import ask_duckdb, assert_same, write_tables
+from tests.support import ask_duckdb, assert_same, run_side_by_side, write_tables
 
 STATED = [name for name in QUERIES if sql_for(name)]
 UNSTATED = [name for name in QUERIES if not sql_for(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_shop_tables(spark, shop_dir, name):
-    expected = ask_duckdb(shop_dir, sql_for(name))
+def check_query(spark, data_dir, name):
+    expected = ask_duckdb(data_dir, sql_for(name))
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, shop_dir), expected)
+    assert_same(QUERIES[name](spark, data_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def on_shop_tables(request, spark, shop_dir):
+    return run_side_by_side(request, partial(check_query, spark, shop_dir))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    with patch.object(timeline, "_SAMPLE_RATE", 1.0):
+        return run_side_by_side(request, partial(check_query, spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_hot_keys_cut(spark, awkward_dir, fine_slices, name):
-    expected = ask_duckdb(awkward_dir, sql_for(name))
-    assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, awkward_dir), expected)
+def test_on_the_shop_tables(on_shop_tables, name):
+    on_shop_tables[name].result()
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables_with_hot_keys_cut(on_awkward_tables, name):
+    on_awkward_tables[name].result()
 
 
 @pytest.mark.parametrize(

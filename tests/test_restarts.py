@@ -1,7 +1,5 @@
 """Each streaming job gives its stated result however the stream is cut, stopped and replayed."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 from unittest.mock import patch
@@ -14,7 +12,7 @@ from shoptide.plans.catalog import QUERIES, sql_for
 from shoptide.storage import Location
 from shoptide.streaming.run import Run
 from tests.awkward import DISORDER
-from tests.support import add_file, ask_duckdb, assert_same
+from tests.support import add_file, ask_duckdb, assert_same, run_side_by_side
 
 
 @dataclass(frozen=True)
@@ -26,7 +24,7 @@ class Job:
     takes_disorder: bool = True
 
 
-JOBS = [
+_JOBS = [
     Job("archive-topic", "topic_lines", "behavior_messages", ("archive",), takes_disorder=False),
     Job("hot-items", "hot_items_job", "behavior_messages", ("ranking",)),
     Job("hot-items-changelog", "hot_items_sql_job", "log_lines", ("ranking",)),
@@ -53,6 +51,7 @@ JOBS = [
     Job("payment-pairs", "tx_interval_join_job", "log_lines", ("pairs",)),
     Job("reconcile", "tx_reconcile_job", "log_lines", ("matched-pays", "unmatched-pays", "unmatched-receipts")),
 ]
+JOBS = {job.command: job for job in _JOBS}
 
 
 def start(job: Job, source: str, output: Path, *options: str) -> None:
@@ -61,25 +60,30 @@ def start(job: Job, source: str, output: Path, *options: str) -> None:
     main([job.command, *inputs, f"--output={output}", *disorder, *options])
 
 
-@contextmanager
-def dying_in_second_batch(output: Path) -> Iterator[None]:
-    """Make a run end with the second micro-batch's outputs written but the batch not recorded as done."""
-    write_once = Location.write_once
+class RunThatDies:
+    """Ends a run with its second micro-batch's outputs written, but the batch not recorded as done."""
 
-    def write_or_die(file: Location, text: str) -> None:
-        if file.path.endswith("steps/1"):
-            raise OSError("staged crash")
-        write_once(file, text)
+    def __init__(self):
+        self.doomed_files = set()
+        self.write_once = Location.write_once
 
-    try:
-        with patch.object(Location, "write_once", write_or_die):
-            yield
-    except StreamingQueryException as error:
-        assert "staged crash" in str(error)
-    for commits in output.glob("checkpoint/queries/*/commits"):
-        planned = [int(entry.name) for entry in commits.with_name("offsets").glob("[0-9]*")]
-        for name in (f"{max(planned)}", f".{max(planned)}.crc"):
-            (commits / name).unlink(missing_ok=True)
+    def write_or_die(self, file: Location, text: str) -> None:
+        if file.path in self.doomed_files:
+            raise OSError("staged crash")
+        self.write_once(file, text)
+
+    def __call__(self, job: Job, source: str, output: Path) -> None:
+        record = f"{output}/checkpoint/steps/1"
+        self.doomed_files.add(record)
+        try:
+            start(job, source, output, "--mode=catch-up", "--batch-limit=1")
+        except StreamingQueryException as error:
+            assert "staged crash" in str(error)
+        self.doomed_files.remove(record)
+        for commits in output.glob("checkpoint/queries/*/commits"):
+            planned = [int(entry.name) for entry in commits.with_name("offsets").glob("[0-9]*")]
+            for name in (f"{max(planned)}", f".{max(planned)}.crc"):
+                (commits / name).unlink(missing_ok=True)
 
 
 def assert_stated_result(spark, job: Job, data_dir: str, output: Path) -> None:
@@ -92,22 +96,30 @@ def portions(rows: list[tuple], count: int) -> list[list[tuple]]:
     return [rows[len(rows) * at // count : len(rows) * (at + 1) // count] for at in range(count)]
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.command)
-def test_live_run_in_portions_with_a_crash(spark, awkward, awkward_dir, tmp_path, job):
-    first, second, third = portions(awkward[job.table], 3)
-    output = tmp_path / "output"
-    add_file(tmp_path, job.table, first)
-    source = add_file(tmp_path, job.table, second)
-    with dying_in_second_batch(output):
-        start(job, source, output, "--mode=catch-up", "--batch-limit=1")
-    add_file(tmp_path, job.table, third)
-    start(job, source, output, "--mode=finish")
-    assert_stated_result(spark, job, awkward_dir, output)
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward, awkward_dir, tmp_path_factory):
+    root, run_and_die = tmp_path_factory.mktemp("interrupted"), RunThatDies()
+
+    def check(command: str) -> None:
+        job, folder = JOBS[command], root / command
+        first, second, third = portions(awkward[job.table], 3)
+        add_file(folder, job.table, first)
+        run_and_die(job, add_file(folder, job.table, second), folder / "output")
+        start(job, add_file(folder, job.table, third), folder / "output", "--mode=finish")
+        assert_stated_result(spark, job, awkward_dir, folder / "output")
+
+    with patch.object(Location, "write_once", lambda file, text: run_and_die.write_or_die(file, text)):
+        return run_side_by_side(request, check)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_live_run_in_portions_with_a_crash(interrupted_runs, name):
+    interrupted_runs[name].result()
 
 
-@pytest.mark.parametrize("command", ["hot-items", "sessions", "order-status"])
+@pytest.mark.parametrize("command", ["hot-items", "sessions", "order-status", "reconcile"])
 def test_backlog_loses_nothing_even_when_read_backwards(spark, awkward, awkward_dir, tmp_path, command):
-    job = next(job for job in JOBS if job.command == command)
+    job = JOBS[command]
     for portion in reversed(portions(awkward[job.table], 2)):
         source = add_file(tmp_path, job.table, portion)
     for _ in range(2):

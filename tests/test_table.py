@@ -52,11 +52,12 @@ def test_an_upsert_that_dies_with_a_partition_gone_loses_nothing(spark, tmp_path
 
 
 def test_insert_missing_keeps_what_is_stored(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    table.insert_missing(frame(spark, [(None, 1, 1)], COLUMNS), ["key"], "part")
+    table, columns = Table(spark, tmp_path), f"{COLUMNS}, time int"
+    table.insert_missing(frame(spark, [(None, 1, 1, 5), ("a", 1, 1, 7)], columns), ["key"], "part", "time")
     stored = files_in(table, "part=1")
-    table.insert_missing(frame(spark, [(None, 2, 1), ("", 2, 1)], COLUMNS), ["key"], "part")
-    assert rows_of(table.read()) == [(None, 1, 1), ("", 2, 1)]
+    for rows in ([(None, 2, 1, 5), ("", 2, 1, 6), ("a", 2, 1, 7)], []):
+        table.insert_missing(frame(spark, rows, columns), ["key"], "part", "time")
+    assert rows_of(table.read()) == [(None, 1, 1, 5), ("", 2, 1, 6), ("a", 1, 1, 7)]
     assert stored < files_in(table, "part=1")
 
 
@@ -65,11 +66,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(f"{shared}/numbers-" in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
-def test_discarding_scratch_spares_its_neighbours(spark, tmp_path):
+def test_only_what_this_run_made_can_be_discarded(spark, tmp_path):
     (tmp_path / "precious").write_text("x")
     folder = Scratch(Location(spark, tmp_path), "work")
     folder.store(spark.range(1))
     folder.discard()
+    precious = Location(spark, tmp_path / "precious")
+    precious.write_once("y")
+    with pytest.raises(PermissionError):
+        precious.discard()
     assert [entry.name for entry in tmp_path.iterdir()] == ["precious"]
 
 
