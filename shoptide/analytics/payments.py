@@ -25,15 +25,12 @@ def payments(orders: DataFrame) -> DataFrame:
 
 
 def close_pairs(
-    pays: DataFrame, receipts: DataFrame, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER
+    orders: DataFrame, receipts: DataFrame, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER
 ) -> DataFrame:
-    """Every payment with every receipt that confirms it. Streams must bring a watermarked ``ts``."""
-
-    def side(events: DataFrame, name: str) -> DataFrame:
-        stamped = events if "ts" in events.columns else events.withColumn("ts", F.timestamp_seconds("epoch_s"))
-        return stamped.withColumnsRenamed({"seq": f"{name}_seq", "epoch_s": f"{name}_s", "ts": f"{name}_ts"})
-
-    pairs = interval_join(side(pays, "pay"), side(receipts, "receipt"), "tx_id", "pay_ts", "receipt_ts", before, after)
+    """Every payment with every receipt that confirms it."""
+    pays = payments(orders).selectExpr("seq AS pay_seq", "tx_id", "order_id", "epoch_s AS pay_s")
+    receipts = receipts.selectExpr("seq AS receipt_seq", "tx_id", "pay_channel", "epoch_s AS receipt_s")
+    pairs = interval_join(pays, receipts, "tx_id", "pay_s", "receipt_s", before, after)
     return pairs.select("pay_seq", "receipt_seq", "tx_id", "order_id", "pay_s", "pay_channel", "receipt_s")
 
 

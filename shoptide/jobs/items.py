@@ -28,10 +28,10 @@ def hot_items(
     keep_each_position(run, rejected, "rejected")
 
     views = item_views(checked.where(F.col("reason").isNull())).select(*topics.POSITION, "item_id", "epoch_s")
+    # Unlike dropping duplicates, an aggregation reduces a storm of redeliveries before it is shuffled.
+    once_each = run.watermarked(views, disorder).groupBy(*topics.POSITION, "item_id", "ts").count()
     counts = (
-        run.watermarked(views, disorder)
-        .dropDuplicates([*topics.POSITION, "ts"])
-        .groupBy(windows.of("ts"), "item_id")
+        once_each.groupBy(windows.of("ts"), "item_id")
         .agg(F.count("*").alias("cnt"))
         .select(F.col("window.end").alias("window_end"), "item_id", "cnt")
     )

@@ -1,6 +1,6 @@
 """Live matching of the order log's payments with the receipt log.
 
-Malformed lines go to the outputs ``rejected-orders`` and ``rejected-receipts``.
+Malformed lines go to the outputs ``rejected-orders`` and ``rejected-receipts``, and late records to ``late``.
 """
 
 from pyspark.sql import DataFrame
@@ -29,10 +29,16 @@ def close_pairs(
     after: int = RECEIPT_AFTER,
     disorder: int = 0,
 ) -> None:
-    """Append every payment with every receipt that confirms it to the output ``pairs``."""
-    sides = [run.watermarked(side, disorder, flush=False) for side in _read(orders, receipts, run)]
-    run.append(payments.close_pairs(*sides, before, after), "pairs")
-    run.execute()
+    """Append every payment with every receipt that confirms it to the output ``pairs``.
+
+    A pair appears once both logs have passed it, and a record is released when nothing can match it any more.
+    """
+
+    def advance(step: Step) -> None:
+        pairs = payments.close_pairs(*_sides(step.settled_events(history=max(before, after))), before, after)
+        step.emit("pairs", pairs.where(step.settles(F.greatest("pay_s", "receipt_s"))))
+
+    run_in_steps(run, _read(orders, receipts, run), advance, disorder)
 
 
 def reconcile(
@@ -62,21 +68,24 @@ def reconcile(
             step.cache(waiting).count()
             history = run.table("reported").read().where(F.col(BATCH) < step.batch_id)
             waiting = step.cache(waiting.join(history.join(waiting, _RECORD, "left_semi"), _RECORD, "left_anti"))
-        results = payments.reconcile(waiting.where("is_payment"), waiting.where("NOT is_payment"), before, after)
+        results = payments.reconcile(*_sides(waiting), before, after)
         settled = results.where(settled_s < step.until)
         step.route(settled, {status: F.col("status") == status for status in STATUSES})
         step.hold("waiting", waiting.join(_records(settled), _RECORD, "left_anti"))
         if not step.is_last:
             step.emit("reported", _records(settled))
 
-    pays, confirmations = _read(orders, receipts, run)
-    inputs = [pays.withColumn("is_payment", F.lit(True)), confirmations.withColumn("is_payment", F.lit(False))]
-    run_in_steps(run, inputs, advance, disorder)
+    run_in_steps(run, _read(orders, receipts, run), advance, disorder)
 
 
-def _read(orders: Source, receipts: Source, run: Run) -> tuple[DataFrame, DataFrame]:
+def _read(orders: Source, receipts: Source, run: Run) -> list[DataFrame]:
     pays = payments.payments(run.read_log(orders, ORDER, "rejected-orders")).drop("event_type")
-    return pays, run.read_log(receipts, RECEIPT, "rejected-receipts")
+    confirmations = run.read_log(receipts, RECEIPT, "rejected-receipts")
+    return [pays.withColumn("is_payment", F.lit(True)), confirmations.withColumn("is_payment", F.lit(False))]
+
+
+def _sides(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return records.where(F.col("is_payment")), records.where(~F.col("is_payment"))
 
 
 def _records(results: DataFrame) -> DataFrame:

@@ -43,16 +43,13 @@ def interval_join(
 ) -> DataFrame:
     """Every pair with an equal key whose right time lies from ``before`` before to ``after`` after the left.
 
-    The times are timestamp columns, so watermarked streams can be joined as well as tables. A time
-    bucket is part of the join key: a hot key is spread out and meets only its neighbours in time.
+    Times are in seconds. A left row first finds, within a time bucket, the different seconds in range at
+    which its key has right rows, and is then joined on exactly those. So a hot key is spread over time,
+    and floods of copies that narrowly miss each other are never compared one by one.
     """
     width = _BUCKET_INTERVALS * (before + after + 1)
-    left_s, right_s = F.unix_seconds(F.col(left_time)), F.unix_seconds(F.col(right_time))
-    reach = F.sequence(F.floor((left_s - before) / width), F.floor((left_s + after) / width))
-    left = left.withColumn("_bucket", F.explode(reach))
-    right = right.withColumn("_right_bucket", F.floor(right_s / width)).withColumnRenamed(key, "_right_key")
-    in_range = F.col(right_time).between(
-        F.col(left_time) - F.expr(f"INTERVAL {before} SECONDS"), F.col(left_time) + F.expr(f"INTERVAL {after} SECONDS")
-    )
-    same_bucket = (F.col(key) == F.col("_right_key")) & (F.col("_bucket") == F.col("_right_bucket"))
-    return left.join(right, same_bucket & in_range).drop("_bucket", "_right_bucket", "_right_key")
+    earliest_s, latest_s = F.col(left_time) - before, F.col(left_time) + after
+    seconds = right.select(key, right_time).distinct().withColumn("_bucket", F.floor(F.col(right_time) / width))
+    reaching = left.withColumn("_bucket", F.explode(F.sequence(F.floor(earliest_s / width), F.floor(latest_s / width))))
+    in_range = reaching.join(seconds, [key, "_bucket"]).where(F.col(right_time).between(earliest_s, latest_s))
+    return in_range.drop("_bucket").join(right, [key, right_time])

@@ -38,8 +38,7 @@ def _reconciled(orders: str, receipts: str, condition: str) -> str:
 
 def tx_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every stored payment with every receipt that confirms it."""
-    orders, receipts = _orders_and_receipts(spark, data_dir)
-    return payments.close_pairs(payments.payments(orders), receipts)
+    return payments.close_pairs(*_orders_and_receipts(spark, data_dir))
 
 
 TX_INTERVAL_JOIN_SQL = _pairs(ORDER_EVENTS, RECEIPT_EVENTS)

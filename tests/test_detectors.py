@@ -106,3 +106,10 @@ def test_receipts_confirm_from_three_seconds_before_to_five_after(spark, paid_at
     assert sorted(row.tx_id for row in matched.collect()) == list("bce")
     leads = payments.unmatched_pays(pays, receipts).select("tx_id", "nearest_lag_s")
     assert rows_of(leads) == [("a", -4), ("d", 6), ("f", -7), ("g", None)]
+
+
+def test_floods_that_narrowly_miss_each_other_are_not_compared_pair_by_pair(spark):
+    copies = spark.range(200_000).selectExpr("id AS seq", "'hot' AS tx_id", "1L AS order_id", "'card' AS pay_channel")
+    pays = copies.selectExpr("*", "100L AS epoch_s")
+    receipts = copies.selectExpr("*", "if(seq = 7, 105L, 106L) AS epoch_s")
+    assert rows_of(payments.close_pairs(pays, receipts).groupBy("receipt_seq").count()) == [(7, 200_000)]
