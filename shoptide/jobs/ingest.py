@@ -112,7 +112,7 @@ def _add_events(events: DataFrame, output: str, origin: str) -> Table:
     distinct = events.groupBy(*_EVENT_IDENTITY).agg(F.min("seq").alias("seq"))
     rows = distinct.select(F.lit(origin).alias("origin"), "seq", *_EVENT_IDENTITY, shop_day())
     table = Table(events.sparkSession, f"{output}/events")
-    table.insert_missing(rows, _EVENT_IDENTITY, DAY_PARTITION, rising="epoch_s")
+    table.insert_missing(rows, _EVENT_IDENTITY, DAY_PARTITION, rising="epoch_s", scattered=True)
     return table
 
 
@@ -147,6 +147,7 @@ def keep_each_position(run: Run, messages: DataFrame, name: str) -> None:
 
     def add(batch: DataFrame, _: int) -> None:
         timed = batch.distinct().withColumn("appended_s", F.unix_seconds("appended_at"))
-        table.insert_missing(timed.select("*", shop_day("appended_s")), topics.POSITION, DAY_PARTITION, "appended_s")
+        dated = timed.select("*", shop_day("appended_s"))
+        table.insert_missing(dated, topics.POSITION, DAY_PARTITION, rising="appended_s", scattered=True)
 
     run.for_each_batch(messages, add, name=name)

@@ -7,7 +7,7 @@ from shoptide.analytics.orders import final_state, order_steps
 from shoptide.analytics.payments import RECEIPT_AFTER, RECEIPT_BEFORE, with_confirmation
 from shoptide.functions.clock import shop_day
 from shoptide.functions.predicates import has_transaction, is_create, is_pay, present
-from shoptide.sinks.layout import DAY_PARTITION
+from shoptide.sinks.layout import DAY_PARTITION, few_files
 from shoptide.sinks.table import Table, partitions_of
 from shoptide.storage import scratch
 
@@ -37,7 +37,8 @@ def settle(orders: DataFrame, receipts: DataFrame, output: str) -> DataFrame:
 
     reach = F.sequence(shop_day(F.col("pay_s") - RECEIPT_BEFORE), shop_day(F.col("pay_s") + RECEIPT_AFTER))
     nearby = ledger.read().where(partitions_of(touched.select(F.explode(reach).alias(DAY_PARTITION)), DAY_PARTITION))
-    settlement.upsert(with_confirmation(touched, nearby).select("*", final_state()), ["order_id"], _BOOKED)
+    revised = with_confirmation(touched, nearby).select("*", final_state())
+    settlement.upsert(few_files(revised, _BOOKED), ["order_id"], _BOOKED)
     workspace.discard()
     return settlement.read().select(*SETTLEMENT_COLUMNS)
 

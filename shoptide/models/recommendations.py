@@ -45,14 +45,7 @@ def recommend(behavior: DataFrame, output: str, *, top: int = 10) -> DataFrame:
         F.bool_or(~past).alias("viewed_later"),
     )
     pairs = materialize(pairs, "viewed-pairs")
-    seen = pairs.where(present("seen_s"))
-
-    offers = _shelf_fronts(seen, top).join(materialize(_shelves(seen, cutoff), "shelves"), ["shelf", "place"])
-    offers = offers.groupBy("user_id", "item_id", (F.col("shelf") != _MOST_VIEWED).alias("personal")).agg(
-        F.max(F.col("interest") * F.col("category_share") + F.col("base_score")).alias("score")
-    )
-    unseen = offers.join(pairs, ["user_id", "item_id"], "left").where(~present("seen_s"))
-    best = top_n(unseen, ["user_id", "personal"], "item_id", top, by="score")
+    best = top_n(_unseen_offers(pairs, cutoff, top), ["user_id", "personal"], "item_id", top, by="score")
     best = materialize(best.select("user_id", "rn", "item_id", "score", "personal", "viewed_later"), "best-items")
 
     hit, personal = F.col("viewed_later"), F.col("personal")
@@ -62,6 +55,26 @@ def recommend(behavior: DataFrame, output: str, *, top: int = 10) -> DataFrame:
     return behavior.sparkSession.read.parquet(f"{output}/recommendations")
 
 
+def _unseen_offers(pairs: DataFrame, cutoff: int, top: int) -> DataFrame:
+    """The unseen items that may make a user's top, scored by the model (``personal``) or by their viewers."""
+    seen = pairs.where(present("seen_s"))
+    offers = _shelf_fronts(seen, top).join(materialize(_shelves(seen, cutoff), "shelves"), ["shelf", "place"])
+    score = F.col("interest") * F.col("category_share") + F.col("base_score")
+    return (
+        offers.unionByName(pairs, allowMissingColumns=True)
+        .groupBy("user_id", "item_id")
+        .agg(
+            F.max(F.when(F.col("shelf") != _MOST_VIEWED, score)).alias("model"),
+            F.max(F.when(F.col("shelf") == _MOST_VIEWED, score)).alias("viewers"),
+            F.max("seen_s").alias("seen_s"),
+            F.max("viewed_later").alias("viewed_later"),
+        )
+        .where(~present("seen_s"))
+        .selectExpr("user_id", "item_id", "viewed_later", "stack(2, true, model, false, viewers) AS (personal, score)")
+        .where(present("score"))
+    )
+
+
 def _shelves(seen: DataFrame, cutoff: int) -> DataFrame:
     """Each item's ``place`` on the shelf of its usual category and on the two general ones."""
     weight = F.ceil(F.pow(0.5, (cutoff - F.col("seen_s")) / _HALF_LIFE) * _UNITS_PER_VIEWER)

@@ -99,17 +99,21 @@ def _episodes(events: DataFrame, key: str) -> DataFrame:
     """Label stretches of events that no period can reach into, and fold floods of like events.
 
     Only a period of the previous event's kind can be open, so an event beyond that one's reach starts
-    an episode. Of like events in a row within one second, the first may be used up and the second may
-    open a period; the rest can only join, so they are folded into the second.
+    an episode. Of like events in a row within one second, the first may be used up, but after the second
+    a period of their kind is surely open. Further like events are therefore folded into the second, and
+    if another kind follows in that second, it ends the period and an episode starts after it.
     """
-    nearest, second_nearest = F.get("_earlier", 0), F.get("_earlier", 1)
+    last, second_last, third_last = (F.get("_earlier", back) for back in range(3))
     moment = F.struct("epoch_s", "kind", "lasts")
-    starts_episode = nearest.isNull() | (F.col("epoch_s") > nearest["epoch_s"] + nearest["lasts"])
-    is_folded = nearest.eqNullSafe(moment) & second_nearest.eqNullSafe(moment)
+    out_of_reach = last.isNull() | (F.col("epoch_s") > last["epoch_s"] + last["lasts"])
+    surely_open = (third_last == second_last) & (second_last["lasts"] >= 0)
+    just_ended = surely_open & (last["epoch_s"] == second_last["epoch_s"]) & (last["kind"] != second_last["kind"])
+    starts_episode = out_of_reach | just_ended
+    is_folded = last.eqNullSafe(moment) & second_last.eqNullSafe(moment)
     position = F.struct(*EVENT_ORDER)
     timeline = (
         Timeline.of(events, [key])
-        .previous("_earlier", moment, 2)
+        .previous("_earlier", moment, 3)
         .before(_start=greatest(F.when(starts_episode, position)), _host=greatest(F.when(~is_folded, position)))
     )
     episode = F.when(starts_episode, F.col("seq")).otherwise(F.col("_start.seq")).alias("_episode")

@@ -1,4 +1,4 @@
-"""How tables of window results are divided, so that a revision rewrites little."""
+"""How output tables are divided, so that a revision rewrites little and files stay large."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +23,11 @@ def by_hour(results: DataFrame) -> DataFrame:
 def one_file_per_hour(results: DataFrame) -> DataFrame:
     """``by_hour`` for results whose number per hour is bounded, such as rankings and totals."""
     return by_hour(results).repartition(task_count(results.sparkSession), HOUR_PARTITION)
+
+
+def few_files(rows: DataFrame, partition: str) -> DataFrame:
+    """Gather rows that a shuffle has scattered, or every task would write a file into every partition.
+
+    Large partitions are still split among tasks.
+    """
+    return rows.hint("rebalance", partition)

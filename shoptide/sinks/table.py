@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shoptide.functions.predicates import same_keys
+from shoptide.sinks.layout import few_files
 from shoptide.storage import Location, Scratch, cached
 
 BATCH = "batch_id"
@@ -62,18 +63,21 @@ class Table:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=partition)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str], partition: str, rising: str) -> None:
+    def insert_missing(
+        self, rows: DataFrame, keys: Sequence[str], partition: str, rising: str, scattered: bool = False
+    ) -> None:
         """Append the rows whose keys the table lacks.
 
         Rows with equal keys must agree on ``partition`` and on ``rising``, a column without nulls that
         grows from load to load. Only the stored rows within the new rows' range of both are read.
+        Rows that are ``scattered`` rather than in order of arrival are gathered by partition first.
         """
         if self.exists():
             touched, low, high = rows.agg(F.collect_set(partition), F.min(rising), F.max(rising)).first()
             stored = self.read().where(F.col(partition).isin(touched) & F.col(rising).between(low, high)).select(*keys)
             rows = rows.join(stored, same_keys(rows, stored, keys), "left_anti")
         self.create(rows.schema)
-        rows.write.parquet(self.path, mode="append", partitionBy=partition)
+        (few_files(rows, partition) if scattered else rows).write.parquet(self.path, "append", partitionBy=partition)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], partition: str) -> None:
         """Put each row in place of the stored one with its keys. Equal keys must mean equal partitions."""
@@ -97,7 +101,7 @@ class Table:
             if rows.count():
                 saved = Scratch(self.folder / "_merges", "merge")
                 stored = self.read().where(partitions_of(rows, partition))
-                self.replace(saved.store(combine(stored, rows).hint("rebalance", partition)), partition)
+                self.replace(saved.store(few_files(combine(stored, rows), partition)), partition)
                 (saved / "_APPLIED").write_once("")
                 saved.discard()
 

@@ -6,6 +6,7 @@ ignored and empty text stays empty. Everything here works on tables and on strea
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from shoptide.functions.clock import MAX_EPOCH_S
 FIELD_FAULTS = ("bad_time", "bad_id", "empty_url")
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_ACCESS_TIME = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_ACCESS_TIME = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}):((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])\z"
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,12 @@ def _integer(name: str, data_type: str = "bigint", fault: str = "bad_id") -> Fie
 
 
 def _access_time(time_zone: str) -> Field:
-    """``dd/MM/yyyy:HH:mm:ss``, read by position so that no parser setting can loosen it."""
+    """``dd/MM/yyyy:HH:mm:ss``, put into ISO order and cast, so that no parser setting can loosen it."""
+    iso_form = f"$3-$2-$1 $4 {ZoneInfo(time_zone).key}"
 
     def parse(text: Column) -> Column:
-        places = ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2), (18, 2))
-        parts = [text.substr(start, length).try_cast("int") for start, length in places]
-        return F.when(text.rlike(_ACCESS_TIME), F.unix_seconds(F.try_make_timestamp_ltz(*parts, F.lit(time_zone))))
+        instant = F.regexp_replace(text, _ACCESS_TIME, iso_form).try_cast("timestamp_ltz")
+        return F.when(text.rlike(_ACCESS_TIME), F.unix_seconds(instant))
 
     return Field("epoch_s", parse, "bad_time")
 
@@ -97,7 +98,7 @@ def check_mixed(log_lines: DataFrame) -> DataFrame:
     """Add the ``reason`` to lines of any mix of feeds in one scan. Null means well-formed."""
 
     def by_feed(values: Mapping[str, int | str]) -> Column:
-        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("feed")]
+        return F.get(F.lit([values.get(feed) for feed in FORMATS]), "_format")
 
     places: dict[Field, dict[str, int]] = {}
     for feed, layout in FORMATS.items():
@@ -109,7 +110,8 @@ def check_mixed(log_lines: DataFrame) -> DataFrame:
     needed = by_feed({feed: len(layout.fields) for feed, layout in FORMATS.items()})
     texts = F.split("line", by_feed({feed: layout.separator for feed, layout in FORMATS.items()}), needed + 1)
     reason = F.when(needed.isNull(), "unknown_feed").otherwise(F.col("reason"))
-    return _check(log_lines, texts, needed, renamed).select(*log_lines.columns, reason.alias("reason"))
+    numbered = log_lines.withColumn("_format", F.array_position(F.lit(list(FORMATS)), F.col("feed")).cast("int") - 1)
+    return _check(numbered, texts, needed, renamed).select(*log_lines.columns, reason.alias("reason"))
 
 
 def _check(lines: DataFrame, texts: Column, needed: Column, places: Mapping[Field, Column]) -> DataFrame:

@@ -1,12 +1,16 @@
 """The limits of the login, order, click and payment rules, on cases worked out by hand."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from shoptide.analytics import ads, logins, orders, payments
-from shoptide.operators.patterns import anchored_periods
+from shoptide.operators.patterns import anchored_periods, period_events
 from shoptide.operators.timeline import ARRIVAL_ORDER
+from shoptide.session import settings
 from tests.awkward import SHOP_MIDNIGHT
-from tests.support import events, rows_of
+from tests.support import events, frame, numbered, rows_of
 
 
 def attempts(spark, *users):
@@ -58,6 +62,31 @@ def test_an_attack_that_never_pauses_is_divided_into_whole_bursts(spark):
     ]
 
 
+def test_periods_equal_one_plain_walk_through_each_key(spark, fine_slices):
+    chance = random.Random(6)
+    lasts = {"long": 3, "instant": 0, "never": -1}
+    rows = numbered(
+        (key, chance.choices(list(lasts), weights)[0], chance.randrange(seconds))
+        for key, (weights, seconds) in enumerate([([5, 5, 1], 2), ([5, 5, 1], 60), ([30, 1, 1], 150), ([1, 1, 1], 500)])
+        for _ in range(400)
+    )
+    expected, waiting = [], sorted(rows, key=lambda row: (row[1], row[3], row[0]))
+    while waiting:
+        seq, key, kind, start = waiting.pop(0)
+        if lasts[kind] >= 0:
+            joined, ended = 1, False
+            while waiting and not ended and waiting[0][1] == key and waiting[0][3] <= start + lasts[kind]:
+                ended = waiting.pop(0)[2] != kind
+                joined += not ended
+            expected.append((seq, joined, ended))
+
+    length = F.when(F.col("name") == "long", 3).when(F.col("name") == "instant", 0)
+    table = frame(spark, rows, "seq bigint, key int, name string, epoch_s bigint")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        periods = anchored_periods(period_events(table, "key", F.col("name"), length), "key")
+        assert rows_of(periods.select("seq", "n_events", "ended")) == sorted(expected)
+
+
 def order_log(spark, *histories):
     rows = [(order, kind, "", time) for order, history in enumerate(histories) for kind, time in history]
     return events(spark, "order_events", rows)
