@@ -46,7 +46,8 @@ def landed(raw: Source, run: Run, feed: str) -> Source:
         workspace.discard()
 
     run.upstream(run.read(raw), land, f"{feed}-lines")
-    return feed_stream(table.path, feed)
+    # The landing is what the run paces. The files of one landed batch are in no order, so they are read together.
+    return lambda _: feed_stream(table.path, feed)(run.spark.readStream)
 
 
 def load_log(lines: DataFrame, output: str, *, feed: str, strict: bool = False, time_zone: str = "UTC") -> DataFrame:

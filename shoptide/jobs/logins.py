@@ -19,7 +19,7 @@ from shoptide.streaming.steps import Step, run_in_steps
 def failure_pairs(source: Source, run: Run, *, within: int = 2) -> None:
     """Alert at once when a failure arrives directly after another of the same user, from the login log.
 
-    Micro-batches must follow each other in ``seq`` order. Only users whose last login failed are held.
+    Live input must land in ``seq`` order. Only users whose last login failed are held.
     """
 
     def advance(step: Step) -> None:
@@ -28,6 +28,7 @@ def failure_pairs(source: Source, run: Run, *, within: int = 2) -> None:
         age = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("seq")))
         step.hold("last-failures", events.withColumn("age", age).where((F.col("age") == 1) & is_failure()).drop("age"))
 
+    run.keep_arrival_order()
     run_in_steps(run, [run.read_log(source, LOGIN).drop("ip")], advance, ANY_DISORDER)
 
 

@@ -1,8 +1,8 @@
 """Live page counts and rankings that late requests can still revise.
 
 A window fires once the stream has shown a time ``disorder`` past its end, and accepts late requests
-for ``lateness`` more. Requests that all their windows refuse go to the output ``late``. Micro-batches
-must follow each other in ``seq`` order; how they are cut makes no difference.
+for ``lateness`` more. Requests that all their windows refuse go to the output ``late``. Live input must
+land in ``seq`` order; how it is cut into micro-batches makes no difference.
 """
 
 from collections.abc import Callable
@@ -48,6 +48,7 @@ def hot_pages(
         run.table("ranking").upsert(by_day(ranking), ["window_end", "rn"], DAY_PARTITION)
         run.table("reports").upsert(by_day(pages.ranking_reports(ranking)), ["window_end"], DAY_PARTITION)
 
+    run.keep_arrival_order()
     _follow_windows(run, run.read_log(source, access_format(time_zone)), publish, windows, disorder, lateness)
 
 
@@ -63,6 +64,7 @@ def page_counts(
         runs = add_spans(with_first_count(fired), ["url"], windows, ["first_cnt", "cnt"])
         _upsert_counts(run, step.cache(runs), windows)
 
+    run.keep_arrival_order()
     _follow_windows(run, usable(run.read(source)), publish, windows, disorder, lateness)
 
 
@@ -85,6 +87,7 @@ def ranking_feed(
         versions = pages.ranking_versions(fired, runs, top, windows, disorder)
         step.emit("versions", versions.where(F.unix_seconds("published_at").between(step.seen_before + 1, step.seen)))
 
+    run.keep_arrival_order()
     _follow_windows(run, usable(run.read(source)), publish, windows, disorder, lateness)
 
 

@@ -4,12 +4,15 @@ Intermediate results go to scratch tables in the shared folder, so a lost execut
 """
 
 import math
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.session import SHUFFLE_PARTITIONS, settings, task_count
-from shoptide.storage import cached, materialize, scratch
+from shoptide.storage import materialize, scratch
 
 # A star collapses in two passes under one ordering of its nodes, so the ordering is not drawn anew each pass.
 _PASSES_PER_ORDERING = 4
@@ -98,7 +101,7 @@ def _walk_edges(numbered: DataFrame, size: int, moves: DataFrame, follow: float)
     The extra node -1 holds the mass that is about to jump, so a step needs no global sum. A node with
     many edges has them in several shards, and ``shards`` is that number for the target.
     """
-    jump_id, jump_shards = F.lit(-1).cast("bigint"), F.lit(-(-size // _EDGES_PER_SHARD)).cast("bigint")
+    jump_id, jump_shards = F.lit(-1).cast("bigint"), F.lit(math.ceil(size / _EDGES_PER_SHARD)).cast("bigint")
     jumps = F.when(F.col("_weight").isNull(), 1.0).otherwise(1 - follow)
     targets = numbered.select("node", "_id", "_shards", jumps).toDF("target_node", "target", "shards", "jumps")
     sources = numbered.select("node", "_id", "_shards", "_weight").toDF("source", "id", "own_shards", "all_weight")
@@ -125,20 +128,36 @@ def _iterate(edges: DataFrame, tolerance: float) -> DataFrame:
     spark = edges.sparkSession
     size, most_shards = edges.agg(F.count("*"), F.max("shards")).first()
     keys = ["id", "shard"] if most_shards > 1 else ["id"]
-    one_pass = "{scores}"
-    for _ in range(_STEPS_PER_PASS):
-        source = _COPY_TO_SHARDS.format(scores=one_pass) if most_shards > 1 else one_pass
-        one_pass = _STEP.format(edges="{edges}", scores=source, keys=", ".join(keys))
-
-    tasks = min(task_count(spark), 1 + -(-size // _EDGES_PER_SHARD))
+    tasks = min(task_count(spark), 1 + math.ceil(size / _EDGES_PER_SHARD))
     scores = edges.where(F.col("id") < 0).select(F.col("target").alias("id"), "shards", F.col("share").alias("score"))
     folders, change = [], math.inf
-    with settings(spark, _REPEATED_STEPS | {SHUFFLE_PARTITIONS: str(tasks)}), cached(edges.repartition(*keys)) as edges:
+    with settings(spark, _REPEATED_STEPS | {SHUFFLE_PARTITIONS: str(tasks)}), _cached_view(edges, keys) as view:
         while change > tolerance:
             before = scores.select("id", F.col("score").alias("before"))
             folders.append(scratch(spark, "scores"))
-            scores = folders[-1].store(spark.sql(one_pass, edges=edges, scores=scores))
+            scores = folders[-1].store(spark.sql(_one_pass(view, keys), scores=scores))
             change = scores.join(before, "id").agg(F.max(F.abs(F.col("before") / F.col("score") - 1))).first()[0]
     for folder in folders[:-1]:
         folder.discard()
     return scores
+
+
+def _one_pass(edges: str, keys: Sequence[str]) -> str:
+    """Several steps from ``{scores}`` as one statement, which Spark analyses much faster than a chain of calls."""
+    statement = "{scores}"
+    for _ in range(_STEPS_PER_PASS):
+        scores = _COPY_TO_SHARDS.format(scores=statement) if "shard" in keys else statement
+        statement = _STEP.format(edges=edges, scores=scores, keys=", ".join(keys))
+    return statement
+
+
+@contextmanager
+def _cached_view(rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
+    """The name of the rows, cached in partitions by the keys. As an argument of ``sql`` they would be uncached."""
+    name = f"edges_{uuid.uuid4().hex}"
+    rows.repartition(*keys).createTempView(name)
+    try:
+        rows.sparkSession.catalog.cacheTable(name)
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)

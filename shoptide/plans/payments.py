@@ -48,7 +48,7 @@ def tx_interval_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order and receipt logs and pair every payment with every receipt that confirms it."""
     run = backlog_run(spark, "payment-pairs")
     live.close_pairs(stored_feed(data_dir, "order"), stored_feed(data_dir, "receipt"), run)
-    return run.table("pairs").read()
+    return run.table("pairs").read().drop(BATCH)
 
 
 TX_INTERVAL_JOIN_JOB_SQL = _pairs(log_records("order"), log_records("receipt"))

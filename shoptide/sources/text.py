@@ -13,7 +13,9 @@ PLACE_BITS = 33
 
 def read_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Read the folders ``<root>/feed=<name>`` as ``feed``, ``line_no`` and ``line``."""
-    return _read_numbered(spark.read.schema("line string, feed string").text(root), ["feed"])
+    lines = spark.read.schema("line string").text(root)
+    feed = F.col("feed") if "feed" in lines.columns else F.lit(None)
+    return _read_numbered(lines.withColumn("feed", feed.cast("string")), ["feed"])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,10 +36,10 @@ def number_lines(lines: DataFrame, keys: Sequence[str], workspace: Scratch) -> D
     """
     placed = workspace.store(lines.withColumn("_id", F.monotonically_increasing_id()))
     placed = placed.withColumn("_task", F.shiftright("_id", PLACE_BITS))
-    piece = [*keys, "split", "_task"]
+    piece = ["split", "_task"]
     so_far = Window.partitionBy(*keys).orderBy("split", "_task")
     shifts = (
-        placed.groupBy(*piece)
+        placed.groupBy(*keys, *piece)
         .agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
         .select(*piece, (F.sum("_lines").over(so_far) - F.col("_last_id")).alias("_shift"))
     )

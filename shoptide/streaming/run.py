@@ -88,6 +88,14 @@ class Run:
         """The rows of several output tables with the same columns."""
         return reduce(lambda a, b: a.unionByName(b), (self.table(name).read() for name in names))
 
+    def keep_arrival_order(self) -> None:
+        """Declare, before reading, that the job needs its micro-batches to follow each other by ``seq``.
+
+        Live input arrives that way. A backlog's files may lie in any order, so they are all taken at once.
+        """
+        if self.mode is Mode.BACKLOG:
+            self._batch_limit = None
+
     def read(self, source: Source) -> DataFrame:
         reader = self.spark.readStream
         if self._batch_limit:

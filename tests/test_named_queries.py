@@ -10,7 +10,6 @@ from shoptide.plans.catalog import QUERIES, sql_for
 from tests.support import ask_duckdb, assert_same, run_side_by_side, write_tables
 
 STATED = [name for name in QUERIES if sql_for(name)]
-UNSTATED = [name for name in QUERIES if not sql_for(name)]
 
 
 def check_query(spark, data_dir, name):
@@ -40,14 +39,17 @@ def test_on_awkward_tables_with_hot_keys_cut(on_awkward_tables, name):
     on_awkward_tables[name].result()
 
 
-@pytest.mark.parametrize(
-    "name", ["feed_quality", "watermark_audit", "traffic_rollup", "order_settlement", "topic_lines"]
-)
-def test_stated_results_of_empty_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path, {})
-    assert_same(QUERIES[name](spark, data_dir), ask_duckdb(data_dir, sql_for(name)))
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+
+    def check(name):
+        result = QUERIES[name](spark, data_dir)
+        assert_same(result, ask_duckdb(data_dir, sql_for(name)) if name in STATED else result.limit(0))
+
+    return run_side_by_side(request, check)
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_estimates_and_models_of_empty_tables_are_empty(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path, {})).isEmpty()
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

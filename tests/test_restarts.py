@@ -117,7 +117,7 @@ def test_live_run_in_portions_with_a_crash(interrupted_runs, name):
     interrupted_runs[name].result()
 
 
-@pytest.mark.parametrize("command", ["hot-items", "sessions", "order-status", "reconcile"])
+@pytest.mark.parametrize("command", ["hot-items", "sessions", "order-status", "reconcile", "login-pairs"])
 def test_backlog_loses_nothing_even_when_read_backwards(spark, awkward, awkward_dir, tmp_path, command):
     job = JOBS[command]
     for portion in reversed(portions(awkward[job.table], 2)):
