@@ -72,7 +72,8 @@ class Log:
 
     def read(self, address: str, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         if address.startswith("text://"):
-            return read_lines(spark, address.removeprefix("text://")).toDF("seq", "line")
+            lines = read_lines(spark, address.removeprefix("text://"))
+            return lines.select((lines["line_no"] + (args.first_seq - 1)).alias("seq"), "line")
         return lines_of(Stored("log_lines").read(address, spark, args), self.feed or args.feed)
 
 
@@ -210,6 +211,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable, inputs: Ma
         command.add_argument("--interval", type=int, default=0, help="seconds between micro-batches while following")
         command.set_defaults(execute=_run_stream)
     else:
+        if any(isinstance(kind, Log) for kind in inputs.values()):
+            command.add_argument("--first-seq", type=int, default=1, help="the number of a text log's first line")
         _add_save_option(command)
         command.set_defaults(execute=_run_batch)
 

@@ -1,4 +1,7 @@
-"""Jobs that bring raw logs and messages into tables, and send them out again."""
+"""Jobs that bring raw logs and messages into tables, and send them out again.
+
+A line counts as stored only if both its ``seq`` and its content are, so a reused number loses nothing.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,13 +65,13 @@ def load_log(lines: DataFrame, output: str, *, feed: str, strict: bool = False,
     if strict and (bad := rejected.first()):
         raise MalformedLineError(f"line {bad.seq} of the {feed} log: {bad.reason}")
     quarantine = Table(lines.sparkSession, f"{output}/rejected")
-    quarantine.insert_missing(rejected.withColumn("feed", F.lit(feed)), ["seq"], "feed", rising="seq")
+    quarantine.insert_missing(rejected.withColumn("feed", F.lit(feed)), ["seq", "line"], "feed", rising="seq")
 
     records = layout.accepted(lines).select("*", F.timestamp_seconds("epoch_s").alias("ts"), shop_day())
     if feed == "access":
         records = records.withColumn("epoch_s", F.unix_millis("ts")).withColumnRenamed("epoch_s", "epoch_ms")
     table = Table(lines.sparkSession, f"{output}/records")
-    table.insert_missing(records, ["seq"], DAY_PARTITION, rising="seq")
+    table.insert_missing(records, records.columns, DAY_PARTITION, rising="seq")
     return table.read().drop(DAY_PARTITION)
 
 
@@ -90,7 +93,7 @@ def audit_logs(log_lines: DataFrame, output: str) -> DataFrame:
     folder = F.when(F.col("feed").isin(*FORMATS), F.col("feed")).otherwise("unknown")
     Table(log_lines.sparkSession, f"{output}/totals").replace(totals.withColumn("log", folder), "log")
     quarantine = Table(log_lines.sparkSession, f"{output}/rejected")
-    quarantine.insert_missing(rejected.withColumn("log", folder), ["seq"], "log", rising="seq")
+    quarantine.insert_missing(rejected.withColumn("log", folder), ["seq", "line"], "log", rising="seq")
     return quarantine.read().drop("log")
 
 
@@ -105,7 +108,7 @@ def merge_behavior(lines: DataFrame, output: str) -> DataFrame:
     Outputs ``events`` and ``rejected``. Only the days that the lines fall in are read, and nothing is rewritten.
     """
     quarantine = Table(lines.sparkSession, f"{output}/rejected")
-    quarantine.insert_missing(BEHAVIOR.rejected(lines), ["seq"], "reason", rising="seq")
+    quarantine.insert_missing(BEHAVIOR.rejected(lines), ["seq", "line"], "reason", rising="seq")
     return _add_events(BEHAVIOR.accepted(lines), output, "new").read().drop(DAY_PARTITION)
 
 
@@ -127,7 +130,7 @@ def publish_lines(lines: DataFrame, output: str, *, topic: str = topics.BEHAVIOR
     if output.startswith("kafka://"):
         messages.write.format("kafka").option("kafka.bootstrap.servers", output.removeprefix("kafka://")).save()
     else:
-        Table(lines.sparkSession, output).insert_missing(messages, ["seq"], "topic", rising="seq")
+        Table(lines.sparkSession, output).insert_missing(messages, ["seq", "value"], "topic", rising="seq")
 
 
 def archive_topic(source: Source, run: Run) -> None:

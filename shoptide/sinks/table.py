@@ -24,6 +24,8 @@ def partitions_of(rows: DataFrame, partition: str) -> Column:
 
 
 class Table:
+    """A Parquet folder with its schema recorded beside the data."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
@@ -34,7 +36,12 @@ class Table:
         return self._schema_file.exists()
 
     def create(self, schema: StructType) -> None:
-        """Record the columns, so that the table can be read while it is still empty."""
+        """Record the columns, so that the table can be read while it is still empty.
+
+        A folder that holds anything else is refused, so no write can replace files that are not the table's.
+        """
+        if not self.exists() and self.folder.children():
+            raise FileExistsError(f"{self.path} is not empty and not a table")
         plain = StructType([StructField(field.name, field.dataType) for field in schema])
         self._schema_file.write_once(plain.json())
 

@@ -25,9 +25,13 @@ _NOTHING_SEEN = -1
 
 @dataclass
 class Progress:
-    """What a step leaves to the next: each input's greatest event time and the folders of held rows."""
+    """What a step leaves to the next.
+
+    That is each input's greatest event time, the first second that is not settled, and the folders of held rows.
+    """
 
     seen: list[int]
+    until: int = 0
     held: dict[str, list[str]] = field(default_factory=dict)
 
 
@@ -43,9 +47,9 @@ class Step:
         self.run = run
         self.batch_id = batch_id
         self.seen_before, self.seen = min(before.seen), min(seen)
-        self.since, self.until = self.seen_before - disorder, self.seen - disorder
+        self.since, self.until = before.until, max(before.until, self.seen - disorder)
         self.arrived = events.where(F.col("epoch_s") >= self.since)
-        self.progress = Progress(seen)
+        self.progress = Progress(seen, self.until)
         self.written: list[Location] = []
         self.cached: list[DataFrame] = []
         self._held_before = before.held
@@ -63,8 +67,8 @@ class Step:
 
         Later events wait for their step, so a job sees time in order however its input arrives.
         """
-        if self.until <= 0:
-            # Nothing settles before a backlog ends. What is held stays where it is instead of being copied each time.
+        if self.until == self.since:
+            # Time stands still, as it does throughout a backlog, so what is held stays put instead of being copied.
             self.progress.held["events"] = list(self._held_before.get("events", []))
             self.hold("events", self.arrived)
             return self.arrived.limit(0)

@@ -3,6 +3,7 @@
 import pytest
 
 from shoptide.cli import COMMANDS, build_parser, main
+from shoptide.sinks.console import print_rows
 from tests.support import rows_of
 
 
@@ -45,6 +46,23 @@ def test_loading_a_text_log_and_saving_a_query(spark, awkward_dir, tmp_path):
     (tmp_path / "receipts.txt").write_text("a,card,103\nbroken\n")
     main(["load-log", "--feed=receipt", f"--lines=text://{tmp_path}/receipts.txt", f"--output={tmp_path}/out"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/rejected").select("seq", "line")) == [(2, "broken")]
+    (tmp_path / "more.txt").write_text("b,card,104\n")
+    main(["load-log", "--feed=receipt", f"--lines=text://{tmp_path}/more.txt", f"--output={tmp_path}/out"])
+    (tmp_path / "last.txt").write_text("c,card,105\n")
+    last = ["--first-seq=9", f"--lines=text://{tmp_path}/last.txt"]
+    main(["load-log", "--feed=receipt", *last, f"--output={tmp_path}/out"])
+    records = spark.read.parquet(f"{tmp_path}/out/records")
+    assert rows_of(records.select("seq", "tx_id")) == [(1, "a"), (1, "b"), (9, "c")]
 
     main(["query", "feed_quality", f"--data={awkward_dir}", f"--save={tmp_path}/quality"])
     assert spark.read.parquet(f"{tmp_path}/quality").count() == 7
+
+
+def test_a_stream_can_be_printed(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("hello\n")
+    query = print_rows(spark.readStream.text(str(tmp_path)), "greetings")
+    try:
+        query.processAllAvailable()
+        assert query.recentProgress[0].sink.numOutputRows == 1
+    finally:
+        query.stop()

@@ -173,6 +173,15 @@ def test_a_backlog_is_held_without_being_copied(spark, tmp_path):
     assert log.output("alerts", "seq") == [(1,)]
 
 
+@pytest.mark.parametrize("first, then", [(0, 500), (500, 0)])
+def test_the_disorder_may_change_between_runs(spark, tmp_path, first, then):
+    log = LiveLog(spark, tmp_path, orders.payment_timeouts, "order", disorder=first)
+    log.add(["1,create,,1000", "1,pay,a,1010", "2,create,,1100"])
+    log.settings["disorder"] = then
+    log.add(["2,pay,b,1110"], mode=Mode.FINISH)
+    assert log.output("payed normally", "order_id") == [(1,), (2,)]
+
+
 def test_whatever_comes_after_the_finish_is_late(spark, tmp_path):
     log = LiveLog(spark, tmp_path, orders.payment_timeouts, "order")
     log.add(["1,create,,10"], mode=Mode.FINISH)

@@ -61,6 +61,13 @@ def test_insert_missing_keeps_what_is_stored(spark, tmp_path):
     assert stored < files_in(table, "part=1")
 
 
+def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path):
+    frame(spark, [("foreign", 1, 1)], COLUMNS).write.parquet(f"{tmp_path}/other", partitionBy="part")
+    with pytest.raises(FileExistsError):
+        Table(spark, tmp_path / "other").replace(frame(spark, [("mine", 2, 1)], COLUMNS), "part")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/other")) == [("foreign", 1, 1)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = shared_folder(spark).path.removeprefix("file:")
     assert all(f"{shared}/numbers-" in file for file in materialize(spark.range(3), "numbers").inputFiles())
