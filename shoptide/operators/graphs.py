@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.session import SHUFFLE_PARTITIONS, settings, task_count
-from shoptide.storage import materialize, scratch
+from shoptide.storage import materialize, materialize_alone, scratch
 
 # A star collapses in two passes under one ordering of its nodes, so the ordering is not drawn anew each pass.
 _PASSES_PER_ORDERING = 4
@@ -39,6 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     chains of any length in a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
+    return materialize_alone(lambda: _contracted(links), "components")
+
+
+def _contracted(links: DataFrame) -> DataFrame:
     remaining = _distinct_links(links, "a", "b")
     layers = []
     while not remaining.isEmpty():

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_temporary: ContextVar[list["Scratch"] | None] = ContextVar("temporary_tables", default=None)
+
 
 class Location:
     """A path on any file system that Spark can reach."""
@@ -103,7 +106,36 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true size,
     so a join broadcasts the table only when it is small and can otherwise split skewed partitions.
     """
-    return scratch(rows.sparkSession, label).store(rows)
+    return _tracked(scratch(rows.sparkSession, label)).store(rows)
+
+
+def materialize_alone(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and delete the tables that it materialized on the way."""
+    with temporary_tables():
+        rows = build()
+        table = scratch(rows.sparkSession, label)
+        stored = table.store(rows)
+    _tracked(table)
+    return stored
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete at the end of the block the tables that were materialized in it. Nothing may read them afterwards."""
+    tables: list[Scratch] = []
+    outer = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for table in tables:
+            table.discard()
+
+
+def _tracked(table: Scratch) -> Scratch:
+    if (tables := _temporary.get()) is not None:
+        tables.append(table)
+    return table
 
 
 @contextmanager

@@ -63,9 +63,9 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     return str(folder)
 
 
-def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
+def ask_duckdb(data_dir: str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in tables:
             path = Path(table_path(data_dir, table))
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return database.sql(sql).to_arrow_table()
