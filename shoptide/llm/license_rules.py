@@ -53,7 +53,7 @@ bsd           binary        redistribution and use in source and binary forms wi
 bsd-2-clause  materials     and or other materials provided with the distribution this software is provided
 bsd-3-clause  endorse       neither the names? of ... may be used to endorse or promote products derived from
 bsd-4-clause  advertising   all advertising materials mentioning features or use of this software must display
-bsl-1.0       organization  to any person or organization obtaining a copy of the software and accompanying documentation
+bsl-1.0       organization  any person or organization obtaining a copy of the software and accompanying documentation
 busl-1.1      business      the business source license ... is not an open source license
 cc0-1.0       affirmer      affirmer hereby overtly fully permanently irrevocably and unconditionally waives
 elastic-2.0   hosted        you may not provide the software to third parties as a hosted or managed service
@@ -123,7 +123,7 @@ proprietary   confidential  (?:proprietary and confidential|confidential and pro
 proprietary   copying       unauthori[sz]ed copying of this (?:file|software|work) ... is (?:strictly )?prohibited
 proprietary   reproduced    no part of this (?:publication|book|work|document|website) may be reproduced
 proprietary   rewritten     may not be published broadcast rewritten or redistributed
-proprietary   reproduced    may not be reproduced ... without (?:the )?(?:prior |express )+written (?:permission|consent)
+proprietary   reproduced    may not be reproduced ... without (?:the |prior |express ){0,3}written permission
 public-domain domain        (?:released|placed|dedicated) (?:in|into|to) the public domain
 public-domain domain        this (?:work|file|code|text|image|software) is in the public domain
 public-domain government    work of the (?:united states|u s) (?:federal )?government ... not subject to copyright

@@ -138,7 +138,8 @@ def _generalised(lines: DataFrame, texts: DataFrame, documents: DataFrame, rules
         .select("leaf", "variant", "n_lines", "n_variants", "n_later", F.posexplode("later").alias("place", "token"))
         .withColumn("field", F.xxhash64("leaf", "place", "token"))
     )
-    is_constant = (F.sum("n_lines") >= rules.min_documents) & (F.count("*") >= rules.constant_share * F.max("n_variants"))
+    is_widespread = F.count("*") >= rules.constant_share * F.max("n_variants")
+    is_constant = is_widespread & (F.sum("n_lines") >= rules.min_documents)
     constants = materialize(fields.groupBy("field").agg(is_constant.alias("constant")).where("constant"), "constants")
     templates = (
         fields.join(constants, "field", "left_semi")

@@ -123,7 +123,8 @@ BENCHMARK_CONTAMINATION_SQL = f"""
     ),
     hits AS (
         SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
-        FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM places JOIN windows USING (phrase))
+        FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word
+              FROM places JOIN windows USING (phrase))
         GROUP BY doc_id
     )
     SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,

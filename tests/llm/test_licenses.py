@@ -50,7 +50,7 @@ def test_gated_rules_find_what_running_all_of_them_finds(spark):
     for doc_id, text in enumerate(texts):
         folded = f" {b' '.join(folded_words(text)).decode()} "
         for rule, match in ((rule, match) for rule, regex in compiled for match in regex.finditer(folded)):
-            expected.append((doc_id, folded.count(" ", 0, match.start()), folded.count(" ", 0, match.end()), rule.label))
+            expected.append((doc_id, *(folded.count(" ", 0, edge) for edge in match.span()), rule.label))
             fired.add(rule)
     assert len(fired) == len(RULES) > 400
     found = scan_licenses(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(detections)")

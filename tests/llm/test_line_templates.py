@@ -28,8 +28,9 @@ def by_plain_tree(rows):
         for later, places in variants.items():
             n_variants.update(enumerate(later))
             n_lines.update(dict.fromkeys(enumerate(later), len(places)))
+        constants = {each for each in n_lines if n_lines[each] >= 5 and 4 * n_variants[each] >= len(variants)}
         for later, places in variants.items():
-            kept = tuple(each for each in enumerate(later) if n_lines[each] >= 5 and 4 * n_variants[each] >= len(variants))
+            kept = tuple(each for each in enumerate(later) if each in constants)
             templates[kept if 2 * len(kept) >= len(later) else later] += places
         for places in templates.values():
             for text, number in places if len(dict(places)) >= 5 else []:

@@ -28,8 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_dir,
     texts = sorted({" ".join(text.split()[::-1]) for (text,) in rows_of(good)})[:8]
     item = read_corpus_table(spark, corpus_dir, "benchmark").orderBy(F.length("text").desc()).first().text
     planted = [(doc_id, f"Visitor number {doc_id}\n{texts[doc_id]}") for doc_id in range(6)]
-    planted += [planted[0], (None, texts[7]), (10, "BUY!! NOW!! " * 99), (11, f"{texts[1]} fin"), (12, texts[6] + f" {item}")]
-    planted += [(20, None), (21, "")]
+    planted += [planted[0], (None, texts[7]), (10, "BUY!! NOW!! " * 99), (11, f"{texts[1]} fin")]
+    planted += [(12, f"{texts[6]} {item}"), (20, None), (21, "")]
     rows = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in planted]
     docs, kept = with_clashing_columns(spark.createDataFrame(rows, corpus.schema)), []
     columns = docs.dtypes
