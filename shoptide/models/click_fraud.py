@@ -7,7 +7,8 @@ from shoptide.analytics.ads import attributable
 from shoptide.functions.clock import DAY, HOUR, MINUTE, SHOP_UTC_OFFSET, period_end_s
 from shoptide.functions.predicates import present
 from shoptide.models.logistic import LogisticModel, ranking_quality
-from shoptide.storage import Location, materialize
+from shoptide.models.versions import latest_version, new_version
+from shoptide.storage import materialize
 
 FEATURES = ("log_clicks", "ads_per_click", "minutes_per_click", "hours_per_click", "log_provinces", "night_share")
 
@@ -37,20 +38,22 @@ def click_features(clicks: DataFrame) -> DataFrame:
 def train(clicks: DataFrame, verdicts: DataFrame, output: str) -> DataFrame:
     """Learn click fraud from the verdicts and score every user with a click.
 
-    Outputs ``model.json``, and ``quality`` as measured on every fifth user, whose verdicts are ``held_out``.
+    Outputs a new version of ``model.json``, and of its ``quality`` on every fifth user, whose verdict is ``held_out``.
     """
     held_out = F.col("user_id") % _HOLD_OUT_EVERY == 0
     features = materialize(click_features(clicks), "click-features")
     decided = verdicts.where(present("is_fraud"))
 
     model = LogisticModel.fit(features.join(decided.where(~held_out), "user_id"), FEATURES, "is_fraud")
-    model.save(Location(clicks.sparkSession, output) / "model.json")
     scores = features.select("user_id", "n_clicks", held_out.alias("held_out"), model.score())
-    ranking_quality(scores.join(decided.where(held_out), "user_id"), "is_fraud").write.parquet(f"{output}/quality")
+    quality = ranking_quality(scores.join(decided.where(held_out), "user_id"), "is_fraud")
+    with new_version(clicks.sparkSession, output) as version:
+        model.save(version / "model.json")
+        quality.write.parquet(f"{version.path}/quality")
     return scores
 
 
 def score(clicks: DataFrame, output: str) -> DataFrame:
-    """Score users with the model that ``train`` saved in ``output``."""
-    model = LogisticModel.load(Location(clicks.sparkSession, output) / "model.json")
+    """Score users with the model that ``train`` last saved in ``output``."""
+    model = LogisticModel.load(latest_version(clicks.sparkSession, output) / "model.json")
     return click_features(clicks).select("user_id", "n_clicks", model.score())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.clock import DAY, HOUR, SHOP_UTC_OFFSET, period_end
 from shoptide.functions.predicates import is_view, present
+from shoptide.models.versions import new_version
 from shoptide.storage import materialize
 
 _HOURS = DAY // HOUR
@@ -17,7 +18,7 @@ _HOURS = DAY // HOUR
 def backtest(behavior: DataFrame, output: str) -> DataFrame:
     """Forecast the last shop day with views from the days before it, beside what really happened.
 
-    Output ``quality``: the squared error, beside that of a forecast that is flat over the day.
+    Outputs a new version of ``quality``: the squared error, beside that of a forecast that is flat over the day.
     """
     local_s = F.col("epoch_s") + SHOP_UTC_OFFSET
     when = F.floor(local_s / DAY).alias("day"), F.floor(local_s % DAY / HOUR).alias("hour")
@@ -38,8 +39,10 @@ def backtest(behavior: DataFrame, output: str) -> DataFrame:
         (F.col("daily") * F.col("share")).alias("predicted_pv"),
         (F.col("daily") / _HOURS).alias("flat_pv"),
     )
-    compared.agg(
+    quality = compared.agg(
         F.sum((F.col("actual_pv") - F.col("predicted_pv")) ** 2).alias("squared_error"),
         F.sum((F.col("actual_pv") - F.col("flat_pv")) ** 2).alias("flat_squared_error"),
-    ).write.parquet(f"{output}/quality")
+    )
+    with new_version(behavior.sparkSession, output) as version:
+        quality.write.parquet(f"{version.path}/quality")
     return compared.drop("flat_pv")

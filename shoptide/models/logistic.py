@@ -40,8 +40,6 @@ class LogisticModel:
         return cls(**json.loads(file.read_text()))
 
     def save(self, file: Location) -> None:
-        if file.exists():
-            raise FileExistsError(f"{file.path} already holds a model")
         file.write_once(json.dumps(asdict(self), indent=2))
 
     def score(self) -> Column:

@@ -9,7 +9,8 @@ from shoptide.functions.clock import DAY, HOUR
 from shoptide.functions.predicates import has_behavior, present
 from shoptide.models.history import latest_time
 from shoptide.models.logistic import LogisticModel, ranking_quality
-from shoptide.storage import Location, materialize
+from shoptide.models.versions import latest_version, new_version
+from shoptide.storage import materialize
 
 _BEHAVIORS = ("pv", "fav", "cart", "buy")
 FEATURES = (*(f"{period}_{kind}" for period in ("all", "last_day") for kind in _BEHAVIORS), "hours_idle")
@@ -43,19 +44,20 @@ def train(behavior: DataFrame, output: str, *, training_days: int = 3) -> DataFr
     """Score each user as of one day before the events end, beside whether they then bought.
 
     The model learns from the ``training_days`` before that cutoff and sees nothing after it.
-    Outputs ``model.json``, and ``quality`` as measured on the last day.
+    Outputs a new version of ``model.json``, and of its ``quality`` as measured on the last day.
     """
     cutoff = latest_time(behavior) - DAY
     rows = materialize(snapshots(behavior, [cutoff - back * DAY for back in range(training_days + 1)]), "snapshots")
 
     model = LogisticModel.fit(rows.where(F.col("at_s") < cutoff), FEATURES, "bought")
-    model.save(Location(behavior.sparkSession, output) / "model.json")
     scores = rows.where(F.col("at_s") == cutoff).select("user_id", "past_events", "bought", model.score())
-    ranking_quality(scores, "bought").write.parquet(f"{output}/quality")
+    with new_version(behavior.sparkSession, output) as version:
+        model.save(version / "model.json")
+        ranking_quality(scores, "bought").write.parquet(f"{version.path}/quality")
     return scores
 
 
 def score(behavior: DataFrame, output: str) -> DataFrame:
-    """Score users for the day after the events end, with the model that ``train`` saved in ``output``."""
-    model = LogisticModel.load(Location(behavior.sparkSession, output) / "model.json")
+    """Score users for the day after the events end, with the model that ``train`` last saved in ``output``."""
+    model = LogisticModel.load(latest_version(behavior.sparkSession, output) / "model.json")
     return snapshots(behavior, [latest_time(behavior)]).select("user_id", "past_events", model.score())

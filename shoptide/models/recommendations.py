@@ -13,6 +13,7 @@ from shoptide.analytics.items import item_views
 from shoptide.functions.clock import DAY
 from shoptide.functions.predicates import present
 from shoptide.models.history import latest_time
+from shoptide.models.versions import new_version
 from shoptide.operators.ranking import top_n
 from shoptide.operators.timeline import Timeline, count_of
 from shoptide.session import task_count
@@ -33,8 +34,8 @@ _PLACES_PER_TASK = 10_000
 def recommend(behavior: DataFrame, output: str, *, top: int = 10) -> DataFrame:
     """Recommend ``top`` unseen items per user, learning from all but the last day of the events.
 
-    Outputs ``recommendations``, and ``quality``: how many of them were viewed on the last day, beside
-    the hits of showing everyone the items with the most viewers.
+    Outputs a new version of ``recommendations`` and of ``quality``: how many of them were viewed on the last
+    day, beside the hits of showing everyone the items with the most viewers.
     """
     cutoff = latest_time(behavior) - DAY
     past = F.col("epoch_s") <= cutoff
@@ -50,9 +51,10 @@ def recommend(behavior: DataFrame, output: str, *, top: int = 10) -> DataFrame:
 
     hit, personal = F.col("viewed_later"), F.col("personal")
     quality = best.agg(F.count_if(hit & personal).alias("hits"), F.count_if(hit & ~personal).alias("popularity_hits"))
-    quality.write.parquet(f"{output}/quality")
-    best.where(personal).drop("personal", "viewed_later").write.parquet(f"{output}/recommendations")
-    return behavior.sparkSession.read.parquet(f"{output}/recommendations")
+    with new_version(behavior.sparkSession, output) as version:
+        quality.write.parquet(f"{version.path}/quality")
+        best.where(personal).drop("personal", "viewed_later").write.parquet(f"{version.path}/recommendations")
+    return behavior.sparkSession.read.parquet(f"{version.path}/recommendations")
 
 
 def _unseen_offers(pairs: DataFrame, cutoff: int, top: int) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.analytics.shoppers import activity_counts
+from shoptide.models.versions import new_version
 from shoptide.storage import materialize
 
 
 def segment_visitors(behavior: DataFrame, output: str, *, segments: int = 5, seed: int = 7) -> DataFrame:
     """Each active user's counts and ``segment``, by k-means on the logarithms of the counts.
 
-    Output ``segments``: the size and centre of each. They are numbered from the least to the most active.
+    Outputs a new version of ``segments``: the size and centre of each, numbered from the least to the most active.
     """
     users = materialize(activity_counts(behavior), "activity")
     counts = users.columns[1:]
@@ -28,5 +29,6 @@ def segment_visitors(behavior: DataFrame, output: str, *, segments: int = 5, see
     distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True)) for centre in centres))
     assigned = users.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
     centre = [F.avg(axis).alias(f"log_{name}") for axis, name in zip(point, counts, strict=True)]
-    assigned.groupBy("segment").agg(F.count("*").alias("users"), *centre).write.parquet(f"{output}/segments")
+    with new_version(behavior.sparkSession, output) as version:
+        assigned.groupBy("segment").agg(F.count("*").alias("users"), *centre).write.parquet(f"{version.path}/segments")
     return assigned

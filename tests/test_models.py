@@ -33,13 +33,18 @@ def test_click_fraud_is_found_among_held_out_users_without_their_verdicts(spark,
     scores = click_fraud.train(clicks, verdicts, f"{tmp_path}/a")
     area = roc_area(scores.where("held_out").join(verdicts, "user_id").select("score", "is_fraud").collect())
     assert area >= 0.8
-    assert spark.read.parquet(f"{tmp_path}/a/quality").first().roc_area == pytest.approx(area)
+    assert spark.read.parquet(f"{tmp_path}/a/v1/quality").first().roc_area == pytest.approx(area)
     assert_same(click_fraud.score(clicks, f"{tmp_path}/a"), scores.drop("held_out"))
 
     flipped = verdicts.withColumn("is_fraud", F.col("is_fraud") != (F.col("user_id") % 5 == 0))
     assert_same(click_fraud.train(clicks, flipped, f"{tmp_path}/b"), scores)
-    with pytest.raises(FileExistsError):
-        click_fraud.train(clicks, verdicts.limit(0), f"{tmp_path}/a")
+
+    # A run that died half-way neither counts nor blocks the next.
+    (tmp_path / "a/v2/quality").mkdir(parents=True)
+    assert_same(click_fraud.score(clicks, f"{tmp_path}/a"), scores.drop("held_out"))
+    click_fraud.train(clicks, verdicts.limit(0), f"{tmp_path}/a")
+    assert rows_of(click_fraud.score(clicks, f"{tmp_path}/a").select("score").distinct()) == [(0.5,)]
+    assert (tmp_path / "a/v1/model.json").exists()
 
 
 def test_one_sided_verdicts_give_one_score(spark, awkward_dir, tmp_path):
@@ -101,7 +106,7 @@ def test_recommendations_from_a_catalogue_that_runs_out(awkward_behavior, fine_s
 def test_the_forecast_beats_a_flat_one(spark, behavior, tmp_path):
     result = forecast.backtest(behavior, str(tmp_path)).toPandas()
     assert set(result.groupby("category_id").window_end.nunique()) == {24}
-    quality = spark.read.parquet(f"{tmp_path}/quality").first()
+    quality = spark.read.parquet(f"{tmp_path}/v1/quality").first()
     assert quality.squared_error == pytest.approx(((result.actual_pv - result.predicted_pv) ** 2).sum())
     assert quality.squared_error <= 0.9 * quality.flat_squared_error
 
@@ -122,7 +127,7 @@ def test_segments_are_tight(spark, behavior, tmp_path):
     points = np.log1p(users[["n_views", "n_favs", "n_carts", "n_buys"]])
     within = ((points - points.groupby(users.segment).transform("mean")) ** 2).to_numpy().sum()
     assert within <= 0.4 * ((points - points.mean()) ** 2).to_numpy().sum()
-    sizes = dict(spark.read.parquet(f"{tmp_path}/segments").select("segment", "users").collect())
+    sizes = dict(spark.read.parquet(f"{tmp_path}/v1/segments").select("segment", "users").collect())
     assert sizes == Counter(users.segment) and set(sizes) == set(range(5))
 
 
