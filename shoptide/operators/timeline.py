@@ -3,8 +3,8 @@
 ``Window.partitionBy(key).orderBy(...)`` sorts all rows of a key in a single task. A ``Timeline``
 samples its input, cuts the rows of every hot key into consecutive slices, and runs the window per
 slice. What a slice needs to know about the others is one summary row, and there is a fixed limit
-on the number of slices, so the summaries are broadcast. The rows are shuffled once. The cuts decide
-only how work is spread: any cuts give the same result.
+on the number of slices, so the summaries are fetched and broadcast. The rows are shuffled once, however
+many calculations are chained. The cuts decide only how work is spread: any cuts give the same result.
 """
 
 import json
@@ -45,8 +45,12 @@ def least(value: Column) -> Aggregate:
     return Aggregate(value, F.min, F.least)
 
 
+def total(value: Column) -> Aggregate:
+    return Aggregate(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
 def count_of(condition: Column | bool = True) -> Aggregate:
-    return Aggregate(F.when(F.lit(condition), 1).otherwise(0), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return total(F.when(F.lit(condition), 1).otherwise(0))
 
 
 @dataclass(frozen=True)
@@ -80,6 +84,10 @@ class Timeline:
     def rows(self) -> DataFrame:
         return self.sliced.drop("_slice")
 
+    def adding(self, **columns: Column) -> "Timeline":
+        """Add or replace columns that need no other rows."""
+        return self._with(self.sliced, columns)
+
     def before(self, **aggregates: Aggregate) -> "Timeline":
         """Aggregate the earlier rows of each row's key."""
         return self._running(aggregates, F.asc)
@@ -142,9 +150,13 @@ class Timeline:
         return self._hot_rows().groupBy(*self.keys, "_slice").agg(*own).withColumn("_carried", F.struct(*carried))
 
     def _carry(self, summaries: DataFrame) -> DataFrame:
-        """Hand each slice its ``_carried`` value. There are at most ``MAX_SLICES`` of them."""
+        """Hand each slice its ``_carried`` value. There are at most ``MAX_SLICES`` of them.
+
+        They are computed now. Left in the plan, each further calculation would compute all earlier ones twice.
+        """
         lane = F.struct(*self.keys, "_slice")
         carried = summaries.select(lane.alias("_lane"), "_carried")
+        carried = carried.sparkSession.createDataFrame(carried.toArrow(), carried.schema)
         return self.sliced.join(F.broadcast(carried), lane == F.col("_lane"), "left").drop("_lane")
 
     def _with(self, rows: DataFrame, columns: dict[str, Column]) -> "Timeline":

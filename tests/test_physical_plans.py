@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shoptide.plans.catalog import QUERIES
+from shoptide.session import SHUFFLE_PARTITIONS, settings
 from shoptide.sources.logs import BEHAVIOR
 from shoptide.sources.tables import read_feed
 
@@ -44,6 +45,22 @@ def test_few_shuffles_and_nothing_outside_the_jvm(plan_of, name, shuffles):
     assert not [operator for operator in used if re.search("Python|Pandas|Cartesian|NestedLoop", operator)]
 
 
+@pytest.mark.parametrize(
+    "name, scans, shuffles",
+    [
+        ("login_takeover_alerts", 2, 2),
+        ("login_fail_runs", 1, 1),
+        ("tx_unmatched_pays", 2, 1),
+        ("purchase_funnel", 1, 3),
+    ],
+)
+def test_cutting_hot_keys_does_not_multiply_the_plan(spark, awkward_dir, fine_slices, plan_of, name, scans, shuffles):
+    with settings(spark, {SHUFFLE_PARTITIONS: "64"}):
+        used = operators(plan_of(QUERIES[name](spark, awkward_dir)))
+    assert "LocalTableScan" in used
+    assert (used.count("Scan"), used.count("Exchange")) == (scans, shuffles)
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("hot_items")
     assert "ReadSchema: struct<item_id:bigint,behavior:string,epoch_s:bigint>" in plan
