@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptide.analytics.orders import final_state, order_steps
 from shoptide.analytics.payments import RECEIPT_AFTER, RECEIPT_BEFORE, with_confirmation
-from shoptide.functions.clock import shop_day
+from shoptide.functions.clock import DAY, shop_day
 from shoptide.functions.predicates import has_transaction, is_create, is_pay, present
 from shoptide.sinks.layout import DAY_PARTITION, few_files
 from shoptide.sinks.table import Table, partitions_of
@@ -16,24 +16,33 @@ SETTLEMENT_COLUMNS = ("order_id", "result_state", "tx_id", "confirmed", "pay_cha
 # An order stays under the day on which it was first booked, even if earlier events turn up later.
 _BOOKED = "booked_day"
 
+# The index has an entry for each block of this many bits of order ids, and for each day of payment.
+_ORDER_BLOCK_BITS = 12
+_ENTRY = ["kind", "block"]
+
 
 def settle(orders: DataFrame, receipts: DataFrame, output: str) -> DataFrame:
     """Bring a portion of order events and receipts into the settlement table, and return the table.
 
-    Outputs ``settlement``, and ``receipts`` for payments that come later. Only the orders that the portion
-    touches are worked out again. Portions may overlap and come in any order.
+    Outputs ``settlement``, ``receipts`` for payments that come later, and a small ``index`` of where orders and
+    payments are booked. Only the days that it names are read, and only the orders that the portion touches are
+    worked out again. Portions may overlap and come in any order.
     """
     spark = orders.sparkSession
-    settlement, ledger = Table(spark, f"{output}/settlement"), Table(spark, f"{output}/receipts")
+    settlement, ledger, index = (Table(spark, f"{output}/{name}") for name in ("settlement", "receipts", "index"))
     receipts = receipts.where(has_transaction())
     ledger.insert_missing(receipts.withColumn(DAY_PARTITION, shop_day()), ["seq"], DAY_PARTITION, rising="seq")
 
     facts = _facts_of_events(orders)
     if settlement.exists():
         settlement.recover(_BOOKED)
-        facts = facts.unionByName(_facts_of_touched(settlement.read(), facts, receipts))
+        paid = F.explode(F.array(F.col("epoch_s") - RECEIPT_AFTER, F.col("epoch_s") + RECEIPT_BEFORE)).alias("pay_s")
+        sought = _index_entries(facts.select("order_id").unionByName(receipts.select(paid), allowMissingColumns=True))
+        days = partitions_of(index.read().join(sought, _ENTRY, "left_semi"), _BOOKED)
+        facts = facts.unionByName(_facts_of_touched(settlement.read().where(days), facts, receipts))
     workspace = scratch(spark, "touched-orders")
     touched = workspace.store(_combine(facts))
+    index.insert_missing(_index_entries(touched, _BOOKED), [*_ENTRY, _BOOKED], "kind", rising="block")
 
     reach = F.sequence(shop_day(F.col("pay_s") - RECEIPT_BEFORE), shop_day(F.col("pay_s") + RECEIPT_AFTER))
     nearby = ledger.read().where(partitions_of(touched.select(F.explode(reach).alias(DAY_PARTITION)), DAY_PARTITION))
@@ -43,6 +52,11 @@ def settle(orders: DataFrame, receipts: DataFrame, output: str) -> DataFrame:
     return settlement.read().select(*SETTLEMENT_COLUMNS)
 
 
+def _index_entries(rows: DataFrame, *columns: str) -> DataFrame:
+    blocks = f"stack(2, 'order', order_id >> {_ORDER_BLOCK_BITS}, 'payment', pay_s div {DAY}) AS (kind, block)"
+    return rows.selectExpr(blocks, *columns).where(present("block")).distinct()
+
+
 def _facts_of_events(orders: DataFrame) -> DataFrame:
     return order_steps(orders).select(
         "order_id",

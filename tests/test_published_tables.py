@@ -19,12 +19,18 @@ def test_settling_in_scattered_and_repeated_portions(spark, shop_dir, tmp_path):
     assert_same(table, ask_duckdb(shop_dir, ORDER_SETTLEMENT_SQL))
 
 
-def test_a_later_receipt_across_midnight_revises_only_its_own_day(spark, tmp_path):
+def test_a_later_receipt_across_midnight_reads_and_revises_only_its_own_day(spark, tmp_path):
     pays = events(spark, "order_events", [(1, "pay", "a", SHOP_MIDNIGHT - 1), (2, "pay", "b", SHOP_MIDNIGHT + DAY)])
     receipts = events(spark, "receipt_events", [("a", "card", SHOP_MIDNIGHT + 4)])
     assert rows_of(settle(pays, receipts.limit(0), str(tmp_path)).select("confirmed")) == [(False,), (False,)]
     other_day = set(tmp_path.glob("settlement/booked_day=2025-03-11/*.parquet"))
+    # The other day's files are unreadable for the moment, so the job fails if it opens them.
+    contents = {file: file.read_bytes() for file in other_day}
+    for file in other_day:
+        file.write_bytes(b"made up for the test")
     table = settle(pays.limit(0), receipts, str(tmp_path))
+    for file, content in contents.items():
+        file.write_bytes(content)
     assert rows_of(table.select("order_id", "confirmed", "pay_channel")) == [(1, True, "card"), (2, False, None)]
     assert other_day and other_day <= set(tmp_path.glob("settlement/*/*.parquet"))
 
