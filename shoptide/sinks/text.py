@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.session import task_count
+from shoptide.sources.logs import FORMATS
 from shoptide.sources.text import PLACE_BITS
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -15,14 +16,17 @@ _MAX_FILES = 100_000
 def write_feeds(log_lines: DataFrame, output: str) -> None:
     """Write each feed to ``<output>/feed=<name>`` as files that hold its lines in ``seq`` order, by name.
 
-    ``output`` must not exist yet, and no line may hold a line break.
+    ``output`` must not exist yet. Nothing is written if a line is of an unknown feed or holds a line break.
     """
+    exportable = F.when(F.col("feed").isin(*FORMATS) & ~F.col("line").rlike(r"[\r\n]"), F.col("feed"))
+    first_seqs = dict(log_lines.groupBy(exportable).agg(F.min("seq")).collect())
+    if None in first_seqs:
+        raise ValueError(f"line {first_seqs[None]} is of an unknown feed or holds a line break")
     files = min(task_count(log_lines.sparkSession), _MAX_FILES)
-    first_seqs = [row.seq for row in log_lines.groupBy("feed").agg(F.min("seq").alias("seq")).collect()]
     ordered = log_lines.repartitionByRange(files, "feed", "seq").sortWithinPartitions("feed", "seq")
     placed = ordered.withColumn("_place", F.monotonically_increasing_id() % (1 << PLACE_BITS))
 
     # Readers drop one byte order mark from the start of a file, so a line that opens a file with its own gets two.
-    opens_file = (F.col("_place") == 0) | F.col("seq").isin(first_seqs)
+    opens_file = (F.col("_place") == 0) | F.col("seq").isin(*first_seqs.values())
     guard = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
     placed.select("feed", F.concat(guard, "line").alias("line")).write.partitionBy("feed").text(output)

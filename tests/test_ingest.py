@@ -103,6 +103,21 @@ def test_exported_feeds_read_back_unchanged(spark, tmp_path):
     assert rows_of(text.read_feeds(spark, f"{tmp_path}/logs")) == expected
 
 
+def test_the_stored_logs_are_numbered_by_seq_after_an_export(spark, shop_dir, tmp_path):
+    lines = read_table(spark, shop_dir, "log_lines")
+    lines = lines.where(F.col("feed").isin(*logs.FORMATS) & ~F.col("line").rlike("[\r\n]"))
+    write_feeds(lines, f"{tmp_path}/logs")
+    expected = lines.selectExpr("feed", "row_number() OVER (PARTITION BY feed ORDER BY seq) AS line_no", "line")
+    assert_same(text.read_feeds(spark, f"{tmp_path}/logs"), expected)
+
+
+@pytest.mark.parametrize("feed, line", [("../elsewhere", "text"), ("login", "two\nlines")])
+def test_an_export_refuses_what_could_not_be_read_back(spark, tmp_path, feed, line):
+    with pytest.raises(ValueError, match="line 2 "):
+        write_feeds(frame(spark, numbered([("login", "fine"), (feed, line)]), SCHEMAS["log_lines"]), f"{tmp_path}/logs")
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_topic_can_be_read_from_given_offsets(spark, awkward_dir, tmp_path):
     path = table_path(awkward_dir, "behavior_messages")
     run = Run(spark, tmp_path)
