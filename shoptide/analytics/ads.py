@@ -7,11 +7,13 @@ user on the blacklist for that day.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.clock import SHOP_UTC_OFFSET, SLIDING_HOUR, Windows, shop_day
-from shoptide.functions.predicates import present
+from shoptide.functions.clock import DAY, SHOP_UTC_OFFSET, SLIDING_HOUR, Windows, shop_day
+from shoptide.functions.predicates import has_behavior, present
 from shoptide.operators.matching import earliest
 from shoptide.operators.ranking import top_n_of_runs
+from shoptide.operators.timeline import EVENT_ORDER, Timeline, greatest, total
 from shoptide.operators.windows import count_runs, sliding_counts
+from shoptide.storage import materialize
 
 DAILY_CAP = 100
 CAP_KEYS = ("user_id", "ad_id", "shop_day")
@@ -67,6 +69,34 @@ def top_ads_by_province(
     return ranked.select("window_end", "province", "rn", "ad_id", "cnt")
 
 
+def credited_purchases(behavior: DataFrame, clicks: DataFrame, cap: int = DAILY_CAP, look_back: int = DAY) -> DataFrame:
+    """Every purchase, with the buyer's last billable click of the ``look_back`` seconds up to it, if there is one.
+
+    ``touches`` counts all such clicks. A click is added to a running total when it happens and taken out when it
+    is too old, so no purchase is ever paired with each of its clicks.
+    """
+    click = F.struct(*EVENT_ORDER, "ad_id").alias("click")
+    billable = materialize(billable_clicks(clicks, cap).select("user_id", "seq", click), "billable-clicks")
+    moments = f"stack(2, click.epoch_s, 1, click.epoch_s + {look_back + 1}, -1) AS (at_s, change)"
+    buys = behavior.where(has_behavior("buy") & present("user_id"))
+    both = billable.selectExpr("*", moments, "0 AS is_buy").unionByName(
+        buys.selectExpr("user_id", "seq", "item_id", "epoch_s AS at_s", "1 AS is_buy"), allowMissingColumns=True
+    )
+    timeline = Timeline.of(both, ["user_id"], ["at_s", "is_buy", "seq"])
+    purchases = timeline.before(touches=total(F.col("change")), last=greatest(F.col("click"))).rows.where("is_buy = 1")
+    credited = F.when(F.col("touches") > 0, F.col("last"))
+    return purchases.select(
+        "seq",
+        "user_id",
+        "item_id",
+        F.col("at_s").alias("buy_s"),
+        "touches",
+        credited["seq"].alias("click_seq"),
+        credited["ad_id"].alias("ad_id"),
+        (F.col("at_s") - credited["epoch_s"]).alias("lag_s"),
+    )
+
+
 def fraud_impact(clicks: DataFrame, cap: int = DAILY_CAP) -> DataFrame:
     """Per ad and day, how many clicks the cap removed and how many users caused that."""
     impact = daily_clicks(clicks, cap).groupBy("ad_id", "shop_day")

@@ -12,7 +12,8 @@ from shoptide.functions.predicates import is_failure, present
 from shoptide.operators.graphs import connected_components
 from shoptide.operators.lateness import with_time_seen
 from shoptide.operators.matching import earliest
-from shoptide.operators.patterns import anchored_periods, consecutive, period_events
+from shoptide.operators.patterns import consecutive
+from shoptide.operators.periods import anchored_periods, period_events
 from shoptide.operators.timeline import EVENT_ORDER, Timeline, count_of, greatest
 from shoptide.storage import materialize
 
@@ -29,9 +30,9 @@ def known_users(logins: DataFrame) -> DataFrame:
     return logins.where(present("user_id"))
 
 
-def failures_by_address(logins: DataFrame) -> DataFrame:
-    """The failed logins whose user and address are known."""
-    return known_users(logins).where(is_failure() & (F.col("ip") != ""))
+def is_traceable_failure() -> Column:
+    """A failed login whose user and address are known."""
+    return present("user_id") & is_failure() & (F.col("ip") != "")
 
 
 def failure_pairs(logins: DataFrame, within: int = 2, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
@@ -103,7 +104,7 @@ def takeover_alerts(logins: DataFrame, times: int = 3, within: int = 5) -> DataF
 
 def attack_rings(logins: DataFrame) -> DataFrame:
     """Group users into campaigns, linked by chains of addresses from which their logins failed."""
-    failures = materialize(failures_by_address(logins).select("user_id", "ip").distinct(), "failures")
+    failures = materialize(logins.where(is_traceable_failure()).select("user_id", "ip").distinct(), "failures")
     # Linking each user to one delegate of the address connects the same users as linking all pairs.
     delegates = materialize(failures.groupBy("ip").agg(F.min("user_id").alias("delegate")), "delegates")
     linked = failures.join(delegates, "ip")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.clock import MINUTE, shop_day
 from shoptide.functions.predicates import is_create, is_pay, present
-from shoptide.operators.patterns import followed_by, period_events
+from shoptide.operators.patterns import followed_by
+from shoptide.operators.periods import period_events
 
 PAYMENT_LIMIT = 15 * MINUTE
 

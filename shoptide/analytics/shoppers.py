@@ -1,13 +1,15 @@
-"""What shoppers go on to do: funnels, abandoned carts and returning visitors."""
+"""What shoppers go on to do: funnels, abandoned carts, joint purchases and returning visitors."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.analytics.traffic import visits
 from shoptide.functions.clock import MINUTE, shop_day
 from shoptide.functions.predicates import has_behavior, is_view, present
+from shoptide.operators.cooccurrence import frequent_partners
 from shoptide.operators.funnels import funnel
 from shoptide.operators.patterns import followed_by
+from shoptide.storage import materialize
 
 CART_LIMIT = 15 * MINUTE
 
@@ -26,20 +28,38 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     return funnel(steps, "item_id", "user_id", stages).withColumn("conversion", F.col("buyers") / F.col("viewers"))
 
 
-def cart_steps(events: DataFrame) -> DataFrame:
-    """The cart additions and purchases of known users and items."""
-    steps = events.where(present("user_id", "item_id") & F.col("behavior").isin("cart", "buy"))
-    return steps.select("seq", "user_id", "item_id", "behavior", "epoch_s")
+def is_cart_step() -> Column:
+    """A cart addition or purchase of a known user and item."""
+    return present("user_id", "item_id") & F.col("behavior").isin("cart", "buy")
 
 
 def abandoned_carts(events: DataFrame, within: int = CART_LIMIT) -> DataFrame:
     """The cart additions that the same user didn't follow with a purchase of the item before ``deadline_s``."""
-    carts = followed_by(cart_steps(events), ["user_id", "item_id"], has_behavior("cart"), has_behavior("buy"), within)
+    steps = events.where(is_cart_step())
+    carts = followed_by(steps, ["user_id", "item_id"], has_behavior("cart"), has_behavior("buy"), within)
     return carts.where(~F.col("followed")).select(
         "seq", "user_id", "item_id", F.col("epoch_s").alias("cart_s"), (F.col("epoch_s") + within).alias("deadline_s")
     )
 
 
+def bought_together(events: DataFrame, top: int = 5) -> DataFrame:
+    """For each item, the others that most of its buyers bought too, at any time.
+
+    ``confidence`` is the share of its buyers who did, and ``lift`` how many times that of all buyers it is.
+    """
+    buys = events.where(has_behavior("buy") & present("user_id", "item_id"))
+    bought = materialize(buys.selectExpr("user_id AS basket", "item_id AS thing").distinct(), "bought")
+    n_buyers, confidence = bought.select("basket").distinct().count(), F.col("n_shared") / F.col("n_own")
+    return frequent_partners(bought, top).select(
+        F.col("thing").alias("item_id"),
+        "rn",
+        F.col("other").alias("other_item_id"),
+        F.col("n_shared").alias("shared_buyers"),
+        confidence.alias("confidence"),
+        (confidence * n_buyers / F.col("n_other")).alias("lift"),
+    )
+
+
 def retention(events: DataFrame) -> DataFrame:
     """Of each shop day's first-time visitors, how many viewed something ``day_offset`` days later."""
     active_days = visits(events).select("user_id", shop_day()).distinct()

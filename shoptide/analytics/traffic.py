@@ -19,9 +19,13 @@ VISITOR_BITMAP = Bitmap()
 _SKETCH_LOG_SIZE = 14
 
 
+def is_visit() -> Column:
+    """A view by a known user."""
+    return is_view() & present("user_id")
+
+
 def visits(events: DataFrame) -> DataFrame:
-    """The views by known users."""
-    return events.where(is_view() & present("user_id"))
+    return events.where(is_visit())
 
 
 def visitor_sketch() -> Column:

@@ -70,6 +70,10 @@ class Windows:
     def end_s(self, number: Column) -> Column:
         return number * self.slide + self.size
 
+    def last_end_s(self, time: Time = "epoch_s") -> Column:
+        """When the last window that holds the time ends."""
+        return self.end_s(self.last(time))
+
     def end(self, number: Column) -> Column:
         return F.timestamp_seconds(self.end_s(number)).alias("window_end")
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from shoptide.analytics import ads
 from shoptide.analytics.ads import CAP_KEYS, DAILY_CAP
-from shoptide.functions.clock import SLIDING_HOUR, Windows, shop_day
+from shoptide.functions.clock import DAY, SHOP_UTC_OFFSET, SLIDING_HOUR, Windows, shop_day
 from shoptide.sources.logs import AD_CLICK
 from shoptide.sources.streams import Source
 from shoptide.sources.tables import usable
-from shoptide.streaming.incremental import closed_window_counts
+from shoptide.streaming.incremental import closed_window_counts, held_for, hold_changes
 from shoptide.streaming.run import Run
 from shoptide.streaming.steps import Step, run_in_steps
 
@@ -43,16 +43,25 @@ def blacklist(source: Source, run: Run, *, cap: int = DAILY_CAP, disorder: int =
 
 
 def _number_clicks(step: Step, cap: int) -> DataFrame:
-    """Number the step's settled clicks on from each day's counters, up to the first over the cap."""
+    """Number the step's settled clicks on from each day's counters, up to the first over the cap.
+
+    Only the counters that change are written, and all are released when their day is over.
+    """
 
     def counters(numbered: DataFrame) -> DataFrame:
         return numbered.select(*CAP_KEYS, F.col("click_no").alias("clicks"))
 
+    def highest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*CAP_KEYS).agg(F.max("clicks").alias("clicks"))
+
     clicks = ads.first_clicks(step.settled_events(), cap + 1)
-    counted = clicks.join(step.held("counters", like=counters(clicks)), list(CAP_KEYS), "left")
+    counted = clicks.join(highest(held_for(step, "counters", counters(clicks), CAP_KEYS)), list(CAP_KEYS), "left")
     numbered = counted.withColumn("click_no", F.col("click_no") + F.zeroifnull("clicks")).drop("clicks")
     numbered = step.cache(numbered.where(F.col("click_no") <= cap + 1))
 
-    current = step.with_held("counters", counters(numbered)).where(F.col("shop_day") >= shop_day(step.until))
-    step.hold("counters", current.groupBy(*CAP_KEYS).agg(F.max("clicks").alias("clicks")))
+    changed = highest(counters(numbered).where(F.col("shop_day") >= shop_day(step.until)))
+    if (step.since + SHOP_UTC_OFFSET) // DAY == (step.until + SHOP_UTC_OFFSET) // DAY:
+        hold_changes(step, "counters", changed, highest)
+    else:
+        step.hold("counters", changed)
     return numbered

@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.analytics.items import RANKING_COLUMNS, TOP_ITEMS, item_views, ranking_reports, view_counts_statement
-from shoptide.functions.clock import SLIDING_HOUR, Windows
+from shoptide.analytics.items import RANKING_COLUMNS, TOP_ITEMS, ranking_reports, view_counts_statement
+from shoptide.functions.clock import MAX_EPOCH_S, SLIDING_HOUR, Windows, shop_day
+from shoptide.functions.predicates import is_view, present
 from shoptide.jobs.ingest import keep_each_position
-from shoptide.operators.ranking import changes, top_n
+from shoptide.operators.ranking import changes, top_n, top_n_of_runs
+from shoptide.operators.windows import count_spans
 from shoptide.sinks.layout import DAY_PARTITION, by_day
 from shoptide.sources import topics
 from shoptide.sources.logs import BEHAVIOR
 from shoptide.sources.streams import Source
 from shoptide.storage import cached
+from shoptide.streaming.incremental import closed_window_runs, first_deliveries
 from shoptide.streaming.run import Run
+from shoptide.streaming.steps import Step, run_in_steps
+from shoptide.streaming.watermarks import Watermarked
 
 
 def hot_items(
@@ -20,29 +25,26 @@ def hot_items(
 ) -> None:
     """Publish the most viewed items of each window when it closes, from a topic of behaviour lines.
 
-    Outputs ``ranking``, its text ``reports``, and ``rejected`` with the position of each unusable message.
+    Outputs ``ranking``, its text ``reports``, ``late`` with the views whose windows had all closed, and
+    ``rejected`` with the position of each unusable message. A message counts once however often it is delivered.
     """
     checked = BEHAVIOR.check(topics.decode(run.read(source)))
     reason = F.when(F.col("status") == "ok", F.col("reason")).otherwise(F.col("status")).alias("reason")
     rejected = checked.where(F.col("reason").isNotNull()).select(*topics.POSITION, "appended_at", "line", reason)
     keep_each_position(run, rejected, "rejected")
 
-    views = item_views(checked.where(F.col("reason").isNull())).select(*topics.POSITION, "item_id", "epoch_s")
-    # Unlike dropping duplicates, an aggregation reduces a storm of redeliveries before it is shuffled.
-    once_each = run.watermarked(views, disorder).groupBy(*topics.POSITION, "item_id", "ts").count()
-    counts = (
-        once_each.groupBy(windows.of("ts"), "item_id")
-        .agg(F.count("*").alias("cnt"))
-        .select(F.col("window.end").alias("window_end"), "item_id", "cnt")
-    )
+    def advance(step: Step) -> None:
+        views = first_deliveries(step, step.arrived)[0].where(present("item_id"))
+        step.emit("late", views.where(windows.last_end_s() <= step.since) if step.since else views.limit(0))
+        runs = closed_window_runs(step, count_spans(views, ["item_id"], windows), ["item_id"], windows)
+        ranking = step.emit("ranking", top_n_of_runs(runs, windows, "item_id", top).select(*RANKING_COLUMNS))
+        step.emit("reports", ranking_reports(ranking))
 
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        ranking = top_n(closed, ["window_end"], "item_id", top).select(*RANKING_COLUMNS)
-        stored = run.table("ranking").append_batch(ranking, batch_id)
-        run.table("reports").append_batch(ranking_reports(stored), batch_id)
-
-    run.for_each_batch(counts, publish)
-    run.execute()
+    # Every message takes part, or the ranges of offsets would have gaps. Lateness is judged once copies are gone.
+    is_valid = ~present("reason")
+    item, time = F.when(is_valid & is_view(), F.col("item_id")), F.when(is_valid, F.col("epoch_s"))
+    messages = checked.select(*topics.POSITION, item.alias("item_id"), time.alias("epoch_s"))
+    run_in_steps(run, [messages], advance, disorder, due=F.lit(MAX_EPOCH_S))
 
 
 def hot_items_changelog(
@@ -58,22 +60,23 @@ def hot_items_changelog(
 
     The stream is the SQL view ``view``. Output ``changelog`` holds add and retract rows, to be applied in
     order of ``batch_id`` and then ``is_add``; output ``ranking`` holds what stands after them.
+    Lines whose windows had all closed go to ``late``, and malformed ones to ``rejected``.
     """
-    events = run.read_log(source, BEHAVIOR).select("item_id", "behavior", "epoch_s")
-    run.watermarked(events, disorder, flush=False).drop("epoch_s").createOrReplaceTempView(view)
+    events = Watermarked(run, run.read_log(source, BEHAVIOR), F.lit(True), windows.last_end_s(), disorder, flush=False)
+    events.rows.select("item_id", "behavior", "ts").createOrReplaceTempView(view)
     changelog, ranking = run.table("changelog"), run.table("ranking")
 
     def publish(updated: DataFrame, batch_id: int) -> None:
         with cached(top_n(updated, ["window_end"], "item_id", top).select(*RANKING_COLUMNS)) as contenders:
-            earliest = contenders.agg(F.min(F.unix_seconds("window_end"))).first()[0]
-            published = ranking.read().select(*RANKING_COLUMNS) if ranking.exists() else contenders.limit(0)
-            recent = published.where(F.col("window_end") >= F.timestamp_seconds(F.lit(earliest)))
+            earliest = F.lit(contenders.agg(F.min(F.unix_seconds("window_end"))).first()[0]).cast("bigint")
+            is_recent = (F.col(DAY_PARTITION) >= shop_day(earliest - 1)) & (F.unix_seconds("window_end") >= earliest)
+            published = ranking.read().where(is_recent) if ranking.exists() else contenders.limit(0)
+            recent = published.select(*RANKING_COLUMNS)
             # The log is written first and the ranking follows from it, so a replay finds both in step.
             logged = changelog.append_batch(_ranking_changes(recent, contenders, top), batch_id)
         ranking.upsert(by_day(logged.where("is_add").drop("is_add")), ["window_end", "rn"], DAY_PARTITION)
 
-    run.for_each_batch(run.spark.sql(view_counts_statement(view, windows)), publish, "update")
-    run.execute()
+    events.publish(run.spark.sql(view_counts_statement(view, windows)), publish, "update")
 
 
 def _ranking_changes(published: DataFrame, contenders: DataFrame, top: int) -> DataFrame:

@@ -1,32 +1,37 @@
-"""Live alerts on failed logins. Every job writes them to the output ``alerts``."""
+"""Live alerts on failed logins. Every job writes them to the output ``alerts``, and refused logins to ``late``."""
+
+from functools import partial
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoptide.analytics import logins
 from shoptide.analytics.logins import DISORDER
 from shoptide.functions.clock import SLIDING_HOUR, Windows
 from shoptide.functions.predicates import is_failure
+from shoptide.operators.matching import last_arrivals
 from shoptide.operators.timeline import ARRIVAL_ORDER
 from shoptide.sources.logs import LOGIN
 from shoptide.sources.streams import Source
 from shoptide.sources.tables import usable
-from shoptide.streaming.incremental import finished_periods
+from shoptide.streaming.incremental import finished_periods, held_for, hold_changes
 from shoptide.streaming.run import ANY_DISORDER, Run
 from shoptide.streaming.steps import Step, run_in_steps
+from shoptide.streaming.watermarks import Watermarked
 
 
 def failure_pairs(source: Source, run: Run, *, within: int = 2) -> None:
     """Alert at once when a failure arrives directly after another of the same user, from the login log.
 
-    Live input must land in ``seq`` order. Only users whose last login failed are held.
+    Live input must land in ``seq`` order. A step writes only the users whose last login is or was a failure.
     """
+    last_logins = partial(last_arrivals, keys=["user_id"])
 
     def advance(step: Step) -> None:
-        events = step.with_held("last-failures", step.arrived)
-        step.emit("alerts", logins.failure_pairs(events, within, ARRIVAL_ORDER))
-        age = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("seq")))
-        step.hold("last-failures", events.withColumn("age", age).where((F.col("age") == 1) & is_failure()).drop("age"))
+        failed = step.cache(last_logins(held_for(step, "last-failures", step.arrived, ["user_id"])).where(is_failure()))
+        step.emit("alerts", logins.failure_pairs(step.arrived.unionByName(failed), within, ARRIVAL_ORDER))
+        latest = last_logins(step.arrived).join(failed.select("user_id", F.lit(True).alias("had")), "user_id", "left")
+        changed = latest.where(is_failure() | F.col("had")).drop("had")
+        hold_changes(step, "last-failures", changed, last_logins, is_void=~is_failure())
 
     run.keep_arrival_order()
     run_in_steps(run, [run.read_log(source, LOGIN).drop("ip")], advance, ANY_DISORDER)
@@ -56,13 +61,12 @@ def address_sprays(
     source: Source, run: Run, *, min_accounts: int = 5, windows: Windows = SLIDING_HOUR, disorder: int = DISORDER
 ) -> None:
     """Alert on addresses whose failures in a window involve many accounts, from login events."""
-    failures = run.watermarked(logins.failures_by_address(usable(run.read(source))), disorder)
+    failures = Watermarked(run, usable(run.read(source)), logins.is_traceable_failure(), windows.last_end_s(), disorder)
     addresses = (
-        failures.groupBy(windows.of("ts"), "ip", "user_id")
+        failures.rows.groupBy(windows.of("ts"), "ip", "user_id")
         .count()
         .groupBy("window", "ip")
         .agg(F.count("*").alias("accounts"), F.sum("count").alias("failures"))
         .where(F.col("accounts") >= min_accounts)
     )
-    run.append(addresses.select("ip", F.col("window.end").alias("window_end"), "accounts", "failures"), "alerts")
-    run.execute()
+    failures.append(addresses.select("ip", F.col("window.end").alias("window_end"), "accounts", "failures"), "alerts")

@@ -1,8 +1,9 @@
-"""Live counts of app promotion events."""
+"""Live counts of app promotion events. An event counts in all its open windows, and is late only if it has none."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptide.analytics.marketing import CHANNEL_KEYS, PROMOTION_WINDOWS, as_totals
 from shoptide.functions.clock import Windows
@@ -39,8 +40,8 @@ def _count_promotions(
     disorder: int,
 ) -> None:
     def advance(step: Step) -> None:
-        step.emit("counts", shape(closed_window_counts(step, step.arrived.where(is_promotion()), keys, windows)))
+        step.emit("counts", shape(closed_window_counts(step, step.arrived, keys, windows)))
 
     events = run.read(source)
     run.append(events.where(~has_usable_time(events)), "rejected")
-    run_in_steps(run, [usable(events)], advance, disorder)
+    run_in_steps(run, [usable(events)], advance, disorder, F.when(is_promotion(), windows.last_end_s() - 1))

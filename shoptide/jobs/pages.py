@@ -3,28 +3,33 @@
 A window fires once the stream has shown a time ``disorder`` past its end, and accepts late requests
 for ``lateness`` more. Requests that all their windows refuse go to the output ``late``. Live input must
 land in ``seq`` order; how it is cut into micro-batches makes no difference.
+
+Tables that are kept current are divided into parts. Only the newest holds windows that can still be revised, and
+only that one is ever replaced: by those of its windows that have become final, while the rest move on to a new part.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.analytics import pages
 from shoptide.analytics.pages import DISORDER, LATENESS, PAGE_WINDOWS, TOP_PAGES
 from shoptide.functions.clock import Windows
 from shoptide.functions.predicates import is_page_request
-from shoptide.operators.lateness import arrival_spans, refused_everywhere, with_first_count, with_time_seen
+from shoptide.operators.lateness import arrival_spans, refused_everywhere, with_first_count
 from shoptide.operators.ranking import top_n_of_runs
 from shoptide.operators.windows import add_spans, clip, expand, merge_spans
 from shoptide.session import task_count
-from shoptide.sinks.layout import DAY_PARTITION, HOUR_PARTITION, by_day, by_hour
 from shoptide.sources.logs import access_format
 from shoptide.sources.streams import Source
 from shoptide.sources.tables import usable
+from shoptide.streaming.incremental import OPEN_WINDOWS, arrivals_with_time_seen
 from shoptide.streaming.run import ANY_DISORDER, Run
 from shoptide.streaming.steps import Step, run_in_steps
 
+_PART = "part"
+
 
 def hot_pages(
     source: Source,
@@ -41,12 +46,12 @@ def hot_pages(
     Outputs ``counts``, ``ranking`` and its text ``reports``, all kept current, and ``late`` and ``rejected``.
     """
 
-    def publish(step: Step, fired: DataFrame) -> None:
+    def publish(step: Step, fired: DataFrame, part: Column) -> None:
         runs = step.cache(add_spans(fired, ["url"], windows))
-        _upsert_counts(run, runs, windows)
+        _revise_counts(run, runs, windows, part)
         ranking = step.cache(top_n_of_runs(runs, windows, "url", top).select(*pages.RANKING_COLUMNS))
-        run.table("ranking").upsert(by_day(ranking), ["window_end", "rn"], DAY_PARTITION)
-        run.table("reports").upsert(by_day(pages.ranking_reports(ranking)), ["window_end"], DAY_PARTITION)
+        run.table("ranking").replace(ranking.withColumn(_PART, part), _PART)
+        run.table("reports").replace(pages.ranking_reports(ranking).withColumn(_PART, part), _PART)
 
     run.keep_arrival_order()
     _follow_windows(run, run.read_log(source, access_format(time_zone)), publish, windows, disorder, lateness)
@@ -60,9 +65,9 @@ def page_counts(
     Outputs ``counts``, with ``first_cnt`` and ``cnt``, and ``late``.
     """
 
-    def publish(step: Step, fired: DataFrame) -> None:
+    def publish(step: Step, fired: DataFrame, part: Column) -> None:
         runs = add_spans(with_first_count(fired), ["url"], windows, ["first_cnt", "cnt"])
-        _upsert_counts(run, step.cache(runs), windows)
+        _revise_counts(run, step.cache(runs), windows, part)
 
     run.keep_arrival_order()
     _follow_windows(run, usable(run.read(source)), publish, windows, disorder, lateness)
@@ -82,7 +87,7 @@ def ranking_feed(
     Outputs ``versions`` and ``late``. A dashboard shows the highest ``version`` of a window.
     """
 
-    def publish(step: Step, fired: DataFrame) -> None:
+    def publish(step: Step, fired: DataFrame, _: Column) -> None:
         runs = step.cache(add_spans(with_first_count(fired), ["url"], windows, ["first_cnt", "cnt"]))
         versions = pages.ranking_versions(fired, runs, top, windows, disorder)
         step.emit("versions", versions.where(F.unix_seconds("published_at").between(step.seen_before + 1, step.seen)))
@@ -94,27 +99,35 @@ def ranking_feed(
 def _follow_windows(
     run: Run,
     requests: DataFrame,
-    publish: Callable[[Step, DataFrame], None],
+    publish: Callable[[Step, DataFrame, Column], None],
     windows: Windows,
     disorder: int,
     lateness: int,
 ) -> None:
-    """Call ``publish`` in each step with all arrival spans of the fired windows that may have changed."""
+    """Call ``publish`` in each step with all arrival spans of the fired windows that may have changed.
+
+    Its last argument gives the part in which a row belongs, by the row's ``window_end``.
+    """
 
     def advance(step: Step) -> None:
-        judged = with_time_seen(step.arrived).withColumn("seen", F.greatest("seen", F.lit(step.seen_before)))
-        page_requests = step.cache(judged.where(is_page_request()))
+        page_requests = step.cache(arrivals_with_time_seen(step).where(is_page_request()))
         step.emit("late", refused_everywhere(page_requests, windows, disorder, lateness).drop("seen"))
 
-        spans = step.with_held("open-windows", arrival_spans(page_requests, ["url"], windows, disorder, lateness))
-        still_open = clip(spans, windows.first(step.seen - disorder - lateness), F.col("last"))
-        step.hold("open-windows", merge_spans(still_open, ["url", "revised_at"]))
-        publish(step, clip(spans, F.col("first"), windows.first(step.seen - disorder) - 1))
+        arrived = arrival_spans(page_requests, ["url"], windows, disorder, lateness)
+        spans = step.with_held(OPEN_WINDOWS, arrived.withColumn(_PART, F.lit(step.number).cast("bigint")))
+        first_open = windows.first(step.seen - disorder - lateness)
+        newest, any_final = spans.agg(F.zeroifnull(F.min(_PART)), F.min("first") < first_open).first()
+        open_part = F.lit(step.number + 1 if any_final else newest).cast("bigint")
+        still_open = merge_spans(clip(spans, first_open, F.col("last")), ["url", "revised_at"])
+        step.hold(OPEN_WINDOWS, still_open.withColumn(_PART, open_part))
+
+        fired = clip(spans.drop(_PART), F.col("first"), windows.first(step.seen - disorder) - 1)
+        publish(step, fired, F.when(F.col("window_end") < windows.end(first_open), newest).otherwise(open_part))
 
     run_in_steps(run, [requests], advance, ANY_DISORDER)
 
 
-def _upsert_counts(run: Run, runs: DataFrame, windows: Windows) -> None:
-    # Dividing the runs by time spreads their expansion evenly and leaves each task few hours to write.
+def _revise_counts(run: Run, runs: DataFrame, windows: Windows, part: Column) -> None:
+    # Dividing the runs by time spreads their expansion evenly and lets readers skip files by ``window_end``.
     by_time = runs.repartitionByRange(task_count(run.spark), "first", "url")
-    run.table("counts").upsert(by_hour(expand(by_time, windows)), ["url", "window_end"], HOUR_PARTITION)
+    run.table("counts").replace(expand(by_time, windows).withColumn(_PART, part), _PART)

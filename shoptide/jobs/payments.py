@@ -1,21 +1,29 @@
 """Live matching of the order log's payments with the receipt log.
 
-Malformed lines go to the outputs ``rejected-orders`` and ``rejected-receipts``, and late records to ``late``.
+Every well-formed line of a log moves its time, also an order line that is no payment. Malformed lines go to
+the outputs ``rejected-orders`` and ``rejected-receipts``, and late records to ``late``.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.analytics import payments
 from shoptide.analytics.payments import MATCHED, RECEIPT_AFTER, RECEIPT_BEFORE, UNMATCHED_PAY, UNMATCHED_RECEIPT
-from shoptide.operators.matching import earliest
+from shoptide.functions.predicates import has_transaction, present
+from shoptide.operators.matching import earliest, first_to_reach, interval_join
+from shoptide.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, Timeline, greatest
+from shoptide.sinks.console import print_rows
 from shoptide.sinks.table import BATCH
 from shoptide.sources.logs import ORDER, RECEIPT
 from shoptide.sources.streams import Source
-from shoptide.streaming.run import Run
-from shoptide.streaming.steps import Step, run_in_steps
+from shoptide.sources.tables import lines_of
+from shoptide.streaming.run import ANY_DISORDER, END_OF_INPUT_S, Run
+from shoptide.streaming.steps import Step, held_rows, run_in_steps
 
 STATUSES = (MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT)
+WAITING = "waiting"
 
 _RECORD = ["tx_id", "is_payment"]
 
@@ -31,14 +39,18 @@ def close_pairs(
 ) -> None:
     """Append every payment with every receipt that confirms it to the output ``pairs``.
 
-    A pair appears once both logs have passed it, and a record is released when nothing can match it any more.
+    A pair appears when its second half arrives, and a record is released when nothing can match it any more.
     """
 
     def advance(step: Step) -> None:
-        pairs = payments.close_pairs(*_sides(step.settled_events(history=max(before, after))), before, after)
-        step.emit("pairs", pairs.where(step.settles(F.greatest("pay_s", "receipt_s"))))
+        held = step.held(WAITING, step.arrived)
+        step.emit("pairs", _new_pairs(held, step.arrived, lambda *sides: payments.close_pairs(*sides, before, after)))
+        if step.stands_still:
+            step.hold_more(WAITING, step.arrived)
+        else:
+            step.hold(WAITING, held.union(step.arrived).where(_waits_through(before, after) >= step.until))
 
-    run_in_steps(run, _read(orders, receipts, run), advance, disorder)
+    run_in_steps(run, _read(orders, receipts, run), advance, disorder, F.when(_is_record(), F.col("epoch_s")))
 
 
 def reconcile(
@@ -53,7 +65,7 @@ def reconcile(
     """Match each transaction's first payment with its first receipt, and report what stays unmatched.
 
     Each status has an output of its name. A record is held only until both logs have passed its wait.
-    After that its repeats are recognised by looking it up in the output ``reported``.
+    Spark's keyed state remembers each transaction's first records for good, so a repeat costs one lookup.
     """
     settled_s = (
         F.when(F.col("status") == UNMATCHED_PAY, F.col("pay_s") + after)
@@ -62,34 +74,131 @@ def reconcile(
     )
 
     def advance(step: Step) -> None:
-        waiting = earliest(step.with_held("waiting", step.settled_events()), _RECORD)
-        if step.batch_id:
-            # Once Spark knows how few records wait, it can sift the long history with them and not shuffle it.
-            step.cache(waiting).count()
-            history = run.table("reported").read().where(F.col(BATCH) < step.batch_id)
-            waiting = step.cache(waiting.join(history.join(waiting, _RECORD, "left_semi"), _RECORD, "left_anti"))
-        results = payments.reconcile(*_sides(waiting), before, after)
+        # A first record from a settled second has been dealt with, and only comes again because of a repeat.
+        firsts = step.arrived.select("first.*").where(F.col("epoch_s") >= step.since)
+        waiting = firsts.limit(0) if step.stands_still else earliest(step.with_held(WAITING, firsts), _RECORD)
+        results = payments.reconcile(*_sides(waiting.where(F.col("epoch_s") < step.until)), before, after)
         settled = results.where(settled_s < step.until)
         step.route(settled, {status: F.col("status") == status for status in STATUSES})
-        step.hold("waiting", waiting.join(_records(settled), _RECORD, "left_anti"))
-        if not step.is_last:
-            step.emit("reported", _records(settled))
+        if step.stands_still:
+            step.hold_more(WAITING, firsts)
+        else:
+            step.hold(WAITING, waiting.join(_records(settled), _RECORD, "left_anti"))
+
+    order_lines, receipt_lines = _read(orders, receipts, run)
+    records = order_lines.unionByName(receipt_lines, allowMissingColumns=True).where(_is_record())
+    first = F.min(F.struct(*EVENT_ORDER, *_RECORD, "order_id", "pay_channel")).alias("first")
+    with_firsts = order_lines.unionByName(records.groupBy(*_RECORD).agg(first), allowMissingColumns=True)
+    due = F.when(present("first"), END_OF_INPUT_S).when(_is_record(), F.col("epoch_s"))
+    run_in_steps(run, [with_firsts, receipt_lines], advance, disorder, due)
+
+
+def confirm(
+    source: Source, run: Run, *, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER, console: bool = False
+) -> None:
+    """Give every payment and receipt a verdict as the landed lines of both logs arrive, in ``seq`` order.
 
-    run_in_steps(run, _read(orders, receipts, run), advance, disorder)
+    A record is matched as soon as a partner is there, and unmatched once both logs have passed its wait.
+    ``decided_seq`` is the line that did either. Each verdict has an output of its name, and is also printed
+    with ``console``. Output ``pairs`` has the matches. The end of the input decides nothing.
+    """
+    waits_through = _waits_through(before, after)
+
+    def advance(step: Step) -> None:
+        lines = step.cache(_with_clock(step))
+        arrived = lines.where(_is_record()).select("seq", *_RECORD, "epoch_s", "clock_before")
+        arrived = arrived.withColumn("is_matched", F.lit(False))
+        held = step.held(WAITING, arrived)
+        pairs = step.emit("pairs", _new_pairs(held, arrived, lambda *sides: _timely_pairs(*sides, before, after)))
+
+        halves = pairs.select(F.explode(F.array("pay_seq", "receipt_seq")).alias("seq"), "matched_seq")
+        first_matches = halves.groupBy("seq").agg(F.min("matched_seq").alias("match"))
+        records = held.union(arrived).join(first_matches, "seq", "left")
+        ticks = lines.where(F.col("clock_s") > F.col("clock_before"))
+        records = step.cache(first_to_reach(records, ticks, waits_through + 1, "tick"))
+        expiry = F.when(F.col("clock_before") > waits_through, F.col("seq")).otherwise(F.col("tick"))
+        unexpired = records.where(expiry.isNull()).withColumn("is_matched", F.col("is_matched") | present("match"))
+        step.hold(WAITING, unexpired.select(*arrived.columns))
+
+        status = F.when(present("match"), MATCHED).when(F.col("is_payment"), UNMATCHED_PAY).otherwise(UNMATCHED_RECEIPT)
+        decided = _verdicts(records, status, F.coalesce("match", expiry)).where(present("decided_seq"))
+        for name in STATUSES:
+            stored = step.emit(name, decided.where(F.col("status") == name))
+            if console:
+                print_rows(stored, name)
+
+    # One stream carries both logs, so that a micro-batch never has later lines of one without earlier of the other.
+    run.keep_arrival_order()
+    landed = run.read(source)
+    logs = _read(lambda _: lines_of(landed, ORDER.feed), lambda _: lines_of(landed, RECEIPT.feed), run)
+    run_in_steps(run, logs, advance, ANY_DISORDER, ends=False)
+
+
+def confirmations(run: Run) -> DataFrame:
+    """Every record that ``confirm`` has read, with its verdict or as ``waiting``."""
+    waiting = _verdicts(held_rows(run)[WAITING], F.lit(WAITING), F.lit(None))
+    return run.read_all(*STATUSES).drop(BATCH).unionByName(waiting)
 
 
 def _read(orders: Source, receipts: Source, run: Run) -> list[DataFrame]:
-    pays = payments.payments(run.read_log(orders, ORDER, "rejected-orders")).drop("event_type")
-    confirmations = run.read_log(receipts, RECEIPT, "rejected-receipts")
-    return [pays.withColumn("is_payment", F.lit(True)), confirmations.withColumn("is_payment", F.lit(False))]
+    steps = run.read_log(orders, ORDER, "rejected-orders").drop("event_type")
+    confirming = run.read_log(receipts, RECEIPT, "rejected-receipts")
+    return [steps.withColumn("is_payment", F.lit(True)), confirming.withColumn("is_payment", F.lit(False))]
+
+
+def _is_record() -> Column:
+    """A receipt, or an order line that moves money."""
+    return ~F.col("is_payment") | has_transaction()
+
+
+def _waits_through(before: int, after: int) -> Column:
+    """The last second in which a partner of the record can lie."""
+    return F.col("epoch_s") + F.when(F.col("is_payment"), after).otherwise(before)
 
 
 def _sides(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records.where(F.col("is_payment")), records.where(~F.col("is_payment"))
 
 
+def _new_pairs(held: DataFrame, arrived: DataFrame, pair: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The pairs of payments and receipts of which at least one half has just arrived."""
+    (held_pays, held_receipts), (pays, receipts) = _sides(held), _sides(arrived)
+    return pair(held_pays.union(pays), receipts).union(pair(pays, held_receipts))
+
+
 def _records(results: DataFrame) -> DataFrame:
     """The payments and receipts that reconciled rows account for."""
     status = F.col("status")
     sides = F.when(status == MATCHED, F.lit([True, False])).otherwise(F.array(status == UNMATCHED_PAY))
     return results.select("tx_id", F.explode(sides).alias("is_payment"))
+
+
+def _with_clock(step: Step) -> DataFrame:
+    """The step's lines with the time that both logs had reached before each, and as ``clock_s`` with it."""
+    time, is_order = F.col("epoch_s"), F.col("is_payment")
+    own = {"_orders": F.when(is_order, time), "_receipts": F.when(~is_order, time)}
+    timeline = Timeline.of(step.arrived, [], ARRIVAL_ORDER).before(**{log: greatest(at) for log, at in own.items()})
+    reached = {log: F.greatest(log, F.lit(seen)) for log, seen in zip(own, step.before.seen, strict=True)}
+    after = [F.greatest(reached[log], at) for log, at in own.items()]
+    return timeline.adding(clock_before=F.least(*reached.values()), clock_s=F.least(*after)).rows.drop(*own)
+
+
+def _timely_pairs(pays: DataFrame, receipts: DataFrame, before: int, after: int) -> DataFrame:
+    """The partners of which the first was still waiting when the second, ``matched_seq``, arrived."""
+    pays = pays.selectExpr("tx_id", "seq AS pay_seq", "epoch_s AS pay_s", "clock_before AS pay_clock")
+    receipts = receipts.selectExpr("tx_id", "seq AS receipt_seq", "epoch_s AS receipt_s", "clock_before")
+    pay_waited = F.col("clock_before") <= F.col("pay_s") + after
+    receipt_waited = F.col("pay_clock") <= F.col("receipt_s") + before
+    return (
+        interval_join(pays, receipts, "tx_id", "pay_s", "receipt_s", before, after)
+        .where(F.when(F.col("pay_seq") < F.col("receipt_seq"), pay_waited).otherwise(receipt_waited))
+        .select("pay_seq", "receipt_seq", "tx_id", "pay_s", "receipt_s")
+        .withColumn("matched_seq", F.greatest("pay_seq", "receipt_seq"))
+    )
+
+
+def _verdicts(records: DataFrame, status: Column, decided_seq: Column) -> DataFrame:
+    """Those of the records that were not matched in an earlier step, in their published shape."""
+    feed = F.when(F.col("is_payment"), ORDER.feed).otherwise(RECEIPT.feed).alias("feed")
+    undecided = records.where(~F.col("is_matched"))
+    return undecided.select("seq", feed, "tx_id", status.alias("status"), decided_seq.alias("decided_seq"))

@@ -1,10 +1,13 @@
 """Batch jobs that publish tables divided by day. A rerun replaces the days that it covers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoptide.analytics import operations, traffic
-from shoptide.sinks.layout import DAY_PARTITION, by_day
+from shoptide.analytics import ads, operations, traffic
+from shoptide.functions.clock import DAY, shop_day
+from shoptide.sinks.layout import DAY_PARTITION, by_day, few_files
 from shoptide.sinks.table import Table
+from shoptide.storage import cached, temporary_tables
 
 
 def publish_dashboard(
@@ -16,6 +19,24 @@ def publish_dashboard(
     return table.read().drop(DAY_PARTITION)
 
 
+def attribute_purchases(
+    behavior: DataFrame, clicks: DataFrame, output: str, *, cap: int = ads.DAILY_CAP, look_back: int = DAY
+) -> DataFrame:
+    """Credit every purchase to the buyer's last billable ad click before it, and return the purchases.
+
+    Outputs ``purchases``, and ``credits`` with their number per ad and day of purchase. Those that no ad earned
+    are counted under a null ``ad_id``. The clicks must cover whole days, from ``look_back`` before the purchases.
+    """
+    purchases, credits = (Table(behavior.sparkSession, f"{output}/{name}") for name in ("purchases", "credits"))
+    with temporary_tables():
+        credited = ads.credited_purchases(behavior, clicks, cap, look_back).select("*", shop_day("buy_s"))
+        with cached(credited):
+            purchases.replace(few_files(credited, DAY_PARTITION), DAY_PARTITION)
+            totals = credited.groupBy("ad_id", DAY_PARTITION).agg(F.count("*").alias("purchases"))
+            credits.replace(few_files(totals, DAY_PARTITION), DAY_PARTITION)
+    return purchases.read().drop(DAY_PARTITION)
+
+
 def publish_reach(behavior: DataFrame, output: str) -> DataFrame:
     """Store each category's daily visitor sketches in the output ``sketches``, and return the reach they give.
 

@@ -9,24 +9,24 @@ from shoptide.sources.streams import Source
 from shoptide.sources.tables import usable
 from shoptide.streaming.run import Run
 from shoptide.streaming.steps import Step, run_in_steps
+from shoptide.streaming.watermarks import Watermarked
 
 
 def sessions(source: Source, run: Run, *, idle: int = 30 * MINUTE, disorder: int = 0) -> None:
     """Cut behaviour events into visits that end after more than ``idle`` seconds of silence.
 
-    Output ``sessions``. Each task merges its own events into sessions before they are shuffled.
+    Outputs ``sessions`` and ``late``. Each task merges its own events into sessions before they are shuffled.
     """
-    events = run.watermarked(usable(run.read(source)).where(present("user_id")), disorder)
+    events = Watermarked(run, usable(run.read(source)), present("user_id"), F.col("epoch_s") + idle + 1, disorder)
     # Times are whole seconds, so with half a second more a pause of exactly ``idle`` is inside the visit.
-    visits = events.groupBy("user_id", F.session_window("ts", f"{idle * 1000 + 500} milliseconds")).agg(
+    visits = events.rows.groupBy("user_id", F.session_window("ts", f"{idle * 1000 + 500} milliseconds")).agg(
         F.min("epoch_s").alias("first_s"),
         F.max("epoch_s").alias("last_s"),
         F.count("*").alias("n_events"),
         F.count_if(is_view()).alias("n_views"),
         F.count_if(has_behavior("buy")).alias("n_buys"),
     )
-    run.append(visits.drop("session_window"), "sessions")
-    run.execute()
+    events.append(visits.drop("session_window"), "sessions")
 
 
 def abandoned_carts(source: Source, run: Run, *, within: int = shoppers.CART_LIMIT, disorder: int = 0) -> None:
@@ -39,4 +39,5 @@ def abandoned_carts(source: Source, run: Run, *, within: int = shoppers.CART_LIM
         carts = shoppers.abandoned_carts(step.settled_events(history=within), within)
         step.emit("abandoned", carts.where(step.settles(F.col("deadline_s") - 1)))
 
-    run_in_steps(run, [shoppers.cart_steps(usable(run.read(source)))], advance, disorder)
+    events = usable(run.read(source)).drop("category_id")
+    run_in_steps(run, [events], advance, disorder, F.when(shoppers.is_cart_step(), F.col("epoch_s")))

@@ -1,10 +1,10 @@
-"""Live counts of page views and visitors."""
+"""Live counts of page views and visitors. Events whose period had closed go to the output ``late``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.analytics import traffic
-from shoptide.functions.clock import HOUR, Windows
+from shoptide.functions.clock import HOUR, Windows, period_end_s
 from shoptide.functions.predicates import is_view
 from shoptide.functions.slots import Bitmap
 from shoptide.operators.bitmaps import union_bits
@@ -16,6 +16,7 @@ from shoptide.sources.streams import Source
 from shoptide.sources.tables import usable
 from shoptide.storage import cached
 from shoptide.streaming.run import ANY_DISORDER, Run
+from shoptide.streaming.watermarks import Watermarked
 
 
 def page_views(source: Source, run: Run, *, size: int = HOUR, disorder: int = 0) -> None:
@@ -23,10 +24,9 @@ def page_views(source: Source, run: Run, *, size: int = HOUR, disorder: int = 0)
 
     Outputs ``counts`` and ``rejected``.
     """
-    views = run.watermarked(run.read_log(source, BEHAVIOR).where(is_view()), disorder)
-    counts = views.groupBy(_period(size)).agg(F.count("*").alias("cnt"))
-    run.append(traffic.labelled_counts(_with_end(counts), "pv"), "counts")
-    run.execute()
+    views = Watermarked(run, run.read_log(source, BEHAVIOR), is_view(), period_end_s(size), disorder)
+    counts = views.rows.groupBy(_period(size)).agg(F.count("*").alias("cnt"))
+    views.append(traffic.labelled_counts(_with_end(counts), "pv"), "counts")
 
 
 def unique_visitors(source: Source, run: Run, *, size: int = HOUR, disorder: int = 0) -> None:
@@ -34,12 +34,11 @@ def unique_visitors(source: Source, run: Run, *, size: int = HOUR, disorder: int
 
     Outputs ``counts`` and ``rejected``.
     """
-    views = run.watermarked(traffic.visits(run.read_log(source, BEHAVIOR)), disorder)
+    views = Watermarked(run, run.read_log(source, BEHAVIOR), traffic.is_visit(), period_end_s(size), disorder)
     # Unlike dropping duplicates, an aggregation reduces a crawler's views before they are shuffled.
-    visitors = views.groupBy(_period(size), "user_id").count()
+    visitors = views.rows.groupBy(_period(size), "user_id").count()
     counts = visitors.groupBy("window").agg(F.count("*").alias("cnt"))
-    run.append(traffic.labelled_counts(_with_end(counts), "uv"), "counts")
-    run.execute()
+    views.append(traffic.labelled_counts(_with_end(counts), "uv"), "counts")
 
 
 def bitmap_visitors(
@@ -71,15 +70,14 @@ def estimated_visitors(source: Source, run: Run, *, size: int = HOUR, disorder:
 
     Output ``estimates``. A period takes at most 16 KiB of state however many users come.
     """
-    views = run.watermarked(traffic.visits(usable(run.read(source))), disorder, flush=False)
-    estimates = views.groupBy(_period(size)).agg(
+    views = Watermarked(run, usable(run.read(source)), traffic.is_visit(), period_end_s(size), disorder, flush=False)
+    estimates = views.rows.groupBy(_period(size)).agg(
         F.count("*").alias("pv"), F.hll_sketch_estimate(traffic.visitor_sketch()).alias("uv_estimate")
     )
     table = run.table("estimates")
-    run.for_each_batch(
+    views.publish(
         by_day(_with_end(estimates)), lambda changed, _: table.upsert(changed, ["window_end"], DAY_PARTITION), "update"
     )
-    run.execute()
 
 
 def category_counts(source: Source, run: Run, *, size: int = HOUR, disorder: int = ANY_DISORDER) -> None:
@@ -88,14 +86,13 @@ def category_counts(source: Source, run: Run, *, size: int = HOUR, disorder: int
     Output ``counts``. Only the hours that changed are rewritten.
     """
     keys = ["category_id", "behavior"]
-    events = run.watermarked(usable(run.read(source)), disorder, flush=False)
-    counts = _with_end(events.groupBy(_period(size), *keys).agg(F.count("*").alias("cnt")))
+    events = Watermarked(run, usable(run.read(source)), F.lit(True), period_end_s(size), disorder, flush=False)
+    counts = _with_end(events.rows.groupBy(_period(size), *keys).agg(F.count("*").alias("cnt")))
 
     def publish(changed: DataFrame, _: int) -> None:
         run.table("counts").upsert(one_file_per_hour(changed), ["window_end", *keys], HOUR_PARTITION)
 
-    run.for_each_batch(counts, publish, "update")
-    run.execute()
+    events.publish(counts, publish, "update")
 
 
 def _period(size: int) -> Column:

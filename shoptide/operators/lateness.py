@@ -43,4 +43,4 @@ def with_first_count(spans: DataFrame) -> DataFrame:
 
 def refused_everywhere(events: DataFrame, windows: Windows, disorder: int, lateness: int) -> DataFrame:
     """The events, with ``seen`` in seconds, that came too late even for their last window."""
-    return events.where(F.col("seen") >= windows.end_s(windows.last()) + disorder + lateness)
+    return events.where(F.col("seen") >= windows.last_end_s() + disorder + lateness)

@@ -21,6 +21,21 @@ def earliest(events: DataFrame, keys: Sequence[str | Column], n: int = 1, number
     return numbered.where(F.col(place) <= n).drop("_place")
 
 
+def last_arrivals(events: DataFrame, keys: Sequence[str], n: int = 1) -> DataFrame:
+    """The last ``n`` events of each key by ``seq``. Like ``earliest``, this is limited before the shuffle."""
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("seq")))
+    return events.withColumn("_age", age).where(F.col("_age") <= n).drop("_age")
+
+
+def first_to_reach(rows: DataFrame, ticks: DataFrame, at: Column, name: str) -> DataFrame:
+    """Add as ``name`` the least ``seq`` among the ``ticks`` whose ``clock_s`` is ``at`` or later, or else null."""
+    # Rows that ask for the same second get an arbitrary order, so that they can be divided among tasks.
+    asking = rows.withColumns({"_at": at * 2, "_tie": F.xxhash64(*rows.columns)})
+    telling = ticks.selectExpr("clock_s * 2 + 1 AS _at", "seq AS _tie", "seq AS _tick")
+    timeline = Timeline.of(asking.unionByName(telling, allowMissingColumns=True), [], ["_at", "_tie"])
+    return timeline.after(**{name: least(F.col("_tick"))}).rows.where("_tick IS NULL").select(*rows.columns, name)
+
+
 def with_neighbours(probes: DataFrame, others: DataFrame, key: str, at: Column, look_back: bool = True) -> DataFrame:
     """An as-of join: give each probe the rows of ``others`` with its key that lie nearest the time ``at``.
 

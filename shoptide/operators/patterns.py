@@ -1,12 +1,11 @@
-"""Patterns in the events of one key: runs, follow-ups and periods anchored at their first event."""
+"""Patterns in the events of one key: runs and follow-ups."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.timeline import EVENT_ORDER, Timeline, greatest, least
+from shoptide.operators.timeline import EVENT_ORDER, Timeline, least
 
 
 def consecutive(
@@ -35,89 +34,3 @@ def followed_by(events: DataFrame, keys: Sequence[str], start: Column, follow_up
     last_chance = F.col("epoch_s") + (within - 1)
     followed = F.coalesce(F.col("_next_s") <= last_chance, F.lit(False))
     return starts.withColumns({"followed": followed, "settled_s": F.least("_next_s", last_chance)}).drop("_next_s")
-
-
-def period_events(events: DataFrame, key: str, kind: Column, lasts: Column) -> DataFrame:
-    """Prepare events for ``anchored_periods``.
-
-    ``lasts`` is the length of a period opened by this kind of event, or null if the kind opens none.
-    """
-    return events.select(
-        key,
-        "seq",
-        "epoch_s",
-        kind.alias("kind"),
-        F.coalesce(lasts, F.lit(-1)).cast("bigint").alias("lasts"),
-        F.lit(1).cast("bigint").alias("n_events"),
-        F.col("epoch_s").alias("last_s"),
-    )
-
-
-def anchored_periods(events: DataFrame, key: str) -> DataFrame:
-    """Divide each key's ``period_events`` into periods.
-
-    An event outside any period opens one, which runs through ``lasts`` seconds later and is never
-    extended. Events of its kind join it. The first of another kind ends it and is used up by that.
-
-    A period is returned as its opening event, with ``n_events`` and ``last_s`` covering those that
-    joined, so an unfinished one can be fed back in as an event. ``ended`` tells whether another kind
-    ended it, and ``settled_s`` is the second in which it was ended or ran out.
-
-    Where a period starts depends on where the one before it did, which no window function expresses.
-    Spark therefore cuts the events into independent episodes, and a small loop walks through them.
-    """
-    columns = [key, "seq", "epoch_s", "kind", "lasts", "n_events", "last_s"]
-    schema = events.select(*columns).schema.add("ended", "boolean").add("settled_s", "long")
-    names = schema.names
-
-    def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        period, period_episode = None, None
-        for frame in frames:
-            done = []
-            for episode, *event in frame.itertuples(index=False, name=None):
-                _, _, epoch_s, kind, lasts, n_events, last_s = event
-                if period and (episode != period_episode or epoch_s > period["settled_s"]):
-                    done.append(period)
-                    period = None
-                if period and kind == period["kind"]:
-                    period.update(n_events=period["n_events"] + n_events, last_s=last_s)
-                elif period:
-                    done.append(period | {"ended": True, "settled_s": epoch_s})
-                    period = None
-                elif lasts >= 0:
-                    period, period_episode = dict(zip(names, (*event, False, epoch_s + lasts), strict=True)), episode
-            if done:
-                yield pd.DataFrame(done)
-        if period:
-            yield pd.DataFrame([period])
-
-    episodes = _episodes(events, key).select("_episode", *columns)
-    return episodes.repartition("_episode").sortWithinPartitions("_episode", *EVENT_ORDER).mapInPandas(walk, schema)
-
-
-def _episodes(events: DataFrame, key: str) -> DataFrame:
-    """Label stretches of events that no period can reach into, and fold floods of like events.
-
-    Only a period of the previous event's kind can be open, so an event beyond that one's reach starts
-    an episode. Of like events in a row within one second, the first may be used up, but after the second
-    a period of their kind is surely open. Further like events are therefore folded into the second, and
-    if another kind follows in that second, it ends the period and an episode starts after it.
-    """
-    last, second_last, third_last = (F.get("_earlier", back) for back in range(3))
-    moment = F.struct("epoch_s", "kind", "lasts")
-    out_of_reach = last.isNull() | (F.col("epoch_s") > last["epoch_s"] + last["lasts"])
-    surely_open = (third_last == second_last) & (second_last["lasts"] >= 0)
-    just_ended = surely_open & (last["epoch_s"] == second_last["epoch_s"]) & (last["kind"] != second_last["kind"])
-    starts_episode = out_of_reach | just_ended
-    is_folded = last.eqNullSafe(moment) & second_last.eqNullSafe(moment)
-    position = F.struct(*EVENT_ORDER)
-    timeline = (
-        Timeline.of(events, [key])
-        .previous("_earlier", moment, 3)
-        .before(_start=greatest(F.when(starts_episode, position)), _host=greatest(F.when(~is_folded, position)))
-    )
-    episode = F.when(starts_episode, F.col("seq")).otherwise(F.col("_start.seq")).alias("_episode")
-    host = F.when(is_folded, F.col("_host.seq")).otherwise(F.col("seq")).alias("seq")
-    return timeline.rows.groupBy(key, episode, host, "epoch_s", "kind", "lasts").agg(
-        F.sum("n_events").alias("n_events"), F.max("last_s").alias("last_s")
-    )

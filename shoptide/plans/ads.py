@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.analytics import ads
 from shoptide.jobs import ads as live
+from shoptide.jobs.reports import attribute_purchases
 from shoptide.models import click_fraud
 from shoptide.plans.common import (
     AD_CLICK_EVENTS,
+    BEHAVIOR_EVENTS,
     WINDOW_END,
     backlog_run,
     day_of,
@@ -108,3 +110,21 @@ def click_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn click fraud from manual verdicts and score every user with a click."""
     verdicts = read_table(spark, data_dir, "fraud_reviews")
     return click_fraud.train(_clicks(spark, data_dir), verdicts, new_output(spark, "click-fraud"))
+
+
+def ad_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit every purchase to the buyer's last billable ad click of the 24 hours before it."""
+    behavior = read_events(spark, data_dir, "behavior_events")
+    return attribute_purchases(behavior, _clicks(spark, data_dir), new_output(spark, "ad-attribution"))
+
+
+AD_ATTRIBUTION_JOB_SQL = f"""
+    WITH touched AS (
+        SELECT b.seq, b.user_id, b.item_id, b.epoch_s AS buy_s, count(c.seq) AS touches,
+               max([c.epoch_s, c.seq, c.ad_id]) AS click
+        FROM {BEHAVIOR_EVENTS} b LEFT JOIN ({AD_CLICK_CAP_SQL}) c
+             ON c.user_id = b.user_id AND c.epoch_s BETWEEN b.epoch_s - 86400 AND b.epoch_s
+        WHERE behavior = 'buy' AND b.user_id NOTNULL GROUP BY ALL
+    )
+    SELECT * EXCLUDE (click), click[2] AS click_seq, click[3] AS ad_id, buy_s - click[1] AS lag_s FROM touched
+"""

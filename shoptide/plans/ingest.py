@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptide.jobs import ingest
-from shoptide.plans.common import BEHAVIOR_EVENTS, backlog_run, instant, new_output
+from shoptide.jobs import ingest, monitoring
+from shoptide.plans.common import BEHAVIOR_EVENTS, WINDOW_END, backlog_run, instant, new_output
 from shoptide.sinks.layout import DAY_PARTITION
 from shoptide.sinks.table import Table
 from shoptide.sources.streams import topic_stream
 from shoptide.sources.tables import read_events, read_feed, read_table, table_path
+from shoptide.sources.topics import CONSUMER_GROUP
 
 
 def parse_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +174,26 @@ TOPIC_LINES_SQL = """
 """
 
 MESSAGE_RECORDS = f"(SELECT * FROM {_checked_behavior(f'({TOPIC_LINES_SQL})')} WHERE reason IS NULL)"
+
+
+def consumer_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the behaviour topic as a group, and show its progress, redeliveries and gaps per partition and hour."""
+    run = backlog_run(spark, "consumer-progress")
+    source = topic_stream(table_path(data_dir, "behavior_messages"), properties={"group.id": CONSUMER_GROUP})
+    monitoring.consumer_progress(source, run)
+    return run.table("progress").read()
+
+
+CONSUMER_PROGRESS_JOB_SQL = f"""
+    WITH messages AS (
+        SELECT partition_no, msg_offset, (floor(epoch_us(appended_at) / 3600e6) + 1) * 3600 AS end_s,
+               count(*) - 1 AS repeats, msg_offset - 1 > lag(msg_offset) OVER rising AS is_gap
+        FROM behavior_messages GROUP BY partition_no, msg_offset, appended_at
+        WINDOW rising AS (PARTITION BY partition_no ORDER BY msg_offset)
+    )
+    SELECT '{CONSUMER_GROUP}' AS group_id, partition_no, {WINDOW_END}, count(*) AS messages,
+           sum(repeats)::BIGINT AS redeliveries,
+           max(max(msg_offset)) OVER (PARTITION BY partition_no ORDER BY end_s) AS reached_offset,
+           count(*) FILTER (is_gap) AS gaps
+    FROM messages GROUP BY partition_no, end_s
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.analytics import items
 from shoptide.jobs import items as live
+from shoptide.jobs import ledger
 from shoptide.operators.ranking import standing
 from shoptide.plans.common import BEHAVIOR_EVENTS, VIEWS, WINDOW_END, backlog_run, in_windows, stored_feed
 from shoptide.plans.ingest import MESSAGE_RECORDS, log_records
@@ -154,3 +155,23 @@ RISING_ITEMS_SQL = f"""
 def heavy_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the items with at least 1% of a day's views, from a sketch of fixed size."""
     return items.heavy_items(_behavior(spark, data_dir))
+
+
+def live_view_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the behaviour log and show for each window what closed it, what it counted and what it refused."""
+    run = backlog_run(spark, "view-ledger")
+    ledger.account_views(stored_feed(data_dir, "behavior"), run)
+    return ledger.view_ledger(run)
+
+
+LIVE_VIEW_LEDGER_JOB_SQL = f"""
+    WITH lines AS MATERIALIZED {log_records("behavior")},
+         views AS (FROM {in_windows("lines")} WHERE behavior = 'pv'),
+         closings AS (SELECT end_s, (SELECT min(seq) FROM lines WHERE epoch_s >= end_s) AS closed_seq
+                      FROM (SELECT DISTINCT end_s FROM views)),
+         items AS (SELECT end_s, closed_seq, item_id, count(*) FILTER (seq > closed_seq) AS late, count(*) - late AS cnt
+                   FROM views JOIN closings USING (end_s) GROUP BY end_s, closed_seq, item_id)
+    SELECT {WINDOW_END}, closed_seq, sum(cnt)::BIGINT AS counted, sum(late)::BIGINT AS refused,
+           first(item_id ORDER BY cnt DESC, item_id) FILTER (cnt > 0) AS top_item_id, nullif(max(cnt), 0) AS top_cnt
+    FROM items GROUP BY end_s, closed_seq
+"""

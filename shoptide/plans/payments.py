@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptide.analytics import payments
 from shoptide.jobs import payments as live
 from shoptide.jobs.settlement import settle
-from shoptide.plans.common import ORDER_EVENTS, RECEIPT_EVENTS, backlog_run, new_output, stored_feed
+from shoptide.plans.common import ORDER_EVENTS, RECEIPT_EVENTS, backlog_run, new_output, stored_feed, stored_table
 from shoptide.plans.ingest import log_records
 from shoptide.plans.orders import ORDER_STATUS_SQL
 from shoptide.sinks.table import BATCH
@@ -143,3 +143,30 @@ ORDER_SETTLEMENT_SQL = f"""
     FROM ({ORDER_STATUS_SQL}) LEFT JOIN p USING (order_id) LEFT JOIN {RECEIPT_EVENTS} r ON {_CONFIRMS}
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY r.epoch_s, r.seq) = 1
 """
+
+
+def payment_confirmation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both logs in order of arrival, and give each payment and receipt a verdict and the line behind it."""
+    run = backlog_run(spark, "payment-confirmation")
+    live.confirm(stored_table(data_dir, "log_lines"), run)
+    return live.confirmations(run)
+
+
+PAYMENT_CONFIRMATION_JOB_SQL = f"""
+    WITH lines AS (SELECT seq, 'order' AS feed, tx_id, epoch_s FROM {log_records("order")}
+                   UNION ALL SELECT seq, 'receipt', tx_id, epoch_s FROM {log_records("receipt")}),
+         clocks AS (SELECT seq AS line, least(max(if(feed = 'order', epoch_s, -1)) OVER (ORDER BY seq),
+                                              max(if(feed = 'receipt', epoch_s, -1)) OVER (ORDER BY seq)) AS clock
+                    FROM lines),
+         records AS (SELECT *, (SELECT min(line) FROM clocks
+                                WHERE line >= seq AND clock > epoch_s + if(feed = 'order', 5, 3)) AS expiry
+                     FROM lines WHERE feed = 'receipt' OR tx_id <> ''),
+         matches AS (SELECT unnest([p.seq, r.seq]) AS seq, greatest(p.seq, r.seq) AS line
+                     FROM records p JOIN records r ON p.feed = 'order' AND r.feed = 'receipt' AND {_CONFIRMS}
+                     WHERE coalesce(least(p.expiry, r.expiry) >= greatest(p.seq, r.seq), true))
+    SELECT seq, feed, tx_id,
+           CASE WHEN count(line) > 0 THEN 'matched-pays' WHEN expiry IS NULL THEN 'waiting'
+                WHEN feed = 'order' THEN 'unmatched-pays' ELSE 'unmatched-receipts' END AS status,
+           coalesce(min(line), expiry) AS decided_seq
+    FROM records LEFT JOIN matches USING (seq) GROUP BY seq, feed, tx_id, expiry
+"""

@@ -48,7 +48,7 @@ def visitor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream behaviour events and cut them into visits that end after thirty idle minutes."""
     run = backlog_run(spark, "sessions")
     live.sessions(stored_table(data_dir, "behavior_events"), run)
-    return run.table("sessions").read()
+    return run.table("sessions").read().drop(BATCH)
 
 
 VISITOR_SESSIONS_STREAM_SQL = f"""
@@ -97,3 +97,19 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group users into five segments by how much they view, favour, cart and buy."""
     return segments.segment_visitors(_behavior(spark, data_dir), new_output(spark, "segments"))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for each item the five that its buyers most often bought too, with confidence and lift."""
+    return shoppers.bought_together(_behavior(spark, data_dir))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+    WITH bought AS (SELECT user_id, item_id, count(*) OVER (PARTITION BY item_id) AS buyers FROM {BEHAVIOR_EVENTS}
+                    WHERE behavior = 'buy' AND user_id NOTNULL AND item_id NOTNULL GROUP BY user_id, item_id)
+    SELECT a.item_id, (row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DESC, b.item_id))::INT AS rn,
+           b.item_id AS other_item_id, count(*) AS shared_buyers, count(*) / a.buyers AS confidence,
+           count(*) / a.buyers * (SELECT count(DISTINCT user_id) FROM bought) / b.buyers AS lift
+    FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+    GROUP BY a.item_id, b.item_id, a.buyers, b.buyers QUALIFY rn <= 5
+"""

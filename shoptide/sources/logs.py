@@ -95,7 +95,7 @@ FORMATS = {layout.feed: layout for layout in (BEHAVIOR, ACCESS, AD_CLICK, LOGIN,
 
 
 def check_mixed(log_lines: DataFrame) -> DataFrame:
-    """Add the ``reason`` to lines of any mix of feeds in one scan. Null means well-formed."""
+    """Add ``epoch_s`` and the ``reason`` to lines of any mix of feeds in one scan. A null reason means well-formed."""
 
     def by_feed(values: Mapping[str, int | str]) -> Column:
         return F.get(F.lit([values.get(feed) for feed in FORMATS]), "_format")
@@ -111,7 +111,8 @@ def check_mixed(log_lines: DataFrame) -> DataFrame:
     texts = F.split("line", by_feed({feed: layout.separator for feed, layout in FORMATS.items()}), needed + 1)
     reason = F.when(needed.isNull(), "unknown_feed").otherwise(F.col("reason"))
     numbered = log_lines.withColumn("_format", F.array_position(F.lit(list(FORMATS)), F.col("feed")).cast("int") - 1)
-    return _check(numbered, texts, needed, renamed).select(*log_lines.columns, reason.alias("reason"))
+    time = F.coalesce(*(field.name for field in renamed if field.fault == "bad_time")).alias("epoch_s")
+    return _check(numbered, texts, needed, renamed).select(*log_lines.columns, time, reason.alias("reason"))
 
 
 def _check(lines: DataFrame, texts: Column, needed: Column, places: Mapping[Field, Column]) -> DataFrame:

@@ -33,10 +33,18 @@ def feed_stream(path: str, feed: str) -> Source:
     return lambda reader: lines_of(reader.schema(schema).parquet(_file_or_folder(path)), feed)
 
 
-def topic_stream(source: str, topic: str = topics.BEHAVIOR_TOPIC, start: Start = "earliest") -> Source:
-    """Messages from the brokers ``kafka://host:port,...``, or from Parquet files that hold one topic."""
+def topic_stream(
+    source: str,
+    topic: str = topics.BEHAVIOR_TOPIC,
+    start: Start = "earliest",
+    properties: Mapping[str, str] | None = None,
+) -> Source:
+    """Messages from the brokers ``kafka://host:port,...``, or from Parquet files that hold one topic.
+
+    ``properties``, such as ``group.id``, are passed on to the brokers' consumer.
+    """
     if source.startswith("kafka://"):
-        options = kafka_options(source.removeprefix("kafka://"), topic, start)
+        options = kafka_options(source.removeprefix("kafka://"), topic, start, properties)
         return lambda reader: topics.from_kafka(reader.format("kafka").options(**options).load())
     stored = table_stream(source, "behavior_messages")
     if start == "earliest":
@@ -53,9 +61,12 @@ def topic_stream(source: str, topic: str = topics.BEHAVIOR_TOPIC, start: Start =
     return from_offsets
 
 
-def kafka_options(servers: str, topic: str, start: Start) -> dict[str, str]:
+def kafka_options(
+    servers: str, topic: str, start: Start, properties: Mapping[str, str] | None = None
+) -> dict[str, str]:
     offsets = start if isinstance(start, str) else json.dumps({topic: dict(start)})
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": offsets}
+    consumer = {f"kafka.{name}": value for name, value in (properties or {}).items()}
+    return consumer | {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": offsets}
 
 
 def raw_text_stream(source: str) -> Source:

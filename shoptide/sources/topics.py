@@ -11,6 +11,9 @@ POSITION = ("partition_no", "msg_offset")
 # The name of the topic that carries behaviour lines to the hot item ranking.
 BEHAVIOR_TOPIC = "hotitems"
 
+# The name of the consumer group that reads it.
+CONSUMER_GROUP = "consumer-group"
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Give the rows of Spark's Kafka source the shape of stored messages."""

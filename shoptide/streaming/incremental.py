@@ -1,26 +1,34 @@
 """Batch operators continued from step to step, holding a summary of the past rather than its events."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.clock import Windows
-from shoptide.operators.patterns import anchored_periods
+from shoptide.operators import offsets
+from shoptide.operators.lateness import with_time_seen
+from shoptide.operators.periods import anchored_periods
 from shoptide.operators.windows import add_spans, clip, count_spans, expand, merge_spans
 from shoptide.streaming.steps import Step
 
+OPEN_WINDOWS = "open-windows"
+
 
 def closed_window_counts(step: Step, events: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
-    """Count the events into sliding windows, and return those that close in this step.
+    """Count each event into those of its windows that are still open, and return the windows that close now."""
+    runs = closed_window_runs(step, count_spans(events, keys, windows), keys, windows)
+    return expand(runs, windows).select(*keys, "window_end", "cnt")
+
+
+def closed_window_runs(step: Step, spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
+    """``closed_window_counts`` from spans and as runs.
 
     Open windows are held as one count per key and slide, however many of them overlap.
     """
-    spans = step.with_held("open-windows", count_spans(events, keys, windows))
-    first_open = windows.first(step.until)
-    step.hold("open-windows", merge_spans(spans.where(F.col("last") >= first_open), keys))
-    closing = clip(spans, windows.first(step.since), first_open - 1)
-    return expand(add_spans(closing, keys, windows), windows).select(*keys, "window_end", "cnt")
+    spans, first_open = step.with_held(OPEN_WINDOWS, spans), windows.first(step.until)
+    step.hold(OPEN_WINDOWS, merge_spans(spans.where(F.col("last") >= first_open), keys))
+    return add_spans(clip(spans, windows.first(step.since), first_open - 1), keys, windows)
 
 
 def finished_periods(step: Step, events: DataFrame, key: str) -> DataFrame:
@@ -31,3 +39,44 @@ def finished_periods(step: Step, events: DataFrame, key: str) -> DataFrame:
     periods = step.cache(anchored_periods(step.with_held("open-periods", events), key))
     step.hold("open-periods", periods.where(F.col("settled_s") >= step.until).select(*events.columns))
     return periods.where(F.col("settled_s") < step.until)
+
+
+def arrivals_with_time_seen(step: Step) -> DataFrame:
+    """The step's events with ``seen``: the greatest time that arrived before each, in this step or earlier."""
+    return with_time_seen(step.arrived).withColumn("seen", F.greatest("seen", F.lit(step.seen_before)))
+
+
+def first_deliveries(step: Step, messages: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
+    """The messages that were not delivered before, each once, and the ranges of all offsets so far.
+
+    Only the ranges are held, so the state grows with the gaps in the offsets and not with the messages.
+    """
+    known = step.held("offsets", like=offsets.as_ranges(messages, *carried))
+    new = step.cache(offsets.outside(messages.distinct(), known))
+    ranges = offsets.merge_ranges(known.unionByName(offsets.as_ranges(new, *carried)))
+    step.hold("offsets", ranges)
+    return new, ranges
+
+
+def held_for(step: Step, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The held rows that share their keys with one of ``rows``, whose columns they have."""
+    if name not in step.before.held:
+        return rows.limit(0)
+    # Once Spark knows how few keys are asked for, it sifts the held rows with them and does not shuffle those.
+    wanted = step.cache(rows.select(*keys).distinct())
+    wanted.count()
+    return step.held(name, rows).join(wanted, list(keys), "left_semi")
+
+
+def hold_changes(
+    step: Step, name: str, changed: DataFrame, newest: Callable[[DataFrame], DataFrame], is_void: Column | bool = False
+) -> None:
+    """Hold the rows of the keys that changed, without rewriting those of the others.
+
+    Every eighth step reduces the last eight additions to their ``newest`` row per key, every sixty-fourth the
+    last eight of those, and so on. A row that ``is_void`` is kept only while there are older ones to override.
+    """
+    keep = sum(map(int, f"{step.number + 1:o}")) - 1
+    if len(step.before.held.get(name, [])) > keep:
+        changed = newest(changed.unionByName(step.held(name, changed, skip=keep)))
+    step.hold_more(name, changed if keep else changed.where(~F.lit(is_void)), keep)

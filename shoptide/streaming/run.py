@@ -6,7 +6,7 @@ from collections.abc import Callable
 from enum import Enum
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -77,13 +77,23 @@ class Run:
         self._end_marks = self.checkpoint / "end-of-input"
         # Once the end is marked, a limited micro-batch would reach it with input still unread.
         self._batch_limit = None if self._end_marks.children() else batch_limit
+        self.files_per_range: int | None = None
         self._interval = interval
+        self._marks_end = False
         self._upstream: dict[str, DataStreamWriter] = {}
         self._writers: dict[str, DataStreamWriter] = {}
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.output}/{name}")
 
+    def of_group(self, group_id: str) -> "Run":
+        """This run for one of several consumer groups, which share the output but not their progress."""
+        checkpoint = self.checkpoint / f"groups/{uuid.uuid5(uuid.NAMESPACE_OID, group_id)}"
+        return Run(self.spark, self.output, self.mode, checkpoint.path, self._batch_limit, self._interval)
+
+    def query_checkpoint(self, name: str) -> Location:
+        return self.checkpoint / f"queries/{name}"
+
     def read_all(self, *names: str) -> DataFrame:
         """The rows of several output tables with the same columns."""
         return reduce(lambda a, b: a.unionByName(b), (self.table(name).read() for name in names))
@@ -91,10 +101,11 @@ class Run:
     def keep_arrival_order(self) -> None:
         """Declare, before reading, that the job needs its micro-batches to follow each other by ``seq``.
 
-        Live input arrives that way. A backlog's files may lie in any order, so they are all taken at once.
+        Live input arrives that way. A backlog's files may lie in any order, so they are read together, and then
+        worked through in committed ranges of ``seq`` that each hold about as much as ``batch_limit`` files.
         """
-        if self.mode is Mode.BACKLOG:
-            self._batch_limit = None
+        if self.mode is Mode.BACKLOG and self._batch_limit:
+            self.files_per_range, self._batch_limit = self._batch_limit, None
 
     def read(self, source: Source) -> DataFrame:
         reader = self.spark.readStream
@@ -114,22 +125,18 @@ class Run:
 
     def with_end_mark(self, events: DataFrame) -> DataFrame:
         """Add a row at ``END_OF_INPUT_S`` when the input ends. Spark closes nothing by itself then."""
+        self._marks_end = True
         self._end_marks.make_folder()
-        marks = self.spark.readStream.text(self._end_marks.path).select(F.lit(END_OF_INPUT_S).alias("epoch_s"))
-        return events.unionByName(marks, allowMissingColumns=True)
+        return self._with_marks(events, self._end_marks, END_OF_INPUT_S)
 
-    def watermarked(self, events: DataFrame, disorder: int, flush: bool = True) -> DataFrame:
-        """Add the event time ``ts`` for Spark's stateful operators.
+    def with_start_mark(self, events: DataFrame) -> DataFrame:
+        """Add one row without a time, so that there is a first micro-batch even if there is no input."""
+        (self.checkpoint / "start/mark").write_once("start\n")
+        return self._with_marks(events, self.checkpoint / "start", None)
 
-        Events more than ``disorder`` seconds behind those of earlier micro-batches may be dropped. With
-        ``flush``, the end of the input closes all windows; filter the events first, because Spark would
-        apply a later filter to the end mark too. Queries that publish without waiting need no flush.
-        """
-        # Spark drops rows that equal the watermark. With both set a millisecond further, an event
-        # exactly ``disorder`` behind is kept and a window still closes exactly at its end.
-        delay = f"{self.allowed(disorder) * 1000 + 1} milliseconds"
-        stamped = (self.with_end_mark(events) if flush else events).withColumn("ts", _just_after(F.col("epoch_s")))
-        return stamped.withWatermark("ts", delay).where(F.col("ts") <= _just_after(F.lit(MAX_EPOCH_S)))
+    def _with_marks(self, events: DataFrame, folder: Location, epoch_s: int | None) -> DataFrame:
+        marks = self.spark.readStream.text(folder.path).select(F.lit(epoch_s).cast("bigint").alias("epoch_s"))
+        return events.unionByName(marks, allowMissingColumns=True)
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Append a stream's final rows to the table ``name``, each exactly once."""
@@ -153,7 +160,7 @@ class Run:
             self._run_queries(self._upstream | self._writers)
             return
         self._run_queries(self._upstream)
-        if self.mode is not Mode.CATCH_UP:
+        if self._marks_end and self.mode is not Mode.CATCH_UP:
             if self._batch_limit:
                 self._run_queries(self._writers)
             # Always a new mark: a run that died before closing everything needs another micro-batch.
@@ -168,15 +175,10 @@ class Run:
         try:
             with _STARTING, default_settings(self.spark, _STATE_SETTINGS | partitions):
                 for name, writer in writers.items():
-                    location = self.checkpoint / f"queries/{name}"
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=location.path))
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=self.query_checkpoint(name).path))
             is_over = any if following else all
             while not is_over([query.awaitTermination(1) for query in queries]):
                 pass
         finally:
             for query in queries:
                 query.stop()
-
-
-def _just_after(epoch_s: Column) -> Column:
-    return F.timestamp_millis(epoch_s * 1000 + 1)

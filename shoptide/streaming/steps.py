@@ -10,6 +10,7 @@ every write that it had completed is recognised.
 """
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -17,47 +18,54 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.storage import Location, Scratch, cached
+from shoptide.storage import Location, Scratch, cached, materialize, temporary_tables
 from shoptide.streaming.run import END_OF_INPUT_S, Run
 
 _NOTHING_SEEN = -1
+_BOOKKEEPING = ("_input", "_file", "_due")
 
 
 @dataclass
 class Progress:
-    """What a step leaves to the next.
+    """What step ``number`` leaves to the next.
 
     That is each input's greatest event time, the first second that is not settled, and the folders of held rows.
     """
 
+    number: int
     seen: list[int]
     until: int = 0
     held: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Step:
-    """One micro-batch of a job.
+    """One micro-batch of a job, or one range of an ordered backlog.
 
     ``arrived`` holds its new events. Earlier steps settled every second before ``since``, and this one
     settles those before ``until``: no further event will be accepted for them. ``seen_before`` and
-    ``seen`` are the greatest event time without and with the new events.
+    ``seen`` are the greatest event time of the slowest input, without and with the new events.
     """
 
-    def __init__(self, run: Run, batch_id: int, events: DataFrame, before: Progress, seen: list[int], disorder: int):
+    def __init__(self, run: Run, batch: DataFrame, before: Progress, seen: list[int], disorder: int):
         self.run = run
-        self.batch_id = batch_id
+        self.before = before
+        self.number = before.number + 1
         self.seen_before, self.seen = min(before.seen), min(seen)
         self.since, self.until = before.until, max(before.until, self.seen - disorder)
-        self.arrived = events.where(F.col("epoch_s") >= self.since)
-        self.progress = Progress(seen, self.until)
+        self.arrived = batch.where(F.col("_due") >= self.since).drop(*_BOOKKEEPING)
+        self.progress = Progress(self.number, seen, self.until)
         self.written: list[Location] = []
         self.cached: list[DataFrame] = []
-        self._held_before = before.held
 
     @property
     def is_last(self) -> bool:
         return self.seen == END_OF_INPUT_S
 
+    @property
+    def stands_still(self) -> bool:
+        """No second is settled, as in all steps of a backlog but the last."""
+        return self.until == self.since
+
     def settles(self, second: Column) -> Column:
         """True in exactly one step for each second."""
         return second.between(self.since, self.until - 1)
@@ -67,40 +75,43 @@ class Step:
 
         Later events wait for their step, so a job sees time in order however its input arrives.
         """
-        if self.until == self.since:
-            # Time stands still, as it does throughout a backlog, so what is held stays put instead of being copied.
-            self.progress.held["events"] = list(self._held_before.get("events", []))
-            self.hold("events", self.arrived)
+        if self.stands_still:
+            self.hold_more("events", self.arrived)
             return self.arrived.limit(0)
         events = self.with_held("events", self.arrived)
         self.hold("events", events.where(F.col("epoch_s") >= self.until - history))
         return events.where(F.col("epoch_s") < self.until)
 
-    def held(self, name: str, like: DataFrame) -> DataFrame:
-        """The rows that the previous step held under the name. They have the columns of ``like``."""
-        if name not in self._held_before:
+    def held(self, name: str, like: DataFrame, skip: int = 0) -> DataFrame:
+        """The rows that the previous step held, with the columns of ``like``, but for the ``skip`` oldest additions."""
+        folders = self.before.held.get(name, [])[skip:]
+        if not folders:
             return like.limit(0)
-        return like.sparkSession.read.schema(like.schema).parquet(*_held_paths(self.run, self._held_before[name]))
+        return like.sparkSession.read.schema(like.schema).parquet(*_held_paths(self.run, folders))
 
     def with_held(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(self.held(name, rows)) if name in self._held_before else rows
+        return rows.unionByName(self.held(name, rows)) if name in self.before.held else rows
 
     def hold(self, name: str, rows: DataFrame) -> None:
         """Keep these rows for the next step. Whatever is not held again is released."""
+        self.hold_more(name, rows, keep=0)
+
+    def hold_more(self, name: str, rows: DataFrame, keep: int | None = None) -> None:
+        """Keep these rows besides those held so far, or besides the ``keep`` oldest additions, which stay put."""
         if not self.is_last:
-            folder = Scratch(self.run.checkpoint / "held", f"{name}-{self.batch_id}")
+            folder = Scratch(self.run.checkpoint / "held", f"{name}-{self.number}")
             rows.write.parquet(folder.path)
             self.written.append(folder)
-            self.progress.held.setdefault(name, []).append(folder.name)
+            self.progress.held[name] = [*self.before.held.get(name, [])[:keep], folder.name]
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once for the rest of this step."""
         self.cached.append(rows.persist())
         return rows
 
-    def emit(self, name: str, rows: DataFrame) -> None:
-        """Append to the output table ``name``, at most once per step."""
-        self.run.table(name).append_batch(rows, self.batch_id)
+    def emit(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append to the output table ``name``, at most once per step, and return the rows as stored."""
+        return self.run.table(name).append_batch(rows, self.number)
 
     def route(self, rows: DataFrame, outputs: Mapping[str, Column]) -> None:
         """Compute the rows once, and give each output those that meet its condition."""
@@ -109,61 +120,99 @@ class Step:
             self.emit(name, rows.where(condition))
 
 
-def run_in_steps(run: Run, inputs: Sequence[DataFrame], advance: Callable[[Step], None], disorder: int) -> None:
+def run_in_steps(
+    run: Run,
+    inputs: Sequence[DataFrame],
+    advance: Callable[[Step], None],
+    disorder: int,
+    due: Column | None = None,
+    ends: bool = True,
+) -> None:
     """Execute a job that calls ``advance`` for each micro-batch of the inputs, united by column name.
 
-    Event time moves with the slowest input, less ``disorder``. Events behind it go to the table ``late``,
-    which appears with the first of them.
+    Event time moves with the ``epoch_s`` of all rows of the slowest input, less ``disorder``. A row is ``due`` by
+    the last second in which the job can still use it, by default its own. If event time has passed that, it goes
+    to the table ``late``, which appears with the first such row. A row for which ``due`` is null only moves time.
+    Unless the job ``ends``, the end of the input settles nothing in any mode.
     """
-    numbered = [events.withColumn("_input", F.lit(number)) for number, events in enumerate(inputs)]
-    stream = run.with_end_mark(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered))
+    file = F.xxhash64(F.input_file_name()) if run.files_per_range else F.lit(0)
+    numbered = [events.withColumns({"_input": F.lit(number), "_file": file}) for number, events in enumerate(inputs)]
+    stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
+    stream = stream.withColumn("_due", F.col("epoch_s") if due is None else due)
     own_files: list[Location] = []
 
-    def take_step(batch: DataFrame, batch_id: int) -> None:
-        before = _read_progress(run, batch_id - 1) if batch_id else Progress([_NOTHING_SEEN] * len(inputs))
+    def take_step(batch: DataFrame, before: Progress, record: Location) -> Progress:
         earliest, seen = _time_range(batch, before.seen)
-        events = batch.where(F.col("_input").isNotNull()).drop("_input")
-        step = Step(run, batch_id, events, before, seen, run.allowed(disorder))
+        step = Step(run, batch, before, seen, run.allowed(disorder))
         if earliest < step.since:
-            step.emit("late", events.where(F.col("epoch_s") < step.since))
+            step.emit("late", batch.where(F.col("_due") < step.since).drop(*_BOOKKEEPING))
         try:
             if step.seen_before != END_OF_INPUT_S:
                 advance(step)
         finally:
             for rows in reversed(step.cached):
                 rows.unpersist()
-        own_files[:] = _record(step, own_files)
-
-    def unless_done(batch: DataFrame, batch_id: int) -> None:
-        if not _progress_file(run, batch_id).exists():
-            with cached(batch):
-                take_step(batch, batch_id)
-
-    run.for_each_batch(stream, unless_done)
+        own_files[:] = _record(step, record, own_files)
+        return step.progress
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        if _progress_file(run, batch_id).exists():
+            # Stateful operators that feed a replayed batch commit only as they run.
+            batch.write.format("noop").mode("append").save()
+            return
+        with temporary_tables():
+            parts = _parts(run, batch, batch_id)
+            records = [_progress_file(run, batch_id - 1), *(record for _, record in parts)]
+            done = max((number for number, record in enumerate(records) if record.exists()), default=None)
+            progress = Progress(-1, [_NOTHING_SEEN] * len(inputs)) if done is None else _read_progress(records[done])
+            for part, record in parts[done:]:
+                with temporary_tables(), cached(part):
+                    progress = take_step(part, progress, record)
+
+    run.for_each_batch(run.with_end_mark(stream) if ends else run.with_start_mark(stream), take_batch, "update")
     run.execute()
 
 
 def held_rows(run: Run) -> dict[str, DataFrame]:
-    """What a stopped job is holding for its next step, by name."""
+    """What a stopped job is holding after its last whole micro-batch, by name."""
     done = [int(file.name) for file in (run.checkpoint / "steps").children()]
-    held = _read_progress(run, max(done)).held if done else {}
+    held = _read_progress(_progress_file(run, max(done))).held if done else {}
     return {name: run.spark.read.parquet(*_held_paths(run, folders)) for name, folders in held.items()}
 
 
+def _parts(run: Run, batch: DataFrame, batch_id: int) -> list[tuple[DataFrame, Location]]:
+    """The rows of each step of a micro-batch, and the file that records the step as done.
+
+    An ordered backlog is cut into ranges of ``seq``. The cuts are saved, so that a restart finds the same ranges.
+    """
+    saved_cuts = run.checkpoint / f"ranges/{batch_id}-cuts"
+    if not (run.files_per_range or saved_cuts.exists()):
+        return [(batch, _progress_file(run, batch_id))]
+    stored = materialize(batch.sortWithinPartitions("seq"), "backlog")
+    if not saved_cuts.exists():
+        count = math.ceil(stored.agg(F.count_distinct("_file")).first()[0] / run.files_per_range)
+        cuts = stored.approxQuantile("seq", [number / count for number in range(1, count)], 0.1 / (count + 1))
+        saved_cuts.write_once(json.dumps(sorted(set(cuts))))
+
+    # The end mark has no ``seq`` and belongs to the last range.
+    seq, cuts = F.col("seq"), [int(cut) for cut in json.loads(saved_cuts.read_text()) if cut < 2**63]
+    lows, highs = [F.lit(True), *((seq > cut) | seq.isNull() for cut in cuts)], [*(seq <= cut for cut in cuts), True]
+    records = [*(run.checkpoint / f"ranges/{batch_id}-to-{cut}" for cut in cuts), _progress_file(run, batch_id)]
+    return [(stored.where(low & high), record) for low, high, record in zip(lows, highs, records, strict=True)]
+
+
 def _time_range(batch: DataFrame, seen: list[int]) -> tuple[int, list[int]]:
-    """The batch's least event time, and each input's greatest so far. The end mark belongs to all inputs."""
-    time = F.col("epoch_s")
+    """When the batch's first row is due, and each input's greatest time so far. The end mark belongs to all inputs."""
     latest = [
-        F.greatest(F.max(F.when(F.coalesce("_input", F.lit(number)) == number, time)), F.lit(so_far))
+        F.greatest(F.max(F.when(F.coalesce("_input", F.lit(number)) == number, F.col("epoch_s"))), F.lit(so_far))
         for number, so_far in enumerate(seen)
     ]
-    earliest, *seen = batch.agg(F.least(F.min(time), F.lit(END_OF_INPUT_S)), *latest).first()
+    earliest, *seen = batch.agg(F.least(F.min("_due"), F.lit(END_OF_INPUT_S)), *latest).first()
     return earliest, seen
 
 
-def _record(step: Step, own_files: list[Location]) -> list[Location]:
+def _record(step: Step, record: Location, own_files: list[Location]) -> list[Location]:
     """Mark the step as done, delete what this run wrote and no longer needs, and return the rest."""
-    record = _progress_file(step.run, step.batch_id)
     record.write_once(json.dumps(asdict(step.progress)))
     needed = {name for folders in step.progress.held.values() for name in folders}
     for file in own_files:
@@ -180,5 +229,5 @@ def _progress_file(run: Run, batch_id: int) -> Location:
     return run.checkpoint / f"steps/{batch_id}"
 
 
-def _read_progress(run: Run, batch_id: int) -> Progress:
-    return Progress(**json.loads(_progress_file(run, batch_id).read_text()))
+def _read_progress(record: Location) -> Progress:
+    return Progress(**json.loads(record.read_text()))

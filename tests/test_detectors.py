@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptide.analytics import ads, logins, orders, payments
-from shoptide.operators.patterns import anchored_periods, period_events
+from shoptide.operators import periods
+from shoptide.operators.periods import anchored_periods, period_events
 from shoptide.operators.timeline import ARRIVAL_ORDER
-from shoptide.session import settings
 from tests.awkward import SHOP_MIDNIGHT
 from tests.support import events, frame, numbered, rows_of
 
@@ -62,7 +62,9 @@ def test_an_attack_that_never_pauses_is_divided_into_whole_bursts(spark):
     ]
 
 
-def test_periods_equal_one_plain_walk_through_each_key(spark, fine_slices):
+@pytest.mark.parametrize("page_size", [5, 256, 1000])
+def test_periods_equal_one_plain_walk_through_each_key(spark, fine_slices, monkeypatch, page_size):
+    monkeypatch.setattr(periods, "_PAGE_SIZE", page_size)
     chance = random.Random(6)
     lasts = {"long": 3, "instant": 0, "never": -1}
     rows = numbered(
@@ -82,9 +84,18 @@ def test_periods_equal_one_plain_walk_through_each_key(spark, fine_slices):
 
     length = F.when(F.col("name") == "long", 3).when(F.col("name") == "instant", 0)
     table = frame(spark, rows, "seq bigint, key int, name string, epoch_s bigint")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        periods = anchored_periods(period_events(table, "key", F.col("name"), length), "key")
-        assert rows_of(periods.select("seq", "n_events", "ended")) == sorted(expected)
+    found = anchored_periods(period_events(table, "key", F.col("name"), length), "key")
+    assert rows_of(found.select("seq", "n_events", "ended")) == sorted(expected)
+
+
+def test_an_order_that_alternates_without_end_is_folded_by_several_tasks_in_the_jvm(spark):
+    kind = "if(id % 2 = 1 OR id = 0, 'create', 'pay') AS event_type"
+    log = spark.range(100_001).selectExpr("id AS seq", "1L AS order_id", kind, "id div 10 AS epoch_s")
+    waits = anchored_periods(orders.wait_events(log), "order_id")
+    assert "Pandas" not in waits._jdf.queryExecution().toString()
+    found = rows_of(waits.select("seq", "ended", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(seq, True) for seq in (0, *range(3, 100_000, 2))]
+    assert len({row[2] for row in found}) > 1
 
 
 def order_log(spark, *histories):

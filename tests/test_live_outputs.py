@@ -3,7 +3,6 @@
 import threading
 import time
 from collections import Counter
-from itertools import count
 
 import pytest
 
@@ -11,41 +10,12 @@ from shoptide.functions.clock import Windows
 from shoptide.jobs import ads, items, logins, marketing, orders, pages, payments, traffic
 from shoptide.plans.common import ACCESS_EVENTS, stored_table
 from shoptide.plans.pages import hot_pages_revision_feed
-from shoptide.sources.streams import feed_stream
-from shoptide.sources.tables import table_path
 from shoptide.streaming.run import ANY_DISORDER, Mode, Run
-from shoptide.streaming.steps import held_rows
 from tests.awkward import SHOP_MIDNIGHT
+from tests.live import LiveLog
 from tests.support import add_file, ask_duckdb, rows_of
 
 
-class LiveLog:
-    """A growing log, and a job that catches up with it after each addition."""
-
-    def __init__(self, spark, folder, job, *feeds, **settings):
-        self.folder, self.job, self.feeds, self.settings = folder, job, feeds, settings
-        self.run = Run(spark, folder / "output", Mode.CATCH_UP)
-        self.seq = count(1)
-
-    def write(self, *lines_by_feed):
-        pairs = zip(self.feeds, lines_by_feed, strict=True)
-        add_file(self.folder, "log_lines", [(next(self.seq), feed, line) for feed, lines in pairs for line in lines])
-
-    def execute(self, mode, **pacing):
-        sources = [feed_stream(table_path(self.folder, "log_lines"), feed) for feed in self.feeds]
-        self.job(*sources, Run(self.run.spark, self.run.output, mode, **pacing), **self.settings)
-
-    def add(self, *lines_by_feed, mode=Mode.CATCH_UP):
-        self.write(*lines_by_feed)
-        self.execute(mode)
-
-    def output(self, name, *columns):
-        return rows_of(self.run.table(name).read().select(*columns))
-
-    def held(self, name, *columns):
-        return rows_of(held_rows(self.run)[name].select(*columns))
-
-
 def test_an_hour_is_published_once_it_closes_and_its_visitors_are_forgotten(spark, tmp_path):
     log = LiveLog(spark, tmp_path, traffic.unique_visitors, "behavior", disorder=5)
     log.add(["1,1,1,pv,0", "+01,1,1,pv,3599", "broken", "3,1,1,pv,3604"])
@@ -196,8 +166,7 @@ def test_a_payment_is_unmatched_only_when_both_logs_have_passed_its_wait(spark,
     assert log.output("unmatched-pays", "tx_id") == []
     log.add(["3,pay,a,501"], ["b,card,502"])
     assert log.output("unmatched-pays", "tx_id", "pay_s") == [("a", 100)]
-    assert log.held("waiting", "tx_id", "epoch_s") == [("b", 500)]
-    assert log.held("events", "tx_id", "epoch_s") == [("a", 501), ("b", 502)]
+    assert log.held("waiting", "tx_id", "epoch_s") == [("b", 500), ("b", 502)]
     log.add(["4,pay,a,600"], ["a,card,600"], mode=Mode.FINISH)
     assert log.output("matched-pays", "tx_id") == [("b",)]
     assert log.output("unmatched-receipts", "tx_id") == [("a",), ("c",)]

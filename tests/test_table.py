@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from shoptide.sinks.table import Table
-from shoptide.storage import Location, Scratch, materialize, shared_folder
+from shoptide.storage import Location, Scratch, materialize, materialize_alone, shared_folder, temporary_tables
 from tests.support import frame, rows_of
 
 COLUMNS = "key string, value bigint, part int"
@@ -73,6 +73,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(f"{shared}/numbers-" in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_spent_scratch_tables_are_released(spark):
+    def count_tables():
+        return len(shared_folder(spark).children())
+
+    before = count_tables()
+    with temporary_tables():
+        result = materialize_alone(lambda: materialize(spark.range(3), "on-the-way"), "result")
+        assert result.count() == 3 and count_tables() == before + 1
+    assert count_tables() == before
+
+
 def test_only_what_this_run_made_can_be_discarded(spark, tmp_path):
     (tmp_path / "precious").write_text("x")
     folder = Scratch(Location(spark, tmp_path), "work")
