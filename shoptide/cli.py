@@ -1,4 +1,4 @@
-"""The command line: one command per job, and ``query``, ``show`` and ``held`` for looking at results.
+"""The command line: one command per job, and ``query``, ``show``, ``held`` and ``compact`` for results.
 
 A job's keyword-only parameters become its options, so the two can't drift apart.
 """
@@ -16,8 +16,10 @@ from shoptide.jobs import (
     ads,
     ingest,
     items,
+    ledger,
     logins,
     marketing,
+    monitoring,
     orders,
     pages,
     payments,
@@ -26,6 +28,7 @@ from shoptide.jobs import (
     shoppers,
     traffic,
 )
+from shoptide.jobs.numbering import number_files
 from shoptide.models import click_fraud, forecast, propensity, recommendations, segments
 from shoptide.plans.catalog import QUERIES
 from shoptide.sinks.console import print_rows
@@ -71,10 +74,12 @@ class Log:
         return streams.feed_stream(address, self.feed)
 
     def read(self, address: str, spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-        if address.startswith("text://"):
-            lines = read_lines(spark, address.removeprefix("text://"))
-            return lines.select((lines["line_no"] + (args.first_seq - 1)).alias("seq"), "line")
-        return lines_of(Stored("log_lines").read(address, spark, args), self.feed or args.feed)
+        if not address.startswith("text://"):
+            return lines_of(Stored("log_lines").read(address, spark, args), self.feed or args.feed)
+        path = address.removeprefix("text://")
+        if args.output.startswith("kafka://"):
+            return read_lines(spark, path).withColumnRenamed("line_no", "seq")
+        return number_files(spark, path, f"{args.output}/_numbering/files", args.first_seq)
 
 
 class RawText:
@@ -92,7 +97,8 @@ class Topic:
     help = "kafka://HOST:PORT or Parquet files of messages"
 
     def stream(self, address: str, run: Run, args: argparse.Namespace) -> streams.Source:
-        return streams.topic_stream(address, args.topic, args.start)
+        group = {"group.id": args.group_id} if "group_id" in args else {}
+        return streams.topic_stream(address, args.topic, args.start, dict(args.property) | group)
 
 
 Input = Stored | Log | RawText | Topic
@@ -104,6 +110,9 @@ _MARKETING, _LOGINS, _ORDERS = Stored("marketing_events"), Stored("login_events"
 COMMANDS: dict[str, tuple[Callable, Mapping[str, Input]]] = {
     "land-lines": (ingest.land_lines, {"source": RawText()}),
     "archive-topic": (ingest.archive_topic, {"source": Topic()}),
+    "consumer-progress": (monitoring.consumer_progress, {"source": Topic()}),
+    "guard-clocks": (monitoring.guard_clocks, {"source": Stored("log_lines")}),
+    "view-ledger": (ledger.account_views, {"source": Log("behavior")}),
     "hot-items": (items.hot_items, {"source": Topic()}),
     "hot-items-changelog": (items.hot_items_changelog, {"source": Log("behavior")}),
     "hot-pages": (pages.hot_pages, {"source": Log("access")}),
@@ -128,6 +137,7 @@ COMMANDS: dict[str, tuple[Callable, Mapping[str, Input]]] = {
     "order-status": (orders.order_status, {"source": Log("order")}),
     "payment-pairs": (payments.close_pairs, {"orders": Log("order"), "receipts": Log("receipt")}),
     "reconcile": (payments.reconcile, {"orders": Log("order"), "receipts": Log("receipt")}),
+    "confirm-payments": (payments.confirm, {"source": Stored("log_lines")}),
     "load-log": (ingest.load_log, {"lines": Log()}),
     "audit-logs": (ingest.audit_logs, {"log_lines": Stored("log_lines")}),
     "export-logs": (write_feeds, {"log_lines": Stored("log_lines")}),
@@ -135,6 +145,7 @@ COMMANDS: dict[str, tuple[Callable, Mapping[str, Input]]] = {
     "merge-behavior": (ingest.merge_behavior, {"lines": Log("behavior")}),
     "publish-lines": (ingest.publish_lines, {"lines": Log("behavior")}),
     "settle-orders": (settlement.settle, {"orders": _ORDERS, "receipts": Stored("receipt_events")}),
+    "attribute-purchases": (reports.attribute_purchases, {"behavior": _BEHAVIOR, "clicks": _CLICKS}),
     "publish-reach": (reports.publish_reach, {"behavior": _BEHAVIOR}),
     "publish-dashboard": (
         reports.publish_dashboard,
@@ -157,7 +168,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:
-        print_rows(result)
+        print_rows(result, limit=args.limit)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -177,12 +188,19 @@ def build_parser() -> argparse.ArgumentParser:
     show = commands.add_parser("show", help="Print a job's output tables, each labelled with its name.")
     show.add_argument("tables", nargs="+", metavar="TABLE")
     show.add_argument("--follow", action="store_true", help="keep printing the rows that are appended")
+    _add_limit_option(show)
     show.set_defaults(execute=_show)
 
     held = commands.add_parser("held", help="Print the rows that a stopped order-sensitive job is holding back.")
     held.add_argument("output")
     held.add_argument("--checkpoint", help="default: <output>/checkpoint")
+    _add_limit_option(held)
     held.set_defaults(execute=_show_held)
+
+    compact = commands.add_parser("compact", help="Copy an output table of many micro-batches into few large files.")
+    compact.add_argument("table")
+    compact.add_argument("--save", required=True, help="a new folder for the copy")
+    compact.set_defaults(execute=lambda spark, args: Table(spark, args.table).read().hint("rebalance"))
     return parser
 
 
@@ -192,6 +210,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable, inputs: Ma
         if isinstance(kind, Topic):
             command.add_argument("--topic", default=BEHAVIOR_TOPIC, help="default: %(default)s")
             command.add_argument("--start", type=_start, default="earliest", help='earliest, latest or {"0": 42, ...}')
+            about = "a property of the brokers' consumer, such as group.id=shop; may be repeated"
+            command.add_argument("--property", type=_property, action="append", default=[], help=about)
     command.add_argument("--output", required=True, help="the folder of the job's output tables")
 
     for setting in _settings(job):
@@ -212,13 +232,18 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable, inputs: Ma
         command.set_defaults(execute=_run_stream)
     else:
         if any(isinstance(kind, Log) for kind in inputs.values()):
-            command.add_argument("--first-seq", type=int, default=1, help="the number of a text log's first line")
+            command.add_argument("--first-seq", type=int, default=1, help="the least number for new lines of text")
         _add_save_option(command)
         command.set_defaults(execute=_run_batch)
 
 
 def _add_save_option(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--save", help="a new folder to write the result to, instead of printing its first rows")
+    command.add_argument("--save", help="a new folder to write the result to, instead of printing it")
+    _add_limit_option(command)
+
+
+def _add_limit_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--limit", type=int, help="the most rows to print; default: all")
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -237,14 +262,16 @@ def _run_batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Non
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     for table in (Table(spark, path) for path in args.tables):
         rows = table.read()
-        print_rows(spark.readStream.schema(rows.schema).parquet(table.path) if args.follow else rows, table.folder.name)
+        if args.follow:
+            rows = spark.readStream.schema(rows.schema).parquet(table.path)
+        print_rows(rows, table.folder.name, args.limit)
     if args.follow:
         spark.streams.awaitAnyTermination()
 
 
 def _show_held(spark: SparkSession, args: argparse.Namespace) -> None:
     for name, rows in held_rows(Run(spark, args.output, checkpoint=args.checkpoint)).items():
-        print_rows(rows, name)
+        print_rows(rows, name, args.limit)
 
 
 def _settings(job: Callable) -> list[inspect.Parameter]:
@@ -264,6 +291,11 @@ def _windows(text: str) -> Windows:
     return Windows(int(size), int(slide or size))
 
 
+def _property(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _start(text: str) -> streams.Start:
     if text in ("earliest", "latest"):
         return text

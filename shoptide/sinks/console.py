@@ -10,10 +10,16 @@ def labelled(rows: DataFrame, label: str | None) -> DataFrame:
     return rows if label is None else rows.select(F.lit(label).alias("output"), "*")
 
 
-def print_rows(rows: DataFrame, label: str | None = None, limit: int = 20) -> StreamingQuery | None:
-    """Print the first rows of a table, or start printing those of each micro-batch of a stream."""
-    shown = labelled(rows, label)
+def print_rows(rows: DataFrame, label: str | None = None, limit: int | None = None) -> StreamingQuery | None:
+    """Print a table, or start printing each micro-batch of a stream. All rows appear unless a ``limit`` is given.
+
+    They are fetched one partition at a time, so they need not fit into memory together.
+    """
     if rows.isStreaming:
-        return shown.writeStream.format("console").options(numRows=limit, truncate=False).start()
-    shown.show(limit, truncate=False)
+        return rows.writeStream.foreachBatch(lambda batch, _: print_rows(batch, label, limit)).start()
+    shown = labelled(rows if limit is None else rows.limit(limit), label)
+    cells = [F.coalesce(shown[at].cast("string"), F.lit("NULL")) for at in range(len(shown.columns))]
+    print(f"|{'|'.join(shown.columns)}|")
+    for (line,) in shown.select(F.concat_ws("|", *cells)).toLocalIterator():
+        print(f"|{line}|")
     return None

@@ -38,9 +38,9 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Record the columns, so that the table can be read while it is still empty.
 
-        A folder that holds anything else is refused, so no write can replace files that are not the table's.
+        A folder that holds other data is refused, so no write can replace files that are not the table's.
         """
-        if not self.exists() and self.folder.children():
+        if not self.exists() and any(not child.name.startswith("_") for child in self.folder.children()):
             raise FileExistsError(f"{self.path} is not empty and not a table")
         plain = StructType([StructField(field.name, field.dataType) for field in schema])
         self._schema_file.write_once(plain.json())

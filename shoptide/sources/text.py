@@ -23,6 +23,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _read_numbered(spark.read.schema("line string").text(path), [])
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a text file, or a folder of them, as ``file``, ``line_no`` within that file and ``line``."""
+    lines = spark.read.schema("line string").text(path)
+    return _read_numbered(lines.withColumn("file", F.col("_metadata.file_path")), ["file"])
+
+
 def with_file_split(lines: DataFrame) -> DataFrame:
     """Add ``split``: the file, and the offset in it, of the piece from which a line was read."""
     return lines.withColumn("split", F.struct("_metadata.file_path", "_metadata.file_block_start"))

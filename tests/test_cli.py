@@ -2,12 +2,14 @@
 
 import pytest
 
-from shoptide.cli import COMMANDS, build_parser, main
+from shoptide.cli import COMMANDS, Topic, build_parser, main
 from shoptide.sinks.console import print_rows
+from shoptide.sinks.table import Table
+from shoptide.sources import streams
 from tests.support import rows_of
 
 
-@pytest.mark.parametrize("command", [*COMMANDS, "query", "show", "held"])
+@pytest.mark.parametrize("command", [*COMMANDS, "query", "show", "held", "compact"])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stop:
         build_parser().parse_args([command, "--help"])
@@ -52,17 +54,48 @@ def test_loading_a_text_log_and_saving_a_query(spark, awkward_dir, tmp_path):
     last = ["--first-seq=9", f"--lines=text://{tmp_path}/last.txt"]
     main(["load-log", "--feed=receipt", *last, f"--output={tmp_path}/out"])
     records = spark.read.parquet(f"{tmp_path}/out/records")
-    assert rows_of(records.select("seq", "tx_id")) == [(1, "a"), (1, "b"), (9, "c")]
+    assert rows_of(records.select("seq", "tx_id")) == [(1, "a"), (3, "b"), (9, "c")]
 
     main(["query", "feed_quality", f"--data={awkward_dir}", f"--save={tmp_path}/quality"])
     assert spark.read.parquet(f"{tmp_path}/quality").count() == 7
 
 
-def test_a_stream_can_be_printed(spark, tmp_path):
-    (tmp_path / "lines.txt").write_text("hello\n")
+def test_text_lines_keep_their_numbers_and_new_ones_are_numbered_on(spark, tmp_path):
+    def publish(name, text):
+        (tmp_path / name).write_text(text)
+        main(["publish-lines", f"--lines=text://{tmp_path}/{name}", f"--output={tmp_path}/outbox"])
+
+    publish("a.log", "same\nfirst\n")
+    publish("b.log", "same\nsecond\n")
+    publish("a.log", "same\nfirst\ngrown\n")
+    publish("a.log", "same\nfirst\ngrown\n")
+    publish("b.log", "same\nrotated\n")
+    sent = spark.read.parquet(f"{tmp_path}/outbox").selectExpr("seq", "string(value)")
+    assert rows_of(sent) == list(enumerate(["same", "first", "same", "second", "grown", "same", "rotated"], 1))
+
+
+def test_all_rows_are_printed_unless_a_limit_is_given_and_tables_can_be_compacted(spark, tmp_path, capsys):
+    for batch_id in range(2):
+        Table(spark, tmp_path / "numbers").append_batch(spark.range(50), batch_id)
+    for options, expected in (([], 100), (["--limit=3"], 3)):
+        main(["show", f"{tmp_path}/numbers", *options])
+        assert capsys.readouterr().out.count("|numbers|") == expected
+    main(["compact", f"{tmp_path}/numbers", f"--save={tmp_path}/copy"])
+    assert spark.read.parquet(f"{tmp_path}/copy").count() == 100 and len(list(tmp_path.glob("copy/*.parquet"))) == 1
+
+
+def test_the_group_and_other_consumer_properties_reach_the_source(monkeypatch):
+    monkeypatch.setattr(streams, "topic_stream", lambda address, *rest: streams.kafka_options(address, *rest))
+    options = ["--source=a:1", "--output=out", "--group-id=shop", "--property=client.id=a=b"]
+    args = build_parser().parse_args(["consumer-progress", *options])
+    assert Topic().stream(args.source, None, args).items() >= {("kafka.group.id", "shop"), ("kafka.client.id", "a=b")}
+
+
+def test_a_stream_is_printed_in_full(spark, tmp_path, capsys):
+    (tmp_path / "lines.txt").write_text("hello\n" * 50)
     query = print_rows(spark.readStream.text(str(tmp_path)), "greetings")
     try:
         query.processAllAvailable()
-        assert query.recentProgress[0].sink.numOutputRows == 1
+        assert capsys.readouterr().out.count("|greetings|hello|") == 50
     finally:
         query.stop()

@@ -1,13 +1,18 @@
 """Each streaming job gives its stated result however the stream is cut, stopped and replayed."""
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from shoptide.cli import COMMANDS, main
+from shoptide.jobs.ledger import view_ledger
+from shoptide.jobs.payments import confirmations
 from shoptide.plans.catalog import QUERIES, sql_for
 from shoptide.storage import Location
 from shoptide.streaming.run import Run
@@ -22,6 +27,7 @@ class Job:
     table: str
     outputs: tuple[str, ...]
     takes_disorder: bool = True
+    read: Callable[[Run], DataFrame] | None = None
 
 
 _JOBS = [
@@ -50,6 +56,9 @@ _JOBS = [
     Job("order-status", "order_status_job", "log_lines", ("payed normally", "timeout")),
     Job("payment-pairs", "tx_interval_join_job", "log_lines", ("pairs",)),
     Job("reconcile", "tx_reconcile_job", "log_lines", ("matched-pays", "unmatched-pays", "unmatched-receipts")),
+    Job("confirm-payments", "payment_confirmation_job", "log_lines", (), takes_disorder=False, read=confirmations),
+    Job("view-ledger", "live_view_ledger_job", "log_lines", (), takes_disorder=False, read=view_ledger),
+    Job("consumer-progress", "consumer_progress_job", "behavior_messages", ("progress",), takes_disorder=False),
 ]
 JOBS = {job.command: job for job in _JOBS}
 
@@ -80,7 +89,7 @@ class RunThatDies:
         except StreamingQueryException as error:
             assert "staged crash" in str(error)
         self.doomed_files.remove(record)
-        for commits in output.glob("checkpoint/queries/*/commits"):
+        for commits in output.glob("checkpoint/**/queries/*/commits"):
             planned = [int(entry.name) for entry in commits.with_name("offsets").glob("[0-9]*")]
             for name in (f"{max(planned)}", f".{max(planned)}.crc"):
                 (commits / name).unlink(missing_ok=True)
@@ -89,7 +98,9 @@ class RunThatDies:
 def assert_stated_result(spark, job: Job, data_dir: str, output: Path) -> None:
     sql = sql_for(job.query)
     expected = ask_duckdb(data_dir, sql) if sql else QUERIES[job.query](spark, data_dir).toArrow()
-    assert_same(Run(spark, str(output)).read_all(*job.outputs).select(*expected.schema.names), expected)
+    run = Run(spark, str(output))
+    result = job.read(run) if job.read else run.read_all(*job.outputs)
+    assert_same(result.select(*expected.schema.names), expected)
 
 
 def portions(rows: list[tuple], count: int) -> list[list[tuple]]:
@@ -117,6 +128,33 @@ def test_live_run_in_portions_with_a_crash(interrupted_runs, name):
     interrupted_runs[name].result()
 
 
+@pytest.fixture(scope="module")
+def ordered_backlogs(request, spark, awkward, awkward_dir, tmp_path_factory):
+    root, crashes = tmp_path_factory.mktemp("ordered"), RunThatDies()
+
+    def check(command: str) -> None:
+        job, output = JOBS[command], root / command / "output"
+        for remainder in range(3):
+            source = add_file(root / command, job.table, awkward[job.table][remainder::3][::-1])
+        last_range = f"{output}/checkpoint/steps/0"
+        crashes.doomed_files.add(last_range)
+        with pytest.raises(StreamingQueryException, match="staged crash"):
+            start(job, source, output, "--mode=backlog", "--batch-limit=1")
+        (committed,) = output.glob("checkpoint/ranges/0-to-*")
+        assert json.loads(committed.read_text())["number"] == 1
+        crashes.doomed_files.remove(last_range)
+        start(job, source, output, "--mode=backlog")
+        assert_stated_result(spark, job, awkward_dir, output)
+
+    with patch.object(Location, "write_once", lambda file, text: crashes.write_or_die(file, text)):
+        return run_side_by_side(request, check)
+
+
+@pytest.mark.parametrize("name", ["hot-pages", "page-counts", "page-ranking-feed", "login-pairs", "confirm-payments"])
+def test_a_shuffled_backlog_is_taken_in_committed_ranges(ordered_backlogs, name):
+    ordered_backlogs[name].result()
+
+
 @pytest.mark.parametrize("command", ["hot-items", "sessions", "order-status", "reconcile", "login-pairs"])
 def test_backlog_loses_nothing_even_when_read_backwards(spark, awkward, awkward_dir, tmp_path, command):
     job = JOBS[command]
