@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoptide.llm.arrays import bounds_of, places, sums
 from shoptide.llm.automaton import TokenAutomaton, compile_merges
 from shoptide.llm.pieces import piece_bounds
-from shoptide.llm.texts import Texts, chunks, text_function, utf8
+from shoptide.llm.texts import Texts, chunks, text_function, use_small_batches, utf8
 
 # Larger chunks repeat more of their words, and need about forty times their size in memory.
 _CHUNK_BYTES = 1 << 21
@@ -102,6 +102,7 @@ def encode_documents(documents: DataFrame, tokenizer: BytePairTokenizer, decode_
                 yield pa.record_batch(columns)
                 first += len(texts)
 
+    use_small_batches(documents.sparkSession)
     returns = f"{documents.select('doc_id').schema.toDDL()}, token_ids array<int>" + ", decoded string" * decode_again
     return documents.select("doc_id", utf8("text").alias("text")).mapInArrow(over_chunks, returns)
 

@@ -16,6 +16,11 @@ def with_node_ids(rows: DataFrame, label: str) -> DataFrame:
     return materialize(rows.withColumn("node", F.monotonically_increasing_id()), label)
 
 
+def hashed_side(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join, which grows with the corpus, so that the wide side need not be sorted."""
+    return rows.hint("shuffle_hash")
+
+
 def same_document(documents: DataFrame, keyed: DataFrame) -> Column:
     """The condition that joins documents to rows that name them by ``doc_id`` and the ``key`` of their text.
 

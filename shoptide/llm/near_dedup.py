@@ -10,19 +10,21 @@ listing the pairs:
    a bucket only because they quote the same passage leave it beforehand, by an exact test in linear time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from shoptide.llm.keys import content_key, same_document, with_node_ids
+from shoptide.llm.keys import content_key, hashed_side, same_document, with_node_ids
 from shoptide.llm.shingles import OrderMinHash, are_similar, edit_allowance, folded, occurrence_labelled, parity_map
-from shoptide.llm.texts import Texts, chunks, text_function, utf8
+from shoptide.llm.texts import chunks, text_function, utf8
 from shoptide.llm.tiles import Tile, deal_into_tiles, map_tiles
 from shoptide.operators.graphs import connected_components
-from shoptide.storage import materialize
+from shoptide.storage import materialize, materialize_alone
 
 
 def near_duplicate_classes(
@@ -35,17 +37,20 @@ def near_duplicate_classes(
     its smallest ``doc_id``. Texts without words match only identical texts, and null texts only each other.
     Repeated rows get equal results. A row without an id is kept only if no row of its class has one.
     """
-    return _classified(documents, threshold, sketch, block_size).drop("key")
+    return materialize_alone(lambda: _classified(documents, threshold, sketch, block_size).drop("key"), "duplicates")
 
 
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.8, sketch: OrderMinHash = OrderMinHash(), block_size: int = 4096
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_classes``, with all its columns, even if rows repeat."""
-    rows = _classified(documents, threshold, sketch, block_size).where(F.col("class_size") > 1)
-    counted = rows.groupBy("doc_id", "key", "kept").count()
-    surplus = materialize(counted.where(~F.col("kept") | (F.col("count") > 1)), "surplus-documents")
-    unique = documents.join(surplus, same_document(documents, surplus), "left_anti")
+
+    def find_surplus() -> DataFrame:
+        rows = _classified(documents, threshold, sketch, block_size).where(F.col("class_size") > 1)
+        return rows.groupBy("doc_id", "key", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
+
+    surplus = materialize_alone(find_surplus, "surplus-documents")
+    unique = documents.join(hashed_side(surplus), same_document(documents, surplus), "left_anti")
     repeated = surplus.where("kept")
     if repeated.isEmpty():
         return unique
@@ -57,15 +62,14 @@ def _classified(documents: DataFrame, threshold: float, sketch: OrderMinHash, bl
     if not 0 < threshold <= 1:
         raise ValueError(f"the similarity threshold must be in (0, 1], got {threshold}")
     documents = documents.select("doc_id", "text")
-    signatures = text_function(lambda texts: pa.array(sketch.signatures(texts), pa.list_(pa.int64())), "array<bigint>")
-    sketched = documents.select("doc_id", content_key("text").alias("key"), signatures("text").alias("buckets"))
-    rows = with_node_ids(sketched, "sketches")
+    buckets = _of_shingles(sketch, sketch.signature, "array<bigint>").alias("buckets")
+    rows = with_node_ids(documents.select("doc_id", content_key("text").alias("key"), buckets), "sketches")
     firsts = F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-    nodes = materialize(rows.groupBy("key").agg(*firsts), "distinct-texts")
+    distinct = materialize(rows.groupBy("key").agg(*firsts, F.first("buckets").alias("buckets")), "distinct-texts")
 
-    candidates = _with_company(rows.join(nodes, "node", "left_semi"))
+    nodes, candidates = distinct.drop("buckets"), _with_company(distinct)
     wanted = nodes.join(candidates, "node", "left_semi")
-    texts = documents.join(wanted, same_document(documents, wanted)).select("node", "text")
+    texts = documents.join(hashed_side(wanted), same_document(documents, wanted)).select("node", "text")
     texts = materialize(texts.distinct(), "candidate-texts")
     groups = _linked_groups(candidates, texts, threshold, sketch, block_size)
 
@@ -83,6 +87,12 @@ def _classified(documents: DataFrame, threshold: float, sketch: OrderMinHash, bl
     )
 
 
+def _of_shingles(sketch: OrderMinHash, compute: Callable[[np.ndarray], object], returns: str) -> Column:
+    """What ``compute`` makes of the shingles of each row's ``text``."""
+    kind = to_arrow_type(DataType.fromDDL(returns))
+    return text_function(lambda texts: pa.array(map(compute, sketch.shingles(texts)), kind), returns)("text")
+
+
 def _with_company(sketches: DataFrame) -> DataFrame:
     """Each ``node`` that shares ``buckets`` with others. Its ``centrality`` is their total size."""
     members = sketches.select("node", F.explode("buckets").alias("bucket"))
@@ -156,12 +166,9 @@ def _without_loners(
     if members.where(is_crowded).isEmpty():
         return members
 
-    def labelled_shingles(chunk: Texts) -> pa.Array:
-        labelled = [occurrence_labelled(shingles).view(np.int64) for shingles in sketch.shingles(chunk)]
-        return pa.array(labelled, pa.list_(pa.int64()))
-
+    labelled = _of_shingles(sketch, lambda shingles: occurrence_labelled(shingles).view(np.int64), "array<bigint>")
     crowd = texts.join(members.where(is_crowded).select("node", "group").distinct(), "node")
-    crowd = crowd.select("node", "group", text_function(labelled_shingles, "array<bigint>")("text").alias("shingles"))
+    crowd = crowd.select("node", "group", labelled.alias("shingles"))
     held = materialize(crowd, "crowd").withColumns({"length": F.size("shingles"), "shingle": F.explode("shingles")})
     spread = held.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared"))
     shared = held.join(materialize(spread.where("is_shared"), "shared-shingles"), "shingle")
@@ -175,20 +182,24 @@ def _close_pairs(
 ) -> DataFrame:
     """The pairs (``a``, ``b``) from one bucket and different groups that their parity maps can't tell apart."""
 
-    def outlines(chunk: Texts) -> pa.Array:
-        kind = pa.struct({"length": pa.int64(), "parities": pa.binary()})
-        return pa.array([(len(shingles), parity_map(shingles)) for shingles in sketch.shingles(chunk)], kind)
+    def outline_of(shingles: np.ndarray) -> tuple:
+        return len(shingles), parity_map(shingles), sketch.signature(shingles)
 
-    outline = text_function(outlines, "length bigint, parities binary")("text").alias("outline")
+    outline = _of_shingles(sketch, outline_of, "length bigint, parities binary, buckets array<bigint>").alias("outline")
     outlined = texts.join(members, "node", "left_semi").select("node", outline).select("node", "outline.*")
     dealt = deal_into_tiles(members.drop("n_open"), block_size).join(outlined, "node")
     return map_tiles(dealt, lambda tile: _close_in_tile(tile, threshold), "a bigint, b bigint")
 
 
 def _close_in_tile(tile: Tile, threshold: float) -> pa.RecordBatch | None:
-    """Compare each member with the longer ones within reach, at the size of its own parity map."""
+    """Compare each member with the longer ones within reach, at the size of its own parity map.
+
+    A pair that shares buckets in several tables is left to the first of them.
+    """
     rows = tile.rows.take(np.argsort(tile.rows["length"].to_numpy(), kind="stable"))
     node, group, length, block = (rows[name].to_numpy() for name in ("node", "group", "length", "block"))
+    buckets = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1)
+    earlier = buckets[:, : np.argmax(buckets[0] == rows["bucket"][0].as_py())]
     parities, allowance = rows["parities"].to_pylist(), edit_allowance(length, threshold)
     reach = np.searchsorted(length - allowance, length, "right").tolist()
     sizes = [len(parity) for parity in parities]
@@ -202,7 +213,8 @@ def _close_in_tile(tile: Tile, threshold: float) -> pa.RecordBatch | None:
             first, last = one, reach[np.searchsorted(sizes, size, "right") - 1]
             maps = np.stack([folded(parity, size) for parity in parities[first:last]])
         differing = np.bitwise_count(maps[others - first] ^ maps[one - first]).sum(axis=1, dtype=np.int64)
-        close = node[others[differing + length[others] - length[one] <= 2 * allowance[others]]]
+        others = others[differing + length[others] - length[one] <= 2 * allowance[others]]
+        close = node[others[(earlier[others] != earlier[one]).all(axis=1)]]
         if len(close):
             pairs.append([np.minimum(node[one], close), np.maximum(node[one], close)])
     return pa.record_batch(list(np.concatenate(pairs, axis=1)), ["a", "b"]) if pairs else None

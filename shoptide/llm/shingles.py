@@ -1,6 +1,7 @@
 """What near-duplicate search computes from single texts and pairs: shingles, sketches and alignments."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -38,20 +39,20 @@ class OrderMinHash:
                 sequences.append(gram_hashes(words.hashes[start:end], max(end - start, 1)))
         return sequences
 
-    def signatures(self, texts: Texts) -> list[np.ndarray]:
-        """For each text a hash of its list in each table, or nothing if it has no words."""
-        salts = np.random.default_rng(self.seed).integers(1 << 63, size=self.tables, dtype=np.uint64)
-        multipliers = salts.astype(np.uint32) | np.uint32(1)
-        signatures = []
-        for shingles in self.shingles(texts):
-            listed = salts[: self.tables if len(shingles) else 0]
-            for sample in shingles[self._lowest(occurrence_labelled(shingles), multipliers)].T:
-                listed = (listed + sample) * ODD_MULTIPLIER
-            signatures.append(listed.view(np.int64))
-        return signatures
-
-    def _lowest(self, labelled: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    def signature(self, shingles: np.ndarray) -> np.ndarray:
+        """A hash of the text's list in each table, or nothing if it has no words."""
+        listed = self._salts[: self.tables if len(shingles) else 0]
+        for sample in shingles[self._lowest(occurrence_labelled(shingles))].T:
+            listed = (listed + sample) * ODD_MULTIPLIER
+        return listed.view(np.int64)
+
+    @cached_property
+    def _salts(self) -> np.ndarray:
+        return np.random.default_rng(self.seed).integers(1 << 63, size=self.tables, dtype=np.uint64)
+
+    def _lowest(self, labelled: np.ndarray) -> np.ndarray:
         """For each table, the positions of the shingles that hash lowest, in rising order."""
+        multipliers = self._salts.astype(np.uint32) | np.uint32(1)
         positions = np.empty((self.tables, min(self.samples, len(labelled))), np.int64)
         step = _HASHES_AT_ONCE // (len(labelled) + 1) + 1
         for first in range(0, self.tables, step):

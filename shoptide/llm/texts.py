@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm.arrays import ODD_MULTIPLIER, bounds_of, mixed, places, sums
@@ -14,6 +14,8 @@ from shoptide.llm.arrays import ODD_MULTIPLIER, bounds_of, mixed, places, sums
 CHUNK_BYTES = 1 << 18
 SPACE = ord(" ")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Byte translations that turn whatever separates words into spaces.
 # Folded words have A-Z in lower case and end at any ASCII character that is no letter or digit.
 FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256)).lower()
@@ -92,6 +94,16 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Texts]:
         yield Texts.of(values[first:last].to_pylist())
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send tasks their rows in batches of 4 MiB, unless the session's owner has chosen a size.
+
+    Spark's default is 64 MiB, of which an executor and its Python workers keep several copies outside the heap.
+    The setting has to stay, because it is read only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def utf8(text: Column | str) -> Column:
     """The text as valid UTF-8 bytes. Null becomes the empty text."""
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
@@ -101,6 +113,7 @@ def text_function(
     compute: Callable[[Texts], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
     """Make a column function out of one that gives a value for each of some ``Texts``. It sees null as empty."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_chunks(values: pa.Array) -> pa.Array:

@@ -74,7 +74,8 @@ def test_signatures_depend_on_order_and_on_repeats():
     words = random_words(1, 300)
     texts = [words, [*words, "end"], words[::-1], words[:3] * 2, words[:3] * 100]
     sketch = OrderMinHash(shingle_words=1)
-    same, longer, backwards, twice, often = sketch.signatures(Texts.of([" ".join(text).encode() for text in texts]))
+    sequences = sketch.shingles(Texts.of([" ".join(text).encode() for text in texts]))
+    same, longer, backwards, twice, often = map(sketch.signature, sequences)
     assert (same == longer).mean() > 0.8
     assert not (same == backwards).any()
     assert (twice == often).mean() < 0.3
