@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.keys import content_key, with_node_ids
+from shoptide.llm.texts import use_small_batches
 from shoptide.llm.tiles import TILE, Tile, deal_into_tiles, map_tiles
 from shoptide.operators.graphs import connected_components
-from shoptide.storage import materialize
+from shoptide.storage import materialize, materialize_alone
 
 _VECTORS_PER_BUCKET = 64
 _FEWEST_BITS, _MOST_BITS = 8, 30
@@ -74,6 +75,11 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the cosine threshold must be in (0, 1], got {threshold}")
+    use_small_batches(embeddings.sparkSession)
+    return materialize_alone(lambda: _linked(embeddings, threshold, miss_rate, block_size, seed), "vector-duplicates")
+
+
+def _linked(embeddings: DataFrame, threshold: float, miss_rate: float, block_size: int, seed: int) -> DataFrame:
     key = F.when(_is_comparable(), content_key("label", "embedding"))
     rows = embeddings.select("vec_id", "label", "embedding").withColumn("key", key)
     distinct = rows.where(F.col("key").isNotNull()).groupBy("key", "label", "embedding")
