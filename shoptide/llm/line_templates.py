@@ -2,23 +2,22 @@
 
 1. Tokens that hold a digit, ``@`` or ``://`` are variable fields from the start.
 2. The tree routes a line by its number of tokens and its leading tokens. A leaf is a grouping key.
-3. Within a leaf, a token is constant if enough lines have it in the same place. The others become variable
-   fields too, provided that enough of the line remains. Counting, rather than merging lines one by one,
-   makes the result independent of order and lets a leaf of any size be spread over tasks.
+3. The later tokens are the line's fields. One is constant if enough lines of the leaf have it in the same place.
+   The others are variable, provided that enough of the line remains. Counting, rather than merging lines one
+   by one, makes the result independent of order and lets a leaf of any size be spread over tasks.
 4. A template that occurs in enough documents is boilerplate, and all its lines go.
 
-Everything runs in Spark's own functions. Lines are counted as hashes, and only those of leaves with
-several different lines are split into tokens.
+Everything runs in Spark's own functions. The tree works on hashes, so the texts are shuffled only once,
+to meet the numbers of the lines that they lose.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.keys import content_key, same_document, with_node_ids
-from shoptide.storage import materialize
+from shoptide.llm.keys import content_key, hashed_side, same_document, with_node_ids
+from shoptide.storage import materialize, materialize_alone
 
 _VARIABLE_TOKEN = r"(?<![^ ])(?=[^ ]*?(?:[0-9@]|://))[^ ]+"
 
@@ -28,12 +27,14 @@ class TemplateRules:
     """When lines share a template, and when it is boilerplate.
 
     ``min_documents`` different texts must hold a template, so that mere copies of a document don't erase it.
-    The tree branches on ``leading_tokens``. A later token is constant if it stands in the ``constant_share`` of
-    its leaf's different lines, and a line is generalised if the share ``similarity`` of its later tokens is constant.
+    The tree branches on ``leading_tokens``. Each later token is a field, or in a longer line each of ``max_fields``
+    even runs of them. A field is constant if it stands in the ``constant_share`` of its leaf's different lines,
+    and a line is generalised if the share ``similarity`` of its fields is constant.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
+    max_fields: int = 16
     constant_share: float = 0.25
     similarity: float = 0.5
 
@@ -72,80 +73,73 @@ def recurring_line_report(documents: DataFrame, rules: TemplateRules = TemplateR
 
 def _removals(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``removed_lines`` of each document (``doc_id``, ``key``) that has any."""
-    documents = documents.select("doc_id", "text")
-    routes = F.transform(F.transform(F.split("text", "\n"), _masked), lambda line: _route(line, rules))
-    routed = documents.select("doc_id", content_key("text").alias("key"), routes.alias("routes"))
-    rows = with_node_ids(routed, "routed-lines")
-    texts = rows.groupBy("key").agg(*(F.min(name).alias(name) for name in ("node", "doc_id")), F.first("routes"))
-    texts = materialize(texts.toDF("key", "node", "doc_id", "routes"), "routed-texts")
-    lines = texts.select("node", F.posexplode("routes").alias("line_no", "route"))
-    lines = lines.where(F.col("route").isNotNull()).select("node", "line_no", "route.*")
+    return hashed_side(materialize_alone(lambda: _recurring_lines(documents, rules), "removals"))
+
+
+def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
+    routes = F.transform(F.transform(F.split("text", "\n"), _tokens), lambda tokens: _route(tokens, rules))
+    rows = with_node_ids(documents.select("doc_id", content_key("text").alias("key"), routes.alias("routes")), "routes")
+    texts = materialize(rows.groupBy("key").agg(F.min("node").alias("node")), "distinct-texts")
 
     # A template never spans leaves, so the lines of all small leaves are safe.
-    busy = materialize(lines.groupBy("leaf").count().where(F.col("count") >= rules.min_documents), "busy-leaves")
-    lines = materialize(lines.join(busy, "leaf", "left_semi"), "busy-lines")
-    templated = lines.join(_generalised(lines, texts, documents, rules), "variant", "left")
+    leaves = rows.select(F.explode("routes.leaf").alias("leaf")).groupBy("leaf").count()
+    busy = materialize(leaves.where(F.col("count") >= rules.min_documents), "busy-leaves")
+    lines = rows.select("node", F.posexplode("routes").alias("line_no", "route")).select("node", "line_no", "route.*")
+    lines = materialize(lines.join(hashed_side(busy), "leaf", "left_semi").join(texts, "node", "left_semi"), "lines")
+
+    templated = lines.join(_generalised(lines, rules), "variant", "left")
     templated = templated.withColumn("template", F.coalesce("template", "variant"))
     spread = templated.groupBy("template").agg(F.count_distinct("node").alias("n_texts"))
     recurring = materialize(spread.where(F.col("n_texts") >= rules.min_documents), "recurring-templates")
 
     numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
     removed = templated.join(recurring, "template", "left_semi").groupBy("node").agg(numbers)
-    copies = rows.select("doc_id", "key").distinct()
-    return materialize(copies.join(removed.join(texts.select("node", "key"), "node").drop("node"), "key"), "removals")
+    return rows.select("doc_id", "key").distinct().join(removed.join(texts, "node").drop("node"), "key")
 
 
-def _masked(line: Column) -> Column:
-    """The line's tokens with single spaces between them, and ``<*>`` for those that are plainly variable.
+def _tokens(line: Column) -> Column:
+    """The line's tokens, with ``<*>`` for those that are plainly variable.
 
     A line without any other word is left unmasked, so that rows of figures match only when they are equal.
     """
-    spaced = F.trim(F.regexp_replace(line, r"\s+", " "))
+    spaced = F.regexp_replace(line, r"[\t-\r]", " ")
     masked = F.regexp_replace(spaced, _VARIABLE_TOKEN, "<*>")
-    is_plain = ~(line.rlike(r"[0-9@/\t-\r]") | line.contains("  "))
-    return F.when(is_plain, F.trim(line)).when(masked.rlike(r"\p{L}"), masked).otherwise(spaced)
+    chosen = F.when(~line.rlike(r"[0-9@/\t-\r]"), line).when(masked.rlike(r"\p{L}"), masked).otherwise(spaced)
+    return F.array_remove(F.split(chosen, " "), "")
+
+
+def _route(tokens: Column, rules: TemplateRules) -> Column:
+    """Hashes of a line's ``leaf``, of its ``fields`` and of the whole, its ``variant``. Null for a blank line."""
+    n_later = F.greatest(F.size(tokens) - rules.leading_tokens, F.lit(0)).cast("bigint")
+    n_fields = F.least(n_later, F.lit(rules.max_fields)).cast("int")
 
+    def field(_: Column, place: Column) -> Column:
+        start, end = ((edge * n_later / n_fields).cast("int") for edge in (place, place + 1))
+        return F.hash(F.slice(tokens, start + (rules.leading_tokens + 1), end - start))
 
-def _route(masked: Column, rules: TemplateRules) -> Column:
-    """Hashes of a masked line's ``leaf`` and of the line itself, its ``variant``. Null for a blank line."""
-    n_gaps = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" ")))
-    leaf = F.xxhash64(n_gaps, F.substring_index(masked, " ", rules.leading_tokens))
-    return F.when(masked != "", F.struct(leaf.alias("leaf"), F.xxhash64(masked).alias("variant")))
+    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, rules.leading_tokens)).alias("leaf")
+    fields = F.transform(F.array_repeat(F.lit(0), n_fields), field).alias("fields")
+    return F.when(F.size(tokens) > 0, F.struct(leaf, F.xxhash64(tokens).alias("variant"), fields))
 
 
-def _generalised(lines: DataFrame, texts: DataFrame, documents: DataFrame, rules: TemplateRules) -> DataFrame:
+def _generalised(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` of each ``variant`` that is similar enough to the other lines of its leaf."""
-    example = F.min(F.struct("node", "line_no")).alias("example")
-    variants = materialize(lines.groupBy("leaf", "variant").agg(F.count("*").alias("n_lines"), example), "variants")
+    variants = materialize(lines.groupBy("leaf", "variant", "fields").agg(F.count("*").alias("n_lines")), "variants")
     varied = variants.groupBy("leaf").agg(F.count("*").alias("n_variants")).where(F.col("n_variants") > 1)
-    wanted = (
-        variants.join(varied, "leaf")
-        .groupBy("example.node")
-        .agg(F.collect_list(F.struct("example.line_no", "leaf", "variant", "n_lines", "n_variants")).alias("lines"))
-        .join(texts.select("node", "doc_id", "key"), "node")
-    )
-    wanted = materialize(wanted, "wanted-lines")
-    spelled = _with_lines(
-        documents["text"], lambda own: F.transform("lines", lambda line: line.withField("line", own[line["line_no"]]))
-    )
-    examples = documents.join(wanted, same_document(documents, wanted)).select(F.inline(spelled))
-
-    tokens = F.split(_masked(F.col("line")), " ")
     fields = (
-        materialize(examples, "example-lines")
-        .withColumn("later", F.filter(tokens, lambda _, place: place >= rules.leading_tokens))
-        .withColumn("n_later", F.size("later"))
-        .select("leaf", "variant", "n_lines", "n_variants", "n_later", F.posexplode("later").alias("place", "token"))
-        .withColumn("field", F.xxhash64("leaf", "place", "token"))
+        variants.join(materialize(varied, "varied-leaves"), "leaf")
+        .withColumn("n_fields", F.size("fields"))
+        .select("leaf", "variant", "n_lines", "n_variants", "n_fields", F.posexplode("fields").alias("place", "value"))
+        .withColumn("field", F.xxhash64("leaf", "place", "value"))
     )
     is_widespread = F.count("*") >= rules.constant_share * F.max("n_variants")
     is_constant = is_widespread & (F.sum("n_lines") >= rules.min_documents)
     constants = materialize(fields.groupBy("field").agg(is_constant.alias("constant")).where("constant"), "constants")
     templates = (
         fields.join(constants, "field", "left_semi")
-        .groupBy("variant", "n_later")
+        .groupBy("variant", "n_fields")
         .agg(F.bit_xor("field").alias("template"), F.count("*").alias("n_constant"))
-        .where(F.col("n_constant") >= rules.similarity * F.col("n_later"))
+        .where(F.col("n_constant") >= rules.similarity * F.col("n_fields"))
     )
     return materialize(templates.select("variant", "template"), "templates")
 
@@ -155,9 +149,5 @@ def _without_lines(text: Column, removed: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    return F.when(removed.isNull(), text).otherwise(_with_lines(text, remaining))
-
-
-def _with_lines(text: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of the text's lines. Bound to a lambda's variable, they are split once however often it reads them."""
-    return F.transform(F.array(F.split(text, "\n")), use)[0]
+    # Bound to a lambda's variable, the text is split once and not once per line.
+    return F.when(removed.isNull(), text).otherwise(F.transform(F.array(F.split(text, "\n")), remaining)[0])

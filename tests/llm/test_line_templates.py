@@ -15,13 +15,18 @@ def masked_tokens(line):
     return tuple(masked if any(map(str.isalpha, "".join(masked))) else tokens)
 
 
+def fields_of(tokens):
+    count = min(len(tokens), 16)
+    return tuple(tokens[place * len(tokens) // count : (place + 1) * len(tokens) // count] for place in range(count))
+
+
 def by_plain_tree(rows):
     """The report under the default rules, from a tree held in dictionaries."""
     leaves = defaultdict(lambda: defaultdict(list))
     for text in {text for _, text in rows}:
         for number, tokens in enumerate(map(masked_tokens, text.split("\n"))):
             if tokens:
-                leaves[len(tokens), tokens[:2]][tokens[2:]].append((text, number))
+                leaves[len(tokens), tokens[:2]][fields_of(tokens[2:])].append((text, number))
     removed = defaultdict(set)
     for variants in leaves.values():
         n_lines, n_variants, templates = Counter(), Counter(), defaultdict(list)
@@ -59,9 +64,10 @@ def test_variable_fields_are_generalised_and_prose_is_not(spark):
             f"Posted by {name} through our mobile app today",
             f" Page {number}\tof  12\r",
             f"Write to {name}@example.invalid or see https://example.invalid/{name}",
+            f"{prose(2, 40)} {name} {prose(3, 30)}",
         ]
         rows.append((number, "\n".join([boilerplate[0], *content, *boilerplate[1:]])))
-        expected.append((number, "\n".join(content), 4))
+        expected.append((number, "\n".join(content), 5))
     assert rows_of(recurring_line_report(documents(spark, rows)).drop("removed_lines")) == expected
 
 
