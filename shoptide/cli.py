@@ -39,6 +39,7 @@ from shoptide.sources.logs import FORMATS
 from shoptide.sources.tables import SCHEMAS, lines_of, usable
 from shoptide.sources.text import read_lines
 from shoptide.sources.topics import BEHAVIOR_TOPIC
+from shoptide.storage import temporary_tables
 from shoptide.streaming.run import Mode, Run
 from shoptide.streaming.steps import held_rows
 
@@ -164,11 +165,12 @@ COMMANDS: dict[str, tuple[Callable, Mapping[str, Input]]] = {
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"shoptide {args.command}").getOrCreate()
-    result = args.execute(spark, args)
-    if result is not None and args.save:
-        result.write.parquet(args.save)
-    elif result is not None:
-        print_rows(result, limit=args.limit)
+    with temporary_tables():
+        result = args.execute(spark, args)
+        if result is not None and args.save:
+            result.write.parquet(args.save)
+        elif result is not None:
+            print_rows(result, limit=args.limit)
 
 
 def build_parser() -> argparse.ArgumentParser:

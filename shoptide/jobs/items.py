@@ -35,7 +35,8 @@ def hot_items(
 
     def advance(step: Step) -> None:
         views = first_deliveries(step, step.arrived)[0].where(present("item_id"))
-        step.emit("late", views.where(windows.last_end_s() <= step.since) if step.since else views.limit(0))
+        if step.since:
+            step.emit("late", views.where(windows.last_end_s() <= step.since))
         runs = closed_window_runs(step, count_spans(views, ["item_id"], windows), ["item_id"], windows)
         ranking = step.emit("ranking", top_n_of_runs(runs, windows, "item_id", top).select(*RANKING_COLUMNS))
         step.emit("reports", ranking_reports(ranking))

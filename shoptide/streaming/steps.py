@@ -139,6 +139,7 @@ def run_in_steps(
     numbered = [events.withColumns({"_input": F.lit(number), "_file": file}) for number, events in enumerate(inputs)]
     stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
     stream = stream.withColumn("_due", F.col("epoch_s") if due is None else due)
+    at_start = Progress(-1, [_NOTHING_SEEN] * len(inputs))
     own_files: list[Location] = []
 
     def take_step(batch: DataFrame, before: Progress, record: Location) -> Progress:
@@ -163,8 +164,8 @@ def run_in_steps(
         with temporary_tables():
             parts = _parts(run, batch, batch_id)
             records = [_progress_file(run, batch_id - 1), *(record for _, record in parts)]
-            done = max((number for number, record in enumerate(records) if record.exists()), default=None)
-            progress = Progress(-1, [_NOTHING_SEEN] * len(inputs)) if done is None else _read_progress(records[done])
+            done = max((number for number, record in enumerate(records) if record.exists()), default=0)
+            progress = _read_progress(records[done]) if batch_id or done else at_start
             for part, record in parts[done:]:
                 with temporary_tables(), cached(part):
                     progress = take_step(part, progress, record)
