@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.timeline import EVENT_ORDER, Timeline, count_of
+from shoptide.session import task_count
 from shoptide.storage import materialize
 
 # How many events make a page, and how many summaries one of the next level.
@@ -50,8 +51,9 @@ def anchored_periods(events: DataFrame, key: str) -> DataFrame:
         return _folded(pages, key, F.lit(None))
 
     is_whole = (F.col("page") == 0) & (F.size("events") < _PAGE_SIZE)
-    long = pages.where(~is_whole)
-    entered = long.join(_entering(_moves(long, key), key, last_page), [key, "page"])
+    # Pages take much more work than their bytes suggest, so they are dealt out rather than left to coalesce.
+    long = pages.where(~is_whole).repartition(task_count(pages.sparkSession), key, "page")
+    entered = long.join(_entering(_moves(long, key), key, last_page).hint("shuffle_hash"), [key, "page"])
     # A period that crosses pages comes back in pieces.
     piece = F.when(~F.col("entering.ended"), F.col("entering").withField("n_events", F.lit(0).cast("bigint")))
     joined = (

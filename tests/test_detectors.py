@@ -88,14 +88,20 @@ def test_periods_equal_one_plain_walk_through_each_key(spark, fine_slices, monke
     assert rows_of(found.select("seq", "n_events", "ended")) == sorted(expected)
 
 
-def test_an_order_that_alternates_without_end_is_folded_by_several_tasks_in_the_jvm(spark):
+def test_an_order_that_alternates_without_end_is_folded_by_several_tasks_in_the_jvm(spark, monkeypatch):
+    pages_per_task, folded = [], periods._folded
+
+    def observed(pages, key, entering):
+        pages_per_task.extend(row["count"] for row in pages.groupBy(F.spark_partition_id()).count().collect())
+        return folded(pages, key, entering)
+
+    monkeypatch.setattr(periods, "_folded", observed)
     kind = "if(id % 2 = 1 OR id = 0, 'create', 'pay') AS event_type"
     log = spark.range(100_001).selectExpr("id AS seq", "1L AS order_id", kind, "id div 10 AS epoch_s")
     waits = anchored_periods(orders.wait_events(log), "order_id")
     assert "Pandas" not in waits._jdf.queryExecution().toString()
-    found = rows_of(waits.select("seq", "ended", F.spark_partition_id()))
-    assert [row[:2] for row in found] == [(seq, True) for seq in (0, *range(3, 100_000, 2))]
-    assert len({row[2] for row in found}) > 1
+    assert rows_of(waits.select("seq", "ended")) == [(seq, True) for seq in (0, *range(3, 100_000, 2))]
+    assert max(pages_per_task) < sum(pages_per_task) / 4
 
 
 def order_log(spark, *histories):

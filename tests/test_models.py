@@ -10,7 +10,7 @@ from shoptide.functions.clock import DAY
 from shoptide.models import click_fraud, forecast, propensity, recommendations, segments
 from shoptide.models.history import latest_time
 from shoptide.sources.tables import read_events, read_table
-from tests.support import assert_same, events
+from tests.support import assert_same, events, rows_of
 
 
 @pytest.fixture(scope="module")

@@ -28,9 +28,10 @@ def test_a_later_receipt_across_midnight_reads_and_revises_only_its_own_day(spar
     contents = {file: file.read_bytes() for file in other_day}
     for file in other_day:
         file.write_bytes(b"made up for the test")
-    table = settle(pays.limit(0), receipts, str(tmp_path))
+    settle(pays.limit(0), receipts, str(tmp_path))
     for file, content in contents.items():
         file.write_bytes(content)
+    table = spark.read.parquet(f"{tmp_path}/settlement")
     assert rows_of(table.select("order_id", "confirmed", "pay_channel")) == [(1, True, "card"), (2, False, None)]
     assert other_day and other_day <= set(tmp_path.glob("settlement/*/*.parquet"))
 
