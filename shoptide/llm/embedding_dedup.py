@@ -42,15 +42,19 @@ class SignHashing:
         margin = math.sqrt(bits * tables * math.log(2 / miss_rate) / 2)
         return cls(bits, tables, math.ceil(bits * tables * flip + margin), seed)
 
+    @property
+    def code_type(self) -> np.dtype:
+        return np.min_scalar_type((1 << self.bits) - 1)
+
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's code in each table."""
         planes = np.random.default_rng(self.seed).standard_normal((vectors.shape[1], self.tables * self.bits))
         signs = (_rescaled(vectors) @ planes > 0).reshape(len(vectors), self.tables, self.bits)
-        return signs @ (1 << np.arange(self.bits))
+        return (signs @ (1 << np.arange(self.bits))).astype(self.code_type)
 
     def candidates(self, tile: Tile) -> np.ndarray:
         """Which left and right members are likely partners that share no bucket in an earlier table."""
-        codes = _matrix(tile.rows["codes"])
+        codes = np.frombuffer(b"".join(tile.rows["codes"].to_pylist()), self.code_type).reshape(-1, self.tables)
         left, right = codes[tile.left], codes[tile.right]
         table = tile.rows["table"][0].as_py()
         likely = np.empty((len(left), len(right)), bool)
@@ -117,13 +121,13 @@ def _is_comparable() -> Column:
 def _links(nodes: DataFrame, hashing: SignHashing, threshold: float, block_size: int) -> DataFrame:
     """For each tile in which a ``node`` has links: their number ``n_links``, and a ``root`` that it is connected to."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def sign_codes(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
-        codes = np.empty((len(vectors), hashing.tables), np.int32)
+        codes = np.empty((len(vectors), hashing.tables), hashing.code_type)
         for length in np.unique(lengths):
             codes[lengths == length] = hashing.codes(_matrix(vectors.filter(lengths == length)))
-        return pa.FixedSizeListArray.from_arrays(codes.ravel(), hashing.tables).cast(pa.list_(pa.int32()))
+        return pa.array([row.tobytes() for row in codes], pa.binary())
 
     seat = [*TILE, "block", "node", "table"]
 
@@ -146,8 +150,10 @@ def _links(nodes: DataFrame, hashing: SignHashing, threshold: float, block_size:
 
     space = F.xxhash64("label", F.size("embedding")).alias("space")
     coded = materialize(nodes.select("node", space, sign_codes("embedding").alias("codes")), "sign-codes")
-    members = coded.select("*", F.posexplode("codes").alias("table", "code")).select(
-        F.xxhash64("space", "table", "code").alias("bucket"), "node", "table", "codes", F.lit(False).alias("settled")
+    width = hashing.code_type.itemsize
+    code = F.substring("codes", F.col("table") * width + 1, width)
+    members = coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(hashing.tables - 1)))).select(
+        F.xxhash64("space", "table", code).alias("bucket"), "node", "table", "codes", F.lit(False).alias("settled")
     )
     dealt = deal_into_tiles(members, block_size)
     seats = map_tiles(dealt, with_candidates, dealt.select(*seat).schema.toDDL())
