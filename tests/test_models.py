@@ -89,7 +89,7 @@ def check_recommendations(behavior, output):
         assert len(set(offered[user]) & set(unseen)) == len(offered[user]) == min(10, len(unseen))
         hits += sum((user, item) in later for item in offered[user])
         popularity_hits += sum((user, item) in later for item in unseen[:10])
-    assert tuple(behavior.sparkSession.read.parquet(f"{output}/quality").first()) == (hits, popularity_hits)
+    assert tuple(behavior.sparkSession.read.parquet(f"{output}/v1/quality").first()) == (hits, popularity_hits)
     return hits, popularity_hits
 
 
