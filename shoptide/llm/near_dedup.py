@@ -47,7 +47,9 @@ def drop_near_duplicates(
 
     def find_surplus() -> DataFrame:
         rows = _classified(documents, threshold, sketch, block_size).where(F.col("class_size") > 1)
-        return rows.groupBy("doc_id", "key", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
+        # Counted straight after their join, the copies of one text could not be split among tasks.
+        counted = materialize(rows, "class-members").groupBy("doc_id", "key", "kept").count()
+        return counted.where(~F.col("kept") | (F.col("count") > 1))
 
     surplus = materialize_alone(find_surplus, "surplus-documents")
     unique = documents.join(hashed_side(surplus), same_document(documents, surplus), "left_anti")
