@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.hot_keys import HotKeys, lookup
 from shoptide.session import SHUFFLE_PARTITIONS, settings, task_count
 from shoptide.storage import materialize, materialize_alone, scratch
 
@@ -42,18 +43,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize_alone(lambda: _contracted(links), "components")
 
 
+def with_both_ends(links: DataFrame, values: DataFrame) -> DataFrame:
+    """Add to stored links (``a``, ``b``) what ``values`` (``node``, ``x``) says of their ends: ``x_a`` and ``x_b``.
+
+    The links of a hub are shared out among tasks.
+    """
+    _, name = values.columns
+    filled = links
+    for end in ("a", "b"):
+        filled = HotKeys.of(links, end).join(filled, values.toDF(end, f"{name}_{end}"))
+    return filled
+
+
 def _contracted(links: DataFrame) -> DataFrame:
     remaining = _distinct_links(links, "a", "b")
     layers = []
     while not remaining.isEmpty():
         parents = materialize(_first_neighbours(remaining, len(layers) // _PASSES_PER_ORDERING), "parents")
         layers.append(parents)
-        moved = remaining.join(parents.toDF("a", "parent_a"), "a").join(parents.toDF("b", "parent_b"), "b")
-        remaining = _distinct_links(moved, "parent_a", "parent_b")
+        remaining = _distinct_links(with_both_ends(remaining, parents), "parent_a", "parent_b")
 
     labels = remaining.limit(0).toDF("node", "component")
     for parents in reversed(layers):
-        labelled = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
+        labelled = lookup(parents, labels.withColumnRenamed("node", "parent"), "parent", "left")
         labels = labelled.select("node", F.coalesce("component", "parent").alias("component"))
     return labels
 

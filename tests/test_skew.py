@@ -5,12 +5,15 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptide.analytics import payments, risk
 from shoptide.models import recommendations
 from shoptide.operators import cooccurrence
+from shoptide.operators.graphs import with_both_ends
+from shoptide.operators.hot_keys import lookup
 from shoptide.session import settings
-from tests.support import frame, rows_of
+from tests.support import assert_same, frame, rows_of
 
 # With these, tables of some thousand rows are planned like large ones.
 AS_IF_LARGE = {
@@ -26,6 +29,11 @@ def splits_a_join(result) -> bool:
     return "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share_of_a_task(result) -> float:
+    sizes = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 @pytest.fixture
 def numbers(spark):
     with settings(spark, AS_IF_LARGE):
@@ -48,6 +56,31 @@ def test_the_front_of_a_shelf_is_offered_by_several_tasks(numbers):
     assert splits_a_join(recommendations._unseen_offers(numbers.selectExpr(*seen), cutoff=0, top=1))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_splits_hot_and_null_keys_without_adaptive_execution(spark, numbers, how):
+    rows = numbers.selectExpr("seq", "CASE seq % 3 WHEN 0 THEN 7 WHEN 1 THEN seq END AS key")
+    table = numbers.where("seq < 9000").selectExpr("seq div 2 AS key", "seq AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found, plain = lookup(rows, table, "key", how), rows.join(table, "key", how)
+        assert_same(found, plain)
+        assert largest_share_of_a_task(found) < 0.15 < 0.25 < largest_share_of_a_task(plain)
+
+
+def test_a_lookup_refuses_joins_that_salting_would_change(numbers):
+    with pytest.raises(ValueError, match="copies"):
+        lookup(numbers, numbers, "seq", "full")
+    with pytest.raises(TypeError, match="same types"):
+        lookup(numbers, numbers.selectExpr("int(seq) AS seq"), "seq")
+
+
+def test_the_links_of_a_hub_meet_its_value_in_several_tasks(spark, numbers):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        links, values = numbers.selectExpr("seq AS a", "5L AS b"), numbers.selectExpr("seq AS node", "-seq AS minus")
+        filled = with_both_ends(links, values)
+        assert filled.where("minus_a = -a AND minus_b = -5").count() == 30_000
+        assert largest_share_of_a_task(filled) < 0.15
+
+
 @pytest.mark.parametrize("large_from", [1, 12])
 def test_partners_are_exact_whichever_baskets_count_as_large(spark, monkeypatch, large_from):
     monkeypatch.setattr(cooccurrence, "_LARGE_FROM", large_from)
