@@ -1,7 +1,7 @@
 """The things that most often share a basket, exactly, even if a few baskets hold most of the catalogue.
 
-Ordinary baskets are joined with themselves. The largest never are: each thing only gets one bit for each of
-them that holds it. Things with equal bits look alike to those baskets, so only the first few of them can place
+Ordinary baskets are joined with themselves, in blocks. The largest never are: each thing only gets one bit for each
+of them that holds it. Things with equal bits look alike to those baskets, so only the first few of them can place
 without the help of an ordinary basket.
 """
 
@@ -21,16 +21,14 @@ def frequent_partners(contents: DataFrame, top: int) -> DataFrame:
     Returns ``thing``, ``rn``, ``other``, ``n_shared``, and in how many baskets the two are: ``n_own`` and ``n_other``.
     Ties go to the lower ``other``. The contents are read several times, so they should be stored.
     """
-    sizes = contents.groupBy("basket").count().where(F.col("count") >= _LARGE_FROM)
+    sizes = materialize(contents.groupBy("basket").count().where(F.col("count") >= _LARGE_FROM), "basket-sizes")
     large = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(_MOST_LARGE_BASKETS)]
     is_large = F.col("basket").isin(large)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.array_position(F.lit(large), F.col("basket")) - 1)
     bits = F.bit_or(F.when(is_large, bit).otherwise(0)).alias("bits")
     things = materialize(contents.groupBy("thing").agg(F.count("*").alias("n_own"), bits), "things")
 
-    ordinary = contents.where(~is_large)
-    met = ordinary.join(ordinary.withColumnRenamed("thing", "other"), "basket")
-    pairs = met.select("thing", "other", F.lit(1).alias("n_shared"))
+    pairs = _met_in_blocks(contents.where(~is_large), sizes).withColumn("n_shared", F.lit(1))
     if large:
         pairs = pairs.unionByName(_best_by_bits(things, top + 1).withColumn("n_shared", F.lit(0)))
     counted = (
@@ -45,6 +43,16 @@ def frequent_partners(contents: DataFrame, top: int) -> DataFrame:
     return ranked.select("thing", "rn", "other", "n_shared", "n_own", "n_other")
 
 
+def _met_in_blocks(contents: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each ``thing`` with every ``other`` of its basket. Baskets listed in ``sizes`` are shared out among tasks."""
+    n_blocks = F.coalesce(F.ceil(F.col("count") / _LARGE_FROM), F.lit(1))
+    sized = contents.join(sizes, "basket", "left")
+    own = sized.select("basket", F.pmod(F.xxhash64("thing"), n_blocks).alias("block"), "thing")
+    every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block")
+    others = sized.select("basket", every_block, F.col("thing").alias("other"))
+    return own.join(others, ["basket", "block"]).select("thing", "other")
+
+
 def _best_by_bits(things: DataFrame, count: int) -> DataFrame:
     """For each ``thing``, the ``other`` ones that share most large baskets with it. It may be among them itself."""
     firsts = top_n(things.where(F.col("bits") != 0), ["bits"], "thing", count, by="bits")
