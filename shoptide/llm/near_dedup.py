@@ -23,7 +23,8 @@ from shoptide.llm.keys import content_key, hashed_side, same_document, with_node
 from shoptide.llm.shingles import OrderMinHash, are_similar, edit_allowance, folded, occurrence_labelled, parity_map
 from shoptide.llm.texts import chunks, text_function, utf8
 from shoptide.llm.tiles import Tile, deal_into_tiles, map_tiles
-from shoptide.operators.graphs import connected_components
+from shoptide.operators.graphs import connected_components, with_both_ends
+from shoptide.operators.hot_keys import HotKeys, lookup
 from shoptide.storage import materialize, materialize_alone
 
 
@@ -47,8 +48,7 @@ def drop_near_duplicates(
 
     def find_surplus() -> DataFrame:
         rows = _classified(documents, threshold, sketch, block_size).where(F.col("class_size") > 1)
-        # Counted straight after their join, the copies of one text could not be split among tasks.
-        counted = materialize(rows, "class-members").groupBy("doc_id", "key", "kept").count()
+        counted = rows.groupBy("doc_id", "key", "kept").count()
         return counted.where(~F.col("kept") | (F.col("count") > 1))
 
     surplus = materialize_alone(find_surplus, "surplus-documents")
@@ -80,7 +80,8 @@ def _classified(documents: DataFrame, threshold: float, sketch: OrderMinHash, bl
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
     classes = materialize(grouped.groupBy("group").agg(first, F.sum("copies").alias("size")), "classes")
     alone, own_id, first_id = F.col("size").isNull(), F.col("doc_id"), F.col("first.doc_id")
-    return rows.join(grouped.select("key", "group").join(classes, "group"), "key", "left").select(
+    of_texts = lookup(grouped.select("key", "group"), classes, "group")
+    return lookup(rows.select("doc_id", "key"), of_texts, "key", "left").select(
         "doc_id",
         "key",
         F.coalesce(first_id, own_id).alias("class_id"),
@@ -100,7 +101,7 @@ def _with_company(sketches: DataFrame) -> DataFrame:
     members = sketches.select("node", F.explode("buckets").alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1), "shared-buckets")
     company = F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality")
-    return materialize(members.join(shared, "bucket").groupBy("node").agg(*company), "candidates")
+    return materialize(lookup(members, shared, "bucket").groupBy("node").agg(*company), "candidates")
 
 
 def _linked_groups(
@@ -110,21 +111,22 @@ def _linked_groups(
     members = candidates.select("node", "centrality", F.explode("buckets").alias("bucket"))
     centre = F.max_by("node", F.struct("centrality", "node")).alias("centre")
     centres = materialize(members.groupBy("bucket").agg(centre), "centres")
-    spokes = members.join(centres, "bucket").where(F.col("node") != F.col("centre"))
+    hot_buckets = HotKeys.of(members, "bucket")
+    spokes = hot_buckets.join(members.drop("centrality"), centres).where(F.col("node") != F.col("centre"))
     spokes = materialize(spokes.select("bucket", "node", "centre"), "spokes")
     links = _aligned(spokes.select(F.col("node").alias("a"), F.col("centre").alias("b")), texts, threshold, sketch)
     groups = _merged(candidates.select("node", F.col("node").alias("group")), links)
 
-    undecided = _undecided(spokes.drop("centre").join(groups, "node"))
+    undecided = _undecided(spokes.drop("centre").join(groups, "node"), hot_buckets)
     undecided = _without_loners(undecided, texts, threshold, sketch, block_size)
     links = _aligned(_close_pairs(undecided, texts, threshold, sketch, block_size), texts, threshold, sketch)
-    bridges = links.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
+    bridges = with_both_ends(materialize(links, "bridges"), groups)
     return _merged(groups, bridges.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The ``group`` of each ``node`` once the groups that are linked (``a``, ``b``) have merged."""
-    merged = groups.join(connected_components(links).withColumnRenamed("node", "group"), "group", "left")
+    merged = lookup(groups, connected_components(links).withColumnRenamed("node", "group"), "group", "left")
     return materialize(merged.select("node", F.coalesce("component", "group").alias("group")), "groups")
 
 
@@ -140,11 +142,11 @@ def _aligned(pairs: DataFrame, texts: DataFrame, threshold: float, sketch: Order
         both = zip(sequences(ones), sequences(others), strict=True)
         return pa.array([are_similar(one, other, threshold) for one, other in both], pa.bool_())
 
-    filled = pairs.distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    filled = with_both_ends(materialize(pairs.distinct(), "pairs"), texts)
     return filled.where(similar.asNondeterministic()(utf8("text_a"), utf8("text_b"))).select("a", "b")
 
 
-def _undecided(members: DataFrame) -> DataFrame:
+def _undecided(members: DataFrame, hot_buckets: HotKeys) -> DataFrame:
     """The members of the buckets that hold several groups. Those of a bucket's largest group are ``settled``."""
     mixed = (
         members.groupBy("bucket", "group")
@@ -153,7 +155,7 @@ def _undecided(members: DataFrame) -> DataFrame:
         .agg(F.max_by("group", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("n_open"))
         .where(F.col("n_open") > 0)
     )
-    marked = members.join(materialize(mixed, "mixed-buckets"), "bucket")
+    marked = hot_buckets.join(members, materialize(mixed, "mixed-buckets"))
     return materialize(marked.withColumn("settled", F.col("group") == F.col("largest")).drop("largest"), "undecided")
 
 
@@ -173,7 +175,7 @@ def _without_loners(
     crowd = crowd.select("node", "group", labelled.alias("shingles"))
     held = materialize(crowd, "crowd").withColumns({"length": F.size("shingles"), "shingle": F.explode("shingles")})
     spread = held.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared"))
-    shared = held.join(materialize(spread.where("is_shared"), "shared-shingles"), "shingle")
+    shared = lookup(held.drop("shingles"), materialize(spread.where("is_shared"), "shared-shingles"), "shingle")
     hopeful = shared.groupBy("node", "length").count().where(F.col("count") >= F.col("length") * threshold - 1e-6)
     staying = members.where(is_crowded).join(hopeful, "node", "left_semi")
     return materialize(members.where(~is_crowded).unionByName(staying), "undecided")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.hot_keys import lookup
 from shoptide.storage import materialize
 
 TILE = ["bucket", "low_block", "high_block"]
@@ -52,7 +53,7 @@ def deal_into_tiles(members: DataFrame, block_size: int) -> DataFrame:
     block = F.when(is_small, 0).when(settled, open_blocks + F.pmod(draw, settled_blocks))
     partners = F.when(is_small, 1).when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
     return (
-        members.join(materialize(large, "large-buckets"), "bucket", "left")
+        lookup(members, materialize(large, "large-buckets"), "bucket", "left")
         .where(partners > 0)
         .withColumn("block", block.otherwise(F.pmod(draw, open_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
