@@ -17,6 +17,7 @@ from shoptide.llm.keys import content_key, with_node_ids
 from shoptide.llm.texts import use_small_batches
 from shoptide.llm.tiles import TILE, Tile, deal_into_tiles, map_tiles
 from shoptide.operators.graphs import connected_components
+from shoptide.operators.hot_keys import lookup
 from shoptide.storage import materialize, materialize_alone
 
 _VECTORS_PER_BUCKET = 64
@@ -103,9 +104,8 @@ def _linked(embeddings: DataFrame, threshold: float, miss_rate: float, block_siz
     labelled = materialize(labelled, "vector-components")
     smallest = materialize(labelled.groupBy("component").agg(F.min("first_id").alias("smallest")), "smallest-ids")
     component_id = F.coalesce("smallest", "vec_id")
-    # Rows that link with nothing get keys of their own, so that they don't all meet in one task.
-    spread = rows.select("vec_id", F.coalesce("key", content_key(F.lit("unlinked"), "vec_id")).alias("key"))
-    return spread.join(labelled.join(smallest, "component"), "key", "left").select(
+    keyed = materialize(rows.select("vec_id", "key"), "vector-keys")
+    return lookup(keyed, lookup(labelled, smallest, "component"), "key", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.cast("bigint").alias("component_id"),
