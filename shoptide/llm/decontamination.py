@@ -6,7 +6,8 @@ missed. Fingerprints of documents and benchmark are joined, and each hit is exte
 it, whose words are compared exactly.
 
 Texts are never shuffled: a bit filter of fixed size holds back the fingerprints that the benchmark can't
-have. The benchmark itself may have any size, since it only takes part in ordinary joins.
+have. The benchmark itself may have any size, since it only takes part in joins. Those are salted where
+many documents quote the same passage or are copies of one text.
 """
 
 import math
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from shoptide.llm.arrays import gram_hashes
 from shoptide.llm.keys import content_key, same_document
 from shoptide.llm.texts import Texts, Words, text_function
+from shoptide.operators.hot_keys import HotKeys, lookup
 from shoptide.storage import materialize
 
 _FILTER_BITS_PER_FINGERPRINT = 4096
@@ -82,12 +84,10 @@ def _overlap(documents: DataFrame, benchmark: DataFrame, window_words: int, word
     rows = documents.select("doc_id", content_key("text").alias("key"), winnow("text").alias("winnowed"))
     rows = materialize(rows.select("doc_id", "key", "winnowed.*"), "document-marks")
     marks = rows.where(F.size("marks") > 0).select("key", "marks").distinct().select("key", F.inline("marks"))
-    hits = _extended(marks.join(item_marks.select("fingerprint").distinct(), "fingerprint", "left_semi"), "key")
-    item_windows = _extended(item_marks, "item_id").select("fingerprint", "words", "item_id").distinct()
-    shared = _summarised(hits.join(materialize(item_windows, "benchmark-windows"), ["fingerprint", "words"]))
+    shared = _summarised(_occurrences(materialize(marks, "text-marks"), item_marks))
 
     n_hit = F.coalesce("n_hit", F.lit(0))
-    return rows.join(materialize(shared, "shared-spans"), "key", "left").select(
+    return lookup(rows.drop("marks"), materialize(shared, "shared-spans"), "key", "left").select(
         "doc_id",
         "key",
         "n_words",
@@ -109,6 +109,14 @@ def _filter_of(marks: DataFrame, n_marks: int) -> _FingerprintFilter:
     return _FingerprintFilter(cells)
 
 
+def _occurrences(marks: DataFrame, item_marks: DataFrame) -> DataFrame:
+    """Each window of a text that is also one of an item: ``key``, ``item_id``, ``start`` and ``end``."""
+    hits = _extended(lookup(marks, item_marks.select("fingerprint").distinct(), "fingerprint", "left_semi"), "key")
+    item_windows = _extended(item_marks, "item_id").select("fingerprint", "words", "item_id").distinct()
+    hot_windows = HotKeys.of(_extended(marks, "key"), "fingerprint", "words")
+    return hot_windows.join(hits, materialize(item_windows, "benchmark-windows"))
+
+
 def _extended(marks: DataFrame, owner: str) -> DataFrame:
     """The windows that each mark stands for: ``fingerprint``, ``words``, ``start`` and ``end``."""
     offset, width = F.col("offset"), F.col("width")
