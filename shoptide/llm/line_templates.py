@@ -8,7 +8,7 @@
 4. A template that occurs in enough documents is boilerplate, and all its lines go.
 
 Everything runs in Spark's own functions. The tree works on hashes, so the texts are shuffled only once,
-to meet the numbers of the lines that they lose.
+to meet the numbers of the lines that they lose. Joins are salted where a leaf, line or text is very common.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.keys import content_key, hashed_side, same_document, with_node_ids
+from shoptide.operators.hot_keys import HotKeys, lookup
 from shoptide.storage import materialize, materialize_alone
 
 _VARIABLE_TOKEN = r"(?<![^ ])(?=[^ ]*?(?:[0-9@]|://))[^ ]+"
@@ -82,19 +83,24 @@ def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     texts = materialize(rows.groupBy("key").agg(F.min("node").alias("node")), "distinct-texts")
 
     # A template never spans leaves, so the lines of all small leaves are safe.
-    leaves = rows.select(F.explode("routes.leaf").alias("leaf")).groupBy("leaf").count()
-    busy = materialize(leaves.where(F.col("count") >= rules.min_documents), "busy-leaves")
+    leaves = rows.select(F.explode("routes.leaf").alias("leaf"))
+    busy = materialize(leaves.groupBy("leaf").count().where(F.col("count") >= rules.min_documents), "busy-leaves")
     lines = rows.select("node", F.posexplode("routes").alias("line_no", "route")).select("node", "line_no", "route.*")
-    lines = materialize(lines.join(hashed_side(busy), "leaf", "left_semi").join(texts, "node", "left_semi"), "lines")
+    lines = HotKeys.of(leaves, "leaf").join(lines, hashed_side(busy), "left_semi")
+    lines = materialize(lines.join(texts, "node", "left_semi"), "lines")
 
-    templated = lines.join(_generalised(lines, rules), "variant", "left")
+    templates, hot_variants = _generalised(lines, rules), HotKeys.of(lines, "variant")
+    templated = hot_variants.join(lines.select("variant", "node"), templates, "left")
     templated = templated.withColumn("template", F.coalesce("template", "variant"))
     spread = templated.groupBy("template").agg(F.count_distinct("node").alias("n_texts"))
     recurring = materialize(spread.where(F.col("n_texts") >= rules.min_documents), "recurring-templates")
+    generalised = lookup(templates, recurring, "template", "left_semi").select("variant")
+    boilerplate = materialize(generalised.union(recurring.select("template")), "recurring-variants")
 
     numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
-    removed = templated.join(recurring, "template", "left_semi").groupBy("node").agg(numbers)
-    return rows.select("doc_id", "key").distinct().join(removed.join(texts, "node").drop("node"), "key")
+    removed = hot_variants.join(lines.select("variant", "node", "line_no"), boilerplate, "left_semi")
+    of_texts = removed.groupBy("node").agg(numbers).join(texts, "node").drop("node")
+    return HotKeys.of(rows, "key").join(rows.select("doc_id", "key").distinct(), of_texts)
 
 
 def _tokens(line: Column) -> Column:
@@ -126,17 +132,13 @@ def _generalised(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` of each ``variant`` that is similar enough to the other lines of its leaf."""
     variants = materialize(lines.groupBy("leaf", "variant", "fields").agg(F.count("*").alias("n_lines")), "variants")
     varied = variants.groupBy("leaf").agg(F.count("*").alias("n_variants")).where(F.col("n_variants") > 1)
-    fields = (
-        variants.join(materialize(varied, "varied-leaves"), "leaf")
-        .withColumn("n_fields", F.size("fields"))
-        .select("leaf", "variant", "n_lines", "n_variants", "n_fields", F.posexplode("fields").alias("place", "value"))
-        .withColumn("field", F.xxhash64("leaf", "place", "value"))
-    )
+    fields = _each_field(lookup(variants, materialize(varied, "varied-leaves"), "leaf"))
     is_widespread = F.count("*") >= rules.constant_share * F.max("n_variants")
     is_constant = is_widespread & (F.sum("n_lines") >= rules.min_documents)
     constants = materialize(fields.groupBy("field").agg(is_constant.alias("constant")).where("constant"), "constants")
     templates = (
-        fields.join(constants, "field", "left_semi")
+        HotKeys.of(_each_field(variants), "field")
+        .join(fields.select("field", "variant", "n_fields"), constants, "left_semi")
         .groupBy("variant", "n_fields")
         .agg(F.bit_xor("field").alias("template"), F.count("*").alias("n_constant"))
         .where(F.col("n_constant") >= rules.similarity * F.col("n_fields"))
@@ -144,6 +146,12 @@ def _generalised(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     return materialize(templates.select("variant", "template"), "templates")
 
 
+def _each_field(variants: DataFrame) -> DataFrame:
+    """A row for each of a variant's ``n_fields``. ``field`` is a hash of its leaf, place and value."""
+    placed = variants.select("*", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("place", "value"))
+    return placed.withColumn("field", F.xxhash64("leaf", "place", "value")).drop("fields", "place", "value")
+
+
 def _without_lines(text: Column, removed: Column) -> Column:
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
