@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoptide.llm.keys import content_key
 from shoptide.llm.license_rules import RULES, Rule
+from shoptide.operators.hot_keys import lookup
 from shoptide.storage import materialize
 
 _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
@@ -41,7 +42,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 
     detections = F.coalesce("detections", F.array())
     standing = F.filter(detections, lambda each: ~each["suppressed"])
-    return rows.join(materialize(found, "license-detections"), "key", "left").select(
+    return lookup(rows.drop("matches"), materialize(found, "license-detections"), "key", "left").select(
         "doc_id",
         "n_words",
         detections.alias("detections"),
