@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.llm.texts import utf8
+from shoptide.operators.hot_keys import HotKeys
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,8 @@ def labelled_sample(
     )
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double")
     if balanced:
-        agreed, draw = agreed.join(labels.groupBy("label").count(), "label"), draw * F.col("count")
+        agreed = HotKeys.of(labels, "label").join(agreed, labels.groupBy("label").count())
+        draw = draw * F.col("count")
     chosen = agreed.select("doc_id", "label", draw.alias("draw")).orderBy("draw", "doc_id").limit(bound.rows)
 
     size = F.octet_length("text")
