@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptide.storage import Location, Scratch, materialize, temporary_tables
 
-INSERT, REVISE, DELETE = "insert", "revise", "delete"
+INSERT, RETRACT, REVISE, DELETE = "insert", "retract", "revise", "delete"
 
 _GROUP = ["source", "lang", "tokenizer_version"]
 _MEASURES = ["n_docs", "n_tokens"]
@@ -52,6 +52,8 @@ class TokenLedger:
         ``changes`` has ``change``, ``doc_id``, ``source``, ``lang``, ``tokenizer_version`` and ``n_tokens``:
 
         - ``insert`` adds the row. Repeated rows each count, and a null count is zero.
+        - ``retract`` takes back the row as given, which is trusted to have been added. A feed that carries the old
+          values of what it changes needs only these two, and no stored entry is read for them.
         - ``revise`` adds the row and takes back what earlier batches hold for its document and tokenizer version.
         - ``delete`` takes back all that earlier batches hold for its document, which may be nothing.
 
@@ -84,9 +86,11 @@ class TokenLedger:
         return self.totals(as_of).groupingSets(sets, *_GROUP).agg(*marks, *_sums())
 
     def _entries_for(self, changes: DataFrame, committed: Mapping[int, str]) -> DataFrame:
-        """Inserts cost nothing but themselves. Other changes read the stored entries within their range of ids."""
-        added = changes.where(F.col("change") != DELETE).drop("change").withColumn("n_docs", F.lit(1).cast("bigint"))
-        taken = changes.where(F.col("change") != INSERT).select("change", "doc_id", "tokenizer_version")
+        """The signed entries. Only revisions and deletes read stored ones, those within their range of ids."""
+        sign = F.when(F.col("change") == RETRACT, -1).otherwise(1).cast("bigint")
+        signed = changes.withColumns({"n_docs": sign, "n_tokens": sign * F.col("n_tokens")})
+        added = signed.where(F.col("change") != DELETE).drop("change")
+        taken = changes.where(F.col("change").isin(REVISE, DELETE)).select("change", "doc_id", "tokenizer_version")
         count, n_ids, low, high = taken.agg(F.count("*"), F.count("doc_id"), F.min("doc_id"), F.max("doc_id")).first()
         if not count:
             return added
@@ -109,7 +113,7 @@ def _checked(changes: DataFrame) -> DataFrame:
     kind = F.col("change")
     unknown = F.raise_error(F.format_string("unknown kind of change: %s", kind))
     return changes.select(
-        F.when(kind.isin(INSERT, REVISE, DELETE), kind).otherwise(unknown).alias("change"),
+        F.when(kind.isin(INSERT, RETRACT, REVISE, DELETE), kind).otherwise(unknown).alias("change"),
         F.col("doc_id").cast("bigint"),
         *(F.col(name).cast("string") for name in _GROUP),
         F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shoptide.llm.token_counts import DELETE, INSERT, REVISE, TokenLedger, counted_changes, deletions
+from shoptide.llm.token_counts import DELETE, INSERT, RETRACT, REVISE, TokenLedger, counted_changes, deletions
 from shoptide.storage import Location
 from tests.llm.support import documents
 from tests.support import frame, rows_of
@@ -50,6 +50,23 @@ def test_a_batch_counts_once_despite_a_crash_and_a_replay(spark, ledger, tmp_pat
     assert rows_of(ledger.totals()) == [("web", "en", "a", 1, 5)]
 
 
+def test_changes_that_carry_their_old_values_read_no_history(spark, ledger, tmp_path):
+    old, other = (1, "web", "en", "a", 5), (2, "web", "en", "a", 7)
+    ledger.apply(changes(spark, [(INSERT, *old), (INSERT, *other)]), 0)
+    history = {file: file.read_bytes() for file in tmp_path.glob("batches/0-*/entries/*.parquet")}
+    assert history
+    # The damage is made up for the test: any read of the first batch's entries would fail.
+    for file in history:
+        file.write_bytes(b"damaged")
+    ledger.apply(changes(spark, [(RETRACT, *old), (INSERT, 1, "web", "de", "a", 6)]), 1)
+    assert rows_of(ledger.totals()) == [("web", "de", "a", 1, 6), ("web", "en", "a", 1, 7)]
+
+    for file, content in history.items():
+        file.write_bytes(content)
+    ledger.apply(changes(spark, [(DELETE, *old)]), 2)
+    assert rows_of(ledger.totals()) == [("web", "en", "a", 1, 7)]
+
+
 def test_bad_batches_are_refused(spark, ledger):
     assert ledger.apply(changes(spark, []), 5)
     with pytest.raises(ValueError, match="comes after"):
