@@ -4,12 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of co
 the stage before it kept. All but the last return the columns that they were given. An empty table passes through.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm import bpe, decontamination, line_templates, near_dedup, quality
 from shoptide.llm.tables import corpus_tokenizer, read_corpus_table
-from shoptide.storage import scratch, temporary_tables
+from shoptide.storage import Location, Scratch, scratch, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = output
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply all stages, keep the output of each, and go on after the last complete one when run again.
+
+    A stage writes into a fresh folder in ``output/<stage>``. One that lacks ``_SUCCESS`` is never read.
+    Other input or other stages need another ``output``.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        folder = Location(spark, output) / name
+        if complete := [attempt.path for attempt in folder.children() if (attempt / "_SUCCESS").exists()]:
+            docs = spark.read.parquet(min(complete))
+        else:
+            with temporary_tables():
+                docs = Scratch(folder, "attempt").store(stage(spark, docs, sf_dir))
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=run_into.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder of the stages' outputs")
+    args = parser.parse_args(argv)
+    tokens = run_into(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data, args.output)
+    n_documents, n_tokens = tokens.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"{n_documents} documents, {n_tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()

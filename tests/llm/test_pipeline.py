@@ -51,6 +51,27 @@ def test_a_run_keeps_most_of_the_corpus_and_leaves_only_its_result(spark, corpus
     assert len(shared_folder(spark).children()) == before + 1
 
 
+def test_a_run_into_a_folder_goes_on_after_its_last_complete_stage(spark, corpus_dir, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def choose(spark, docs, sf_dir):
+        calls.append("choose")
+        return docs.orderBy("doc_id").limit(3)
+
+    def count(spark, docs, sf_dir):
+        calls.append("count")
+        return docs.withColumn("n_tokens", F.when(F.lit(len(calls) > 2), 5).otherwise(F.raise_error("out of disk")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("choose", choose), ("count", count)])
+    options = ["--data", corpus_dir, "--output", str(tmp_path)]
+    with pytest.raises(Exception, match="out of disk"):
+        corpus_pipeline.main(options)
+    for _ in range(2):
+        corpus_pipeline.main(options)
+        assert capsys.readouterr().out == "3 documents, 15 tokens\n"
+    assert calls == ["choose", "count", "count"]
+
+
 @pytest.mark.parametrize(
     "query",
     [
