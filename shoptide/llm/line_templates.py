@@ -28,14 +28,13 @@ class TemplateRules:
     """When lines share a template, and when it is boilerplate.
 
     ``min_documents`` different texts must hold a template, so that mere copies of a document don't erase it.
-    The tree branches on ``leading_tokens``. Each later token is a field, or in a longer line each of ``max_fields``
-    even runs of them. A field is constant if it stands in the ``constant_share`` of its leaf's different lines,
+    The tree branches on ``leading_tokens``. Each later token is a field, however long the line.
+    A field is constant if it stands in the ``constant_share`` of its leaf's different lines,
     and a line is generalised if the share ``similarity`` of its fields is constant.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
-    max_fields: int = 16
     constant_share: float = 0.25
     similarity: float = 0.5
 
@@ -116,15 +115,9 @@ def _tokens(line: Column) -> Column:
 
 def _route(tokens: Column, rules: TemplateRules) -> Column:
     """Hashes of a line's ``leaf``, of its ``fields`` and of the whole, its ``variant``. Null for a blank line."""
-    n_later = F.greatest(F.size(tokens) - rules.leading_tokens, F.lit(0)).cast("bigint")
-    n_fields = F.least(n_later, F.lit(rules.max_fields)).cast("int")
-
-    def field(_: Column, place: Column) -> Column:
-        start, end = ((edge * n_later / n_fields).cast("int") for edge in (place, place + 1))
-        return F.hash(F.slice(tokens, start + (rules.leading_tokens + 1), end - start))
-
     leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, rules.leading_tokens)).alias("leaf")
-    fields = F.transform(F.array_repeat(F.lit(0), n_fields), field).alias("fields")
+    later = F.slice(tokens, rules.leading_tokens + 1, F.size(tokens))
+    fields = F.transform(later, lambda token: F.hash(token)).alias("fields")
     return F.when(F.size(tokens) > 0, F.struct(leaf, F.xxhash64(tokens).alias("variant"), fields))
 
 
@@ -148,7 +141,9 @@ def _generalised(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _each_field(variants: DataFrame) -> DataFrame:
     """A row for each of a variant's ``n_fields``. ``field`` is a hash of its leaf, place and value."""
-    placed = variants.select("*", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("place", "value"))
+    # Counted beforehand, the fields need not be copied into each of their rows.
+    counted = variants.withColumn("n_fields", F.size("fields"))
+    placed = counted.select("*", F.posexplode("fields").alias("place", "value"))
     return placed.withColumn("field", F.xxhash64("leaf", "place", "value")).drop("fields", "place", "value")
 
 

@@ -15,18 +15,13 @@ def masked_tokens(line):
     return tuple(masked if any(map(str.isalpha, "".join(masked))) else tokens)
 
 
-def fields_of(tokens):
-    count = min(len(tokens), 16)
-    return tuple(tokens[place * len(tokens) // count : (place + 1) * len(tokens) // count] for place in range(count))
-
-
 def by_plain_tree(rows):
     """The report under the default rules, from a tree held in dictionaries."""
     leaves = defaultdict(lambda: defaultdict(list))
     for text in {text for _, text in rows}:
         for number, tokens in enumerate(map(masked_tokens, text.split("\n"))):
             if tokens:
-                leaves[len(tokens), tokens[:2]][fields_of(tokens[2:])].append((text, number))
+                leaves[len(tokens), tokens[:2]][tokens[2:]].append((text, number))
     removed = defaultdict(set)
     for variants in leaves.values():
         n_lines, n_variants, templates = Counter(), Counter(), defaultdict(list)
@@ -71,6 +66,19 @@ def test_variable_fields_are_generalised_and_prose_is_not(spark):
     assert rows_of(recurring_line_report(documents(spark, rows)).drop("removed_lines")) == expected
 
 
+def test_a_long_line_is_compared_token_by_token(spark):
+    def form(seed, places, name):
+        return " ".join(name if place in places else word for place, word in enumerate(random_words(seed, 162)))
+
+    rows, expected = [], []
+    for number, name in enumerate(random_words(1, 6)):
+        nine_fields, half_fields = form(2, range(5, 162, 18), name), form(3, range(2, 162, 2), name)
+        over_half_fields = form(4, [3, *range(2, 162, 2)], name)
+        rows.append((number, "\n".join([nine_fields, over_half_fields, half_fields])))
+        expected.append((number, over_half_fields, 2, [0, 2]))
+    assert rows_of(recurring_line_report(documents(spark, rows))) == expected
+
+
 def test_odd_rows(spark):
     body = "\n".join(prose(seed, 5) for seed in range(20_000))
     cases = [(1, None, None), (2, "", ""), (3, "\n \n", "\n \n"), (4, "Menu", ""), (None, "Menu\nno id", "no id")]
