@@ -23,12 +23,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines whose template recurs across documents. Every row stays, and a null text stays null."""
-    return line_templates.remove_recurring_lines(docs)
+    return line_templates.remove_recurring_lines(docs, line_templates.TemplateRules(passage_words=None))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, that with the smallest id. Null texts are a group, as are empty ones."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep one row of each group of copies, that with the smallest id. Null texts are a group, as are empty ones.
+
+    A long line that the kept texts still share then stays only where it first occurs. Cutting it any earlier
+    would make near copies look different, and both would be kept.
+    """
+    return line_templates.remove_repeated_passages(near_dedup.drop_near_duplicates(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,11 +6,14 @@
    The others are variable, provided that enough of the line remains. Counting, rather than merging lines one
    by one, makes the result independent of order and lets a leaf of any size be spread over tasks.
 4. A template that occurs in enough documents is boilerplate, and all its lines go.
+5. A long line is a passage, which two texts don't share by chance. If they do share it, all but its first
+   occurrence go, so that near copies keep their content once. The first goes too only if it is boilerplate.
 
 Everything runs in Spark's own functions. The tree works on hashes, so the texts are shuffled only once,
 to meet the numbers of the lines that they lose. Joins are salted where a leaf, line or text is very common.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,29 +34,37 @@ class TemplateRules:
     The tree branches on ``leading_tokens``. Each later token is a field, however long the line.
     A field is constant if it stands in the ``constant_share`` of its leaf's different lines,
     and a line is generalised if the share ``similarity`` of its fields is constant.
+    A line of over ``passage_words`` recurs from two different texts on. Its first occurrence is the earliest
+    in the text with the smallest ``doc_id``, null ids coming last, and stays in all exact copies of that text.
+    With ``None``, no line is a passage.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     constant_share: float = 0.25
     similarity: float = 0.5
+    passage_words: int | None = 50
 
 
 def remove_recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Every row with its boilerplate lines cut out of ``text``. Of the other columns only ``n_chars`` changes.
+    """Every row without its boilerplate and repeated passages. Besides ``text``, only ``n_chars`` changes.
 
     Lines end at a line feed, and the remaining ones keep their order and spelling. Blank lines always stay.
     A null text stays null, and one of nothing but boilerplate becomes empty. Repeated rows get equal results.
     """
-    removals = _removals(documents, rules)
-    rewritten = (
-        documents.join(removals, same_document(documents, removals), "left")
-        .withColumn("text", _without_lines(documents["text"], removals["removed_lines"]))
-        .drop(*(removals[name] for name in removals.columns))
-    )
-    if "n_chars" not in documents.columns:
-        return rewritten
-    return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
+    return _rewritten(documents, _removals(documents, rules))
+
+
+def remove_repeated_passages(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+    """Like ``remove_recurring_lines``, but cuts only the repeats of passages and looks for no templates."""
+
+    def find_repeats() -> DataFrame:
+        routes = _of_lines(lambda line, tokens: F.struct(_passage(line, tokens, rules).alias("passage")))
+        rows = materialize(documents.select("doc_id", content_key("text").alias("key"), routes), "routes")
+        routed = rows.select("doc_id", "key", F.posexplode("routes").alias("line_no", "route"))
+        return _repeated_passages(routed, "doc_id", "key").groupBy("doc_id", "key").agg(_line_numbers())
+
+    return _rewritten(documents, hashed_side(materialize_alone(find_repeats, "removals")))
 
 
 def recurring_line_report(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -71,20 +82,32 @@ def recurring_line_report(documents: DataFrame, rules: TemplateRules = TemplateR
     )
 
 
+def _rewritten(documents: DataFrame, removals: DataFrame) -> DataFrame:
+    rewritten = (
+        documents.join(removals, same_document(documents, removals), "left")
+        .withColumn("text", _without_lines(documents["text"], removals["removed_lines"]))
+        .drop(*(removals[name] for name in removals.columns))
+    )
+    if "n_chars" not in documents.columns:
+        return rewritten
+    return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def _removals(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``removed_lines`` of each document (``doc_id``, ``key``) that has any."""
     return hashed_side(materialize_alone(lambda: _recurring_lines(documents, rules), "removals"))
 
 
 def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
-    routes = F.transform(F.transform(F.split("text", "\n"), _tokens), lambda tokens: _route(tokens, rules))
-    rows = with_node_ids(documents.select("doc_id", content_key("text").alias("key"), routes.alias("routes")), "routes")
+    routes = _of_lines(lambda line, tokens: _route(line, tokens, rules))
+    rows = with_node_ids(documents.select("doc_id", content_key("text").alias("key"), routes), "routes")
     texts = materialize(rows.groupBy("key").agg(F.min("node").alias("node")), "distinct-texts")
 
     # A template never spans leaves, so the lines of all small leaves are safe.
     leaves = rows.select(F.explode("routes.leaf").alias("leaf"))
     busy = materialize(leaves.groupBy("leaf").count().where(F.col("count") >= rules.min_documents), "busy-leaves")
-    lines = rows.select("node", F.posexplode("routes").alias("line_no", "route")).select("node", "line_no", "route.*")
+    routed = rows.select("doc_id", "key", "node", F.posexplode("routes").alias("line_no", "route"))
+    lines = routed.select("node", "line_no", "route.leaf", "route.variant", "route.fields")
     lines = HotKeys.of(leaves, "leaf").join(lines, hashed_side(busy), "left_semi")
     lines = materialize(lines.join(texts, "node", "left_semi"), "lines")
 
@@ -96,12 +119,32 @@ def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     generalised = lookup(templates, recurring, "template", "left_semi").select("variant")
     boilerplate = materialize(generalised.union(recurring.select("template")), "recurring-variants")
 
-    numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
     removed = hot_variants.join(lines.select("variant", "node", "line_no"), boilerplate, "left_semi")
-    of_texts = removed.groupBy("node").agg(numbers).join(texts, "node").drop("node")
+    removed = removed.select("node", "line_no").union(_repeated_passages(routed, "node"))
+    of_texts = removed.groupBy("node").agg(_line_numbers()).join(texts, "node").drop("node")
     return HotKeys.of(rows, "key").join(rows.select("doc_id", "key").distinct(), of_texts)
 
 
+def _repeated_passages(routed: DataFrame, *ids: str) -> DataFrame:
+    """The ``ids`` and ``line_no`` of all but the first occurrence of each passage that different texts hold."""
+    passages = routed.select("*", "route.passage").drop("route").where(F.col("passage").isNotNull())
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "line_no")).alias("first")
+    shared = passages.groupBy("passage").agg(first, (F.min("key") != F.max("key")).alias("shared")).where("shared")
+    firsts = materialize(shared.select("passage", F.struct("first.key", "first.line_no").alias("first")), "passages")
+    occurrences = lookup(passages, firsts, "passage")
+    return occurrences.where(F.struct("key", "line_no") != F.col("first")).select(*ids, "line_no")
+
+
+def _line_numbers() -> Column:
+    return F.sort_array(F.collect_set("line_no")).alias("removed_lines")
+
+
+def _of_lines(route: Callable[[Column, Column], Column]) -> Column:
+    """The ``routes`` of a text: what ``route`` makes of each line and its tokens."""
+    lines = F.split("text", "\n")
+    return F.zip_with(lines, F.transform(lines, _tokens), route).alias("routes")
+
+
 def _tokens(line: Column) -> Column:
     """The line's tokens, with ``<*>`` for those that are plainly variable.
 
@@ -113,12 +156,23 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(chosen, " "), "")
 
 
-def _route(tokens: Column, rules: TemplateRules) -> Column:
-    """Hashes of a line's ``leaf``, of its ``fields`` and of the whole, its ``variant``. Null for a blank line."""
+def _route(line: Column, tokens: Column, rules: TemplateRules) -> Column:
+    """Hashes of a line's ``leaf``, its ``fields`` and the whole, as ``variant`` and ``passage``. Null if blank."""
     leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, rules.leading_tokens)).alias("leaf")
     later = F.slice(tokens, rules.leading_tokens + 1, F.size(tokens))
     fields = F.transform(later, lambda token: F.hash(token)).alias("fields")
-    return F.when(F.size(tokens) > 0, F.struct(leaf, F.xxhash64(tokens).alias("variant"), fields))
+    passage = _passage(line, tokens, rules).alias("passage")
+    return F.when(F.size(tokens) > 0, F.struct(leaf, F.xxhash64(tokens).alias("variant"), fields, passage))
+
+
+def _passage(line: Column, tokens: Column, rules: TemplateRules) -> Column:
+    """The hash that a long line shares with its repeats. Null for a short line.
+
+    A line that is long only with its variable tokens, like a labelled row of figures, must agree in those too.
+    """
+    n_words = F.size(F.array_remove(tokens, "<*>"))
+    compared = F.when(n_words > rules.passage_words, tokens).otherwise(F.array_remove(F.split(line, r"[ \t-\r]"), ""))
+    return F.when(F.size(tokens) > rules.passage_words, F.xxhash64(compared))
 
 
 def _generalised(lines: DataFrame, rules: TemplateRules) -> DataFrame:

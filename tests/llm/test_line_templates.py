@@ -15,6 +15,22 @@ def masked_tokens(line):
     return tuple(masked if any(map(str.isalpha, "".join(masked))) else tokens)
 
 
+def repeated_passages(rows):
+    """The numbers of each text's lines that repeat a long line which two or more texts hold."""
+    passages, repeats = defaultdict(list), defaultdict(set)
+    for text in dict.fromkeys(text for _, text in sorted(rows)):
+        for number, line in enumerate(text.split("\n")):
+            tokens = masked_tokens(line)
+            if len(tokens) - tokens.count("<*>") <= 50:
+                tokens = tuple(re.findall(r"\S+", line, re.ASCII))
+            if len(tokens) > 50:
+                passages[tokens].append((text, number))
+    for places in passages.values():
+        for text, number in places[1:] if len(dict(places)) >= 2 else []:
+            repeats[text].add(number)
+    return repeats
+
+
 def by_plain_tree(rows):
     """The report under the default rules, from a tree held in dictionaries."""
     leaves = defaultdict(lambda: defaultdict(list))
@@ -22,7 +38,7 @@ def by_plain_tree(rows):
         for number, tokens in enumerate(map(masked_tokens, text.split("\n"))):
             if tokens:
                 leaves[len(tokens), tokens[:2]][tokens[2:]].append((text, number))
-    removed = defaultdict(set)
+    removed = repeated_passages(rows)
     for variants in leaves.values():
         n_lines, n_variants, templates = Counter(), Counter(), defaultdict(list)
         for later, places in variants.items():
@@ -79,6 +95,32 @@ def test_a_long_line_is_compared_token_by_token(spark):
     assert rows_of(recurring_line_report(documents(spark, rows))) == expected
 
 
+def test_a_passage_in_a_few_texts_stays_only_where_it_first_occurs(spark):
+    twice, four_times, five_times, one_text = (prose(seed, 51) for seed in range(4))
+    short = prose(4, 50)
+    cases = [
+        (None, [four_times, five_times], [0, 1]),
+        (1, [short, four_times, five_times, four_times], [2, 3]),
+        (2, [five_times, four_times, short, twice], [0, 1]),
+        (3, [f" {twice}\r", four_times, five_times], [0, 1, 2]),
+        (4, [one_text, five_times, one_text], [1]),
+    ]
+    cases += [(doc_id + 10, lines, removed) for doc_id, lines, removed in cases[1:]]
+    rows = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines, _ in reversed(cases)])
+    assert rows_of(recurring_line_report(rows)) == [
+        (doc_id, "\n".join(line for number, line in enumerate(lines) if number not in removed), len(removed), removed)
+        for doc_id, lines, removed in cases
+    ]
+
+
+def test_a_passage_may_differ_in_a_date_but_a_row_of_figures_must_be_equal(spark):
+    def text(day, start):
+        return f"{prose(1, 51)} 2031-04-0{day}\nSales {' '.join(map(str, range(start, start + 52)))}"
+
+    rows = documents(spark, [(1, text(1, 100)), (2, text(2, 200)), (3, text(3, 100))])
+    assert rows_of(recurring_line_report(rows).select("doc_id", "removed_lines")) == [(1, []), (2, [0]), (3, [0, 1])]
+
+
 def test_odd_rows(spark):
     body = "\n".join(prose(seed, 5) for seed in range(20_000))
     cases = [(1, None, None), (2, "", ""), (3, "\n \n", "\n \n"), (4, "Menu", ""), (None, "Menu\nno id", "no id")]

@@ -10,7 +10,7 @@ import corpus_pipeline
 from shoptide.llm import queries
 from shoptide.llm.tables import read_corpus_table
 from shoptide.storage import materialize, shared_folder
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -44,6 +44,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_dir,
     assert decoded == [(None, texts[7]), *enumerate(texts[:6])]
 
 
+def test_a_repeated_passage_is_cut_without_hiding_a_near_copy(spark, corpus_dir):
+    passage, body, unrelated = prose(1, 150), prose(2, 150), prose(3, 200)
+    rows = [(1, f"{passage}\n{body}"), (2, f"{passage}\n{body} fin"), *[(3, f"{unrelated}\n{passage}")] * 2, (4, None)]
+    docs = documents(spark, rows)
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, corpus_dir), name)
+    assert rows_of(docs.select("doc_id", "text")) == [rows[0], (3, unrelated), (4, None)]
+
+
 def test_a_run_keeps_most_of_the_corpus_and_leaves_only_its_result(spark, corpus, corpus_dir):
     before = len(shared_folder(spark).children())
     result = corpus_pipeline.run(spark, corpus_dir)
