@@ -14,9 +14,10 @@ from shoptide.functions.clock import DAY
 from shoptide.functions.predicates import present
 from shoptide.models.history import latest_time
 from shoptide.models.versions import new_version
+from shoptide.operators.hot_keys import HotKeys
 from shoptide.operators.ranking import top_n
 from shoptide.operators.timeline import Timeline, count_of
-from shoptide.session import task_count
+from shoptide.session import small_tasks, task_count
 from shoptide.storage import materialize
 
 _IMAGINED_VIEWS = 10.0
@@ -37,6 +38,7 @@ def recommend(behavior: DataFrame, output: str, *, top: int = 10) -> DataFrame:
     Outputs a new version of ``recommendations`` and of ``quality``: how many of them were viewed on the last
     day, beside the hits of showing everyone the items with the most viewers.
     """
+    spark = behavior.sparkSession
     cutoff = latest_time(behavior) - DAY
     past = F.col("epoch_s") <= cutoff
     pairs = item_views(behavior).where(present("user_id")).groupBy("user_id", "item_id")
@@ -45,32 +47,44 @@ def recommend(behavior: DataFrame, output: str, *, top: int = 10) -> DataFrame:
         F.min(F.when(past, F.col("category_id"))).alias("category_id"),
         F.bool_or(~past).alias("viewed_later"),
     )
-    pairs = materialize(pairs, "viewed-pairs")
-    best = top_n(_unseen_offers(pairs, cutoff, top), ["user_id", "personal"], "item_id", top, by="score")
-    best = materialize(best.select("user_id", "rn", "item_id", "score", "personal", "viewed_later"), "best-items")
+    with small_tasks(spark, behavior.count()):
+        pairs = materialize(pairs, "viewed-pairs")
+    with small_tasks(spark, _rows_to_compare(pairs, top)):
+        best = top_n(_unseen_offers(pairs, cutoff, top), ["user_id", "personal"], "item_id", top, by="score")
+        best = materialize(best.select("user_id", "rn", "item_id", "score", "personal", "viewed_later"), "best-items")
 
     hit, personal = F.col("viewed_later"), F.col("personal")
     quality = best.agg(F.count_if(hit & personal).alias("hits"), F.count_if(hit & ~personal).alias("popularity_hits"))
-    with new_version(behavior.sparkSession, output) as version:
+    with new_version(spark, output) as version:
         quality.write.parquet(f"{version.path}/quality")
         best.where(personal).drop("personal", "viewed_later").write.parquet(f"{version.path}/recommendations")
-    return behavior.sparkSession.read.parquet(f"{version.path}/recommendations")
+    return spark.read.parquet(f"{version.path}/recommendations")
+
+
+def _rows_to_compare(pairs: DataFrame, top: int) -> int:
+    """About how many offers and pairs there are. A front has ``top`` places, and each pair lengthens three of them."""
+    fronts = F.approx_count_distinct(F.xxhash64("user_id", "category_id")) + 2 * F.approx_count_distinct("user_id")
+    return pairs.agg(top * fronts + 4 * F.count("*")).first()[0]
 
 
 def _unseen_offers(pairs: DataFrame, cutoff: int, top: int) -> DataFrame:
-    """The unseen items that may make a user's top, scored by the model (``personal``) or by their viewers."""
+    """The unseen items that may make a user's top, scored by the model (``personal``) or by their viewers.
+
+    A user's offers end up in one task, which can cut them to the top. Only those of crawlers are shared out.
+    """
     seen = pairs.where(present("seen_s"))
     offers = _shelf_fronts(seen, top).join(materialize(_shelves(seen, cutoff), "shelves"), ["shelf", "place"])
     score = F.col("interest") * F.col("category_share") + F.col("base_score")
+    scored = offers.select(
+        "user_id",
+        "item_id",
+        F.when(F.col("shelf") != _MOST_VIEWED, score).alias("model"),
+        F.when(F.col("shelf") == _MOST_VIEWED, score).alias("viewers"),
+    )
+    known = [F.max(name).alias(name) for name in ("model", "viewers", "seen_s", "viewed_later")]
     return (
-        offers.unionByName(pairs, allowMissingColumns=True)
-        .groupBy("user_id", "item_id")
-        .agg(
-            F.max(F.when(F.col("shelf") != _MOST_VIEWED, score)).alias("model"),
-            F.max(F.when(F.col("shelf") == _MOST_VIEWED, score)).alias("viewers"),
-            F.max("seen_s").alias("seen_s"),
-            F.max("viewed_later").alias("viewed_later"),
-        )
+        HotKeys.of(pairs, "user_id")
+        .aggregate(scored.unionByName(pairs.drop("category_id"), allowMissingColumns=True), "item_id", *known)
         .where(~present("seen_s"))
         .selectExpr("user_id", "item_id", "viewed_later", "stack(2, true, model, false, viewers) AS (personal, score)")
         .where(present("score"))

@@ -1,4 +1,4 @@
-"""Joins that share out the rows of a hot key among many tasks.
+"""Joins and aggregations that share out the rows of a hot key among many tasks.
 
 Adaptive execution splits a skewed join only in some plans: not if one side is an aggregate on the key, not if the
 next step needs the join's partitioning, and not if the other side turns out empty. Here the hot keys are found
@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.session import task_count
@@ -48,14 +48,31 @@ class HotKeys:
         if not self.shards:
             return rows.join(table, list(self.keys), how)
 
-        key_hash = F.xxhash64(*self.keys)
-        is_hot = key_hash.isin(list(self.shards))
-        entries = ", ".join(f"{key}L, {count}L" for key, count in self.shards.items())
-        n_shards = F.when(is_hot, F.expr(f"map({entries})")[key_hash]).otherwise(1)
-        salted = rows.withColumn("_shard", F.when(is_hot, F.pmod(F.xxhash64("*"), n_shards)).otherwise(0))
-        copied = table.withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+        salted = rows.withColumn("_shard", self._shard_by("*"))
+        copied = table.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._n_shards() - 1)))
         return salted.join(copied, [*self.keys, "_shard"], how).drop("_shard")
 
+    def aggregate(self, rows: DataFrame, within: str, *aggregates: Column) -> DataFrame:
+        """Aggregate per key and value of ``within``, leaving all groups of a key in one task unless the key is hot.
+
+        Nothing is combined before the shuffle, so this suits groups of few rows.
+        """
+        lane = list(self.keys)
+        if self.shards:
+            rows, lane = rows.withColumn("_shard", self._shard_by(within)), [*lane, "_shard"]
+        gathered = rows.repartition(task_count(rows.sparkSession), *lane)
+        return gathered.groupBy(*lane, within).agg(*aggregates).drop("_shard")
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(list(self.shards))
+
+    def _n_shards(self) -> Column:
+        entries = ", ".join(f"{key}L, {count}L" for key, count in self.shards.items())
+        return F.when(self._is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
+
+    def _shard_by(self, column: str) -> Column:
+        return F.when(self._is_hot(), F.pmod(F.xxhash64(column), self._n_shards())).otherwise(0)
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join with the hot keys of ``rows`` split. The rows are read twice, so they should be stored."""

@@ -7,6 +7,18 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Hashing or sorting this many narrow rows takes a few hundred MB.
+_ROWS_PER_TASK = 1_000_000
+
+# Spark sizes tasks by compressed bytes, of which a row of ids and counts has about ten.
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 16 << 20,
+}
+_SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+_SMALL_TASK_SKEW = 2
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should have.
@@ -19,6 +31,11 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """``task_count``, or more if each task's share of so many narrow rows would not fit in little memory."""
+    return max(task_count(spark), -(-rows // _ROWS_PER_TASK))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to the session, and put back what was there afterwards."""
@@ -38,3 +55,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def default_settings(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
     """Like ``settings``, but only for those that the session's owner has not chosen."""
     return settings(spark, {key: value for key, value in values.items() if spark.conf.get(key, None) is None})
+
+
+def small_tasks(spark: SparkSession, rows: int = 0) -> AbstractContextManager[None]:
+    """``settings`` under which more narrow rows make more tasks, not larger ones.
+
+    They hold for what runs in the block, whose largest shuffle has about ``rows`` rows. Stricter settings are kept.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    values = {key: most for key, most in _SMALL_TASK_BYTES.items() if as_bytes(spark.conf.get(key)) > most}
+    if float(spark.conf.get(_SKEW_FACTOR)) > _SMALL_TASK_SKEW:
+        values[_SKEW_FACTOR] = _SMALL_TASK_SKEW
+    if (tasks := tasks_for(spark, rows)) > task_count(spark):
+        values[SHUFFLE_PARTITIONS] = tasks
+    return settings(spark, {key: str(value) for key, value in values.items()})

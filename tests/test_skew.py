@@ -56,6 +56,15 @@ def test_the_front_of_a_shelf_is_offered_by_several_tasks(numbers):
     assert splits_a_join(recommendations._unseen_offers(numbers.selectExpr(*seen), cutoff=0, top=1))
 
 
+def test_the_offers_of_a_user_meet_in_one_task_unless_it_is_a_crawler(numbers):
+    user = "if(seq < 15000, -1, seq div 10) AS user_id"
+    pairs = numbers.selectExpr(user, "seq AS item_id", "0L AS seen_s", "1 AS category_id", "false AS viewed_later")
+    offers = recommendations._unseen_offers(pairs, cutoff=0, top=10).withColumn("task", F.spark_partition_id())
+    tasks = offers.toPandas().groupby("user_id").task.nunique()
+    assert tasks.pop(-1) > 3
+    assert list(tasks) == [1] * 1500
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_splits_hot_and_null_keys_without_adaptive_execution(spark, numbers, how):
     rows = numbers.selectExpr("seq", "CASE seq % 3 WHEN 0 THEN 7 WHEN 1 THEN seq END AS key")
