@@ -8,6 +8,8 @@ from shoptide.functions.predicates import is_view, present
 from shoptide.operators.lateness import arrival_spans, with_first_count, with_time_seen
 from shoptide.operators.ranking import changes, reports, top_n_of_runs
 from shoptide.operators.windows import add_spans, count_runs, count_spans, distinct_runs, sliding_counts
+from shoptide.session import small_tasks, tasks_for
+from shoptide.storage import materialize
 
 TOP_ITEMS = 5
 RANKING_COLUMNS = ("window_end", "rn", "item_id", "cnt")
@@ -33,9 +35,9 @@ def item_views(events: DataFrame) -> DataFrame:
     return events.where(is_view() & present("item_id"))
 
 
-def view_counts(events: DataFrame, windows: Windows = SLIDING_HOUR) -> DataFrame:
+def view_counts(events: DataFrame, windows: Windows = SLIDING_HOUR, tasks: int | None = None) -> DataFrame:
     """Views per item and window: ``item_id``, ``window_end`` and ``cnt``."""
-    return sliding_counts(item_views(events), ["item_id"], windows)
+    return sliding_counts(item_views(events), ["item_id"], windows, tasks)
 
 
 def hot_items(events: DataFrame, top: int = TOP_ITEMS, windows: Windows = SLIDING_HOUR) -> DataFrame:
@@ -52,19 +54,30 @@ def view_counts_statement(view: str, windows: Windows = SLIDING_HOUR) -> str:
 def hot_items_in_sql(
     events: DataFrame, top: int = TOP_ITEMS, windows: Windows = SLIDING_HOUR, view: str = "behavior_history"
 ) -> DataFrame:
-    """``hot_items`` as one SQL statement over the events, which stay available as ``view``."""
+    """``hot_items`` as one SQL statement over the events, which stay available as ``view``. It runs at once."""
     events.select("item_id", "behavior", F.timestamp_seconds("epoch_s").alias("ts")).createOrReplaceTempView(view)
-    return events.sparkSession.sql(_RANK_COUNTS_SQL.format(counts=f"({view_counts_statement(view, windows)})", top=top))
+    statement = _RANK_COUNTS_SQL.format(counts=f"({view_counts_statement(view, windows)})", top=top)
+    with small_tasks(events.sparkSession, _most_counts(events, windows)):
+        return materialize(events.sparkSession.sql(statement), "hot-items")
 
 
 def hot_items_over_view(
     events: DataFrame, top: int = TOP_ITEMS, windows: Windows = SLIDING_HOUR, view: str = "item_view_counts"
 ) -> DataFrame:
-    """``hot_items`` ranked in SQL from the window counts, which stay available as ``view``."""
-    view_counts(events, windows).createOrReplaceTempView(view)
+    """``hot_items`` ranked in SQL from the window counts, which stay available as ``view``.
+
+    A ranking sorts all counts in a task, so the views are counted first to give ``view`` enough tasks.
+    """
+    tasks = tasks_for(events.sparkSession, _most_counts(events, windows))
+    view_counts(events, windows, tasks).createOrReplaceTempView(view)
     return events.sparkSession.sql(_RANK_COUNTS_SQL.format(counts=view, top=top))
 
 
+def _most_counts(events: DataFrame, windows: Windows) -> int:
+    """How many rows ``view_counts`` can have. This runs a job."""
+    return item_views(events).count() * windows.overlap
+
+
 def ranking_reports(ranking: DataFrame) -> DataFrame:
     """Each window of an item ranking as the text that operators read."""
     return reports(ranking, "item_id", _REPORT_LINE)

@@ -24,14 +24,17 @@ def tumbling_counts(events: DataFrame, keys: Sequence[str], size: int) -> DataFr
     return events.groupBy(*keys, period_end(size)).agg(F.count("*").alias("cnt"))
 
 
-def sliding_counts(events: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
-    """Events per key and sliding window: the keys, ``window_end`` and ``cnt``."""
-    return expand(count_runs(events, keys, windows), windows).select(*keys, "window_end", "cnt")
+def sliding_counts(events: DataFrame, keys: Sequence[str], windows: Windows, tasks: int | None = None) -> DataFrame:
+    """Events per key and sliding window: the keys, ``window_end`` and ``cnt``.
+
+    Spark sizes tasks by the runs, not by the counts they expand to. Give a number of ``tasks`` if those get sorted.
+    """
+    return expand(count_runs(events, keys, windows, tasks), windows).select(*keys, "window_end", "cnt")
 
 
-def count_runs(events: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
+def count_runs(events: DataFrame, keys: Sequence[str], windows: Windows, tasks: int | None = None) -> DataFrame:
     """``sliding_counts`` as runs."""
-    return add_spans(count_spans(events, keys, windows), keys, windows)
+    return _add_merged_spans(count_spans(events, keys, windows, tasks), keys, windows, ["cnt"], tasks)
 
 
 def distinct_runs(events: DataFrame, keys: Sequence[str], member: str, windows: Windows) -> DataFrame:
@@ -46,10 +49,10 @@ def distinct_runs(events: DataFrame, keys: Sequence[str], member: str, windows:
     return add_spans(parts.withColumn("members", F.col("_is_new").cast("bigint")), keys, windows, ["members", "cnt"])
 
 
-def count_spans(events: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
+def count_spans(events: DataFrame, keys: Sequence[str], windows: Windows, tasks: int | None = None) -> DataFrame:
     """The events as spans: the keys, ``first``, ``last`` and ``cnt``."""
-    span = windows.first().alias("first"), windows.last().alias("last")
-    return events.groupBy(*keys, *span).agg(F.count("*").alias("cnt"))
+    spans = events.select(*keys, windows.first().alias("first"), windows.last().alias("last"))
+    return _dealt(spans, spans.columns, tasks).groupBy(*spans.columns).agg(F.count("*").alias("cnt"))
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("cnt",)) -> DataFrame:
@@ -74,6 +77,12 @@ def clip(spans: DataFrame, first: Column, last: Column) -> DataFrame:
 
 def add_spans(spans: DataFrame, keys: Sequence[str], windows: Windows, measures: Sequence[str] = ("cnt",)) -> DataFrame:
     """Add overlapping spans up into runs that don't overlap. Runs that total nothing are left out."""
+    return _add_merged_spans(merge_spans(spans, keys, measures), keys, windows, measures)
+
+
+def _add_merged_spans(
+    spans: DataFrame, keys: Sequence[str], windows: Windows, measures: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     block = _BLOCK_LENGTHS * windows.overlap
     blocks = F.sequence(F.floor(F.col("first") / block), F.floor(F.col("last") / block))
     opening = F.struct(F.greatest("first", F.col("_block") * block).alias("first"), *measures)
@@ -81,14 +90,10 @@ def add_spans(spans: DataFrame, keys: Sequence[str], windows: Windows, measures:
         F.least(F.col("last") + 1, (F.col("_block") + 1) * block).alias("first"),
         *((-F.col(name)).alias(name) for name in measures),
     )
-    edges = (
-        merge_spans(spans, keys, measures)
-        .withColumn("_block", F.explode(blocks))
-        .select(*keys, "_block", F.inline(F.array(opening, closing)))
-    )
+    edges = spans.withColumn("_block", F.explode(blocks)).select(*keys, "_block", F.inline(F.array(opening, closing)))
     along = Window.partitionBy(*keys, "_block").orderBy("first")
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = edges.select(
+    runs = _dealt(edges, [*keys, "_block"], tasks).select(
         *keys,
         "first",
         (F.lead("first").over(along) - 1).alias("last"),
@@ -101,3 +106,8 @@ def expand(runs: DataFrame, windows: Windows) -> DataFrame:
     """One row per window of each run, with ``window_end`` in place of ``first`` and ``last``."""
     numbered = runs.withColumn("_window", F.explode(F.sequence("first", "last")))
     return numbered.withColumn("window_end", windows.end(F.col("_window"))).drop("first", "last", "_window")
+
+
+def _dealt(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """The rows in that many tasks, which takes the place of the next shuffle by the same keys."""
+    return rows.repartition(tasks, *keys) if tasks else rows

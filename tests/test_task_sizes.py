@@ -2,7 +2,10 @@
 
 import uuid
 
+from pyspark.sql import functions as F
+
 from shoptide import session
+from shoptide.analytics import items
 from shoptide.models import recommendations
 from shoptide.session import SHUFFLE_PARTITIONS, settings
 from tests.support import assert_same
@@ -17,10 +20,16 @@ def views(spark, count: int, user: str, item: str, time: str):
     return spark.range(count, numPartitions=2).selectExpr("id AS seq", *columns)
 
 
-def most_tasks_in_a_stage(spark, group: str) -> int:
-    tracker = spark.sparkContext.statusTracker()
+def with_most_tasks(spark, compute):
+    """What ``compute`` returns, and the number of tasks in its widest stage."""
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = compute()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
-    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+    return result, max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
 def test_small_tasks_keep_stricter_settings_and_leave_none_behind(spark):
@@ -33,13 +42,28 @@ def test_small_tasks_keep_stricter_settings_and_leave_none_behind(spark):
 
 
 def test_recommendations_take_as_many_tasks_as_their_offers_need(spark, monkeypatch, tmp_path):
-    behavior, group = views(spark, 2000, "id % 100", "id % 331", "id * 500"), uuid.uuid4().hex
+    behavior = views(spark, 2000, "id % 100", "id % 331", "id * 500")
     expected = recommendations.recommend(behavior, f"{tmp_path}/few")
     monkeypatch.setattr(session, "_ROWS_PER_TASK", 250)
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        result = recommendations.recommend(behavior, f"{tmp_path}/many")
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert most_tasks_in_a_stage(spark, group) >= 40
+    result, tasks = with_most_tasks(spark, lambda: recommendations.recommend(behavior, f"{tmp_path}/many"))
+    assert tasks >= 40
     assert_same(result, expected)
+
+
+def test_no_task_ranks_more_window_counts_as_the_views_grow(spark, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 1000)
+    for count in (1000, 4000):
+        behavior = views(spark, count, "1L", "id", "id * 7")
+        ranking = items.hot_items_over_view(behavior, view="sized_counts")
+        sizes = [row["count"] for row in spark.table("sized_counts").groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 12 * count and max(sizes) < 1500
+        assert_same(ranking, items.hot_items(behavior))
+
+
+def test_the_sql_ranking_takes_as_many_tasks_as_its_counts_need(spark, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 1000)
+    behavior = views(spark, 2000, "1L", "id", "id * 7")
+    with settings(spark, {MERGED_BYTES: "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        ranking, tasks = with_most_tasks(spark, lambda: items.hot_items_in_sql(behavior, view="sized").toArrow())
+    assert tasks == 24
+    assert_same(items.hot_items(behavior), ranking)
