@@ -1,7 +1,8 @@
 """Spark session settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,10 @@ _SMALL_TASK_BYTES = {
 _SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
 _SMALL_TASK_SKEW = 2
 
+# Per session, how many blocks want small tasks, and what puts its settings back after the last of them.
+_limited: dict[SparkSession, tuple[int, ExitStack]] = {}
+_LIMITING = threading.Lock()
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should have.
@@ -57,15 +62,39 @@ def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Abstract
     return settings(spark, {key: value for key, value in values.items() if spark.conf.get(key, None) is None})
 
 
-def small_tasks(spark: SparkSession, rows: int = 0) -> AbstractContextManager[None]:
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
     """``settings`` under which more narrow rows make more tasks, not larger ones.
 
     They hold for what runs in the block, whose largest shuffle has about ``rows`` rows. Stricter settings are kept.
     """
+    tasks = tasks_for(spark, rows)
+    with _size_limits(spark), settings(spark, {SHUFFLE_PARTITIONS: str(tasks)} if tasks > task_count(spark) else {}):
+        yield
+
+
+@contextmanager
+def _size_limits(spark: SparkSession) -> Iterator[None]:
+    """Limit what a task reads. Jobs that share a session may begin and end in any order."""
+    with _LIMITING:
+        blocks, undo = _limited.get(spark, (0, ExitStack()))
+        if not blocks:
+            undo.enter_context(settings(spark, _missing_limits(spark)))
+        _limited[spark] = blocks + 1, undo
+    try:
+        yield
+    finally:
+        with _LIMITING:
+            blocks, undo = _limited.pop(spark)
+            if blocks > 1:
+                _limited[spark] = blocks - 1, undo
+            else:
+                undo.close()
+
+
+def _missing_limits(spark: SparkSession) -> dict[str, str]:
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    values = {key: most for key, most in _SMALL_TASK_BYTES.items() if as_bytes(spark.conf.get(key)) > most}
+    limits = {key: str(most) for key, most in _SMALL_TASK_BYTES.items() if as_bytes(spark.conf.get(key)) > most}
     if float(spark.conf.get(_SKEW_FACTOR)) > _SMALL_TASK_SKEW:
-        values[_SKEW_FACTOR] = _SMALL_TASK_SKEW
-    if (tasks := tasks_for(spark, rows)) > task_count(spark):
-        values[SHUFFLE_PARTITIONS] = tasks
-    return settings(spark, {key: str(value) for key, value in values.items()})
+        limits[_SKEW_FACTOR] = str(_SMALL_TASK_SKEW)
+    return limits

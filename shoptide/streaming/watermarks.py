@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.clock import MAX_EPOCH_S
 from shoptide.functions.predicates import present
+from shoptide.session import small_tasks
 from shoptide.storage import cached
 from shoptide.streaming.run import Run
 
@@ -58,7 +59,9 @@ class Watermarked:
 
         both = results.select(F.struct("*").alias("result")).unionByName(self._offered, allowMissingColumns=True)
         self._run.for_each_batch(both, write_both, output_mode, name)
-        self._run.execute()
+        # A task aggregates all that it reads, and files are split by the session's settings at each micro-batch.
+        with small_tasks(self._run.spark):
+            self._run.execute()
 
     def _refusing_watermark_ms(self, name: str, batch_id: int) -> int:
         """Spark refuses events by the watermark of the micro-batch before, which it records with the offsets."""

@@ -1,14 +1,18 @@
 """More rows make more tasks, so that the memory of one task stays level."""
 
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import functions as F
 
 from shoptide import session
 from shoptide.analytics import items
+from shoptide.jobs import shoppers
 from shoptide.models import recommendations
+from shoptide.plans.common import stored_table
 from shoptide.session import SHUFFLE_PARTITIONS, settings
-from tests.support import assert_same
+from shoptide.streaming.run import Run
+from tests.support import add_file, assert_same
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -41,6 +45,16 @@ def test_small_tasks_keep_stricter_settings_and_leave_none_behind(spark):
         assert spark.conf.getAll == before
 
 
+def test_tasks_stay_small_until_the_last_job_of_a_session_ends(spark):
+    before, first, second = spark.conf.getAll, ExitStack(), ExitStack()
+    with first, second:
+        first.enter_context(session.small_tasks(spark))
+        second.enter_context(session.small_tasks(spark))
+        first.close()
+        assert spark.conf.get(SPLIT_BYTES) == str(8 << 20)
+    assert spark.conf.getAll == before
+
+
 def test_recommendations_take_as_many_tasks_as_their_offers_need(spark, monkeypatch, tmp_path):
     behavior = views(spark, 2000, "id % 100", "id % 331", "id * 500")
     expected = recommendations.recommend(behavior, f"{tmp_path}/few")
@@ -67,3 +81,19 @@ def test_the_sql_ranking_takes_as_many_tasks_as_its_counts_need(spark, monkeypat
         ranking, tasks = with_most_tasks(spark, lambda: items.hot_items_in_sql(behavior, view="sized").toArrow())
     assert tasks == 24
     assert_same(items.hot_items(behavior), ranking)
+
+
+def test_a_backlog_of_many_files_is_cut_into_sessions_by_many_tasks(spark, tmp_path):
+    for number in range(12):
+        add_file(tmp_path, "behavior_events", [(number, 1, 1, 1, "pv", 100)])
+
+    def with_the_task_as_user(reader):
+        return stored_table(tmp_path, "behavior_events")(reader).withColumn("user_id", F.spark_partition_id())
+
+    run = Run(spark, tmp_path / "output")
+    # Each file weighs 4 MB, and idle cores are no reason to take more tasks.
+    with settings(spark, {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "1"}):
+        before = spark.conf.get(SPLIT_BYTES)
+        shoppers.sessions(with_the_task_as_user, run)
+        assert spark.conf.get(SPLIT_BYTES) == before
+    assert [row.n_events for row in run.table("sessions").read().collect()] == [2] * 6
